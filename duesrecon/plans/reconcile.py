@@ -41,6 +41,7 @@ class Reconciliation:
     """All outputs of one reconciliation run, as lazy DataFrames."""
 
     result: DataFrame
+    matched: DataFrame
     duplicate_members: DataFrame
     duplicate_payments: DataFrame
     invalid_birth_dates: DataFrame
@@ -105,8 +106,7 @@ def reconcile(
     scope = list(scope)
     if fee_rows is None:
         fee_rows = check_fee_schedule(fees)
-    tiers_rows = fee_rows * (oldest_possible_age(as_of) + 1)
-    small_fees = tiers_rows <= broadcast_row_limit
+    small_fees = fee_rows * (oldest_possible_age(as_of) + 1) <= broadcast_row_limit
 
     kept_members, duplicate_members = deduplicate_members(members, scope)
     duplicate_members = duplicate_members.select(*members.columns)
@@ -121,9 +121,11 @@ def reconcile(
 
     enriched = with_age(enrich_payments(payments_clean, members_clean, scope, how="inner"), as_of)
     matched = age_band_join(enriched, fee_tiers(fees_clean), as_of, small_fees, scope)
-    result = report_projection(add_flags(matched), scope)
+    flagged = add_flags(matched)
+    result = report_projection(flagged, scope)
     return Reconciliation(
         result=result,
+        matched=flagged,
         duplicate_members=duplicate_members,
         duplicate_payments=duplicate_payments,
         invalid_birth_dates=invalid_birth_dates,
@@ -132,3 +134,21 @@ def reconcile(
         clean_fees=fees_clean,
         broadcast_fees=small_fees,
     )
+
+
+def write_reconciliation(rec: Reconciliation, out_dir: str, scope: Sequence[str] = ()) -> dict[str, str]:
+    """Write the result (partitioned by period) and the three quarantines under ``out_dir``.
+
+    Each output replaces its previous content, empty ones included, so a rerun after a stop
+    leaves the same outputs.  Scope columns partition every output.
+    """
+    from duesrecon.sources.sinks import write_dataset
+
+    scope = list(scope)
+    paths = {
+        "duplicate_members": write_dataset(rec.duplicate_members, f"{out_dir}/duplicate_members", scope),
+        "duplicate_payments": write_dataset(rec.duplicate_payments, f"{out_dir}/duplicate_payments", scope),
+        "invalid_birth_dates": write_dataset(rec.invalid_birth_dates, f"{out_dir}/invalid_birth_dates", scope),
+        "result": write_dataset(rec.result, f"{out_dir}/result", [*scope, "period"]),
+    }
+    return paths
