@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from duesrecon.functions.ages import age_in_365_day_years
 from duesrecon.functions.dates import is_valid_date, parse_day_month_year
-from duesrecon.operators.keys import helper_columns, key_counts, null_safe_join, with_key_helpers
+from duesrecon.operators.keys import key_counts, null_safe_join, with_key_helpers
 from duesrecon.operators.matching import check_fee_schedule, clean_fees
 
 OUTCOMES = [
@@ -42,43 +42,28 @@ def period_bands(fees: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def label_payments(
-    members: DataFrame,
-    fees: DataFrame,
-    payments: DataFrame,
-    as_of: _dt.date,
-    scope: Sequence[str] = (),
-    fee_rows: int | None = None,
-    broadcast_row_limit: int = 200_000,
-) -> DataFrame:
-    """Every payments row, copies included, with its values as read and an ``outcome``."""
-    scope = list(scope)
-    keys = [*scope, "member_id"]
-    if fee_rows is None:
-        fee_rows = check_fee_schedule(fees)
+def member_facts(members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Per member number (null as one value): rows in the register and parsed birth date.
 
+    For a number held once the birth date is that row's; repeated numbers are labelled
+    before the date matters.
+    """
+    keys = [*scope, "member_id"]
     dtype = members.schema["birth_date"].dataType
-    member_facts = members.select(*keys, parse_day_month_year(F.col("birth_date"), dtype).alias("__birth")).groupBy(*keys).agg(
+    return members.select(*keys, parse_day_month_year(F.col("birth_date"), dtype).alias("__birth")).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__members"), F.max("__birth").alias("__birth")
     )
-    payer_counts = key_counts(payments, keys, "__payments")
-
-    base = with_key_helpers(payments, keys)
-    joined = null_safe_join(base, payer_counts, keys, how="inner")
-    joined = null_safe_join(joined, member_facts, keys, how="left")
 
-    bands = period_bands(fees, scope).withColumnRenamed("period", "__period")
-    if fee_rows <= broadcast_row_limit:
-        bands = F.broadcast(bands)
-    with_period = joined.withColumn("__period", F.coalesce(F.col("period"), F.lit(-1)))
-    labelled = with_period.join(bands, on=[*scope, "__period"], how="left")
 
+def outcome_column(as_of: _dt.date) -> F.Column:
+    """The first applicable label, from ``__members``, ``__payments``, ``__birth`` and
+    ``__bands`` (null when the period has no fees)."""
     age = age_in_365_day_years(F.col("__birth"), as_of)
     holds = F.exists(
         F.col("__bands"),
         lambda b: (b["min_age"] <= age) & (b["max_age"].isNull() | (age <= b["max_age"])),
     )
-    outcome = (
+    return (
         F.when(F.col("__members") > 1, "duplicate_member")
         .when(F.col("__payments") > 1, "repeated_payer")
         .when(F.col("__members").isNull(), "unknown_member")
@@ -87,7 +72,41 @@ def label_payments(
         .when(~holds, "no_age_band")
         .otherwise("reconciled")
     )
-    return labelled.select(*payments.columns, outcome.alias("outcome"))
+
+
+def label_with_facts(
+    payments_with_counts: DataFrame, facts: DataFrame, bands: DataFrame, as_of: _dt.date, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Attach member facts and period bands to payments carrying ``__payments`` and add the
+    ``outcome`` column."""
+    keys = [*scope, "member_id"]
+    joined = null_safe_join(payments_with_counts, facts, keys, how="left")
+    with_period = joined.withColumn("__period", F.coalesce(F.col("period"), F.lit(-1)))
+    labelled = with_period.join(bands, on=[*scope, "__period"], how="left")
+    return labelled.withColumn("outcome", outcome_column(as_of))
+
+
+def label_payments(
+    members: DataFrame,
+    fees: DataFrame,
+    payments: DataFrame,
+    as_of: _dt.date,
+    scope: Sequence[str] = (),
+    fee_rows: int | None = None,
+    broadcast_row_limit: int = 200_000,
+) -> DataFrame:
+    """Every payments row, copies included, with its values as read and an ``outcome``."""
+    scope = list(scope)
+    keys = [*scope, "member_id"]
+    if fee_rows is None:
+        fee_rows = check_fee_schedule(fees)
+    payer_counts = key_counts(payments, keys, "__payments")
+    counted = null_safe_join(with_key_helpers(payments, keys), payer_counts, keys, how="inner")
+    bands = period_bands(fees, scope).withColumnRenamed("period", "__period")
+    if fee_rows <= broadcast_row_limit:
+        bands = F.broadcast(bands)
+    labelled = label_with_facts(counted, member_facts(members, scope), bands, as_of, scope)
+    return labelled.select(*payments.columns, "outcome")
 
 
 def outcome_counts_of(labelled: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

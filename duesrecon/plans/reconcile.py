@@ -83,6 +83,19 @@ def clean_payment_rows(
     return fill_missing(filled_id, exclude=tuple(scope)).transform(lambda d: normalize_text(d, exclude=tuple(scope)))
 
 
+def match_payments(
+    payments_clean: DataFrame,
+    members_clean: DataFrame,
+    fees_clean: DataFrame,
+    as_of: _dt.date,
+    broadcast_fees: bool,
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """Clean payments to clean members (inner), age, tier match and flags."""
+    enriched = with_age(enrich_payments(payments_clean, members_clean, scope, how="inner"), as_of)
+    return add_flags(age_band_join(enriched, fee_tiers(fees_clean), as_of, broadcast_fees, scope))
+
+
 def reconcile(
     members: DataFrame,
     fees: DataFrame,
@@ -119,9 +132,7 @@ def reconcile(
     payments_clean = clean_payment_rows(payments, payment_key, scope)
     fees_clean = clean_fees(fees, scope)
 
-    enriched = with_age(enrich_payments(payments_clean, members_clean, scope, how="inner"), as_of)
-    matched = age_band_join(enriched, fee_tiers(fees_clean), as_of, small_fees, scope)
-    flagged = add_flags(matched)
+    flagged = match_payments(payments_clean, members_clean, fees_clean, as_of, small_fees, scope)
     result = report_projection(flagged, scope)
     return Reconciliation(
         result=result,

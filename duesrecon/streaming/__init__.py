@@ -1 +1 @@
-"""streaming"""
+"""The reconciliation run continuously over an arriving payment feed."""
