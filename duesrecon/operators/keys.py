@@ -94,20 +94,33 @@ def split_by_key_count(
 ) -> tuple[DataFrame, DataFrame]:
     """Return ``(rows of keys held once, rows of keys held more than once)``.
 
-    The two outputs partition ``df``.  With ``keep_helpers`` the sentinel key columns stay
-    attached for a following join on the filled key.
+    The two outputs partition ``df``.  Counts are grouped on the sentinel-filled key, with
+    one count per pattern of null key columns, so the counts come out of their aggregation
+    already partitioned for the join back and only the rows of ``df`` are shuffled again.
+    With ``keep_helpers`` the sentinel key columns stay attached for a following join on
+    the filled key.
     """
     keys = _as_list(keys)
-    counts = key_counts(df, keys, "__rows")
-    singles = counts.where(F.col("__rows") == 1).drop("__rows")
-    repeats = counts.where(F.col("__rows") > 1).drop("__rows")
+    n = len(keys)
     base = with_key_helpers(df, keys)
-    kept = null_safe_semi_join(base, singles, keys)
-    rejected = null_safe_semi_join(base, repeats, keys)
-    if not keep_helpers:
-        kept = kept.select(*df.columns)
-        rejected = rejected.select(*df.columns)
-    return kept, rejected
+    pattern = F.lit(0)
+    for i in range(n):
+        pattern = pattern + F.col(f"{NULL_PREFIX}{i}").cast("int") * F.lit(1 << i)
+    base = base.withColumn("__pattern", pattern)
+    key_cols = [f"{KEY_PREFIX}{i}" for i in range(n)]
+    counts = base.groupBy(*key_cols).agg(
+        F.array(*[F.count_if(F.col("__pattern") == j) for j in range(1 << n)]).alias("__counts")
+    )
+    right = counts.select(*[F.col(c).alias("r" + c) for c in key_cols], "__counts")
+    cond = None
+    for c in key_cols:
+        term = F.col(c) == F.col("r" + c)
+        cond = term if cond is None else cond & term
+    held = F.element_at(F.col("__counts"), F.col("__pattern") + 1)
+    kept = base.join(right, on=cond & (held == 1), how="left_semi")
+    rejected = base.join(right, on=cond & (held > 1), how="left_semi")
+    out_cols = df.columns + (helper_columns(n) if keep_helpers else [])
+    return kept.select(*out_cols), rejected.select(*out_cols)
 
 
 def drop_repeated_keys(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
