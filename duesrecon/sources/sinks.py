@@ -65,25 +65,44 @@ def export_workbooks(
     sheet_name: str,
     columns: Sequence[str] | None = None,
     marker_column: str | None = None,
+    rows_per_workbook: int = (xlsx.MAX_SHEET_ROWS - 1) * 9 // 10,
 ) -> DataFrame:
     """One workbook per group: ``(group columns..., file_name, row_count, content)``.
 
-    ``file_name`` is a column expression evaluated per row (constant within a group).  A group
-    becomes one sheet, so it must fit in one sheet: the group sizes are checked first with a
-    small aggregate and an oversized group fails before any workbook is built.  Rows where
-    ``marker_column`` is true only make sure their group exists and are not written, so an
-    empty dataset still gets a workbook with its header row.
+    ``file_name`` is a column expression evaluated per row (constant within a group).  A
+    workbook is built by one task, and a sheet holds at most 1,048,575 data rows, so a group
+    larger than ``rows_per_workbook`` is split by a hash of its rows into enough parts, each
+    delivered as its own workbook with ``_partN`` before the extension.  Group sizes come from
+    one partial aggregation; no group is ever gathered whole.  Rows where ``marker_column``
+    is true only make sure their group exists and are not written, so an empty dataset still
+    gets a workbook with its header row.
     """
     columns = list(columns or [c for c in df.columns if c not in group_columns and c != marker_column])
     if len(columns) != len(headers):
         raise ValueError("one header per exported column is needed")
-    biggest = df.groupBy(*group_columns).count().agg(F.max("count")).first()[0]
-    if biggest is not None and biggest > xlsx.MAX_SHEET_ROWS - 1:
-        raise ValueError(f"a group of {biggest} rows does not fit in one sheet")
-
     marker = F.col(marker_column) if marker_column else F.lit(False)
     groups = [F.col(f"`{g}`").alias(f"__group{i}") for i, g in enumerate(group_columns)]
+    group_keys = [f"__group{i}" for i in range(len(group_columns))]
     data = df.select(*groups, file_name.alias("__file"), marker.alias("__marker"), *columns)
+
+    sizes = data.groupBy(*group_keys).agg(F.count(F.lit(1)).alias("__rows")).select(
+        *[F.col(g).alias("s" + g) for g in group_keys],
+        F.greatest(F.ceil(F.col("__rows") / F.lit(rows_per_workbook)), F.lit(1)).cast("int").alias("__parts"),
+    )
+    cond = None
+    for g in group_keys:
+        term = F.col(g).eqNullSafe(F.col("s" + g))
+        cond = term if cond is None else cond & term
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in columns]) if columns else F.lit(0)
+    parted = data.join(sizes, cond, "inner").withColumn("__part", F.pmod(row_hash, F.col("__parts").cast("bigint")).cast("int"))
+    base_name = F.col("__file")
+    parted = parted.withColumn(
+        "__file",
+        F.when(F.col("__parts") == 1, base_name).otherwise(
+            F.concat(F.regexp_replace(base_name, r"\.xlsx$", ""), F.lit("_part"), (F.col("__part") + 1).cast("string"), F.lit(".xlsx"))
+        ),
+    ).select(*group_keys, "__part", "__file", "__marker", *columns)
+
     value_schema = T.StructType([df.schema[c] for c in columns])
     converters = _cell_values(value_schema)
     out_schema = T.StructType([*[df.schema[c] for c in group_columns], *EXPORT.fields])
@@ -105,4 +124,4 @@ def export_workbooks(
         out.update({"file_name": [name], "row_count": [n], "content": [content]})
         return pa.Table.from_pydict(out, schema=arrow_schema)
 
-    return data.groupBy(*[f"__group{i}" for i in range(len(group_names))]).applyInArrow(build, out_schema)
+    return parted.groupBy(*group_keys, "__part").applyInArrow(build, out_schema)

@@ -150,3 +150,20 @@ def test_each_club_reconciles_like_a_data_folder(spark, tmp_path):
         want = as_multiset(con.execute(S.RECONCILE_PAYMENTS_SQL).fetchall())
         got = as_multiset(spark_rows(result.where(F.col("file_name") == name).drop("file_name")))
         assert got == want, name
+
+
+def test_large_groups_are_split_into_several_workbooks(spark):
+    from duesrecon.sources.sinks import export_workbooks
+
+    df = spark.range(250).select((F.col("id") % 2).alias("g"), F.col("id").alias("v"))
+    books = export_workbooks(df, ["g"], F.lit("out.xlsx"), ["V"], "Ark", columns=["v"], rows_per_workbook=50).collect()
+    for g in (0, 1):
+        parts = [b for b in books if b.g == g]
+        assert len(parts) == 3
+        assert sum(b.row_count for b in parts) == 125
+        assert all(b.file_name.startswith("out_part") for b in parts)
+        values = set()
+        for b in parts:
+            book = xlsx.Workbook(b.content)
+            values |= {int(cells[0]) for _, cells in list(book.rows("Ark"))[1:]}
+        assert values == set(range(g, 250, 2))
