@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from duesrecon.plans import common
-from duesrecon.plans.reconcile import write_reconciliation
+from duesrecon.plans.reconcile import Quarantines, quarantine
+from duesrecon.settings import resolve_as_of
 from duesrecon.schemas import (
     DUPLICATE_MEMBERS_FILE,
     DUPLICATE_PAYMENTS_FILE,
@@ -27,9 +28,13 @@ QUARANTINES = [
 ]
 
 
+def _quarantines(spark: SparkSession, data_dir: str, as_of) -> Quarantines:
+    return quarantine(common.members(spark, data_dir), common.payments(spark, data_dir), resolve_as_of(spark, as_of))
+
+
 def quarantine_sink(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Write the three quarantines as Parquet datasets and report the rows read back."""
-    rec = common.reconciliation(spark, data_dir, as_of)
+    rec = _quarantines(spark, data_dir, as_of)
     out = common.job_output(spark, "quarantine_sink")
     parts = []
     for name, attr, _ in QUARANTINES:
@@ -58,7 +63,7 @@ def workbook_export(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 
 def quarantine_workbook_export(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The three quarantines as workbooks for review, delivered even when empty."""
-    rec = common.reconciliation(spark, data_dir, as_of)
+    rec = _quarantines(spark, data_dir, as_of)
     outputs = []
     for _, attr, file_name in QUARANTINES:
         df = getattr(rec, attr)

@@ -96,6 +96,29 @@ def match_payments(
     return add_flags(age_band_join(enriched, fee_tiers(fees_clean), as_of, broadcast_fees, scope))
 
 
+@dataclass
+class Quarantines:
+    """The three quarantines, as the rows were received (birth dates parsed in the last)."""
+
+    duplicate_members: DataFrame
+    duplicate_payments: DataFrame
+    invalid_birth_dates: DataFrame
+    valid_members: DataFrame
+
+
+def quarantine(
+    members: DataFrame, payments: DataFrame, as_of: _dt.date, scope: Sequence[str] = ()
+) -> Quarantines:
+    """Repeated member numbers, payments of those members, and deduplicated members with an
+    unusable birth date.  ``valid_members`` are the rest, with key helpers attached."""
+    scope = list(scope)
+    kept_members, duplicate_members = deduplicate_members(members, scope)
+    duplicate_members = duplicate_members.select(*members.columns)
+    duplicate_payments = rows_for_keys(payments, duplicate_members, [*scope, "member_id"])
+    valid_members, invalid_members = split_by_date(kept_members, "birth_date", as_of)
+    return Quarantines(duplicate_members, duplicate_payments, invalid_members.select(*members.columns), valid_members)
+
+
 def reconcile(
     members: DataFrame,
     fees: DataFrame,
@@ -121,13 +144,8 @@ def reconcile(
         fee_rows = check_fee_schedule(fees)
     small_fees = fee_rows * (oldest_possible_age(as_of) + 1) <= broadcast_row_limit
 
-    kept_members, duplicate_members = deduplicate_members(members, scope)
-    duplicate_members = duplicate_members.select(*members.columns)
-    duplicate_payments = rows_for_keys(payments, duplicate_members, [*scope, "member_id"])
-
-    valid_members, invalid_members = split_by_date(kept_members, "birth_date", as_of)
-    invalid_birth_dates = invalid_members.select(*members.columns)
-    members_clean = clean_member_rows(valid_members, scope)
+    q = quarantine(members, payments, as_of, scope)
+    members_clean = clean_member_rows(q.valid_members, scope)
 
     payments_clean = clean_payment_rows(payments, payment_key, scope)
     fees_clean = clean_fees(fees, scope)
@@ -137,9 +155,9 @@ def reconcile(
     return Reconciliation(
         result=result,
         matched=flagged,
-        duplicate_members=duplicate_members,
-        duplicate_payments=duplicate_payments,
-        invalid_birth_dates=invalid_birth_dates,
+        duplicate_members=q.duplicate_members,
+        duplicate_payments=q.duplicate_payments,
+        invalid_birth_dates=q.invalid_birth_dates,
         clean_members=members_clean,
         clean_payments=payments_clean,
         clean_fees=fees_clean,

@@ -69,3 +69,29 @@ def test_job_matches_statement(spark, name, scale):
     got = as_multiset(spark_rows(job(spark, data_dir)))
     want = as_multiset(duckdb_rows(data_dir, sql))
     assert got == want, diff(got, want)
+
+
+# Jobs that do not parse fee bands, checked on the small tables with nulls, repeated rows
+# and repeated keys (their fee schedule holds a label that must stop a reconciliation).
+ODD_CASES = [
+    "parse_date", "fill_missing", "normalize_text", "standardize_table", "member_age", "invalid_age_bands",
+    "clean_members", "clean_payments", "has_missing", "missing_value_profile", "drop_repeated_keys",
+    "duplicate_member_quarantine", "repeated_keys", "repeated_key_rows", "repeated_payer_payments",
+    "duplicate_member_payments", "invalid_birth_date_quarantine", "quarantine_duplicates", "quarantine_bad_dates",
+    "rows_for_keys", "invalid_date_rows", "valid_date_rows", "unknown_member_payments", "members_without_payments",
+    "drop_repeated_order_lines", "primary_key_audit", "relationship_audit",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_job_matches_statement_on_odd_rows(spark, name):
+    job, sql = CASES[name]
+    data_dir = os.path.join(data_root(), "odd")
+    got = as_multiset(spark_rows(job(spark, data_dir)))
+    want = as_multiset(duckdb_rows(data_dir, sql))
+    assert got == want, diff(got, want)
+
+
+def test_bad_fee_label_stops_the_reconciliation(spark):
+    with pytest.raises(ValueError):
+        matching.reconcile_payments(spark, os.path.join(data_root(), "odd"))
