@@ -66,8 +66,12 @@ def band_valid(label: str) -> str:
     )
 
 
-def _pipeline(payment_key: str = "member_id") -> str:
+def pipeline(payment_key: str = "member_id", as_of: str = AS_OF) -> str:
     """CTEs of the whole reconciliation, ending in ``result``."""
+    return _pipeline(payment_key).replace(AS_OF, as_of)
+
+
+def _pipeline(payment_key: str = "member_id") -> str:
     pkey_join = " AND ".join(f"p.{k} IS NOT DISTINCT FROM c.{k}" for k in payment_key.split(","))
     return f"""
 mcount AS (SELECT member_id, count(*) AS n FROM members GROUP BY member_id),
@@ -301,3 +305,9 @@ UNION ALL SELECT 'invalid_birth_dates', (SELECT count(*) FROM mbad)"""
 APPROX_DISTINCT_PAYERS_EXACT_SQL = (
     "SELECT period, count(*) AS payments, count(DISTINCT member_id) AS payers FROM payments GROUP BY period"
 )
+
+PAID_TIER_MATCH_SQL = f"""WITH {PIPELINE}
+SELECT p.member_id, p.period, p.amount,
+       coalesce((SELECT list_sort(list_distinct(list(f.member_type))) FROM fclean f
+                 WHERE f.period = p.period AND f.fee = p.amount AND f.member_type IS NOT NULL), []) AS matched_types
+FROM pclean p"""

@@ -50,6 +50,7 @@ CASES = {
     "reconcile_payments": (matching.reconcile_payments, S.RECONCILE_PAYMENTS_SQL),
     "reconcile_member_periods": (matching.reconcile_member_periods, S.RECONCILE_MEMBER_PERIODS_SQL),
     "expected_fees": (matching.expected_fees, S.EXPECTED_FEES_SQL),
+    "paid_tier_match": (matching.paid_tier_match, S.PAID_TIER_MATCH_SQL),
     "payment_outcomes": (reports.payment_outcomes, S.PAYMENT_OUTCOMES_SQL),
     "outcome_counts": (reports.outcome_counts, S.OUTCOME_COUNTS_SQL),
     "reconciliation_summary": (reports.reconciliation_summary, S.RECONCILIATION_SUMMARY_SQL),
