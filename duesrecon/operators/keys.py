@@ -89,16 +89,14 @@ def key_counts(df: DataFrame, keys: str | Sequence[str], name: str = "rows") ->
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def split_by_key_count(
-    df: DataFrame, keys: str | Sequence[str], keep_helpers: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Return ``(rows of keys held once, rows of keys held more than once)``.
-
-    The two outputs partition ``df``.  Counts are grouped on the sentinel-filled key, with
-    one count per pattern of null key columns, so the counts come out of their aggregation
-    already partitioned for the join back and only the rows of ``df`` are shuffled again.
-    With ``keep_helpers`` the sentinel key columns stay attached for a following join on
-    the filled key.
+def annotate_key_count(df: DataFrame, keys: str | Sequence[str], name: str = "__held") -> DataFrame:
+    """``df`` with the key helpers and ``name``: how many rows hold the row's key (null as one
+    value).
+
+    Counts are grouped on the sentinel-filled key, with one count per pattern of null key
+    columns, so they come out of their aggregation already partitioned for the join back and
+    only the rows of ``df`` are shuffled.  The join meets one count row per key, so it never
+    multiplies rows, and adaptive execution can split a hot key's rows.
     """
     keys = _as_list(keys)
     n = len(keys)
@@ -116,11 +114,27 @@ def split_by_key_count(
     for c in key_cols:
         term = F.col(c) == F.col("r" + c)
         cond = term if cond is None else cond & term
+    joined = base.join(right, on=cond, how="inner")
     held = F.element_at(F.col("__counts"), F.col("__pattern") + 1)
-    kept = base.join(right, on=cond & (held == 1), how="left_semi")
-    rejected = base.join(right, on=cond & (held > 1), how="left_semi")
-    out_cols = df.columns + (helper_columns(n) if keep_helpers else [])
-    return kept.select(*out_cols), rejected.select(*out_cols)
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], *helper_columns(n), held.alias(name))
+
+
+def split_by_key_count(
+    df: DataFrame, keys: str | Sequence[str], keep_helpers: bool = False, annotated: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Return ``(rows of keys held once, rows of keys held more than once)``.
+
+    The two outputs partition ``df`` and come from one annotation (pass ``annotated`` to reuse
+    one that is already computed or persisted).  With ``keep_helpers`` the sentinel key
+    columns stay attached for a following join on the filled key.
+    """
+    keys = _as_list(keys)
+    if annotated is None:
+        annotated = annotate_key_count(df, keys)
+    out_cols = df.columns + (helper_columns(len(keys)) if keep_helpers else [])
+    kept = annotated.where(F.col("__held") == 1).select(*[F.col(f"`{c}`") for c in out_cols])
+    rejected = annotated.where(F.col("__held") > 1).select(*[F.col(f"`{c}`") for c in out_cols])
+    return kept, rejected
 
 
 def drop_repeated_keys(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:

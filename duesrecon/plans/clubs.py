@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from duesrecon.operators.matching import check_fee_schedule
 from duesrecon.plans import common
 from duesrecon.plans.reconcile import Reconciliation, reconcile, write_reconciliation
-from duesrecon.schemas import MONEY_TOTAL, RESULT_COLUMNS, RESULT_HEADERS
+from duesrecon.schemas import MONEY_TOTAL, RESULT, RESULT_COLUMNS, RESULT_HEADERS
 from duesrecon.settings import broadcast_row_limit, resolve_as_of
 from duesrecon.sources import workbooks as wb
-from duesrecon.sources.sinks import export_workbooks, write_dataset
+from duesrecon.sources.sinks import export_workbooks, read_dataset, write_dataset
 from duesrecon.sources.tables import read_table
 
 SCOPE = ["file_name"]
@@ -57,27 +58,30 @@ def club_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return tuple(wb.scan_sheet(books, t).drop("row_number") for t in ("members", "fees", "payments"))  # type: ignore[return-value]
 
 
-def club_reconciliation(spark: SparkSession, data_dir: str, as_of=None) -> Reconciliation:
+def club_reconciliation(spark: SparkSession, data_dir: str, as_of=None, persist: bool = False) -> Reconciliation:
     members, fees, payments = club_tables(spark, data_dir)
     # The decoded sheets feed several outputs; keep them so each file is decoded once.
     members, fees, payments = members.persist(), fees.persist(), payments.persist()
     return reconcile(
         members, fees, payments, resolve_as_of(spark, as_of), scope=SCOPE,
-        broadcast_row_limit=broadcast_row_limit(spark), fee_rows=check_fee_schedule(fees),
+        broadcast_row_limit=broadcast_row_limit(spark), fee_rows=check_fee_schedule(fees), persist=persist,
     )
 
 
 def reconcile_workbooks(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Reconcile each club file on its own; writes each file's quarantines and one result
     workbook per file, and returns the result rows with their file name."""
-    rec = club_reconciliation(spark, data_dir, as_of)
+    rec = club_reconciliation(spark, data_dir, as_of, persist=True)
     out = common.job_output(spark, "reconcile_workbooks")
     write_reconciliation(rec, out, SCOPE)
     by_file = rec.result.withColumnRenamed("file_name", "source_file")
     name = F.concat(F.regexp_replace(F.col("source_file"), r"\.xlsx$", ""), F.lit("_resultat.xlsx"))
     books = export_workbooks(by_file, ["source_file"], name, RESULT_HEADERS, "Resultat", columns=RESULT_COLUMNS)
     write_dataset(books, out + "/result_workbooks")
-    return rec.result
+    rec.release()
+    return read_dataset(spark, out + "/result", T.StructType([T.StructField("file_name", T.StringType()), *RESULT.fields])).select(
+        "file_name", *RESULT_COLUMNS
+    )
 
 
 def _count(df: DataFrame, name: str) -> DataFrame:

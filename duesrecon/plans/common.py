@@ -23,7 +23,7 @@ def payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconciliation(
-    spark: SparkSession, data_dir: str, as_of=None, payment_key=("member_id",)
+    spark: SparkSession, data_dir: str, as_of=None, payment_key=("member_id",), persist: bool = False
 ) -> Reconciliation:
     """The reconciliation of one data folder, lazily; the fee schedule is checked first."""
     f = fees(spark, data_dir)
@@ -35,6 +35,7 @@ def reconciliation(
         payment_key=payment_key,
         broadcast_row_limit=broadcast_row_limit(spark),
         fee_rows=check_fee_schedule(f),
+        persist=persist,
     )
 
 

@@ -28,20 +28,25 @@ QUARANTINES = [
 ]
 
 
-def _quarantines(spark: SparkSession, data_dir: str, as_of) -> Quarantines:
-    return quarantine(common.members(spark, data_dir), common.payments(spark, data_dir), resolve_as_of(spark, as_of))
+def _quarantines(spark: SparkSession, data_dir: str, as_of, persist: bool = False) -> Quarantines:
+    return quarantine(
+        common.members(spark, data_dir), common.payments(spark, data_dir), resolve_as_of(spark, as_of), persist=persist
+    )
 
 
 def quarantine_sink(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Write the three quarantines as Parquet datasets and report the rows read back."""
-    rec = _quarantines(spark, data_dir, as_of)
+    rec = _quarantines(spark, data_dir, as_of, persist=True)
     out = common.job_output(spark, "quarantine_sink")
     parts = []
-    for name, attr, _ in QUARANTINES:
-        df = getattr(rec, attr)
-        path = write_dataset(df, f"{out}/{name}")
-        back = read_dataset(spark, path, df.schema)
-        parts.append(back.agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("rows")))
+    try:
+        for name, attr, _ in QUARANTINES:
+            df = getattr(rec, attr)
+            path = write_dataset(df, f"{out}/{name}")
+            back = read_dataset(spark, path, df.schema)
+            parts.append(back.agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("rows")))
+    finally:
+        rec.release()
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -61,8 +61,11 @@ def report_projection(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 
 
 def _run(spark: SparkSession, data_dir: str, job: str, as_of, payment_key) -> DataFrame:
-    rec = common.reconciliation(spark, data_dir, as_of, payment_key)
-    paths = write_reconciliation(rec, common.job_output(spark, job))
+    rec = common.reconciliation(spark, data_dir, as_of, payment_key, persist=True)
+    try:
+        paths = write_reconciliation(rec, common.job_output(spark, job))
+    finally:
+        rec.release()
     return read_dataset(spark, paths["result"], RESULT)
 
 

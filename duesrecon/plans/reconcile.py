@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duesrecon.operators.cleaning import fill_missing, normalize_text, split_by_date
-from duesrecon.operators.keys import KEY_PREFIX, rows_for_keys, split_by_key_count
+from pyspark import StorageLevel
+
+from duesrecon.operators.keys import KEY_PREFIX, annotate_key_count, rows_for_keys, split_by_key_count
 from duesrecon.operators.matching import (
     add_flags,
     age_band_join,
@@ -36,6 +38,22 @@ from duesrecon.operators.matching import (
 from duesrecon.settings import DEFAULT_BROADCAST_ROWS
 
 
+@dataclass
+class Quarantines:
+    """The three quarantines, as the rows were received (birth dates parsed in the last)."""
+
+    duplicate_members: DataFrame
+    duplicate_payments: DataFrame
+    invalid_birth_dates: DataFrame
+    valid_members: DataFrame
+    persisted: list[DataFrame]
+
+    def release(self) -> None:
+        """Drop any tables persisted for this run."""
+        for df in self.persisted:
+            df.unpersist()
+
+
 @dataclass
 class Reconciliation:
     """All outputs of one reconciliation run, as lazy DataFrames."""
@@ -49,6 +67,11 @@ class Reconciliation:
     clean_payments: DataFrame
     clean_fees: DataFrame
     broadcast_fees: bool
+    quarantines: Quarantines
+
+    def release(self) -> None:
+        """Drop any tables persisted for this run."""
+        self.quarantines.release()
 
 
 def _filled_from_key(df: DataFrame, key: str, helper_index: int | None) -> DataFrame:
@@ -61,9 +84,11 @@ def _filled_from_key(df: DataFrame, key: str, helper_index: int | None) -> DataF
     return df.select(*[filled if c == key else F.col(c) for c in df.columns if c not in helpers])
 
 
-def deduplicate_members(members: DataFrame, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+def deduplicate_members(
+    members: DataFrame, scope: Sequence[str] = (), annotated: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """``(kept, rejected)`` by repeated member number; kept carries the key helpers."""
-    return split_by_key_count(members, [*scope, "member_id"], keep_helpers=True)
+    return split_by_key_count(members, [*scope, "member_id"], keep_helpers=True, annotated=annotated)
 
 
 def clean_member_rows(valid_members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -96,27 +121,26 @@ def match_payments(
     return add_flags(age_band_join(enriched, fee_tiers(fees_clean), as_of, broadcast_fees, scope))
 
 
-@dataclass
-class Quarantines:
-    """The three quarantines, as the rows were received (birth dates parsed in the last)."""
-
-    duplicate_members: DataFrame
-    duplicate_payments: DataFrame
-    invalid_birth_dates: DataFrame
-    valid_members: DataFrame
-
-
 def quarantine(
-    members: DataFrame, payments: DataFrame, as_of: _dt.date, scope: Sequence[str] = ()
+    members: DataFrame, payments: DataFrame, as_of: _dt.date, scope: Sequence[str] = (), persist: bool = False
 ) -> Quarantines:
     """Repeated member numbers, payments of those members, and deduplicated members with an
-    unusable birth date.  ``valid_members`` are the rest, with key helpers attached."""
+    unusable birth date.  ``valid_members`` are the rest, with key helpers attached.
+
+    With ``persist`` the register annotated with key counts is kept (memory and disk) for the
+    run, so writing several outputs computes it once; call :meth:`Quarantines.release` after.
+    """
     scope = list(scope)
-    kept_members, duplicate_members = deduplicate_members(members, scope)
+    annotated = annotate_key_count(members, [*scope, "member_id"])
+    persisted = []
+    if persist:
+        annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(annotated)
+    kept_members, duplicate_members = deduplicate_members(members, scope, annotated)
     duplicate_members = duplicate_members.select(*members.columns)
     duplicate_payments = rows_for_keys(payments, duplicate_members, [*scope, "member_id"])
     valid_members, invalid_members = split_by_date(kept_members, "birth_date", as_of)
-    return Quarantines(duplicate_members, duplicate_payments, invalid_members.select(*members.columns), valid_members)
+    return Quarantines(duplicate_members, duplicate_payments, invalid_members.select(*members.columns), valid_members, persisted)
 
 
 def reconcile(
@@ -128,6 +152,7 @@ def reconcile(
     scope: Sequence[str] = (),
     broadcast_row_limit: int = DEFAULT_BROADCAST_ROWS,
     fee_rows: int | None = None,
+    persist: bool = False,
 ) -> Reconciliation:
     """Build the whole reconciliation lazily.
 
@@ -144,7 +169,7 @@ def reconcile(
         fee_rows = check_fee_schedule(fees)
     small_fees = fee_rows * (oldest_possible_age(as_of) + 1) <= broadcast_row_limit
 
-    q = quarantine(members, payments, as_of, scope)
+    q = quarantine(members, payments, as_of, scope, persist)
     members_clean = clean_member_rows(q.valid_members, scope)
 
     payments_clean = clean_payment_rows(payments, payment_key, scope)
@@ -162,6 +187,7 @@ def reconcile(
         clean_payments=payments_clean,
         clean_fees=fees_clean,
         broadcast_fees=small_fees,
+        quarantines=q,
     )
 
 
