@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from duesrecon.functions.dates import parse_day_month_year
+from duesrecon.schemas import MONEY_TOTAL
 
 from duesrecon.operators import summaries
 from duesrecon.plans import common
@@ -54,3 +58,17 @@ def approx_fee_gap_quantiles(spark: SparkSession, data_dir: str, as_of=None) ->
     """Per period, approximate median and 90th percentile of fee minus paid."""
     rec = common.reconciliation(spark, data_dir, as_of, ("member_id", "period"))
     return summaries.approx_fee_gap_quantiles(rec.result)
+
+
+def paid_date_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per period and delay in years (year paid minus period), the payments and their total.
+
+    Every payments row counts, copies included; a paid date that does not parse, or a missing
+    period, gives a null delay.  Negative delays are payments made before their year.  Used to
+    chase late payers and to spot periods booked against the wrong year.
+    """
+    p = common.payments(spark, data_dir)
+    paid = parse_day_month_year(F.col("paid_date"))
+    return p.groupBy("period", (F.year(paid) - F.col("period")).alias("years_late")).agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(MONEY_TOTAL).alias("amount_total")
+    )

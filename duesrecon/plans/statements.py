@@ -311,3 +311,8 @@ SELECT p.member_id, p.period, p.amount,
        coalesce((SELECT list_sort(list_distinct(list(f.member_type))) FROM fclean f
                  WHERE f.period = p.period AND f.fee = p.amount AND f.member_type IS NOT NULL), []) AS matched_types
 FROM pclean p"""
+
+PAID_DATE_LATENESS_SQL = f"""
+SELECT period, year({parsed('paid_date')}) - period AS years_late, count(*) AS payments,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS amount_total
+FROM payments GROUP BY ALL"""

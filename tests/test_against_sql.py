@@ -56,6 +56,7 @@ CASES = {
     "reconciliation_summary": (reports.reconciliation_summary, S.RECONCILIATION_SUMMARY_SQL),
     "member_balance": (reports.member_balance, S.MEMBER_BALANCE_SQL),
     "wrong_type_members": (reports.wrong_type_members, S.WRONG_TYPE_MEMBERS_SQL),
+    "paid_date_lateness": (reports.paid_date_lateness, S.PAID_DATE_LATENESS_SQL),
     "primary_key_audit": (audits.primary_key_audit, S.PRIMARY_KEY_AUDIT_SQL),
     "relationship_audit": (audits.relationship_audit, S.RELATIONSHIP_AUDIT_SQL),
     "fee_schedule_audit": (audits.fee_schedule_audit, S.FEE_SCHEDULE_AUDIT_SQL),
@@ -80,7 +81,7 @@ ODD_CASES = [
     "duplicate_member_quarantine", "repeated_keys", "repeated_key_rows", "repeated_payer_payments",
     "duplicate_member_payments", "invalid_birth_date_quarantine", "quarantine_duplicates", "quarantine_bad_dates",
     "rows_for_keys", "invalid_date_rows", "valid_date_rows", "unknown_member_payments", "members_without_payments",
-    "drop_repeated_order_lines", "primary_key_audit", "relationship_audit",
+    "drop_repeated_order_lines", "primary_key_audit", "relationship_audit", "paid_date_lateness",
 ]
 
 
