@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from duesrecon.functions.ages import age_in_365_day_years
 from duesrecon.functions.dates import is_valid_date, parse_day_month_year
-from duesrecon.operators.keys import key_counts, null_safe_join, with_key_helpers
+from duesrecon.operators.keys import annotate_key_count, null_safe_join
 from duesrecon.operators.matching import check_fee_schedule, clean_fees
 
 OUTCOMES = [
@@ -100,8 +100,7 @@ def label_payments(
     keys = [*scope, "member_id"]
     if fee_rows is None:
         fee_rows = check_fee_schedule(fees)
-    payer_counts = key_counts(payments, keys, "__payments")
-    counted = null_safe_join(with_key_helpers(payments, keys), payer_counts, keys, how="inner")
+    counted = annotate_key_count(payments, keys, "__payments")
     bands = period_bands(fees, scope).withColumnRenamed("period", "__period")
     if fee_rows <= broadcast_row_limit:
         bands = F.broadcast(bands)
