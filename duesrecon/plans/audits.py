@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +36,17 @@ def member_identity_clusters(spark: SparkSession, data_dir: str, as_of=None) ->
     """Member numbers that probably belong to one person, grouped into clusters."""
     from duesrecon.plans.standardize import clean_members
 
-    members = clean_members(spark, data_dir, as_of)
-    return identity.identity_clusters(
-        [
-            (members, ["first_name", "last_name", "birth_date"]),
-            (members.where(F.col("postcode") != -1), ["first_name", "birth_date", "street", "postcode"]),
-        ]
-    )
+    # Both link rules read the cleaned register; keep it for the run of the job.
+    members = clean_members(spark, data_dir, as_of).select(
+        "member_id", "first_name", "last_name", "birth_date", "street", "postcode"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clusters = identity.identity_clusters(
+            [
+                (members, ["first_name", "last_name", "birth_date"]),
+                (members.where(F.col("postcode") != -1), ["first_name", "birth_date", "street", "postcode"]),
+            ]
+        )
+    finally:
+        members.unpersist()
+    return clusters
