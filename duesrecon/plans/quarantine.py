@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duesrecon.operators import cleaning, keys
 from duesrecon.plans import common
 from duesrecon.settings import resolve_as_of
-from duesrecon.sources.sinks import write_dataset
+from duesrecon.sources.sinks import read_dataset, write_dataset
 from duesrecon.sources.tables import read_table
 
 
@@ -16,9 +16,16 @@ def drop_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.drop_repeated_keys(common.members(spark, data_dir), "member_id")
 
 
+def _write_and_read(spark: SparkSession, df: DataFrame, job: str, dataset: str) -> DataFrame:
+    """Write a quarantine dataset (replacing the previous one) and return it as written."""
+    path = write_dataset(df, f"{common.job_output(spark, job)}/{dataset}")
+    return read_dataset(spark, path, df.schema)
+
+
 def duplicate_member_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every member row of a repeated member number, as read."""
-    return keys.repeated_key_rows(common.members(spark, data_dir), "member_id")
+    """Every member row of a repeated member number, as read; written as a quarantine."""
+    rows = keys.repeated_key_rows(common.members(spark, data_dir), "member_id")
+    return _write_and_read(spark, rows, "duplicate_member_quarantine", "duplicate_members")
 
 
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,23 +43,34 @@ def repeated_payer_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.repeated_key_rows(common.payments(spark, data_dir), "member_id")
 
 
-def duplicate_member_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments of member numbers that repeat in the register (report only)."""
+def _duplicate_member_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     m = common.members(spark, data_dir)
     return keys.rows_for_keys(common.payments(spark, data_dir), keys.repeated_keys(m, "member_id"), "member_id")
 
 
-def invalid_birth_date_quarantine(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Deduplicated members whose birth date is missing, unparseable or in the future."""
-    as_of = resolve_as_of(spark, as_of)
+def duplicate_member_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments of member numbers that repeat in the register (report only); written as a
+    quarantine."""
+    rows = _duplicate_member_payments(spark, data_dir)
+    return _write_and_read(spark, rows, "duplicate_member_payments", "duplicate_payments")
+
+
+def _invalid_birth_dates(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
     kept = keys.drop_repeated_keys(common.members(spark, data_dir), "member_id")
-    return cleaning.split_by_date(kept, "birth_date", as_of)[1]
+    return cleaning.split_by_date(kept, "birth_date", resolve_as_of(spark, as_of))[1]
+
+
+def invalid_birth_date_quarantine(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Deduplicated members whose birth date is missing, unparseable or in the future;
+    written as a quarantine."""
+    rows = _invalid_birth_dates(spark, data_dir, as_of)
+    return _write_and_read(spark, rows, "invalid_birth_date_quarantine", "invalid_birth_dates")
 
 
 def quarantine_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments of member numbers paying once; payments of repeated members are written to
     the payment quarantine as a side output."""
-    write_dataset(duplicate_member_payments(spark, data_dir), common.job_output(spark, "quarantine_duplicates") + "/duplicate_payments")
+    write_dataset(_duplicate_member_payments(spark, data_dir), common.job_output(spark, "quarantine_duplicates") + "/duplicate_payments")
     return keys.drop_repeated_keys(common.payments(spark, data_dir), "member_id")
 
 
@@ -68,7 +86,7 @@ def quarantine_bad_dates(spark: SparkSession, data_dir: str, as_of=None) -> Data
 
 def rows_for_keys(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Payments of members quarantined for an invalid birth date (semi join on member number)."""
-    rejected = invalid_birth_date_quarantine(spark, data_dir, as_of)
+    rejected = _invalid_birth_dates(spark, data_dir, as_of)
     return keys.rows_for_keys(common.payments(spark, data_dir), rejected, "member_id")
 
 
