@@ -184,3 +184,8 @@ def current_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     rows = _read(spark, folder, "rows")
     keys = latest_keys(spark, folder).select("member_id", "outcome")
     return null_safe_join(rows, keys, ["member_id"], how="left").select(*PAYMENT_COLUMNS, "outcome")
+
+
+def current_payment_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrived payments of member numbers repeated in the register, as received."""
+    return _read(spark, folder, "quarantine")
