@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,14 +90,52 @@ def key_counts(df: DataFrame, keys: str | Sequence[str], name: str = "rows") ->
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def annotate_key_count(df: DataFrame, keys: str | Sequence[str], name: str = "__held") -> DataFrame:
-    """``df`` with the key helpers and ``name``: how many rows hold the row's key (null as one
-    value).
+# Keys held by more rows than this are handled without shuffling their rows.
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+# Largest number of hot keys shipped whole to every task; beyond it they are joined by shuffle.
+HOT_KEYS_BROADCAST_LIMIT = 1_000_000
+
+
+@dataclass
+class KeyCounts:
+    """Rows annotated with how many rows hold their key (column ``name``).
+
+    ``cold`` holds rows of keys held by at most the hot-key threshold, partitioned by the
+    sentinel-filled key for the following join; ``hot`` holds the rows of hotter keys, which
+    are never shuffled (``None`` when there are none), and ``hot_keys`` those keys.
+    """
+
+    cold: DataFrame
+    hot: DataFrame | None
+    hot_keys: DataFrame | None
+    broadcast_hot: bool
+
+    def all(self) -> DataFrame:
+        return self.cold if self.hot is None else self.cold.unionByName(self.hot)
+
+
+def _key_condition(key_cols: list[str]) -> Column:
+    cond = None
+    for c in key_cols:
+        term = F.col(c) == F.col("r" + c)
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def count_keys(
+    df: DataFrame, keys: str | Sequence[str], name: str = "__held", hot_key_rows: int = DEFAULT_HOT_KEY_ROWS
+) -> KeyCounts:
+    """Annotate every row of ``df`` with the number of rows holding its key (null as one value).
 
     Counts are grouped on the sentinel-filled key, with one count per pattern of null key
     columns, so they come out of their aggregation already partitioned for the join back and
-    only the rows of ``df`` are shuffled.  The join meets one count row per key, so it never
-    multiplies rows, and adaptive execution can split a hot key's rows.
+    only the rows of ``df`` are shuffled.  The join meets one count row per key and never
+    multiplies rows.
+
+    A key held by more than ``hot_key_rows`` rows (a group account, say) would put all of its
+    rows in one task of that join.  Such keys are found first with one small aggregate; there
+    are at most ``rows / hot_key_rows`` of them, and they are broadcast (after checking their
+    number) so that their rows are annotated where they are read, without a shuffle.
     """
     keys = _as_list(keys)
     n = len(keys)
@@ -107,33 +146,55 @@ def annotate_key_count(df: DataFrame, keys: str | Sequence[str], name: str = "__
     base = base.withColumn("__pattern", pattern)
     key_cols = [f"{KEY_PREFIX}{i}" for i in range(n)]
     counts = base.groupBy(*key_cols).agg(
-        F.array(*[F.count_if(F.col("__pattern") == j) for j in range(1 << n)]).alias("__counts")
+        F.array(*[F.count_if(F.col("__pattern") == j) for j in range(1 << n)]).alias("__counts"),
+        F.count(F.lit(1)).alias("__total"),
     )
-    right = counts.select(*[F.col(c).alias("r" + c) for c in key_cols], "__counts")
-    cond = None
-    for c in key_cols:
-        term = F.col(c) == F.col("r" + c)
-        cond = term if cond is None else cond & term
-    joined = base.join(right, on=cond, how="inner")
+    right = counts.select(*[F.col(c).alias("r" + c) for c in key_cols], "__counts", "__total")
+    cond = _key_condition(key_cols)
     held = F.element_at(F.col("__counts"), F.col("__pattern") + 1)
-    return joined.select(*[F.col(f"`{c}`") for c in df.columns], *helper_columns(n), held.alias(name))
+    out = [*[F.col(f"`{c}`") for c in df.columns], *helper_columns(n), held.alias(name)]
+
+    hot_keys = right.where(F.col("__total") > hot_key_rows)
+    n_hot = hot_keys.count()
+    if n_hot == 0:
+        return KeyCounts(base.join(right, on=cond, how="inner").select(*out), None, None, False)
+    small = n_hot <= HOT_KEYS_BROADCAST_LIMIT
+    hot_side = F.broadcast(hot_keys) if small else hot_keys
+    cold_rows = base.join(hot_side, on=cond, how="left_anti")
+    cold = cold_rows.join(right.where(F.col("__total") <= hot_key_rows), on=cond, how="inner").select(*out)
+    hot = base.join(hot_side, on=cond, how="inner").select(*out)
+    return KeyCounts(cold, hot, hot_keys.select(*[F.col("r" + c).alias(c) for c in key_cols]), small)
+
+
+def annotate_key_count(
+    df: DataFrame, keys: str | Sequence[str], name: str = "__held", hot_key_rows: int = DEFAULT_HOT_KEY_ROWS
+) -> DataFrame:
+    """All rows of ``df`` with the key helpers and the count ``name`` (see :func:`count_keys`)."""
+    return count_keys(df, keys, name, hot_key_rows).all()
 
 
 def split_by_key_count(
-    df: DataFrame, keys: str | Sequence[str], keep_helpers: bool = False, annotated: DataFrame | None = None
+    df: DataFrame,
+    keys: str | Sequence[str],
+    keep_helpers: bool = False,
+    counted: KeyCounts | None = None,
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> tuple[DataFrame, DataFrame]:
     """Return ``(rows of keys held once, rows of keys held more than once)``.
 
-    The two outputs partition ``df`` and come from one annotation (pass ``annotated`` to reuse
-    one that is already computed or persisted).  With ``keep_helpers`` the sentinel key
-    columns stay attached for a following join on the filled key.
+    The two outputs partition ``df`` and come from one count (pass ``counted`` to reuse one).
+    Rows of hot keys are always repeated, so the kept side comes only from the cold rows and
+    keeps their partitioning.  With ``keep_helpers`` the sentinel key columns stay attached for
+    a following join on the filled key.
     """
     keys = _as_list(keys)
-    if annotated is None:
-        annotated = annotate_key_count(df, keys)
-    out_cols = df.columns + (helper_columns(len(keys)) if keep_helpers else [])
-    kept = annotated.where(F.col("__held") == 1).select(*[F.col(f"`{c}`") for c in out_cols])
-    rejected = annotated.where(F.col("__held") > 1).select(*[F.col(f"`{c}`") for c in out_cols])
+    if counted is None:
+        counted = count_keys(df, keys, hot_key_rows=hot_key_rows)
+    out_cols = [F.col(f"`{c}`") for c in df.columns + (helper_columns(len(keys)) if keep_helpers else [])]
+    kept = counted.cold.where(F.col("__held") == 1).select(*out_cols)
+    rejected = counted.cold.where(F.col("__held") > 1).select(*out_cols)
+    if counted.hot is not None:
+        rejected = rejected.unionByName(counted.hot.select(*out_cols))
     return kept, rejected
 
 
@@ -169,10 +230,11 @@ def rows_without_keys(df: DataFrame, key_rows: DataFrame, keys: str | Sequence[s
 
 
 def null_safe_join(
-    df: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "left"
+    df: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "left", broadcast_other: bool = False
 ) -> DataFrame:
     """Join ``df`` to ``other`` on ``keys`` with null matching null, keeping the columns of
-    ``df`` (plus key helpers) and the non-key columns of ``other``."""
+    ``df`` (plus key helpers) and the non-key columns of ``other``.  ``broadcast_other`` is
+    for an ``other`` whose size the caller has bounded."""
     keys = _as_list(keys)
     extra = [c for c in other.columns if c not in keys]
     right = with_key_helpers(other, keys).select(
@@ -184,5 +246,5 @@ def null_safe_join(
         ln, rn = F.col(f"{NULL_PREFIX}{i}"), F.col(f"r{NULL_PREFIX}{i}")
         term = (F.col(f"{KEY_PREFIX}{i}") == F.col(f"r{KEY_PREFIX}{i}")) & ((ln & rn) | (~ln & ~rn))
         cond = term if cond is None else cond & term
-    joined = left.join(right, on=cond, how=how)
+    joined = left.join(F.broadcast(right) if broadcast_other else right, on=cond, how=how)
     return joined.drop(*["r" + c for c in helper_columns(len(keys))])

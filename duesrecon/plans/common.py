@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duesrecon.operators.matching import check_fee_schedule
 from duesrecon.plans.reconcile import Reconciliation, reconcile
-from duesrecon.settings import broadcast_row_limit, output_root, resolve_as_of
+from duesrecon.settings import broadcast_row_limit, hot_key_rows, output_root, resolve_as_of
 from duesrecon.sources.tables import read_table
 
 
@@ -36,6 +36,7 @@ def reconciliation(
         broadcast_row_limit=broadcast_row_limit(spark),
         fee_rows=check_fee_schedule(f),
         persist=persist,
+        hot_key_rows=hot_key_rows(spark),
     )
 
 

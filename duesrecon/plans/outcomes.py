@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from duesrecon.functions.ages import age_in_365_day_years
 from duesrecon.functions.dates import is_valid_date, parse_day_month_year
-from duesrecon.operators.keys import annotate_key_count, null_safe_join
+from duesrecon.operators.keys import DEFAULT_HOT_KEY_ROWS, count_keys, null_safe_join, with_key_helpers
 from duesrecon.operators.matching import check_fee_schedule, clean_fees
 
 OUTCOMES = [
@@ -75,12 +75,17 @@ def outcome_column(as_of: _dt.date) -> F.Column:
 
 
 def label_with_facts(
-    payments_with_counts: DataFrame, facts: DataFrame, bands: DataFrame, as_of: _dt.date, scope: Sequence[str] = ()
+    payments_with_counts: DataFrame,
+    facts: DataFrame,
+    bands: DataFrame,
+    as_of: _dt.date,
+    scope: Sequence[str] = (),
+    broadcast_facts: bool = False,
 ) -> DataFrame:
     """Attach member facts and period bands to payments carrying ``__payments`` and add the
     ``outcome`` column."""
     keys = [*scope, "member_id"]
-    joined = null_safe_join(payments_with_counts, facts, keys, how="left")
+    joined = null_safe_join(payments_with_counts, facts, keys, how="left", broadcast_other=broadcast_facts)
     with_period = joined.withColumn("__period", F.coalesce(F.col("period"), F.lit(-1)))
     labelled = with_period.join(bands, on=[*scope, "__period"], how="left")
     return labelled.withColumn("outcome", outcome_column(as_of))
@@ -94,18 +99,30 @@ def label_payments(
     scope: Sequence[str] = (),
     fee_rows: int | None = None,
     broadcast_row_limit: int = 200_000,
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Every payments row, copies included, with its values as read and an ``outcome``."""
+    """Every payments row, copies included, with its values as read and an ``outcome``.
+
+    Rows of hot member numbers (see ``operators.keys.count_keys``) meet the register facts of
+    just those numbers by broadcast, so they are never shuffled.
+    """
     scope = list(scope)
     keys = [*scope, "member_id"]
     if fee_rows is None:
         fee_rows = check_fee_schedule(fees)
-    counted = annotate_key_count(payments, keys, "__payments")
+    counted = count_keys(payments, keys, "__payments", hot_key_rows)
     bands = period_bands(fees, scope).withColumnRenamed("period", "__period")
     if fee_rows <= broadcast_row_limit:
         bands = F.broadcast(bands)
-    labelled = label_with_facts(counted, member_facts(members, scope), bands, as_of, scope)
-    return labelled.select(*payments.columns, "outcome")
+    facts = member_facts(members, scope)
+    labelled = label_with_facts(counted.cold, facts, bands, as_of, scope).select(*payments.columns, "outcome")
+    if counted.hot is not None:
+        hot_facts = with_key_helpers(facts, keys).join(
+            counted.hot_keys, on=[*[f"__key{i}" for i in range(len(keys))]], how="left_semi"
+        ).select(*facts.columns)
+        hot = label_with_facts(counted.hot, hot_facts, bands, as_of, scope, broadcast_facts=counted.broadcast_hot)
+        labelled = labelled.unionByName(hot.select(*payments.columns, "outcome"))
+    return labelled
 
 
 def outcome_counts_of(labelled: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from duesrecon.operators.cleaning import fill_missing, normalize_text, split_by_date
 from pyspark import StorageLevel
 
-from duesrecon.operators.keys import KEY_PREFIX, annotate_key_count, rows_for_keys, split_by_key_count
+from duesrecon.operators.keys import DEFAULT_HOT_KEY_ROWS, KEY_PREFIX, KeyCounts, count_keys, rows_for_keys, split_by_key_count
 from duesrecon.operators.matching import (
     add_flags,
     age_band_join,
@@ -85,10 +85,10 @@ def _filled_from_key(df: DataFrame, key: str, helper_index: int | None) -> DataF
 
 
 def deduplicate_members(
-    members: DataFrame, scope: Sequence[str] = (), annotated: DataFrame | None = None
+    members: DataFrame, scope: Sequence[str] = (), counted: KeyCounts | None = None, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS
 ) -> tuple[DataFrame, DataFrame]:
     """``(kept, rejected)`` by repeated member number; kept carries the key helpers."""
-    return split_by_key_count(members, [*scope, "member_id"], keep_helpers=True, annotated=annotated)
+    return split_by_key_count(members, [*scope, "member_id"], keep_helpers=True, counted=counted, hot_key_rows=hot_key_rows)
 
 
 def clean_member_rows(valid_members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -98,11 +98,14 @@ def clean_member_rows(valid_members: DataFrame, scope: Sequence[str] = ()) -> Da
 
 
 def clean_payment_rows(
-    payments: DataFrame, payment_key: Sequence[str] = ("member_id",), scope: Sequence[str] = ()
+    payments: DataFrame,
+    payment_key: Sequence[str] = ("member_id",),
+    scope: Sequence[str] = (),
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Payments whose key is held once, with missing numbers filled and text standardized."""
     keys = [*scope, *payment_key]
-    kept, _ = split_by_key_count(payments, keys, keep_helpers=True)
+    kept, _ = split_by_key_count(payments, keys, keep_helpers=True, hot_key_rows=hot_key_rows)
     helper = keys.index("member_id") if len(payment_key) == 1 and payment_key[0] == "member_id" else None
     filled_id = _filled_from_key(kept, "member_id", helper)
     return fill_missing(filled_id, exclude=tuple(scope)).transform(lambda d: normalize_text(d, exclude=tuple(scope)))
@@ -122,7 +125,12 @@ def match_payments(
 
 
 def quarantine(
-    members: DataFrame, payments: DataFrame, as_of: _dt.date, scope: Sequence[str] = (), persist: bool = False
+    members: DataFrame,
+    payments: DataFrame,
+    as_of: _dt.date,
+    scope: Sequence[str] = (),
+    persist: bool = False,
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> Quarantines:
     """Repeated member numbers, payments of those members, and deduplicated members with an
     unusable birth date.  ``valid_members`` are the rest, with key helpers attached.
@@ -131,12 +139,12 @@ def quarantine(
     run, so writing several outputs computes it once; call :meth:`Quarantines.release` after.
     """
     scope = list(scope)
-    annotated = annotate_key_count(members, [*scope, "member_id"])
+    counted = count_keys(members, [*scope, "member_id"], hot_key_rows=hot_key_rows)
     persisted = []
     if persist:
-        annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(annotated)
-    kept_members, duplicate_members = deduplicate_members(members, scope, annotated)
+        counted.cold = counted.cold.persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(counted.cold)
+    kept_members, duplicate_members = deduplicate_members(members, scope, counted)
     duplicate_members = duplicate_members.select(*members.columns)
     duplicate_payments = rows_for_keys(payments, duplicate_members, [*scope, "member_id"])
     valid_members, invalid_members = split_by_date(kept_members, "birth_date", as_of)
@@ -153,6 +161,7 @@ def reconcile(
     broadcast_row_limit: int = DEFAULT_BROADCAST_ROWS,
     fee_rows: int | None = None,
     persist: bool = False,
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> Reconciliation:
     """Build the whole reconciliation lazily.
 
@@ -169,10 +178,10 @@ def reconcile(
         fee_rows = check_fee_schedule(fees)
     small_fees = fee_rows * (oldest_possible_age(as_of) + 1) <= broadcast_row_limit
 
-    q = quarantine(members, payments, as_of, scope, persist)
+    q = quarantine(members, payments, as_of, scope, persist, hot_key_rows)
     members_clean = clean_member_rows(q.valid_members, scope)
 
-    payments_clean = clean_payment_rows(payments, payment_key, scope)
+    payments_clean = clean_payment_rows(payments, payment_key, scope, hot_key_rows)
     fees_clean = clean_fees(fees, scope)
 
     flagged = match_payments(payments_clean, members_clean, fees_clean, as_of, small_fees, scope)

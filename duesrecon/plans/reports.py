@@ -11,7 +11,7 @@ from duesrecon.schemas import MONEY_TOTAL
 from duesrecon.operators import summaries
 from duesrecon.plans import common
 from duesrecon.plans.outcomes import label_payments, outcome_counts_of
-from duesrecon.settings import broadcast_row_limit, resolve_as_of
+from duesrecon.settings import broadcast_row_limit, hot_key_rows, resolve_as_of
 from duesrecon.operators.matching import check_fee_schedule
 
 
@@ -25,6 +25,7 @@ def payment_outcomes(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
         resolve_as_of(spark, as_of),
         fee_rows=check_fee_schedule(fees),
         broadcast_row_limit=broadcast_row_limit(spark),
+        hot_key_rows=hot_key_rows(spark),
     )
 
 

@@ -13,6 +13,8 @@ AS_OF_CONF = "duesrecon.asOf"
 OUTPUT_DIR_CONF = "duesrecon.outputDir"
 BROADCAST_ROWS_CONF = "duesrecon.broadcastRowLimit"
 DEFAULT_BROADCAST_ROWS = 200_000
+HOT_KEY_ROWS_CONF = "duesrecon.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 1_000_000
 
 
 def resolve_as_of(spark: SparkSession | None, as_of=None) -> _dt.date:
@@ -51,3 +53,10 @@ def broadcast_row_limit(spark: SparkSession | None) -> int:
     if spark is None:
         return DEFAULT_BROADCAST_ROWS
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def hot_key_rows(spark: SparkSession | None) -> int:
+    """Rows above which one key's rows are kept out of shuffles (see ``operators.keys``)."""
+    if spark is None:
+        return DEFAULT_HOT_KEY_ROWS
+    return int(spark.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
