@@ -69,7 +69,8 @@ def null_safe_semi_join(
     """
     keys = _as_list(keys)
     left = df if f"{KEY_PREFIX}0" in df.columns else with_key_helpers(df, keys)
-    right = with_key_helpers(other.select(*keys), keys).select(
+    # Distinct keys only: partial aggregation collapses a hot key before any shuffle.
+    right = with_key_helpers(other.select(*keys).distinct(), keys).select(
         *[F.col(c).alias("r" + c) for c in helper_columns(len(keys))]
     )
     cond = None

@@ -82,3 +82,16 @@ def test_reconciliation_and_labels_do_not_depend_on_the_hot_key_threshold(spark)
         lambda h: label_payments(m, f, p, DEFAULT_AS_OF, hot_key_rows=h),
     ):
         assert as_multiset(spark_rows(build(50))) == as_multiset(spark_rows(build(10**9)))
+
+
+def test_semi_and_anti_joins_split_a_hot_key(spark, skew_settings):
+    rows = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).cast("bigint").alias("k"), F.col("id").alias("v")
+    )
+    wanted = spark.range(0, 30_000, 7).select(F.col("id").cast("bigint").alias("k"))
+    semi = keys.rows_for_keys(rows, wanted, "k")
+    anti = keys.rows_without_keys(rows, wanted, "k")
+    assert semi.count() + anti.count() == 30_000
+    for df in (semi, anti):
+        df.collect()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
