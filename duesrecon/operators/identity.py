@@ -16,17 +16,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duesrecon.operators.keys import DEFAULT_HOT_KEY_ROWS, HOT_KEYS_BROADCAST_LIMIT
 
-def star_links(nodes: DataFrame, group_columns: Sequence[str], node: str = "member_id") -> DataFrame:
+
+def star_links(
+    nodes: DataFrame, group_columns: Sequence[str], node: str = "member_id", hot_group_rows: int = DEFAULT_HOT_KEY_ROWS
+) -> DataFrame:
     """Links ``(src, dst)`` from every node of a group to the group's smallest node.
 
-    Rows with a null in any group column do not link.
+    Rows with a null in any group column do not link.  Groups larger than ``hot_group_rows``
+    (at most ``rows / hot_group_rows`` of them) meet their head by broadcast, so a huge group
+    never lands in one task of the join.
     """
     cols = list(group_columns)
     present = nodes.select(node, *cols).dropna(subset=cols)
     heads = present.groupBy(*cols).agg(F.min(node).alias("__head"), F.count(F.lit(1)).alias("__size"))
-    heads = heads.where(F.col("__size") > 1).drop("__size")
-    linked = present.join(heads, on=cols, how="inner")
+    heads = heads.where(F.col("__size") > 1)
+    hot = heads.where(F.col("__size") > hot_group_rows).drop("__size")
+    n_hot = hot.count()
+    cold_heads = heads.where(F.col("__size") <= hot_group_rows).drop("__size")
+    if n_hot == 0:
+        linked = present.join(cold_heads, on=cols, how="inner")
+    else:
+        hot_side = F.broadcast(hot) if n_hot <= HOT_KEYS_BROADCAST_LIMIT else hot
+        cold_rows = present.join(hot_side, on=cols, how="left_anti")
+        linked = cold_rows.join(cold_heads, on=cols, how="inner").unionByName(present.join(hot_side, on=cols, how="inner"))
     return linked.where(F.col(node) != F.col("__head")).select(F.col(node).alias("src"), F.col("__head").alias("dst"))
 
 
@@ -57,7 +71,9 @@ def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
-def identity_clusters(link_sets: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+def identity_clusters(
+    link_sets: Sequence[tuple[DataFrame, Sequence[str]]], hot_group_rows: int = DEFAULT_HOT_KEY_ROWS
+) -> DataFrame:
     """``(member_id, cluster_id, cluster_size)`` for members in clusters of two or more.
 
     Each item of ``link_sets`` is a node table and the columns whose shared values link two
@@ -65,7 +81,7 @@ def identity_clusters(link_sets: Sequence[tuple[DataFrame, Sequence[str]]]) -> D
     """
     links = None
     for nodes, columns in link_sets:
-        part = star_links(nodes, columns)
+        part = star_links(nodes, columns, hot_group_rows=hot_group_rows)
         links = part if links is None else links.union(part)
     components = connected_components(links)
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))

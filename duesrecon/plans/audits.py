@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from duesrecon.operators import audit, identity
 from duesrecon.plans import common
+from duesrecon.settings import hot_key_rows
 
 
 def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,8 @@ def member_identity_clusters(spark: SparkSession, data_dir: str, as_of=None) ->
             [
                 (members, ["first_name", "last_name", "birth_date"]),
                 (members.where(F.col("postcode") != -1), ["first_name", "birth_date", "street", "postcode"]),
-            ]
+            ],
+            hot_group_rows=hot_key_rows(spark),
         )
     finally:
         members.unpersist()

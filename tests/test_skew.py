@@ -95,3 +95,15 @@ def test_semi_and_anti_joins_split_a_hot_key(spark, skew_settings):
     for df in (semi, anti):
         df.collect()
         assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_star_links_do_not_depend_on_the_hot_group_threshold(spark):
+    from duesrecon.operators.identity import star_links
+
+    nodes = spark.range(5_000).select(
+        F.col("id").alias("member_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("Ola")).otherwise(F.concat(F.lit("n"), (F.col("id") % 700).cast("string"))).alias("name"),
+    )
+    a = sorted(tuple(r) for r in star_links(nodes, ["name"], hot_group_rows=10).collect())
+    b = sorted(tuple(r) for r in star_links(nodes, ["name"]).collect())
+    assert a == b and len(a) > 1600
