@@ -15,7 +15,7 @@ from duesrecon.operators.matching import check_fee_schedule
 from duesrecon.plans import common
 from duesrecon.plans.reconcile import Reconciliation, reconcile, write_reconciliation
 from duesrecon.schemas import MONEY_TOTAL, RESULT, RESULT_COLUMNS, RESULT_HEADERS
-from duesrecon.settings import broadcast_row_limit, resolve_as_of
+from duesrecon.settings import broadcast_row_limit, hot_key_rows, resolve_as_of
 from duesrecon.sources import workbooks as wb
 from duesrecon.sources.sinks import export_workbooks, read_dataset, write_dataset
 from duesrecon.sources.tables import read_table
@@ -60,12 +60,17 @@ def club_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def club_reconciliation(spark: SparkSession, data_dir: str, as_of=None, persist: bool = False) -> Reconciliation:
     members, fees, payments = club_tables(spark, data_dir)
-    # The decoded sheets feed several outputs; keep them so each file is decoded once.
-    members, fees, payments = members.persist(), fees.persist(), payments.persist()
-    return reconcile(
+    if persist:
+        # The decoded sheets feed several outputs; keep them so each file is decoded once.
+        members, fees, payments = members.persist(), fees.persist(), payments.persist()
+    rec = reconcile(
         members, fees, payments, resolve_as_of(spark, as_of), scope=SCOPE,
         broadcast_row_limit=broadcast_row_limit(spark), fee_rows=check_fee_schedule(fees), persist=persist,
+        hot_key_rows=hot_key_rows(spark),
     )
+    if persist:
+        rec.quarantines.persisted.extend([members, fees, payments])
+    return rec
 
 
 def reconcile_workbooks(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -73,12 +78,14 @@ def reconcile_workbooks(spark: SparkSession, data_dir: str, as_of=None) -> DataF
     workbook per file, and returns the result rows with their file name."""
     rec = club_reconciliation(spark, data_dir, as_of, persist=True)
     out = common.job_output(spark, "reconcile_workbooks")
-    write_reconciliation(rec, out, SCOPE)
-    by_file = rec.result.withColumnRenamed("file_name", "source_file")
-    name = F.concat(F.regexp_replace(F.col("source_file"), r"\.xlsx$", ""), F.lit("_resultat.xlsx"))
-    books = export_workbooks(by_file, ["source_file"], name, RESULT_HEADERS, "Resultat", columns=RESULT_COLUMNS)
-    write_dataset(books, out + "/result_workbooks")
-    rec.release()
+    try:
+        write_reconciliation(rec, out, SCOPE)
+        by_file = rec.result.withColumnRenamed("file_name", "source_file")
+        name = F.concat(F.regexp_replace(F.col("source_file"), r"\.xlsx$", ""), F.lit("_resultat.xlsx"))
+        books = export_workbooks(by_file, ["source_file"], name, RESULT_HEADERS, "Resultat", columns=RESULT_COLUMNS)
+        write_dataset(books, out + "/result_workbooks")
+    finally:
+        rec.release()
     return read_dataset(spark, out + "/result", T.StructType([T.StructField("file_name", T.StringType()), *RESULT.fields])).select(
         "file_name", *RESULT_COLUMNS
     )

@@ -24,8 +24,14 @@ def _run(spark: SparkSession, data_dir: str, job: str, as_of, landing: bool, fil
     queries = [ps.start_state_stream(ps.read_payment_stream(spark, source, files_per_batch), static, as_of, folder)]
     if landing:
         queries.append(ps.start_landing_stream(ps.read_payment_stream(spark, source, files_per_batch), static, folder))
-    for q in queries:
-        q.awaitTermination()
+    try:
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+        static.release()
     return folder
 
 

@@ -39,11 +39,13 @@ from duesrecon.schemas import PAYMENTS, RESULT, RESULT_COLUMNS
 from duesrecon.settings import DEFAULT_BROADCAST_ROWS, work_root
 
 PAYMENT_COLUMNS = [f.name for f in PAYMENTS.fields]
+# Version of the state and output layout; a change starts streams afresh in a new folder.
+STATE_LAYOUT = "v1"
 
 
 def stream_folder(spark: SparkSession, job: str, source: str, as_of: _dt.date) -> str:
     """Output and checkpoint folder of one job over one source, under the checkpoint root."""
-    tag = hashlib.sha1(f"{source}|{as_of.isoformat()}".encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{STATE_LAYOUT}|{source}|{as_of.isoformat()}".encode()).hexdigest()[:12]
     return f"{work_root(spark)}/duesrecon-streams/{job}/{tag}"
 
 
@@ -76,6 +78,11 @@ class StaticSide:
     repeated_members: DataFrame
     broadcast_fees: bool
 
+    def release(self) -> None:
+        """Drop the tables persisted for the run of the streams."""
+        for df in (self.facts, self.clean_members, self.fees_clean, self.bands, self.repeated_members):
+            df.unpersist()
+
 
 def prepare_static(members: DataFrame, fees: DataFrame, as_of: _dt.date, broadcast_row_limit: int = DEFAULT_BROADCAST_ROWS) -> StaticSide:
     """Check every fee label (before any output) and prepare the static tables."""
