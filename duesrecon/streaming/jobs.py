@@ -15,13 +15,24 @@ from duesrecon.sources.tables import table_path
 from duesrecon.streaming import payments as ps
 
 
-def _run(spark: SparkSession, data_dir: str, job: str, as_of, landing: bool, files_per_batch: int | None):
+def _run(
+    spark: SparkSession,
+    data_dir: str,
+    job: str,
+    as_of,
+    landing: bool,
+    files_per_batch: int | None,
+    snapshot_every: int = ps.DEFAULT_SNAPSHOT_EVERY,
+):
     as_of = resolve_as_of(spark, as_of)
     source = table_path(data_dir, "payments")
     folder = ps.stream_folder(spark, job, source, as_of)
     static = ps.prepare_static(common.members(spark, data_dir), common.fees(spark, data_dir), as_of, broadcast_row_limit(spark))
     ps.prepare_outputs(spark, folder)
-    queries = [ps.start_state_stream(ps.read_payment_stream(spark, source, files_per_batch), static, as_of, folder)]
+    state = ps.start_state_stream(
+        ps.read_payment_stream(spark, source, files_per_batch), static, as_of, folder, snapshot_every=snapshot_every
+    )
+    queries = [state]
     if landing:
         queries.append(ps.start_landing_stream(ps.read_payment_stream(spark, source, files_per_batch), static, folder))
     try:
@@ -35,19 +46,37 @@ def _run(spark: SparkSession, data_dir: str, job: str, as_of, landing: bool, fil
     return folder
 
 
-def reconcile_payment_stream(spark: SparkSession, data_dir: str, as_of=None, files_per_batch: int | None = None) -> DataFrame:
+def reconcile_payment_stream(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=None,
+    files_per_batch: int | None = None,
+    snapshot_every: int = ps.DEFAULT_SNAPSHOT_EVERY,
+) -> DataFrame:
     """The reconciliation result, maintained as payments arrive."""
-    folder = _run(spark, data_dir, "reconcile_payment_stream", as_of, True, files_per_batch)
+    folder = _run(spark, data_dir, "reconcile_payment_stream", as_of, True, files_per_batch, snapshot_every)
     return ps.current_result(spark, folder)
 
 
-def payment_outcomes_stream(spark: SparkSession, data_dir: str, as_of=None, files_per_batch: int | None = None) -> DataFrame:
+def payment_outcomes_stream(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=None,
+    files_per_batch: int | None = None,
+    snapshot_every: int = ps.DEFAULT_SNAPSHOT_EVERY,
+) -> DataFrame:
     """Every arrived payment with its current outcome label."""
-    folder = _run(spark, data_dir, "payment_outcomes_stream", as_of, True, files_per_batch)
+    folder = _run(spark, data_dir, "payment_outcomes_stream", as_of, True, files_per_batch, snapshot_every)
     return ps.current_outcomes(spark, folder)
 
 
-def outcome_counts_stream(spark: SparkSession, data_dir: str, as_of=None, files_per_batch: int | None = None) -> DataFrame:
+def outcome_counts_stream(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=None,
+    files_per_batch: int | None = None,
+    snapshot_every: int = ps.DEFAULT_SNAPSHOT_EVERY,
+) -> DataFrame:
     """Running payments per outcome label."""
-    folder = _run(spark, data_dir, "outcome_counts_stream", as_of, False, files_per_batch)
+    folder = _run(spark, data_dir, "outcome_counts_stream", as_of, False, files_per_batch, snapshot_every)
     return ps.current_outcome_counts(spark, folder)

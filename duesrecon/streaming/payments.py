@@ -41,6 +41,9 @@ from duesrecon.settings import DEFAULT_BROADCAST_ROWS, work_root
 PAYMENT_COLUMNS = [f.name for f in PAYMENTS.fields]
 # Version of the state and output layout; a change starts streams afresh in a new folder.
 STATE_LAYOUT = "v1"
+# Every this many micro-batches the resolved state is written as a snapshot, so readers fold
+# only the batches written since.
+DEFAULT_SNAPSHOT_EVERY = 50
 
 
 def stream_folder(spark: SparkSession, job: str, source: str, as_of: _dt.date) -> str:
@@ -109,9 +112,15 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def start_state_stream(
-    stream: DataFrame, static: StaticSide, as_of: _dt.date, folder: str, trigger: dict | None = None
+    stream: DataFrame,
+    static: StaticSide,
+    as_of: _dt.date,
+    folder: str,
+    trigger: dict | None = None,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> StreamingQuery:
-    """The counting stream: per changed member, its state and its result rows."""
+    """The counting stream: per changed member, its state and its result rows, and every
+    ``snapshot_every`` batches a snapshot of the resolved state."""
     first = F.first(F.struct(*[F.col(c) for c in PAYMENT_COLUMNS])).alias("first")
     counts = stream.groupBy("member_id").agg(F.count(F.lit(1)).alias("n"), first)
 
@@ -126,6 +135,8 @@ def start_state_stream(
         rows = match_payments(cleaned, static.clean_members, static.fees_clean, as_of, static.broadcast_fees)
         _write_batch(rows.select(*RESULT_COLUMNS), f"{folder}/result", batch_id)
         changed.unpersist()
+        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+            write_snapshots(updates.sparkSession, folder, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", f"{folder}/_checkpoints/state")
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -148,36 +159,62 @@ KEYS = T.StructType(
     [T.StructField("member_id", T.LongType()), T.StructField("n", T.LongType()), T.StructField("outcome", T.StringType())]
 )
 OUTPUTS = {"keys": KEYS, "result": RESULT, "rows": PAYMENTS, "quarantine": PAYMENTS}
+SNAPSHOTS = {"keys": KEYS, "result": RESULT}
 
 
 def prepare_outputs(spark: SparkSession, folder: str) -> None:
     """Give every output an empty placeholder batch, so readers find a dataset from the start."""
     for name, schema in OUTPUTS.items():
         _write_batch(spark.createDataFrame([], schema), f"{folder}/{name}", -1)
+    for name, schema in SNAPSHOTS.items():
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{folder}/{name}_snapshot/upto=-1")
 
 
-def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _read(spark: SparkSession, folder: str, name: str, after: int | None = None) -> DataFrame:
+    """Batches of one output, optionally only those after a batch id."""
     schema = OUTPUTS[name]
     path = f"{folder}/{name}"
     full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    return spark.read.schema(full).option("basePath", path).parquet(path).select(*[f.name for f in schema.fields])
+    df = spark.read.schema(full).option("basePath", path).parquet(path)
+    if after is not None:
+        df = df.where(F.col("batch") > after)
+    return df.select(*[f.name for f in schema.fields])
+
+
+def _snapshot(spark: SparkSession, folder: str, name: str) -> tuple[int, DataFrame]:
+    """The newest snapshot of an output and the batch id it covers (-1 for none)."""
+    schema = SNAPSHOTS[name]
+    path = f"{folder}/{name}_snapshot"
+    full = T.StructType([*schema.fields, T.StructField("upto", T.LongType())])
+    snaps = spark.read.schema(full).option("basePath", path).parquet(path)
+    upto = snaps.agg(F.max("upto")).first()[0]
+    upto = -1 if upto is None else int(upto)
+    return upto, snaps.where(F.col("upto") == upto).select(*[f.name for f in schema.fields])
 
 
 def latest_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Current state per member number: largest count and the label given at that count."""
-    keys = _read(spark, folder, "keys")
+    upto, snap = _snapshot(spark, folder, "keys")
+    keys = snap.unionByName(_read(spark, folder, "keys", after=upto))
     return keys.groupBy("member_id").agg(F.max("n").alias("n"), F.max_by("outcome", "n").alias("outcome"))
 
 
 def current_result(spark: SparkSession, folder: str) -> DataFrame:
     """Result rows of members that still have exactly one payment."""
-    rows = _read(spark, folder, "result")
+    upto, snap = _snapshot(spark, folder, "result")
+    rows = snap.unionByName(_read(spark, folder, "result", after=upto))
     repeated = latest_keys(spark, folder).where(F.col("n") > 1).select("member_id")
     # The result carries filled ids (-1 for a missing number); the state keeps them as read.
     repeated = repeated.select(F.coalesce(F.col("member_id"), F.lit(-1).cast("bigint")).alias("member_id"))
     return rows_without_keys(rows, repeated, "member_id")
 
 
+def write_snapshots(spark: SparkSession, folder: str, batch_id: int) -> None:
+    """Write the resolved result and key state as of ``batch_id``; a replay overwrites them."""
+    current_result(spark, folder).write.mode("overwrite").parquet(f"{folder}/result_snapshot/upto={batch_id}")
+    latest_keys(spark, folder).write.mode("overwrite").parquet(f"{folder}/keys_snapshot/upto={batch_id}")
+
+
 def current_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Payments per outcome over the latest state of every member, all labels present."""
     keys = latest_keys(spark, folder)

@@ -36,7 +36,8 @@ def split_data(spark):
 
 def test_result_equals_batch_after_all_batches(spark, split_data):
     full, _, _ = split_data
-    got = as_multiset(spark_rows(jobs.reconcile_payment_stream(spark, full, files_per_batch=1)))
+    # Snapshots every two batches, so the readers fold a snapshot and the batches after it.
+    got = as_multiset(spark_rows(jobs.reconcile_payment_stream(spark, full, files_per_batch=1, snapshot_every=2)))
     want = as_multiset(spark_rows(matching.reconcile_payments(spark, full)))
     assert got == want
 
@@ -50,11 +51,11 @@ def test_outcomes_equal_batch_after_all_batches(spark, split_data):
 
 def test_restart_picks_up_only_new_files(spark, split_data):
     full, part, files = split_data
-    first = dict(spark_rows(jobs.outcome_counts_stream(spark, part, files_per_batch=1)))
+    first = dict(spark_rows(jobs.outcome_counts_stream(spark, part, files_per_batch=1, snapshot_every=2)))
     for f in files[3:]:
         shutil.copy(f"{full}/payments.parquet/{f}", f"{part}/payments.parquet/{f}")
     # Running again resumes from the checkpoint: nothing is lost or counted twice.
-    second = dict(spark_rows(jobs.outcome_counts_stream(spark, part, files_per_batch=1)))
+    second = dict(spark_rows(jobs.outcome_counts_stream(spark, part, files_per_batch=1, snapshot_every=2)))
     want = dict(spark_rows(reports.outcome_counts(spark, full)))
     assert second == want
     assert sum(first.values()) < sum(second.values())
