@@ -80,9 +80,17 @@ def reconcile_workbooks(spark: SparkSession, data_dir: str, as_of=None) -> DataF
     out = common.job_output(spark, "reconcile_workbooks")
     try:
         write_reconciliation(rec, out, SCOPE)
-        by_file = rec.result.withColumnRenamed("file_name", "source_file")
+        # One marker row per file, so a file without result rows still gets its workbook.
+        files = _workbooks(spark, data_dir).select(F.col("file_name").alias("source_file"))
+        markers = files.select(
+            "source_file", *[F.lit(None).cast(f.dataType).alias(f.name) for f in RESULT.fields], F.lit(True).alias("__marker")
+        )
+        by_file = rec.result.withColumnRenamed("file_name", "source_file").withColumn("__marker", F.lit(False))
         name = F.concat(F.regexp_replace(F.col("source_file"), r"\.xlsx$", ""), F.lit("_resultat.xlsx"))
-        books = export_workbooks(by_file, ["source_file"], name, RESULT_HEADERS, "Resultat", columns=RESULT_COLUMNS)
+        books = export_workbooks(
+            by_file.unionByName(markers), ["source_file"], name, RESULT_HEADERS, "Resultat",
+            columns=RESULT_COLUMNS, marker_column="__marker",
+        )
         write_dataset(books, out + "/result_workbooks")
     finally:
         rec.release()
