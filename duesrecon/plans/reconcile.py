@@ -7,8 +7,9 @@ text is cleaned, so the quarantines show the data as received.
 
 Shuffle plan: members and payments are each shuffled once by member number for the repeat
 test; the cleaned ids are the sentinel-filled keys of that shuffle, so the payment-to-member
-join reuses the partitioning.  The fee schedule is broadcast after a size check; beyond the
-limit the tier join shuffles on ``(period, age)`` instead.
+join reuses the partitioning.  Rows of keys held by more than ``hot_key_rows`` rows are never
+shuffled (see ``operators.keys.count_keys``).  The fee schedule is broadcast after a size
+check; beyond the limit the tier join shuffles on ``(period, age)`` instead.
 """
 
 from __future__ import annotations
@@ -17,13 +18,19 @@ import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duesrecon.operators.cleaning import fill_missing, normalize_text, split_by_date
-from pyspark import StorageLevel
-
-from duesrecon.operators.keys import DEFAULT_HOT_KEY_ROWS, KEY_PREFIX, KeyCounts, count_keys, rows_for_keys, split_by_key_count
+from duesrecon.operators.keys import (
+    DEFAULT_HOT_KEY_ROWS,
+    KEY_PREFIX,
+    KeyCounts,
+    count_keys,
+    rows_for_keys,
+    split_by_key_count,
+)
 from duesrecon.operators.matching import (
     add_flags,
     age_band_join,
