@@ -167,13 +167,6 @@ def count_keys(
     return KeyCounts(cold, hot, hot_keys.select(*[F.col("r" + c).alias(c) for c in key_cols]), small)
 
 
-def annotate_key_count(
-    df: DataFrame, keys: str | Sequence[str], name: str = "__held", hot_key_rows: int = DEFAULT_HOT_KEY_ROWS
-) -> DataFrame:
-    """All rows of ``df`` with the key helpers and the count ``name`` (see :func:`count_keys`)."""
-    return count_keys(df, keys, name, hot_key_rows).all()
-
-
 def split_by_key_count(
     df: DataFrame,
     keys: str | Sequence[str],

@@ -22,6 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duesrecon.functions.text import clean_text
 from duesrecon.operators.cleaning import fill_missing, normalize_text, split_by_date
 from duesrecon.operators.keys import (
     DEFAULT_HOT_KEY_ROWS,
@@ -98,37 +99,63 @@ def deduplicate_members(
     return split_by_key_count(members, [*scope, "member_id"], keep_helpers=True, counted=counted, hot_key_rows=hot_key_rows)
 
 
+# Text columns of the matched rows that come from the register and the payments; the pipeline
+# cleans them after the joins, on matched rows only (cleaning does not touch the join keys).
+MATCHED_TEXT = ["paid_date", "first_name", "last_name", "gender", "street", "city", "recorded_type"]
+
+
+def fill_member_rows(valid_members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Deduplicated members with valid birth dates and missing numbers filled; text as read."""
+    filled_id = _filled_from_key(valid_members, "member_id", len(scope))
+    return fill_missing(filled_id, exclude=tuple(scope))
+
+
 def clean_member_rows(valid_members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Fill and standardize deduplicated members with valid birth dates."""
-    filled_id = _filled_from_key(valid_members, "member_id", len(scope))
-    return fill_missing(filled_id, exclude=tuple(scope)).transform(lambda d: normalize_text(d, exclude=tuple(scope)))
+    return normalize_text(fill_member_rows(valid_members, scope), exclude=tuple(scope))
 
 
-def clean_payment_rows(
+def fill_payment_rows(
     payments: DataFrame,
     payment_key: Sequence[str] = ("member_id",),
     scope: Sequence[str] = (),
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Payments whose key is held once, with missing numbers filled and text standardized."""
+    """Payments whose key is held once, with missing numbers filled; text as read."""
     keys = [*scope, *payment_key]
     kept, _ = split_by_key_count(payments, keys, keep_helpers=True, hot_key_rows=hot_key_rows)
     helper = keys.index("member_id") if len(payment_key) == 1 and payment_key[0] == "member_id" else None
-    filled_id = _filled_from_key(kept, "member_id", helper)
-    return fill_missing(filled_id, exclude=tuple(scope)).transform(lambda d: normalize_text(d, exclude=tuple(scope)))
+    return fill_missing(_filled_from_key(kept, "member_id", helper), exclude=tuple(scope))
+
+
+def clean_payment_rows(
+    payments: DataFrame,
+    payment_key: Sequence[str] = ("member_id",),
+    scope: Sequence[str] = (),
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+) -> DataFrame:
+    """Payments whose key is held once, with missing numbers filled and text standardized."""
+    filled = fill_payment_rows(payments, payment_key, scope, hot_key_rows)
+    return normalize_text(filled, exclude=tuple(scope))
 
 
 def match_payments(
-    payments_clean: DataFrame,
-    members_clean: DataFrame,
+    payments_filled: DataFrame,
+    members_filled: DataFrame,
     fees_clean: DataFrame,
     as_of: _dt.date,
     broadcast_fees: bool,
     scope: Sequence[str] = (),
 ) -> DataFrame:
-    """Clean payments to clean members (inner), age, tier match and flags."""
-    enriched = with_age(enrich_payments(payments_clean, members_clean, scope, how="inner"), as_of)
-    return add_flags(age_band_join(enriched, fee_tiers(fees_clean), as_of, broadcast_fees, scope))
+    """Payments to members (inner), age, tier match, text cleaning and flags.
+
+    Inputs need their numbers filled; their text may be raw or already clean, since cleaning
+    is idempotent and is applied here to the matched rows only.
+    """
+    enriched = with_age(enrich_payments(payments_filled, members_filled, scope, how="inner"), as_of)
+    matched = age_band_join(enriched, fee_tiers(fees_clean), as_of, broadcast_fees, scope)
+    cleaned = matched.withColumns({c: clean_text(F.col(c)) for c in MATCHED_TEXT})
+    return add_flags(cleaned)
 
 
 def quarantine(
@@ -186,12 +213,11 @@ def reconcile(
     small_fees = fee_rows * (oldest_possible_age(as_of) + 1) <= broadcast_row_limit
 
     q = quarantine(members, payments, as_of, scope, persist, hot_key_rows)
-    members_clean = clean_member_rows(q.valid_members, scope)
-
-    payments_clean = clean_payment_rows(payments, payment_key, scope, hot_key_rows)
+    members_filled = fill_member_rows(q.valid_members, scope)
+    payments_filled = fill_payment_rows(payments, payment_key, scope, hot_key_rows)
     fees_clean = clean_fees(fees, scope)
 
-    flagged = match_payments(payments_clean, members_clean, fees_clean, as_of, small_fees, scope)
+    flagged = match_payments(payments_filled, members_filled, fees_clean, as_of, small_fees, scope)
     result = report_projection(flagged, scope)
     return Reconciliation(
         result=result,
@@ -199,8 +225,8 @@ def reconcile(
         duplicate_members=q.duplicate_members,
         duplicate_payments=q.duplicate_payments,
         invalid_birth_dates=q.invalid_birth_dates,
-        clean_members=members_clean,
-        clean_payments=payments_clean,
+        clean_members=normalize_text(members_filled, exclude=tuple(scope)),
+        clean_payments=normalize_text(payments_filled, exclude=tuple(scope)),
         clean_fees=fees_clean,
         broadcast_fees=small_fees,
         quarantines=q,

@@ -30,11 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from duesrecon.operators.cleaning import fill_missing, normalize_text, split_by_date
+from duesrecon.operators.cleaning import fill_missing, split_by_date
 from duesrecon.operators.keys import null_safe_join, rows_for_keys, rows_without_keys, repeated_keys, with_key_helpers
 from duesrecon.operators.matching import check_fee_schedule, clean_fees, oldest_possible_age
 from duesrecon.plans.outcomes import OUTCOMES, label_with_facts, member_facts, period_bands
-from duesrecon.plans.reconcile import clean_member_rows, deduplicate_members, match_payments
+from duesrecon.plans.reconcile import deduplicate_members, fill_member_rows, match_payments
 from duesrecon.schemas import PAYMENTS, RESULT, RESULT_COLUMNS
 from duesrecon.settings import DEFAULT_BROADCAST_ROWS, work_root
 
@@ -72,7 +72,8 @@ def read_payment_stream(spark: SparkSession, path: str, files_per_batch: int | N
 
 @dataclass
 class StaticSide:
-    """Register and fee schedule prepared once for all micro-batches."""
+    """Register and fee schedule prepared once for all micro-batches (``clean_members`` has
+    its numbers filled; text is cleaned on matched rows)."""
 
     facts: DataFrame
     clean_members: DataFrame
@@ -93,7 +94,7 @@ def prepare_static(members: DataFrame, fees: DataFrame, as_of: _dt.date, broadca
     small = fee_rows * (oldest_possible_age(as_of) + 1) <= broadcast_row_limit
     kept, _ = deduplicate_members(members)
     valid, _ = split_by_date(kept, "birth_date", as_of)
-    clean = clean_member_rows(valid).persist()
+    clean = fill_member_rows(valid).persist()
     facts = member_facts(members).persist()
     bands = period_bands(fees).withColumnRenamed("period", "__period")
     bands = (F.broadcast(bands) if fee_rows <= broadcast_row_limit else bands).persist()
@@ -131,8 +132,7 @@ def start_state_stream(
         labelled = label_with_facts(with_key_helpers(changed, ["member_id"]), static.facts, static.bands, as_of)
         _write_batch(labelled.select("member_id", F.col("__payments").alias("n"), "outcome"), f"{folder}/keys", batch_id)
         single = changed.where(F.col("__payments") == 1).select(*PAYMENT_COLUMNS)
-        cleaned = fill_missing(single).transform(normalize_text)
-        rows = match_payments(cleaned, static.clean_members, static.fees_clean, as_of, static.broadcast_fees)
+        rows = match_payments(fill_missing(single), static.clean_members, static.fees_clean, as_of, static.broadcast_fees)
         _write_batch(rows.select(*RESULT_COLUMNS), f"{folder}/result", batch_id)
         changed.unpersist()
         if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
