@@ -11,6 +11,7 @@ DEFAULT_AS_OF = _dt.date(2025, 6, 30)
 
 AS_OF_CONF = "duesrecon.asOf"
 OUTPUT_DIR_CONF = "duesrecon.outputDir"
+STREAM_DIR_CONF = "duesrecon.streamDir"
 BROADCAST_ROWS_CONF = "duesrecon.broadcastRowLimit"
 DEFAULT_BROADCAST_ROWS = 200_000
 HOT_KEY_ROWS_CONF = "duesrecon.hotKeyRows"
@@ -48,6 +49,13 @@ def output_root(spark: SparkSession) -> str:
     return configured.rstrip("/") if configured else work_root(spark) + "/duesrecon-output"
 
 
+def stream_root(spark: SparkSession) -> str:
+    """Folder for stream checkpoints and outputs: the session setting, else under the
+    checkpoint root."""
+    configured = spark.conf.get(STREAM_DIR_CONF, None)
+    return configured.rstrip("/") if configured else work_root(spark) + "/duesrecon-streams"
+
+
 def broadcast_row_limit(spark: SparkSession | None) -> int:
     """Largest fee schedule, in rows, that is shipped whole to every task."""
     if spark is None:

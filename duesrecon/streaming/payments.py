@@ -36,7 +36,7 @@ from duesrecon.operators.matching import check_fee_schedule, clean_fees, oldest_
 from duesrecon.plans.outcomes import OUTCOMES, label_with_facts, member_facts, period_bands
 from duesrecon.plans.reconcile import deduplicate_members, fill_member_rows, match_payments
 from duesrecon.schemas import PAYMENTS, RESULT, RESULT_COLUMNS
-from duesrecon.settings import DEFAULT_BROADCAST_ROWS, work_root
+from duesrecon.settings import DEFAULT_BROADCAST_ROWS, stream_root
 
 PAYMENT_COLUMNS = [f.name for f in PAYMENTS.fields]
 # Version of the state and output layout; a change starts streams afresh in a new folder.
@@ -49,7 +49,7 @@ DEFAULT_SNAPSHOT_EVERY = 50
 def stream_folder(spark: SparkSession, job: str, source: str, as_of: _dt.date) -> str:
     """Output and checkpoint folder of one job over one source, under the checkpoint root."""
     tag = hashlib.sha1(f"{STATE_LAYOUT}|{source}|{as_of.isoformat()}".encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/duesrecon-streams/{job}/{tag}"
+    return f"{stream_root(spark)}/{job}/{tag}"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
