@@ -52,19 +52,14 @@ def stream_folder(spark: SparkSession, job: str, source: str, as_of: _dt.date) -
     return f"{stream_root(spark)}/{job}/{tag}"
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.getFileStatus(jvm_path).isFile())
-
-
 def read_payment_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Payments files under ``path`` (a folder, or a single file) as a stream with the
     declared schema."""
     reader = spark.readStream.schema(PAYMENTS)
-    if _is_file(spark, path):
-        # The file source treats a plain path as a folder; a one-file glob names just the file.
-        path = f"{path[:-1]}[{path[-1]}]"
+    # The file source takes a plain path for a folder; written as a one-entry glob it matches
+    # a single file as well as a folder (whose files are then listed).
+    path = path.rstrip("/")
+    path = f"{path[:-1]}[{path[-1]}]"
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
