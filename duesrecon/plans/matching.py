@@ -107,3 +107,31 @@ def paid_tier_match(spark: SparkSession, data_dir: str) -> DataFrame:
     small = matching.check_fee_schedule(fees) <= broadcast_row_limit(spark)
     payments = clean_payment_rows(common.payments(spark, data_dir))
     return summaries.paid_tier_match(payments, matching.clean_fees(fees), broadcast=small)
+
+
+def member_type_corrections(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per clean member: the tier types their age falls in for the latest fee period, and
+    whether the recorded type needs correcting (it is none of them, or missing).
+
+    Members whose age no band of that period holds get an empty list and need no correction.
+    The per-age lookup of the latest period is built from the fee schedule and broadcast.
+    """
+    as_of = resolve_as_of(spark, as_of)
+    rec = common.reconciliation(spark, data_dir, as_of)
+    tiers = matching.fee_tiers(rec.clean_fees)
+    latest = tiers.agg(F.max("period")).first()[0]
+    by_age = matching.tiers_by_age(tiers.where(F.col("period") == F.lit(latest)), as_of).groupBy("age").agg(
+        F.array_sort(F.collect_set("expected_type")).alias("expected_types")
+    )
+    if rec.broadcast_fees:
+        by_age = F.broadcast(by_age)
+    members = matching.with_age(rec.clean_members, as_of).select(
+        "member_id", "age", F.col("member_type").alias("recorded_type")
+    )
+    joined = members.join(by_age, "age", "left")
+    types = F.coalesce(F.col("expected_types"), F.array().cast("array<string>"))
+    needs = (F.size(types) > 0) & ~F.coalesce(F.array_contains(types, F.col("recorded_type")), F.lit(False))
+    return joined.select(
+        "member_id", "age", "recorded_type", F.lit(latest).cast("int").alias("period"), types.alias("expected_types"),
+        needs.alias("needs_correction"),
+    )

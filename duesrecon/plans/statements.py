@@ -316,3 +316,14 @@ PAID_DATE_LATENESS_SQL = f"""
 SELECT period, year({parsed('paid_date')}) - period AS years_late, count(*) AS payments,
        CAST(sum(amount) AS DECIMAL(22,2)) AS amount_total
 FROM payments GROUP BY ALL"""
+
+MEMBER_TYPE_CORRECTIONS_SQL = f"""WITH {PIPELINE},
+latest AS (SELECT max(period) AS period FROM fclean),
+m AS (SELECT member_id, {age('birth_date')} AS age, member_type AS recorded_type FROM mclean),
+types AS (
+  SELECT m.member_id, coalesce(list_sort(list_distinct(list(f.member_type) FILTER (WHERE f.member_type IS NOT NULL))), []) AS expected_types
+  FROM m LEFT JOIN fclean f ON f.period = (SELECT period FROM latest) AND f.min_age <= m.age AND (f.max_age IS NULL OR m.age <= f.max_age)
+  GROUP BY m.member_id)
+SELECT m.member_id, m.age, m.recorded_type, (SELECT period FROM latest) AS period, t.expected_types,
+       len(t.expected_types) > 0 AND NOT coalesce(list_contains(t.expected_types, m.recorded_type), false) AS needs_correction
+FROM m JOIN types t USING (member_id)"""

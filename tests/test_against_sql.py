@@ -57,6 +57,7 @@ CASES = {
     "member_balance": (reports.member_balance, S.MEMBER_BALANCE_SQL),
     "wrong_type_members": (reports.wrong_type_members, S.WRONG_TYPE_MEMBERS_SQL),
     "paid_date_lateness": (reports.paid_date_lateness, S.PAID_DATE_LATENESS_SQL),
+    "member_type_corrections": (matching.member_type_corrections, S.MEMBER_TYPE_CORRECTIONS_SQL),
     "primary_key_audit": (audits.primary_key_audit, S.PRIMARY_KEY_AUDIT_SQL),
     "relationship_audit": (audits.relationship_audit, S.RELATIONSHIP_AUDIT_SQL),
     "fee_schedule_audit": (audits.fee_schedule_audit, S.FEE_SCHEDULE_AUDIT_SQL),
