@@ -37,8 +37,15 @@ SHEETS = {
 
 
 def spread_files(workbooks: DataFrame) -> DataFrame:
-    """One shuffle on the file name so that files are decoded by many tasks at once."""
-    return workbooks.repartition("file_name")
+    """One shuffle on the file name so that files are decoded by many tasks at once.
+
+    Decoding is CPU work per file, so the partition count follows the number of files (twice
+    it, to limit hash collisions; at most four per core) and is fixed, so adaptive execution
+    does not merge small partitions of large-to-decode files.
+    """
+    files = workbooks.count()
+    cores = workbooks.sparkSession.sparkContext.defaultParallelism
+    return workbooks.repartition(max(1, min(2 * files, 4 * cores)), "file_name")
 
 
 def _converter(data_type: T.DataType):
