@@ -52,24 +52,29 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return wb.header_cells(wb.sheet_inventory(_workbooks(spark, data_dir)))
 
 
-def club_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Members, fees and payments of all files, each with its ``file_name``."""
-    books = _workbooks(spark, data_dir)
-    return tuple(wb.scan_sheet(books, t).drop("row_number") for t in ("members", "fees", "payments"))  # type: ignore[return-value]
+def club_tables(
+    spark: SparkSession, data_dir: str, decoded: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Members, fees and payments of all files, each with its ``file_name``, from one pass
+    over the files (or from ``decoded``, a result of ``scan_all_sheets``)."""
+    if decoded is None:
+        decoded = wb.scan_all_sheets(_workbooks(spark, data_dir))
+    return tuple(wb.sheet_rows(decoded, t).drop("row_number") for t in ("members", "fees", "payments"))  # type: ignore[return-value]
 
 
 def club_reconciliation(spark: SparkSession, data_dir: str, as_of=None, persist: bool = False) -> Reconciliation:
-    members, fees, payments = club_tables(spark, data_dir)
+    decoded = wb.scan_all_sheets(_workbooks(spark, data_dir))
     if persist:
         # The decoded sheets feed several outputs; keep them so each file is decoded once.
-        members, fees, payments = members.persist(), fees.persist(), payments.persist()
+        decoded = decoded.persist()
+    members, fees, payments = club_tables(spark, data_dir, decoded)
     rec = reconcile(
         members, fees, payments, resolve_as_of(spark, as_of), scope=SCOPE,
         broadcast_row_limit=broadcast_row_limit(spark), fee_rows=check_fee_schedule(fees), persist=persist,
         hot_key_rows=hot_key_rows(spark),
     )
     if persist:
-        rec.quarantines.persisted.extend([members, fees, payments])
+        rec.quarantines.persisted.append(decoded)
     return rec
 
 

@@ -127,6 +127,74 @@ def scan_sheet(workbooks: DataFrame, table: str) -> DataFrame:
     return spread_files(workbooks.select("file_name", "content")).mapInArrow(decode, out_schema)
 
 
+def _all_sheets_schema() -> T.StructType:
+    fields: dict[str, T.StructField] = {}
+    for table in ("members", "fees", "payments"):
+        for f in SHEETS[table][2].fields:
+            fields.setdefault(f.name, f)
+    return T.StructType(
+        [
+            T.StructField("file_name", T.StringType()),
+            T.StructField("table", T.StringType()),
+            T.StructField("row_number", T.IntegerType()),
+            *fields.values(),
+        ]
+    )
+
+
+def scan_all_sheets(workbooks: DataFrame) -> DataFrame:
+    """The member, fee and payment sheets of every workbook in one pass over the files.
+
+    Each file is opened once (its shared strings parsed once); rows carry ``table`` and the
+    union of the three tables' columns (the same name has the same type in each).  Select
+    one table with :func:`sheet_rows`.
+    """
+    schema = _all_sheets_schema()
+    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
+    plans = []
+    for table in ("members", "fees", "payments"):
+        sheet, headers, table_schema = SHEETS[table]
+        plans.append((table, sheet, list(headers), [f.name for f in table_schema.fields], [_converter(f.dataType) for f in table_schema.fields]))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_name, content in zip(batch.column("file_name").to_pylist(), batch.column("content").to_pylist()):
+                book = xlsx.Workbook(content)
+                for table, sheet, wanted, names, converters in plans:
+                    if sheet not in book.sheet_names():
+                        raise ValueError(f"{file_name}: sheet {sheet!r} is missing")
+                    rows = book.rows(sheet)
+                    first = next(rows, None)
+                    position: dict[str, int] = {}
+                    for col, value in (first[1] if first else {}).items():
+                        position.setdefault(capitalize_name(str(value)), col)
+                    missing = [h for h in wanted if h not in position]
+                    if missing:
+                        raise ValueError(f"{file_name}: sheet {sheet!r} lacks headers {missing}")
+                    cols = [position[h] for h in wanted]
+                    out: dict[str, list] = {f.name: [] for f in schema.fields}
+                    for row_number, cells in rows:
+                        out["file_name"].append(file_name)
+                        out["table"].append(table)
+                        out["row_number"].append(row_number)
+                        values = dict(zip(names, (conv(cells.get(c)) for c, conv in zip(cols, converters))))
+                        for f in schema.fields[3:]:
+                            out[f.name].append(values.get(f.name))
+                        if len(out["file_name"]) >= 10_000:
+                            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+                            out = {k: [] for k in out}
+                    if out["file_name"]:
+                        yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+
+    return spread_files(workbooks.select("file_name", "content")).mapInArrow(decode, schema)
+
+
+def sheet_rows(all_sheets: DataFrame, table: str) -> DataFrame:
+    """One table's rows of :func:`scan_all_sheets`: ``file_name``, ``row_number`` and its columns."""
+    names = [f.name for f in SHEETS[table][2].fields]
+    return all_sheets.where(F.col("table") == table).select("file_name", "row_number", *names)
+
+
 INVENTORY = T.StructType(
     [
         T.StructField("file_name", T.StringType()),

@@ -167,3 +167,12 @@ def test_large_groups_are_split_into_several_workbooks(spark):
             book = xlsx.Workbook(b.content)
             values |= {int(cells[0]) for _, cells in list(book.rows("Ark"))[1:]}
         assert values == set(range(g, 250, 2))
+
+
+def test_one_pass_decoding_equals_per_sheet_scans(spark):
+    books = spark.read.parquet(os.path.join(data_root(), "sf0.01", "workbooks.parquet"))
+    decoded = wb.scan_all_sheets(books)
+    for table in ("members", "fees", "payments"):
+        one_pass = as_multiset(spark_rows(wb.sheet_rows(decoded, table)))
+        per_sheet = as_multiset(spark_rows(wb.scan_sheet(books, table)))
+        assert one_pass == per_sheet, table
