@@ -17,6 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from duesrecon.sources import xlsx
 
+# Largest number of export groups whose sizes are broadcast.
+BROADCAST_GROUPS = 100_000
+
 EXPORT = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -93,6 +96,9 @@ def export_workbooks(
     for g in group_keys:
         term = F.col(g).eqNullSafe(F.col("s" + g))
         cond = term if cond is None else cond & term
+    # One row per group: shipped to every task when there are not too many groups.
+    if sizes.count() <= BROADCAST_GROUPS:
+        sizes = F.broadcast(sizes)
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in columns]) if columns else F.lit(0)
     parted = data.join(sizes, cond, "inner").withColumn("__part", F.pmod(row_hash, F.col("__parts").cast("bigint")).cast("int"))
     base_name = F.col("__file")
