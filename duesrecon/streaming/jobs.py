@@ -8,6 +8,7 @@ only files that arrived since, from their checkpoints.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from duesrecon.plans import common
 from duesrecon.settings import broadcast_row_limit, resolve_as_of
@@ -80,3 +81,30 @@ def outcome_counts_stream(
     """Running payments per outcome label."""
     folder = _run(spark, data_dir, "outcome_counts_stream", as_of, False, files_per_batch, snapshot_every)
     return ps.current_outcome_counts(spark, folder)
+
+
+def start_payment_streams(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=None,
+    trigger: dict | None = None,
+    files_per_batch: int | None = None,
+    snapshot_every: int = ps.DEFAULT_SNAPSHOT_EVERY,
+    job: str = "payment_streams",
+) -> tuple[str, list[StreamingQuery]]:
+    """Start the counting and landing streams to run continuously, e.g. with
+    ``trigger={"processingTime": "1 minute"}``, and return their folder and queries.
+
+    Read the current views at any time with ``streaming.payments.current_result``,
+    ``current_outcomes``, ``current_outcome_counts`` and ``current_payment_quarantine`` on the
+    folder; stop the queries to end.  The static tables stay persisted while they run.
+    """
+    as_of = resolve_as_of(spark, as_of)
+    source = table_path(data_dir, "payments")
+    folder = ps.stream_folder(spark, job, source, as_of)
+    static = ps.prepare_static(common.members(spark, data_dir), common.fees(spark, data_dir), as_of, broadcast_row_limit(spark))
+    ps.prepare_outputs(spark, folder)
+    stream = ps.read_payment_stream(spark, source, files_per_batch)
+    state = ps.start_state_stream(stream, static, as_of, folder, trigger=trigger, snapshot_every=snapshot_every)
+    landing = ps.start_landing_stream(ps.read_payment_stream(spark, source, files_per_batch), static, folder, trigger=trigger)
+    return folder, [state, landing]

@@ -60,3 +60,18 @@ def test_restart_picks_up_only_new_files(spark, split_data):
     assert second == want
     assert sum(first.values()) < sum(second.values())
     assert len(second) == 7
+
+
+def test_continuous_streams_can_be_read_while_running(spark, split_data):
+    from duesrecon.streaming import payments as ps
+
+    full, _, _ = split_data
+    folder, queries = jobs.start_payment_streams(spark, full, trigger={"processingTime": "1 second"}, files_per_batch=3, job="continuous_test")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        counts = dict(spark_rows(ps.current_outcome_counts(spark, folder)))
+    finally:
+        for q in queries:
+            q.stop()
+    assert counts == dict(spark_rows(reports.outcome_counts(spark, full)))
