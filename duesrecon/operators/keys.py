@@ -123,8 +123,24 @@ def _key_condition(key_cols: list[str]) -> Column:
     return cond
 
 
+def hot_key_probe(df: DataFrame, keys: str | Sequence[str], hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """One row, ``hot_keys``: how many keys are held by more than ``hot_key_rows`` rows.
+
+    A lazy aggregate over the key columns only, so several probes (and other checks) can be
+    collected together in one job.
+    """
+    keys = _as_list(keys)
+    key_cols = [f"{KEY_PREFIX}{i}" for i in range(len(keys))]
+    counts = with_key_helpers(df.select(*keys), keys).groupBy(*key_cols).agg(F.count(F.lit(1)).alias("__total"))
+    return counts.agg(F.count_if(F.col("__total") > hot_key_rows).cast("bigint").alias("hot_keys"))
+
+
 def count_keys(
-    df: DataFrame, keys: str | Sequence[str], name: str = "__held", hot_key_rows: int = DEFAULT_HOT_KEY_ROWS
+    df: DataFrame,
+    keys: str | Sequence[str],
+    name: str = "__held",
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    known_hot: int | None = None,
 ) -> KeyCounts:
     """Annotate every row of ``df`` with the number of rows holding its key (null as one value).
 
@@ -136,7 +152,8 @@ def count_keys(
     A key held by more than ``hot_key_rows`` rows (a group account, say) would put all of its
     rows in one task of that join.  Such keys are found first with one small aggregate; there
     are at most ``rows / hot_key_rows`` of them, and they are broadcast (after checking their
-    number) so that their rows are annotated where they are read, without a shuffle.
+    number) so that their rows are annotated where they are read, without a shuffle.  Pass
+    ``known_hot`` (from :func:`hot_key_probe`) when that number is already known.
     """
     keys = _as_list(keys)
     n = len(keys)
@@ -156,7 +173,7 @@ def count_keys(
     out = [*[F.col(f"`{c}`") for c in df.columns], *helper_columns(n), held.alias(name)]
 
     hot_keys = right.where(F.col("__total") > hot_key_rows)
-    n_hot = hot_keys.count()
+    n_hot = hot_keys.count() if known_hot is None else known_hot
     if n_hot == 0:
         return KeyCounts(base.join(right, on=cond, how="inner").select(*out), None, None, False)
     small = n_hot <= HOT_KEYS_BROADCAST_LIMIT
@@ -173,6 +190,7 @@ def split_by_key_count(
     keep_helpers: bool = False,
     counted: KeyCounts | None = None,
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    known_hot: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Return ``(rows of keys held once, rows of keys held more than once)``.
 
@@ -183,7 +201,7 @@ def split_by_key_count(
     """
     keys = _as_list(keys)
     if counted is None:
-        counted = count_keys(df, keys, hot_key_rows=hot_key_rows)
+        counted = count_keys(df, keys, hot_key_rows=hot_key_rows, known_hot=known_hot)
     out_cols = [F.col(f"`{c}`") for c in df.columns + (helper_columns(len(keys)) if keep_helpers else [])]
     kept = counted.cold.where(F.col("__held") == 1).select(*out_cols)
     rejected = counted.cold.where(F.col("__held") > 1).select(*out_cols)

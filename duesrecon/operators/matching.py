@@ -33,6 +33,21 @@ def invalid_band_rows(fees: DataFrame) -> DataFrame:
     return fees.where(~band_label_is_valid(F.col("age_band")))
 
 
+def fee_schedule_probe(fees: DataFrame) -> DataFrame:
+    """One row: ``rows`` of the fee schedule and ``bad`` rows whose band label cannot be parsed."""
+    return fees.agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(~band_label_is_valid(F.col("age_band"))).cast("bigint").alias("bad"),
+    )
+
+
+def raise_for_bad_labels(fees: DataFrame, bad: int) -> None:
+    """Stop with a few of the unparseable labels when ``bad`` is not zero."""
+    if bad:
+        examples = [r[0] for r in invalid_band_rows(fees).select(F.coalesce("age_band", F.lit("<null>"))).distinct().limit(5).collect()]
+        raise ValueError(f"{bad} fee rows have an invalid age band label, e.g. {examples}")
+
+
 def check_fee_schedule(fees: DataFrame) -> int:
     """Check every fee label in one pass and return the number of fee rows.
 

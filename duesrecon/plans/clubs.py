@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from duesrecon.operators.matching import check_fee_schedule
 from duesrecon.plans import common
 from duesrecon.plans.reconcile import Reconciliation, reconcile, write_reconciliation
 from duesrecon.schemas import MONEY_TOTAL, RESULT, RESULT_COLUMNS, RESULT_HEADERS
@@ -70,7 +69,7 @@ def club_reconciliation(spark: SparkSession, data_dir: str, as_of=None, persist:
     members, fees, payments = club_tables(spark, data_dir, decoded)
     rec = reconcile(
         members, fees, payments, resolve_as_of(spark, as_of), scope=SCOPE,
-        broadcast_row_limit=broadcast_row_limit(spark), fee_rows=check_fee_schedule(fees), persist=persist,
+        broadcast_row_limit=broadcast_row_limit(spark), persist=persist,
         hot_key_rows=hot_key_rows(spark),
     )
     if persist:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duesrecon.operators.matching import check_fee_schedule
 from duesrecon.plans.reconcile import Reconciliation, reconcile
 from duesrecon.settings import broadcast_row_limit, hot_key_rows, output_root, resolve_as_of
 from duesrecon.sources.tables import read_table
@@ -34,7 +33,6 @@ def reconciliation(
         resolve_as_of(spark, as_of),
         payment_key=payment_key,
         broadcast_row_limit=broadcast_row_limit(spark),
-        fee_rows=check_fee_schedule(f),
         persist=persist,
         hot_key_rows=hot_key_rows(spark),
     )

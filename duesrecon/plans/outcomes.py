@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from duesrecon.functions.ages import age_in_365_day_years
 from duesrecon.functions.dates import is_valid_date, parse_day_month_year
-from duesrecon.operators.keys import DEFAULT_HOT_KEY_ROWS, count_keys, null_safe_join, with_key_helpers
-from duesrecon.operators.matching import check_fee_schedule, clean_fees
+from duesrecon.operators.keys import DEFAULT_HOT_KEY_ROWS, count_keys, hot_key_probe, null_safe_join, with_key_helpers
+from duesrecon.operators.matching import clean_fees, fee_schedule_probe, raise_for_bad_labels
 
 OUTCOMES = [
     "duplicate_member",
@@ -108,9 +108,16 @@ def label_payments(
     """
     scope = list(scope)
     keys = [*scope, "member_id"]
+    # The fee labels and the hot keys of the payments are checked together, in one job.
+    probe = fee_schedule_probe(fees).select("rows", "bad", F.lit(0).cast("bigint").alias("hot")).unionByName(
+        hot_key_probe(payments, keys, hot_key_rows).select(
+            F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("bigint").alias("bad"), F.col("hot_keys").alias("hot")
+        )
+    ).agg(F.sum("rows").alias("rows"), F.sum("bad").alias("bad"), F.sum("hot").alias("hot")).first()
+    raise_for_bad_labels(fees, probe["bad"])
     if fee_rows is None:
-        fee_rows = check_fee_schedule(fees)
-    counted = count_keys(payments, keys, "__payments", hot_key_rows)
+        fee_rows = probe["rows"]
+    counted = count_keys(payments, keys, "__payments", hot_key_rows, known_hot=probe["hot"])
     bands = period_bands(fees, scope).withColumnRenamed("period", "__period")
     if fee_rows <= broadcast_row_limit:
         bands = F.broadcast(bands)

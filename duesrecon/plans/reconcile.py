@@ -29,17 +29,19 @@ from duesrecon.operators.keys import (
     KEY_PREFIX,
     KeyCounts,
     count_keys,
+    hot_key_probe,
     rows_for_keys,
     split_by_key_count,
 )
 from duesrecon.operators.matching import (
     add_flags,
     age_band_join,
-    check_fee_schedule,
     clean_fees,
     enrich_payments,
+    fee_schedule_probe,
     fee_tiers,
     oldest_possible_age,
+    raise_for_bad_labels,
     report_projection,
     with_age,
 )
@@ -120,10 +122,11 @@ def fill_payment_rows(
     payment_key: Sequence[str] = ("member_id",),
     scope: Sequence[str] = (),
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    known_hot: int | None = None,
 ) -> DataFrame:
     """Payments whose key is held once, with missing numbers filled; text as read."""
     keys = [*scope, *payment_key]
-    kept, _ = split_by_key_count(payments, keys, keep_helpers=True, hot_key_rows=hot_key_rows)
+    kept, _ = split_by_key_count(payments, keys, keep_helpers=True, hot_key_rows=hot_key_rows, known_hot=known_hot)
     helper = keys.index("member_id") if len(payment_key) == 1 and payment_key[0] == "member_id" else None
     return fill_missing(_filled_from_key(kept, "member_id", helper), exclude=tuple(scope))
 
@@ -165,6 +168,7 @@ def quarantine(
     scope: Sequence[str] = (),
     persist: bool = False,
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    known_hot: int | None = None,
 ) -> Quarantines:
     """Repeated member numbers, payments of those members, and deduplicated members with an
     unusable birth date.  ``valid_members`` are the rest, with key helpers attached.
@@ -173,7 +177,7 @@ def quarantine(
     run, so writing several outputs computes it once; call :meth:`Quarantines.release` after.
     """
     scope = list(scope)
-    counted = count_keys(members, [*scope, "member_id"], hot_key_rows=hot_key_rows)
+    counted = count_keys(members, [*scope, "member_id"], hot_key_rows=hot_key_rows, known_hot=known_hot)
     persisted = []
     if persist:
         counted.cold = counted.cold.persist(StorageLevel.MEMORY_AND_DISK)
@@ -208,13 +212,22 @@ def reconcile(
     before any output can be written.
     """
     scope = list(scope)
+    member_keys, payment_keys = [*scope, "member_id"], [*scope, *payment_key]
+    # The fee labels and the hot keys of both tables are checked together, in one job.
+    probes = (
+        fee_schedule_probe(fees).select(F.lit("fees").alias("probe"), F.col("rows").alias("a"), F.col("bad").alias("b"))
+        .unionByName(hot_key_probe(members, member_keys, hot_key_rows).select(F.lit("members").alias("probe"), F.col("hot_keys").alias("a"), F.lit(0).cast("bigint").alias("b")))
+        .unionByName(hot_key_probe(payments, payment_keys, hot_key_rows).select(F.lit("payments").alias("probe"), F.col("hot_keys").alias("a"), F.lit(0).cast("bigint").alias("b")))
+    )
+    found = {r.probe: (r.a, r.b) for r in probes.collect()}
+    raise_for_bad_labels(fees, found["fees"][1])
     if fee_rows is None:
-        fee_rows = check_fee_schedule(fees)
+        fee_rows = found["fees"][0]
     small_fees = fee_rows * (oldest_possible_age(as_of) + 1) <= broadcast_row_limit
 
-    q = quarantine(members, payments, as_of, scope, persist, hot_key_rows)
+    q = quarantine(members, payments, as_of, scope, persist, hot_key_rows, known_hot=found["members"][0])
     members_filled = fill_member_rows(q.valid_members, scope)
-    payments_filled = fill_payment_rows(payments, payment_key, scope, hot_key_rows)
+    payments_filled = fill_payment_rows(payments, payment_key, scope, hot_key_rows, known_hot=found["payments"][0])
     fees_clean = clean_fees(fees, scope)
 
     flagged = match_payments(payments_filled, members_filled, fees_clean, as_of, small_fees, scope)

@@ -12,18 +12,15 @@ from duesrecon.operators import summaries
 from duesrecon.plans import common
 from duesrecon.plans.outcomes import label_payments, outcome_counts_of
 from duesrecon.settings import broadcast_row_limit, hot_key_rows, resolve_as_of
-from duesrecon.operators.matching import check_fee_schedule
 
 
 def payment_outcomes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Every payment with where it ended up in the reconciliation."""
-    fees = common.fees(spark, data_dir)
     return label_payments(
         common.members(spark, data_dir),
-        fees,
+        common.fees(spark, data_dir),
         common.payments(spark, data_dir),
         resolve_as_of(spark, as_of),
-        fee_rows=check_fee_schedule(fees),
         broadcast_row_limit=broadcast_row_limit(spark),
         hot_key_rows=hot_key_rows(spark),
     )
