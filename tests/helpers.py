@@ -13,7 +13,8 @@ def normalize(value):
     if isinstance(value, float):
         return round(value, 6)
     if isinstance(value, Decimal):
-        return Decimal(value).quantize(Decimal("0.01")) if value == value.to_integral_value() or True else value
+        # Money compares at two decimals, whatever scale the engine returned.
+        return value.quantize(Decimal("0.01"))
     if isinstance(value, dt.datetime):
         return value.date() if value.time() == dt.time(0) else value
     if isinstance(value, (list, tuple)):
