@@ -138,3 +138,30 @@ def club_reconciliation_summary(spark: SparkSession, data_dir: str, as_of=None)
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
         F.coalesce(F.col("fee_minus_paid_total"), F.lit(0).cast(MONEY_TOTAL)).alias("fee_minus_paid_total"),
     )
+
+
+def club_fee_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each club's fee rows against the federation's schedule for the same tier and period.
+
+    One row per fee row of every club workbook: its file, cleaned tier and period, its fee,
+    the sorted distinct federation fees of that tier and period (empty when the federation has
+    none), and whether the club's fee is among them.  Shows clubs charging outdated fees.
+    """
+    from duesrecon.operators.matching import check_fee_schedule, clean_fees
+
+    federation_rows = common.fees(spark, data_dir)
+    small = check_fee_schedule(federation_rows) <= broadcast_row_limit(spark)
+    club = clean_fees(wb.sheet_rows(wb.scan_all_sheets(_workbooks(spark, data_dir)), "fees").drop("row_number"), SCOPE)
+    federation = clean_fees(federation_rows).groupBy(
+        F.col("member_type").alias("__type"), F.col("period").alias("__period")
+    ).agg(F.array_sort(F.collect_set("fee")).alias("federation_fees"))
+    joined = club.join(
+        F.broadcast(federation) if small else federation,
+        (F.col("member_type") == F.col("__type")) & (F.col("period") == F.col("__period")),
+        "left",
+    )
+    fees = F.coalesce(F.col("federation_fees"), F.array().cast("array<decimal(12,2)>"))
+    return joined.select(
+        "file_name", "member_type", "period", F.col("fee").alias("club_fee"), fees.alias("federation_fees"),
+        F.coalesce(F.array_contains(fees, F.col("fee")), F.lit(False)).alias("matches_federation"),
+    )

@@ -176,3 +176,31 @@ def test_one_pass_decoding_equals_per_sheet_scans(spark):
         one_pass = as_multiset(spark_rows(wb.sheet_rows(decoded, table)))
         per_sheet = as_multiset(spark_rows(wb.scan_sheet(books, table)))
         assert one_pass == per_sheet, table
+
+
+def test_club_fee_differences_against_a_direct_computation(spark):
+    from decimal import Decimal
+
+    import pyarrow.parquet as pq
+
+    data_dir = os.path.join(data_root(), "sf0.1")
+
+    def tier(t):
+        return None if t is None else t.replace(" ", "").capitalize()
+
+    federation = {}
+    for r in pq.read_table(os.path.join(data_dir, "fees.parquet")).to_pylist():
+        period = -1 if r["period"] is None else r["period"]
+        fee = Decimal("-1.00") if r["fee"] is None else r["fee"]
+        federation.setdefault((tier(r["member_type"]), period), set()).add(fee)
+    want = []
+    for r in clubs.workbook_scan_fees(spark, data_dir).collect():
+        period = -1 if r.period is None else r.period
+        fee = Decimal("-1.00") if r.fee is None else r.fee
+        fees = sorted(federation.get((tier(r.member_type), period), set()))
+        want.append((r.file_name, tier(r.member_type), period, fee, tuple(fees), fee in fees))
+    got = [
+        (r.file_name, r.member_type, r.period, r.club_fee, tuple(r.federation_fees), r.matches_federation)
+        for r in clubs.club_fee_differences(spark, data_dir).collect()
+    ]
+    assert as_multiset(got) == as_multiset(want)
