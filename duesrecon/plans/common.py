@@ -41,3 +41,16 @@ def reconciliation(
 def job_output(spark: SparkSession, job: str) -> str:
     """Output folder of one job under the configured output root."""
     return f"{output_root(spark)}/{job}"
+
+
+def clean_register(spark: SparkSession, data_dir: str, as_of=None):
+    """Clean members and clean fees without touching the payments, and whether the fee
+    schedule (expanded by age) is small enough to broadcast."""
+    from duesrecon.operators.matching import check_fee_schedule, clean_fees, oldest_possible_age
+    from duesrecon.plans.reconcile import clean_member_rows, quarantine
+
+    as_of = resolve_as_of(spark, as_of)
+    f = fees(spark, data_dir)
+    small = check_fee_schedule(f) * (oldest_possible_age(as_of) + 1) <= broadcast_row_limit(spark)
+    q = quarantine(members(spark, data_dir), payments(spark, data_dir), as_of, hot_key_rows=hot_key_rows(spark))
+    return clean_member_rows(q.valid_members), clean_fees(f), small

@@ -84,12 +84,12 @@ def expected_fees(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The billing run: every clean member with each fee tier whose band holds their age, in
     every period of the schedule.  An equi-join on age against the tiers expanded by age."""
     as_of = resolve_as_of(spark, as_of)
-    rec = common.reconciliation(spark, data_dir, as_of)
-    members = matching.with_age(rec.clean_members, as_of).select(
+    clean_members, clean_fees, small = common.clean_register(spark, data_dir, as_of)
+    members = matching.with_age(clean_members, as_of).select(
         "member_id", "age", F.col("member_type").alias("recorded_type")
     )
-    tiers = matching.tiers_by_age(matching.fee_tiers(rec.clean_fees), as_of)
-    if rec.broadcast_fees:
+    tiers = matching.tiers_by_age(matching.fee_tiers(clean_fees), as_of)
+    if small:
         tiers = F.broadcast(tiers)
     joined = members.join(tiers, on="age", how="inner")
     return joined.select(
@@ -117,15 +117,15 @@ def member_type_corrections(spark: SparkSession, data_dir: str, as_of=None) -> D
     The per-age lookup of the latest period is built from the fee schedule and broadcast.
     """
     as_of = resolve_as_of(spark, as_of)
-    rec = common.reconciliation(spark, data_dir, as_of)
-    tiers = matching.fee_tiers(rec.clean_fees)
+    clean_members, clean_fees, small = common.clean_register(spark, data_dir, as_of)
+    tiers = matching.fee_tiers(clean_fees)
     latest = tiers.agg(F.max("period")).first()[0]
     by_age = matching.tiers_by_age(tiers.where(F.col("period") == F.lit(latest)), as_of).groupBy("age").agg(
         F.array_sort(F.collect_set("expected_type")).alias("expected_types")
     )
-    if rec.broadcast_fees:
+    if small:
         by_age = F.broadcast(by_age)
-    members = matching.with_age(rec.clean_members, as_of).select(
+    members = matching.with_age(clean_members, as_of).select(
         "member_id", "age", F.col("member_type").alias("recorded_type")
     )
     joined = members.join(by_age, "age", "left")
