@@ -44,31 +44,25 @@ def star_links(
     return linked.where(F.col(node) != F.col("__head")).select(F.col(node).alias("src"), F.col("__head").alias("dst"))
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links``; the component is its smallest node.
 
-    Runs until no label changes (one count per round); raises if ``max_rounds`` is reached.
+    Runs until no label changes.  Labels only ever get smaller, so an unchanged sum of all labels
+    means that none has changed.
     """
     edges = links.select("src", "dst").union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     edges = edges.checkpoint()
     labels = edges.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.min("src")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        via_neighbours = edges.join(labels.withColumnRenamed("node", "dst"), on="dst").groupBy(
-            F.col("src").alias("node")
-        ).agg(F.min("label").alias("nlabel"))
-        step = labels.join(via_neighbours, on="node", how="left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label")
-        )
+    total = F.sum(F.col("label").cast("decimal(38,0)"))
+    before, now = None, labels.agg(total).first()[0]
+    while now != before:
+        known = labels.select(F.col("node").alias("__n"), F.col("label").alias("__l"))
+        via_neighbours = edges.join(known, F.col("dst") == F.col("__n")).select(F.col("src").alias("node"), F.col("__l").alias("label"))
         # Pointer jumping: a node adopts the label of its label, which halves chain lengths.
-        jumped = step.alias("s").join(
-            step.select(F.col("node").alias("__n"), F.col("label").alias("__l")), F.col("s.label") == F.col("__n"), "left"
-        ).select(F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("__l"), F.col("s.label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), on="node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        via_label = labels.join(known, F.col("label") == F.col("__n")).select("node", F.col("__l").alias("label"))
+        labels = labels.union(via_neighbours).union(via_label).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        before, now = now, labels.agg(total).first()[0]
+    return labels.withColumnRenamed("label", "component")
 
 
 def identity_clusters(
