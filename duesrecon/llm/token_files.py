@@ -1,17 +1,17 @@
-"""Token ids as compact binary files: bit planes compressed with Zstandard, behind a chunk index.
+"""Token ids as compact binary files: byte planes compressed with Zstandard, behind a chunk index.
 
 Documents are put in the order of their ids, encoded, and written as numbered files.  A file holds
 the ids of whole documents, each followed by the end id, in blocks of ``BLOCK_IDS``.  A block is
-transposed into 32 bit planes: the lowest bits of all its ids, then the next bits, and so on.  Each
-plane is compressed by itself; the planes of high bits, which no id uses, shrink to a few bytes.
+transposed into four byte planes: the lowest bytes of all its ids, then the next bytes, and so on.
+Each plane is compressed by itself; those of high bytes, which no id uses, shrink to a few bytes.
 
 Layout of a file, all numbers little-endian::
 
     8 bytes     "IDPLANES"
-    frames      for each block its 32 planes, each one Zstandard frame
+    frames      for each block its four planes, each one Zstandard frame
     index       Zstandard frame of int64 numbers: ids in the file, documents, blocks;
                 document ids; their id counts; whether each document id is present (1) or null (0);
-                lengths of the frames, 32 for each block
+                lengths of the frames, four for each block
     8 bytes     length of the index frame
 
 The index leads to any block, and so to any document, without reading the blocks before it.
@@ -39,6 +39,7 @@ from duesrecon.llm.storage import corpus_table, materialize, new_folder
 
 MAGIC = b"IDPLANES"
 SUFFIX = ".ids"
+PLANES = 4
 END_ID = 1
 BLOCK_IDS = 1 << 16
 FILE_IDS = 1 << 22
@@ -97,11 +98,11 @@ def pack_file(doc_ids: list[int | None], documents: list[bytes], level: int = 1)
     ids = np.frombuffer(b"".join(documents), "<u4")
     frames = []
     for at in range(0, len(ids), BLOCK_IDS):
-        bits = np.unpackbits(ids[at : at + BLOCK_IDS].view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
-        frames += [pack(plane) for plane in np.ascontiguousarray(np.packbits(bits.T, axis=1))]
+        planes = np.ascontiguousarray(ids[at : at + BLOCK_IDS].view(np.uint8).reshape(-1, PLANES).T)
+        frames += [pack(plane) for plane in planes]
     counts = [len(d) // 4 for d in documents]
     index = np.array(
-        [len(ids), len(documents), len(frames) // 32, *(d or 0 for d in doc_ids), *counts, *(d is not None for d in doc_ids), *map(len, frames)], "<i8"
+        [len(ids), len(documents), len(frames) // PLANES, *(d or 0 for d in doc_ids), *counts, *(d is not None for d in doc_ids), *map(len, frames)], "<i8"
     )
     packed = pack(index.tobytes())
     return [MAGIC, *frames, packed, len(packed).to_bytes(8, "little")]
@@ -116,18 +117,17 @@ def unpack_file(content: bytes) -> tuple[list[int | None], np.ndarray, np.ndarra
     index = np.frombuffer(unpack(content[-8 - size : -8]), "<i8")
     n, docs, blocks = index[:3].tolist()
     doc_ids, counts, present, lengths = np.split(index[3:], [docs, 2 * docs, 3 * docs])
-    if len(lengths) != 32 * blocks or counts.sum() != n:
+    if len(lengths) != PLANES * blocks or counts.sum() != n:
         raise ValueError("the index does not match the file")
     ids, at = np.empty(n, "<u4"), len(MAGIC)
     view = memoryview(content)
     for b in range(blocks):
         size = min(BLOCK_IDS, n - b * BLOCK_IDS)
         planes = []
-        for length in lengths[32 * b : 32 * b + 32].tolist():
+        for length in lengths[PLANES * b : PLANES * (b + 1)].tolist():
             planes.append(np.frombuffer(unpack(view[at : at + length]), np.uint8))
             at += length
-        bits = np.unpackbits(np.stack(planes), axis=1, count=size)
-        ids[b * BLOCK_IDS : b * BLOCK_IDS + size] = np.ascontiguousarray(np.packbits(bits.T, axis=1, bitorder="little")).view("<u4")[:, 0]
+        ids[b * BLOCK_IDS : b * BLOCK_IDS + size] = np.ascontiguousarray(np.stack(planes, axis=1)).view("<u4")[:, 0]
     return [d if p else None for d, p in zip(doc_ids.tolist(), present.tolist(), strict=True)], counts, ids
 
 
