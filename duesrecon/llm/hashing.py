@@ -47,7 +47,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _tokens(data: np.ndarray, breaks: np.ndarray, stems: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+def _tokens(data: np.ndarray, breaks: np.ndarray, stems: tuple[int, ...], words_only: bool) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and start positions of the tokens of ``data``; none reaches over a break.
 
     The first row of the hashes is of whole tokens, the others of their first bytes.
@@ -59,7 +59,7 @@ def _tokens(data: np.ndarray, breaks: np.ndarray, stems: tuple[int, ...]) -> tup
     edge[breaks] = True
     at = np.flatnonzero(edge)
     starts, ends = at[:-1], at[1:]
-    visible = kind[starts] != 0
+    visible = kind[starts] == 1 if words_only else kind[starts] != 0
     starts, ends = starts[visible], ends[visible]
     up, down = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
@@ -69,12 +69,13 @@ def _tokens(data: np.ndarray, breaks: np.ndarray, stems: tuple[int, ...]) -> tup
     return np.stack([mix((sums[end] - first) * down[starts] + np.uint64(i)) for i, end in enumerate(cuts)]), starts
 
 
-def text_tokens(texts: pa.Array, stems: tuple[int, ...] = ()) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_tokens(texts: pa.Array, stems: tuple[int, ...] = (), words_only: bool = False) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """``(first row, end row, token hashes, row of each token)`` for consecutive groups of rows.
 
     A group holds about a megabyte of text, or one longer text whose tokens are hashed piece by
     piece.  Null texts have no tokens.  The token hashes have one row for whole tokens and one for
-    each length in ``stems``, of the token's first so many bytes.
+    each length in ``stems``, of the token's first so many bytes.  ``words_only`` leaves out the runs of
+    other characters.
     """
     texts = pa.chunked_array([texts]).cast(pa.large_string()).combine_chunks()
     if isinstance(texts, pa.ChunkedArray):
@@ -102,7 +103,7 @@ def text_tokens(texts: pa.Array, stems: tuple[int, ...] = ()) -> Iterator[tuple[
                     hi = lo + int(blanks[-1]) + 1
             inside = offsets[first + 1 : end]
             breaks = inside[(inside > lo) & (inside < hi)] - lo
-            h, at = _tokens(data[lo:hi], breaks, stems)
+            h, at = _tokens(data[lo:hi], breaks, stems, words_only)
             hashes.append(h)
             rows.append(np.searchsorted(offsets[first + 1 : end + 1], at + lo, side="right") + first)
             lo = hi
