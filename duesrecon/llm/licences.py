@@ -122,7 +122,9 @@ def document_lines(documents: DataFrame) -> DataFrame:
 
 def fit(spark: SparkSession, documents: DataFrame) -> tuple[DataFrame, list[str], list[float], float]:
     """Train the line classifier: ``(weights of terms, classes, biases, threshold of a family)``."""
-    plain = documents.where(F.col("text").isNotNull() & ~F.col("text").rlike(LICENCE_WORDS)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_LINES // 10)
+    without = documents.where(F.col("text").isNotNull() & ~F.col("text").rlike(LICENCE_WORDS))
+    chosen = without.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_LINES // 10)
+    plain = documents.join(F.broadcast(chosen), "doc_id", "left_semi")
     ordinary = document_lines(plain).groupBy("doc_id").agg(F.slice(F.collect_list("line"), 1, 10).alias("some")).select(F.lit(TEXT).alias("family"), F.explode("some").alias("line"))
     rows = materialize(_notices(spark).unionByName(ordinary).withColumn("terms", terms(line_words("line"))), "licence-examples")
     classes = [TEXT, *NOTICES]

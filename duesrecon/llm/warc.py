@@ -46,7 +46,8 @@ RECORDS = (
 def train_dictionary(pages: DataFrame, size: int = DICTIONARY_BYTES) -> bytes:
     """A compression dictionary from at most ``SAMPLE_PAGES`` pages; empty if they are too few to learn from."""
     usable = pages.where(F.octet_length("html").between(1, SAMPLE_PAGE_BYTES))
-    sample = usable.orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES).select("html").collect()
+    chosen = usable.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES)
+    sample = usable.join(F.broadcast(chosen), "page_id", "left_semi").select("html").limit(SAMPLE_PAGES).collect()
     try:
         return zstandard.train_dictionary(size, [row.html.encode() for row in sample]).as_bytes()
     except (zstandard.ZstdError, ValueError):
