@@ -29,6 +29,7 @@ from duesrecon.llm.storage import corpus_table
 
 VOCABULARY_WORDS = 2046
 PRIOR_WEIGHT = 50.0
+BROADCAST_IDS = 2_000_000
 _OTHER, _BOUND = 0, 1
 
 
@@ -130,4 +131,6 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document reads like those marked as good than like all: doc_id, words, score."""
     documents = corpus_table(spark, data_dir, "documents", ["doc_id", "text"])
     good = corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("target", F.lit(True))
+    # While the ids are few, sending them to the texts spares shuffling the texts.
+    good = F.broadcast(good) if good.count() <= BROADCAST_IDS else good
     return add_difference(documents, fit(documents.join(good, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))))
