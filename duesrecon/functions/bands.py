@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HYPHEN_BAND = r"^([0-9]+)-([0-9]+)$"
+HYPHEN_BAND = r"\A([0-9]+)-([0-9]+)\z"
 FIRST_DIGITS = r"([0-9]+)"
 
 
@@ -43,7 +43,8 @@ def band_bounds(col: Column | str) -> Column:
         .when(~hyphen_form & plus_from.isNotNull(), plus_from)
         .otherwise(fail.cast("int"))
     )
-    max_age = F.when(hyphen_form, high)
+    # A bound too large for an integer must not turn into an open band.
+    max_age = F.when(hyphen_form & high.isNotNull(), high).when(hyphen_form, fail.cast("int"))
     return F.struct(min_age.alias("min_age"), max_age.alias("max_age"))
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duesrecon.functions.bands import band_bounds
+from duesrecon.functions.bands import band_bounds, band_label_is_valid
 from duesrecon.functions.text import clean_text
 from duesrecon.operators.keys import key_counts
 
@@ -75,10 +75,14 @@ def fee_schedule_audit(fees: DataFrame) -> DataFrame:
 
     Open bands reach every higher age; reversed bands share none.  The comparison runs on the
     distinct bands of each period (with their multiplicity), never on all row pairs.
+
+    A label that does not parse has null bounds and shares no age, so the audit reports bad rows
+    instead of stopping at them.  A null period counts as -1.
     """
-    bounds = band_bounds(F.col("age_band"))
+    readable = band_label_is_valid(F.col("age_band")) & ~F.col("age_band").rlike("[0-9]{10,}")
+    bounds = F.when(readable, band_bounds(F.col("age_band")))
     rows = fees.select(
-        "member_type", "period", "age_band",
+        "member_type", F.col("period").alias("__read"), F.coalesce("period", F.lit(-1)).alias("period"), "age_band",
         bounds["min_age"].alias("min_age"), bounds["max_age"].alias("max_age"),
         clean_text(F.col("member_type")).alias("__tier"),
     ).withColumn("reversed", F.coalesce(F.col("min_age") > F.col("max_age"), F.lit(False)))
@@ -102,9 +106,9 @@ def fee_schedule_audit(fees: DataFrame) -> DataFrame:
         rows["period"].eqNullSafe(F.col("__op")) & rows["min_age"].eqNullSafe(F.col("__omin")) & rows["max_age"].eqNullSafe(F.col("__omax")),
         "left",
     ).join(tiers, rows["period"].eqNullSafe(F.col("__tp")) & rows["__tier"].eqNullSafe(F.col("__tt")), "left")
-    self_share = F.when(F.col("reversed"), F.lit(0)).otherwise(F.lit(1))
+    self_share = F.when(F.col("reversed") | F.col("min_age").isNull(), F.lit(0)).otherwise(F.lit(1))
     return out.select(
-        "member_type", "period", "age_band", "min_age", "max_age", "reversed",
+        "member_type", F.col("__read").alias("period"), "age_band", "min_age", "max_age", "reversed",
         (F.col("__shared") - self_share).cast("bigint").alias("overlaps"),
         (F.col("__same") - 1).cast("bigint").alias("same_tier"),
     )

@@ -172,15 +172,18 @@ def count_keys(
     held = F.element_at(F.col("__counts"), F.col("__pattern") + 1)
     out = [*[F.col(f"`{c}`") for c in df.columns], *helper_columns(n), held.alias(name)]
 
+    # A key is hot by its total, but rows are judged by the count of their own key: a null key and a
+    # real one equal to the sentinel share a total, and only one of them may be held by many rows.
     hot_keys = right.where(F.col("__total") > hot_key_rows)
+    own_hot = held > hot_key_rows
     n_hot = hot_keys.count() if known_hot is None else known_hot
     if n_hot == 0:
         return KeyCounts(base.join(right, on=cond, how="inner").select(*out), None, None, False)
     small = n_hot <= HOT_KEYS_BROADCAST_LIMIT
     hot_side = F.broadcast(hot_keys) if small else hot_keys
-    cold_rows = base.join(hot_side, on=cond, how="left_anti")
-    cold = cold_rows.join(right.where(F.col("__total") <= hot_key_rows), on=cond, how="inner").select(*out)
-    hot = base.join(hot_side, on=cond, how="inner").select(*out)
+    cold_rows = base.join(hot_side, on=cond & own_hot, how="left_anti")
+    cold = cold_rows.join(right, on=cond, how="inner").select(*out)
+    hot = base.join(hot_side, on=cond & own_hot, how="inner").select(*out)
     return KeyCounts(cold, hot, hot_keys.select(*[F.col("r" + c).alias(c) for c in key_cols]), small)
 
 

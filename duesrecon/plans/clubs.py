@@ -81,7 +81,7 @@ def reconcile_workbooks(spark: SparkSession, data_dir: str, as_of=None) -> DataF
     """Reconcile each club file on its own; writes each file's quarantines and one result
     workbook per file, and returns the result rows with their file name."""
     rec = club_reconciliation(spark, data_dir, as_of, persist=True)
-    out = common.job_output(spark, "reconcile_workbooks")
+    out = common.job_output(spark, "reconcile_workbooks", data_dir, as_of)
     try:
         write_reconciliation(rec, out, SCOPE)
         # One marker row per file, so a file without result rows still gets its workbook.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duesrecon.plans.reconcile import Reconciliation, reconcile
@@ -38,9 +40,11 @@ def reconciliation(
     )
 
 
-def job_output(spark: SparkSession, job: str) -> str:
-    """Output folder of one job under the configured output root."""
-    return f"{output_root(spark)}/{job}"
+def job_output(spark: SparkSession, job: str, data_dir: str, as_of=None) -> str:
+    """Output folder of one job under the configured output root, its own for every data folder
+    and reference date."""
+    run = f"{data_dir.rstrip('/')}|{resolve_as_of(spark, as_of)}"
+    return f"{output_root(spark)}/{job}/{hashlib.sha256(run.encode()).hexdigest()[:16]}"
 
 
 def clean_register(spark: SparkSession, data_dir: str, as_of=None):

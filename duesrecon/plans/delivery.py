@@ -37,7 +37,7 @@ def _quarantines(spark: SparkSession, data_dir: str, as_of, persist: bool = Fals
 def quarantine_sink(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Write the three quarantines as Parquet datasets and report the rows read back."""
     rec = _quarantines(spark, data_dir, as_of, persist=True)
-    out = common.job_output(spark, "quarantine_sink")
+    out = common.job_output(spark, "quarantine_sink", data_dir, as_of)
     parts = []
     try:
         for name, attr, _ in QUARANTINES:
@@ -53,7 +53,7 @@ def quarantine_sink(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 def result_sink(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Write the result partitioned by period and return it read back intact."""
     rec = common.reconciliation(spark, data_dir, as_of)
-    path = write_dataset(rec.result, common.job_output(spark, "result_sink") + "/result", ["period"])
+    path = write_dataset(rec.result, common.job_output(spark, "result_sink", data_dir, as_of) + "/result", ["period"])
     return read_dataset(spark, path, RESULT)
 
 

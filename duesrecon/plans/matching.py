@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from duesrecon.functions.flags import differs
 from duesrecon.operators import matching, summaries
 from duesrecon.plans import common
-from duesrecon.plans.reconcile import write_reconciliation
+from duesrecon.plans.reconcile import clean_member_rows, clean_payment_rows, quarantine, write_reconciliation
 from duesrecon.schemas import RESULT
-from duesrecon.settings import resolve_as_of
+from duesrecon.settings import hot_key_rows, resolve_as_of
 from duesrecon.sources.sinks import read_dataset
 
 ENRICHED_COLUMNS = [
@@ -21,8 +21,10 @@ ENRICHED_COLUMNS = [
 
 def enrich_payments(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Clean payments with the clean member's data; payments without a member keep nulls."""
-    rec = common.reconciliation(spark, data_dir, as_of)
-    return matching.enrich_payments(rec.clean_payments, rec.clean_members, how="left").select(*ENRICHED_COLUMNS)
+    members, payments = common.members(spark, data_dir), common.payments(spark, data_dir)
+    hot = hot_key_rows(spark)
+    register = clean_member_rows(quarantine(members, payments, resolve_as_of(spark, as_of), hot_key_rows=hot).valid_members)
+    return matching.enrich_payments(clean_payment_rows(payments, hot_key_rows=hot), register, how="left").select(*ENRICHED_COLUMNS)
 
 
 def period_fee_candidates(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -63,7 +65,7 @@ def report_projection(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 def _run(spark: SparkSession, data_dir: str, job: str, as_of, payment_key) -> DataFrame:
     rec = common.reconciliation(spark, data_dir, as_of, payment_key, persist=True)
     try:
-        paths = write_reconciliation(rec, common.job_output(spark, job))
+        paths = write_reconciliation(rec, common.job_output(spark, job, data_dir, as_of))
     finally:
         rec.release()
     return read_dataset(spark, paths["result"], RESULT)

@@ -16,16 +16,16 @@ def drop_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.drop_repeated_keys(common.members(spark, data_dir), "member_id")
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, job: str, dataset: str) -> DataFrame:
+def _write_and_read(spark: SparkSession, data_dir: str, df: DataFrame, job: str, dataset: str, as_of=None) -> DataFrame:
     """Write a quarantine dataset (replacing the previous one) and return it as written."""
-    path = write_dataset(df, f"{common.job_output(spark, job)}/{dataset}")
+    path = write_dataset(df, f"{common.job_output(spark, job, data_dir, as_of)}/{dataset}")
     return read_dataset(spark, path, df.schema)
 
 
 def duplicate_member_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member row of a repeated member number, as read; written as a quarantine."""
     rows = keys.repeated_key_rows(common.members(spark, data_dir), "member_id")
-    return _write_and_read(spark, rows, "duplicate_member_quarantine", "duplicate_members")
+    return _write_and_read(spark, data_dir, rows, "duplicate_member_quarantine", "duplicate_members")
 
 
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def duplicate_member_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments of member numbers that repeat in the register (report only); written as a
     quarantine."""
     rows = _duplicate_member_payments(spark, data_dir)
-    return _write_and_read(spark, rows, "duplicate_member_payments", "duplicate_payments")
+    return _write_and_read(spark, data_dir, rows, "duplicate_member_payments", "duplicate_payments")
 
 
 def _invalid_birth_dates(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
@@ -64,13 +64,13 @@ def invalid_birth_date_quarantine(spark: SparkSession, data_dir: str, as_of=None
     """Deduplicated members whose birth date is missing, unparseable or in the future;
     written as a quarantine."""
     rows = _invalid_birth_dates(spark, data_dir, as_of)
-    return _write_and_read(spark, rows, "invalid_birth_date_quarantine", "invalid_birth_dates")
+    return _write_and_read(spark, data_dir, rows, "invalid_birth_date_quarantine", "invalid_birth_dates", as_of)
 
 
 def quarantine_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments of member numbers paying once; payments of repeated members are written to
     the payment quarantine as a side output."""
-    write_dataset(_duplicate_member_payments(spark, data_dir), common.job_output(spark, "quarantine_duplicates") + "/duplicate_payments")
+    write_dataset(_duplicate_member_payments(spark, data_dir), common.job_output(spark, "quarantine_duplicates", data_dir) + "/duplicate_payments")
     return keys.drop_repeated_keys(common.payments(spark, data_dir), "member_id")
 
 
@@ -80,7 +80,7 @@ def quarantine_bad_dates(spark: SparkSession, data_dir: str, as_of=None) -> Data
     as_of = resolve_as_of(spark, as_of)
     kept = keys.drop_repeated_keys(common.members(spark, data_dir), "member_id")
     valid, invalid = cleaning.split_by_date(kept, "birth_date", as_of)
-    write_dataset(invalid, common.job_output(spark, "quarantine_bad_dates") + "/invalid_birth_dates")
+    write_dataset(invalid, common.job_output(spark, "quarantine_bad_dates", data_dir, as_of) + "/invalid_birth_dates")
     return valid
 
 

@@ -31,7 +31,8 @@ EXPORT = T.StructType(
 
 def write_dataset(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as Parquet to ``path``, replacing all earlier content."""
-    writer = df.write.mode("overwrite")
+    # A session may ask to replace only the partitions present in ``df``; here all content goes.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -40,7 +40,7 @@ from duesrecon.settings import DEFAULT_BROADCAST_ROWS, stream_root
 
 PAYMENT_COLUMNS = [f.name for f in PAYMENTS.fields]
 # Version of the state and output layout; a change starts streams afresh in a new folder.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 # Every this many micro-batches the resolved state is written as a snapshot, so readers fold
 # only the batches written since.
 DEFAULT_SNAPSHOT_EVERY = 50
@@ -163,6 +163,7 @@ def prepare_outputs(spark: SparkSession, folder: str) -> None:
         _write_batch(spark.createDataFrame([], schema), f"{folder}/{name}", -1)
     for name, schema in SNAPSHOTS.items():
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{folder}/{name}_snapshot/upto=-1")
+    _mark_complete(spark, folder, -1)
 
 
 def _read(spark: SparkSession, folder: str, name: str, after: int | None = None) -> DataFrame:
@@ -178,13 +179,18 @@ def _read(spark: SparkSession, folder: str, name: str, after: int | None = None)
 
 def _snapshot(spark: SparkSession, folder: str, name: str) -> tuple[int, DataFrame]:
     """The newest snapshot of an output and the batch id it covers (-1 for none)."""
-    schema = SNAPSHOTS[name]
-    path = f"{folder}/{name}_snapshot"
-    full = T.StructType([*schema.fields, T.StructField("upto", T.LongType())])
-    snaps = spark.read.schema(full).option("basePath", path).parquet(path)
-    upto = snaps.agg(F.max("upto")).first()[0]
-    upto = -1 if upto is None else int(upto)
-    return upto, snaps.where(F.col("upto") == upto).select(*[f.name for f in schema.fields])
+    upto = _complete(spark, folder).agg(F.max("upto")).first()[0]
+    return upto, spark.read.schema(SNAPSHOTS[name]).parquet(f"{folder}/{name}_snapshot/upto={upto}")
+
+
+def _mark_complete(spark: SparkSession, folder: str, batch_id: int) -> None:
+    row = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("upto"))
+    row.write.mode("overwrite").parquet(f"{folder}/complete_snapshots/of={batch_id}")
+
+
+def _complete(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch ids whose snapshots are written in full."""
+    return spark.read.schema("upto bigint, of bigint").parquet(f"{folder}/complete_snapshots").select("upto").dropna()
 
 
 def latest_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,9 +211,16 @@ def current_result(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_snapshots(spark: SparkSession, folder: str, batch_id: int) -> None:
-    """Write the resolved result and key state as of ``batch_id``; a replay overwrites them."""
+    """Write the resolved result and key state as of ``batch_id``.
+
+    A snapshot counts once both parts are written and marked as complete.  A replayed batch finds
+    its complete snapshot and leaves it, or writes an unfinished one again from older snapshots.
+    """
+    if not _complete(spark, folder).where(F.col("upto") == batch_id).isEmpty():
+        return
     current_result(spark, folder).write.mode("overwrite").parquet(f"{folder}/result_snapshot/upto={batch_id}")
     latest_keys(spark, folder).write.mode("overwrite").parquet(f"{folder}/keys_snapshot/upto={batch_id}")
+    _mark_complete(spark, folder, batch_id)
 
 
 def current_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
