@@ -8,8 +8,8 @@ k-th best score so far are scored at all (block-max pruning, with blocks aligned
 the test is one sum).  Bounds never fall below a real score, so the result is exact.
 
 Word frequencies and lengths are counted over all shards, so scores from different shards compare and
-the shards' best rows merge into the exact overall best.  Queries are taken in groups of
-``QUERY_ROWS``: each group is sent to all shards, whatever the number of queries.
+the shards' best rows merge into the exact overall best.  Queries are dealt by the hash of their id into
+groups of about ``QUERY_ROWS``: each group is sent to all shards, whatever the number of queries.
 
 Words are lower-cased runs of letters and digits.  Queries without words and null texts find nothing
 and are found by nothing; equal scores go by the smaller document id, null ids last.
@@ -145,13 +145,14 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, query_rows: int =
     spark = index.sparkSession
     total = index.select("lengths").mapInArrow(_shard_totals, "n bigint, words double").agg(F.sum("n"), F.sum("words")).first()
     documents, mean_length = total[0] or 0, (total[1] or 0.0) / max(total[0] or 0, 1) or 1.0
-    group = F.floor((F.row_number().over(Window.orderBy("query_id")) - 1) / query_rows)
-    named = materialize(queries.where(F.col("query_id").isNotNull()).select("query_id").distinct().withColumn("group", group), "search-groups")
-    texts = queries.join(named, "query_id")
+    known = queries.where(F.col("query_id").isNotNull()).select("query_id", "text")
+    groups = -(-known.count() // query_rows)
+    texts = materialize(known.withColumn("group", F.pmod(F.xxhash64("query_id"), F.lit(max(groups, 1)))), "search-queries")
     found = spark.createDataFrame([], "query_id bigint, doc_id bigint, score double")
-    for number in range((named.agg(F.max("group")).first()[0] or 0) + 1 if not named.isEmpty() else 0):
+    for number in range(groups):
         part = texts.where(F.col("group") == number).select("query_id", "text").toArrow().combine_chunks()
-        found = found.unionByName(_search_group(index, part, k, documents, mean_length))
+        if part.num_rows:
+            found = found.unionByName(_search_group(index, part, k, documents, mean_length))
     place = Window.partitionBy("query_id").orderBy(F.desc("score"), F.col("doc_id").asc_nulls_last())
     return found.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= k).select("query_id", "doc_id", "rank", "score")
 
