@@ -48,25 +48,25 @@ def workbook_sheet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header cell of every sheet with its normalized form."""
-    return wb.header_cells(wb.sheet_inventory(_workbooks(spark, data_dir)))
+    return wb.header_cells(_workbooks(spark, data_dir))
 
 
-def club_tables(
-    spark: SparkSession, data_dir: str, decoded: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Members, fees and payments of all files, each with its ``file_name``, from one pass
-    over the files (or from ``decoded``, a result of ``scan_all_sheets``)."""
-    if decoded is None:
-        decoded = wb.scan_all_sheets(_workbooks(spark, data_dir))
+def club_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Members, fees and payments of all files, each with its ``file_name``, from one pass over the files."""
+    decoded = wb.scan_all_sheets(_workbooks(spark, data_dir))
     return tuple(wb.sheet_rows(decoded, t).drop("row_number") for t in ("members", "fees", "payments"))  # type: ignore[return-value]
 
 
-def club_reconciliation(spark: SparkSession, data_dir: str, as_of=None, persist: bool = False) -> Reconciliation:
-    decoded = wb.scan_all_sheets(_workbooks(spark, data_dir))
+def club_reconciliation(spark: SparkSession, files: DataFrame, as_of=None, persist: bool = False) -> Reconciliation:
+    """The reconciliation of every file of ``files`` (file_name, content) on its own."""
+    return _reconcile_decoded(spark, wb.scan_all_sheets(files), as_of, persist)
+
+
+def _reconcile_decoded(spark: SparkSession, decoded: DataFrame, as_of, persist: bool) -> Reconciliation:
     if persist:
         # The decoded sheets feed several outputs; keep them so each file is decoded once.
         decoded = decoded.persist()
-    members, fees, payments = club_tables(spark, data_dir, decoded)
+    members, fees, payments = (wb.sheet_rows(decoded, t).drop("row_number") for t in ("members", "fees", "payments"))
     rec = reconcile(
         members, fees, payments, resolve_as_of(spark, as_of), scope=SCOPE,
         broadcast_row_limit=broadcast_row_limit(spark), persist=persist,
@@ -80,12 +80,22 @@ def club_reconciliation(spark: SparkSession, data_dir: str, as_of=None, persist:
 def reconcile_workbooks(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Reconcile each club file on its own; writes each file's quarantines and one result
     workbook per file, and returns the result rows with their file name."""
-    rec = club_reconciliation(spark, data_dir, as_of, persist=True)
-    out = common.job_output(spark, "reconcile_workbooks", data_dir, as_of)
+    return deliver_reconciliation(spark, _workbooks(spark, data_dir), common.job_output(spark, "reconcile_workbooks", data_dir, as_of), as_of)
+
+
+def reconcile_hand_workbooks(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Reconcile the workbooks that clubs keep by hand, whose dates are mostly real date cells."""
+    files = read_table(spark, data_dir, "hand_workbooks")
+    return deliver_reconciliation(spark, files, common.job_output(spark, "reconcile_hand_workbooks", data_dir, as_of), as_of)
+
+
+def deliver_reconciliation(spark: SparkSession, workbooks: DataFrame, out: str, as_of=None) -> DataFrame:
+    """Reconcile each of ``workbooks`` and write results, quarantines and result workbooks below ``out``."""
+    rec = club_reconciliation(spark, workbooks, as_of, persist=True)
     try:
         write_reconciliation(rec, out, SCOPE)
         # One marker row per file, so a file without result rows still gets its workbook.
-        files = _workbooks(spark, data_dir).select(F.col("file_name").alias("source_file"))
+        files = workbooks.select(F.col("file_name").alias("source_file"))
         markers = files.select(
             "source_file", *[F.lit(None).cast(f.dataType).alias(f.name) for f in RESULT.fields], F.lit(True).alias("__marker")
         )
@@ -109,8 +119,12 @@ def _count(df: DataFrame, name: str) -> DataFrame:
 
 def club_reconciliation_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Per club file: input sizes, quarantines and reconciliation outcome."""
-    members, _, payments = club_tables(spark, data_dir)
-    rec = club_reconciliation(spark, data_dir, as_of)
+    out = common.job_output(spark, "club_reconciliation_summary", data_dir, as_of)
+    # Six counts and the reconciliation read the sheets: decode every file once and keep the rows on disk.
+    rows = wb.scan_all_sheets(_workbooks(spark, data_dir))
+    decoded = read_dataset(spark, write_dataset(rows, out + "/decoded"), rows.schema)
+    members, payments = wb.sheet_rows(decoded, "members"), wb.sheet_rows(decoded, "payments")
+    rec = _reconcile_decoded(spark, decoded, as_of, persist=False)
     results = rec.result.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("result_rows"),
         F.count_if("wrong_type").cast("bigint").alias("wrong_type_rows"),
@@ -126,14 +140,14 @@ def club_reconciliation_summary(spark: SparkSession, data_dir: str, as_of=None)
         _count(rec.invalid_birth_dates, "invalid_birth_date_rows"),
         results,
     ]
-    out = files
+    summary = files
     for part in parts:
-        out = out.join(part, on="file_name", how="left")
+        summary = summary.join(part, on="file_name", how="left")
     counts = [
         "members_in", "payments_in", "duplicate_member_rows", "duplicate_payment_rows",
         "invalid_birth_date_rows", "result_rows", "wrong_type_rows", "wrong_amount_rows",
     ]
-    return out.select(
+    return summary.select(
         "file_name",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
         F.coalesce(F.col("fee_minus_paid_total"), F.lit(0).cast(MONEY_TOTAL)).alias("fee_minus_paid_total"),

@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from duesrecon.plans import common
 from duesrecon.plans.reconcile import Quarantines, quarantine
@@ -72,24 +71,12 @@ def quarantine_workbook_export(spark: SparkSession, data_dir: str, as_of=None) -
     outputs = []
     for _, attr, file_name in QUARANTINES:
         df = getattr(rec, attr)
-        typed = _typed_cells(df)
-        marker = spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in typed.schema.fields])
-        data = typed.withColumn("__marker", F.lit(False)).unionByName(marker.withColumn("__marker", F.lit(True)))
+        marker = spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields])
+        data = df.withColumn("__marker", F.lit(False)).unionByName(marker.withColumn("__marker", F.lit(True)))
         outputs.append(
             export_workbooks(
                 data.withColumn("__group", F.lit(file_name)), ["__group"], F.lit(file_name), df.columns, "Sheet1",
-                columns=typed.columns, marker_column="__marker",
+                columns=df.columns, marker_column="__marker",
             ).select("file_name", "row_count", "content")
         )
     return reduce(DataFrame.unionByName, outputs)
-
-
-def _typed_cells(df: DataFrame) -> DataFrame:
-    """Dates as ISO text; numbers and text as they are."""
-    cols = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-            c = c.cast("string")
-        cols.append(c.alias(f.name))
-    return df.select(*cols)

@@ -7,7 +7,8 @@ which also restores the type and position of a partition column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from duesrecon.sources import xlsx
 
-# Largest number of export groups whose sizes are broadcast.
-BROADCAST_GROUPS = 100_000
-
 EXPORT = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -50,17 +48,6 @@ def check_xlsx_name(name: str) -> str:
     return name
 
 
-def _cell_values(schema: T.StructType):
-    """Per column, a function from an Arrow value to a cell value."""
-    out = []
-    for f in schema.fields:
-        if isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-            out.append(lambda v: None if v is None else v.isoformat())
-        else:
-            out.append(lambda v: v)
-    return out
-
-
 def export_workbooks(
     df: DataFrame,
     group_columns: Sequence[str],
@@ -69,15 +56,12 @@ def export_workbooks(
     sheet_name: str,
     columns: Sequence[str] | None = None,
     marker_column: str | None = None,
-    rows_per_workbook: int = (xlsx.MAX_SHEET_ROWS - 1) * 9 // 10,
 ) -> DataFrame:
     """One workbook per group: ``(group columns..., file_name, row_count, content)``.
 
-    ``file_name`` is a column expression evaluated per row (constant within a group).  A
-    workbook is built by one task, and a sheet holds at most 1,048,575 data rows, so a group
-    larger than ``rows_per_workbook`` is split by a hash of its rows into enough parts, each
-    delivered as its own workbook with ``_partN`` before the extension.  Group sizes come from
-    one partial aggregation; no group is ever gathered whole.  Rows where ``marker_column``
+    ``file_name`` is a column expression evaluated per row (constant within a group).  One task
+    builds a workbook, reading its rows batch by batch.  A sheet holds at most 1,048,575 data rows;
+    a larger group fails the job with an error that names its file.  Rows where ``marker_column``
     is true only make sure their group exists and are not written, so an empty dataset still
     gets a workbook with its header row.
     """
@@ -85,50 +69,31 @@ def export_workbooks(
     if len(columns) != len(headers):
         raise ValueError("one header per exported column is needed")
     marker = F.col(marker_column) if marker_column else F.lit(False)
-    groups = [F.col(f"`{g}`").alias(f"__group{i}") for i, g in enumerate(group_columns)]
-    group_keys = [f"__group{i}" for i in range(len(group_columns))]
-    data = df.select(*groups, file_name.alias("__file"), marker.alias("__marker"), *columns)
-
-    sizes = data.groupBy(*group_keys).agg(F.count(F.lit(1)).alias("__rows")).select(
-        *[F.col(g).alias("s" + g) for g in group_keys],
-        F.greatest(F.ceil(F.col("__rows") / F.lit(rows_per_workbook)), F.lit(1)).cast("int").alias("__parts"),
+    keys = [f"__group{i}" for i in range(len(group_columns))]
+    data = df.select(
+        *[F.col(f"`{g}`").alias(k) for g, k in zip(group_columns, keys)], file_name.alias("__file"), marker.alias("__marker"),
+        *[F.col(f"`{c}`").alias(f"__cell{i}") for i, c in enumerate(columns)],
     )
-    cond = None
-    for g in group_keys:
-        term = F.col(g).eqNullSafe(F.col("s" + g))
-        cond = term if cond is None else cond & term
-    # One row per group: shipped to every task when there are not too many groups.
-    if sizes.count() <= BROADCAST_GROUPS:
-        sizes = F.broadcast(sizes)
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in columns]) if columns else F.lit(0)
-    parted = data.join(sizes, cond, "inner").withColumn("__part", F.pmod(row_hash, F.col("__parts").cast("bigint")).cast("int"))
-    base_name = F.col("__file")
-    parted = parted.withColumn(
-        "__file",
-        F.when(F.col("__parts") == 1, base_name).otherwise(
-            F.concat(F.regexp_replace(base_name, r"\.xlsx$", ""), F.lit("_part"), (F.col("__part") + 1).cast("string"), F.lit(".xlsx"))
-        ),
-    ).select(*group_keys, "__part", "__file", "__marker", *columns)
-
-    value_schema = T.StructType([df.schema[c] for c in columns])
-    converters = _cell_values(value_schema)
     out_schema = T.StructType([*[df.schema[c] for c in group_columns], *EXPORT.fields])
-    group_names = list(group_columns)
     arrow_schema = to_arrow_schema(out_schema)
-
-    def build(table: pa.Table) -> pa.Table:
-        name = check_xlsx_name(table.column("__file")[0].as_py())
-        cols = [table.column(c).to_pylist() for c in columns]
-        markers = table.column("__marker").to_pylist()
-
-        def rows():
-            for i in range(table.num_rows):
-                if not markers[i]:
-                    yield [conv(col[i]) for conv, col in zip(converters, cols)]
-
-        content, n = xlsx.build_workbook(sheet_name, headers, rows())
-        out = {g: [table.column(f"__group{i}")[0].as_py()] for i, g in enumerate(group_names)}
-        out.update({"file_name": [name], "row_count": [n], "content": [content]})
-        return pa.Table.from_pydict(out, schema=arrow_schema)
-
-    return parted.groupBy(*group_keys, "__part").applyInArrow(build, out_schema)
+    first_cell = len(keys) + 2
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = next(batches)
+        *group, name = [head.column(i)[0].as_py() for i in range(len(keys) + 1)]
+        check_xlsx_name(name)
+
+        def rows() -> Iterator[tuple]:
+            for batch in chain([head], batches):
+                cells = zip(*[c.to_pylist() for c in batch.columns[first_cell:]])
+                for is_marker, row in zip(batch.column(first_cell - 1).to_pylist(), cells):
+                    if not is_marker:
+                        yield row
+
+        try:
+            content, n = xlsx.build_workbook(sheet_name, headers, rows())
+        except ValueError as error:
+            raise ValueError(f"{name}: {error}") from error
+        yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip([*group, name, n, content], arrow_schema)], schema=arrow_schema)
+
+    return data.groupBy(*keys).applyInArrow(build, out_schema)

@@ -35,20 +35,30 @@ SHEETS = {
     "payments": (PAYMENT_SHEET, PAYMENT_HEADERS, PAYMENTS),
 }
 
+# How cells that show a date enter the text columns for dates; typed text stays as it is.
+DATE_TEXTS = {"birth_date": xlsx.as_short_date, "paid_date": xlsx.as_padded_date}
+
+# Workbook bytes that one decoding task should get.
+TASK_BYTES = 32 << 20
+
 
 def spread_files(workbooks: DataFrame) -> DataFrame:
     """One shuffle on the file name so that files are decoded by many tasks at once.
 
     Decoding is CPU work per file, so the partition count follows the number of files (twice
-    it, to limit hash collisions; at most four per core) and is fixed, so adaptive execution
+    it, to limit hash collisions; at most four per core, or one per ``TASK_BYTES`` where that is more)
+    and is fixed, so adaptive execution
     does not merge small partitions of large-to-decode files.
     """
-    files = workbooks.count()
+    files, size = workbooks.agg(F.count(F.lit(1)), F.sum(F.octet_length("content"))).first()
     cores = workbooks.sparkSession.sparkContext.defaultParallelism
-    return workbooks.repartition(max(1, min(2 * files, 4 * cores)), "file_name")
+    return workbooks.repartition(max(1, min(2 * files, max(4 * cores, (size or 0) // TASK_BYTES))), "file_name")
 
 
-def _converter(data_type: T.DataType):
+def _converter(field: T.StructField):
+    if field.name in DATE_TEXTS:
+        return DATE_TEXTS[field.name]
+    data_type = field.dataType
     if isinstance(data_type, T.StringType):
         return xlsx.as_text
     if isinstance(data_type, (T.IntegerType, T.LongType)):
@@ -66,7 +76,7 @@ def _sheet_decoder(sheet: str, headers: Sequence[str], schema: T.StructType):
         [pa.field("file_name", pa.string()), pa.field("row_number", pa.int32())]
         + [pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields]
     )
-    converters = [_converter(f.dataType) for f in schema.fields]
+    converters = [_converter(f) for f in schema.fields]
     names = [f.name for f in schema.fields]
     wanted = list(headers)
 
@@ -82,7 +92,7 @@ def _sheet_decoder(sheet: str, headers: Sequence[str], schema: T.StructType):
                 first = next(rows, None)
                 header_cells = first[1] if first else {}
                 position = {}
-                for col, value in header_cells.items():
+                for col, value in header_cells.items():  # columns without a header are ignored
                     position.setdefault(capitalize_name(str(value)), col)
                 missing = [h for h in wanted if h not in position]
                 if missing:
@@ -154,7 +164,7 @@ def scan_all_sheets(workbooks: DataFrame) -> DataFrame:
     plans = []
     for table in ("members", "fees", "payments"):
         sheet, headers, table_schema = SHEETS[table]
-        plans.append((table, sheet, list(headers), [f.name for f in table_schema.fields], [_converter(f.dataType) for f in table_schema.fields]))
+        plans.append((table, sheet, list(headers), [f.name for f in table_schema.fields], [_converter(f) for f in table_schema.fields]))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,20 +211,17 @@ INVENTORY = T.StructType(
         T.StructField("sheet_name", T.StringType()),
         T.StructField("position", T.IntegerType()),
         T.StructField("data_rows", T.LongType()),
-        T.StructField("headers", T.ArrayType(T.StringType())),
+        T.StructField("header_cells", T.ArrayType(T.StructType([T.StructField("position", T.IntegerType()), T.StructField("text", T.StringType())]))),
     ]
 )
 
 
-def _header_texts(cells: dict) -> list[str | None]:
-    if not cells:
-        return []
-    width = max(cells) + 1
-    out = []
-    for i in range(width):
-        v = cells.get(i)
-        out.append(None if v is None else ("TRUE" if v is True else "FALSE" if v is False else str(v)))
-    return out
+def _header_cells(cells: dict) -> list[dict]:
+    """Column position (from 1) and text of each header cell; columns without one are left out."""
+    texts = {True: "TRUE", False: "FALSE"}
+    return [
+        {"position": i + 1, "text": texts[v] if isinstance(v, bool) else str(v)} for i, v in sorted(cells.items()) if v is not None
+    ]
 
 
 def _inventory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +231,7 @@ def _inventory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.field("sheet_name", pa.string()),
             pa.field("position", pa.int32()),
             pa.field("data_rows", pa.int64()),
-            pa.field("headers", pa.list_(pa.string())),
+            pa.field("header_cells", pa.list_(pa.struct([("position", pa.int32()), ("text", pa.string())]))),
         ]
     )
     for batch in batches:
@@ -236,28 +243,33 @@ def _inventory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 n = 0
                 for _, cells in book.rows(name):
                     if n == 0:
-                        header = _header_texts(cells)
+                        header = _header_cells(cells)
                     n += 1
                 out["file_name"].append(file_name)
                 out["sheet_name"].append(name)
                 out["position"].append(pos)
                 out["data_rows"].append(max(n - 1, 0))
-                out["headers"].append(header)
+                out["header_cells"].append(header)
         yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
 
+def _scan_headers(workbooks: DataFrame) -> DataFrame:
+    return spread_files(workbooks.select("file_name", "content")).mapInArrow(_inventory, INVENTORY)
+
+
 def sheet_inventory(workbooks: DataFrame) -> DataFrame:
     """One row per sheet of every file: position, data rows after the first, header texts."""
-    return spread_files(workbooks.select("file_name", "content")).mapInArrow(_inventory, INVENTORY)
+    return _scan_headers(workbooks).select(
+        "file_name", "sheet_name", "position", "data_rows", F.col("header_cells.text").alias("headers")
+    )
 
 
-def header_cells(inventory: DataFrame) -> DataFrame:
-    """One row per header cell of every sheet, with its normalized form."""
-    exploded = inventory.select("file_name", "sheet_name", F.posexplode("headers").alias("__pos", "raw_header"))
-    return exploded.select(
+def header_cells(workbooks: DataFrame) -> DataFrame:
+    """One row per header cell of every sheet, with its column and its normalized form."""
+    return _scan_headers(workbooks).select("file_name", "sheet_name", F.inline("header_cells")).select(
         "file_name",
         "sheet_name",
-        (F.col("__pos") + 1).cast("int").alias("column_position"),
-        "raw_header",
-        clean_text(F.col("raw_header")).alias("header"),
+        F.col("position").alias("column_position"),
+        F.col("text").alias("raw_header"),
+        clean_text(F.col("text")).alias("header"),
     )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import io
 import os
 import zipfile
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -12,8 +14,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from duesrecon.plans import clubs, delivery
+from duesrecon.schemas import MEMBER_HEADERS, RESULT_COLUMNS, RESULT_HEADERS
 from duesrecon.sources import workbooks as wb
 from duesrecon.sources import xlsx
+from duesrecon.sources.sinks import export_workbooks
 from tests.conftest import data_root
 from tests.helpers import as_multiset, spark_rows
 
@@ -95,18 +99,29 @@ def test_file_name_must_end_in_xlsx():
         check_xlsx_name("result.csv")
 
 
+def cell_text(value):
+    """A result value or a cell read back, as comparable text."""
+    if isinstance(value, xlsx.DateNumber):
+        return xlsx.as_padded_date(value)
+    if isinstance(value, datetime.date):
+        return value.strftime("%d.%m.%Y")
+    return None if value is None else str(value)
+
+
 def test_result_workbooks_hold_the_result(spark):
     data_dir = os.path.join(data_root(), "sf0.001")
     books = delivery.workbook_export(spark, data_dir).collect()
-    result = spark_rows(delivery.result_sink(spark, data_dir))
+    result = delivery.result_sink(spark, data_dir)
     back = []
     for b in books:
         assert b.file_name.endswith(".xlsx")
         sheet = xlsx.Workbook(b.content)
-        rows = list(sheet.rows(sheet.sheet_names()[0]))
-        assert len(rows) - 1 == b.row_count
-        back.extend(rows[1:])
-    assert sum(b.row_count for b in books) == len(result)
+        header, *rows = [cells for _, cells in sheet.rows(sheet.sheet_names()[0])]
+        assert list(header.values()) == list(RESULT_HEADERS)
+        assert len(rows) == b.row_count
+        back += [tuple(cell_text(cells.get(i)) for i in range(len(header))) for cells in rows]
+    assert len({b.period for b in books}) == len(books)
+    assert Counter(back) == Counter(tuple(cell_text(v) for v in row) for row in result.select(*RESULT_COLUMNS).collect())
 
 
 def test_quarantine_workbooks_always_delivered(spark):
@@ -152,21 +167,72 @@ def test_each_club_reconciles_like_a_data_folder(spark, tmp_path):
         assert got == want, name
 
 
-def test_large_groups_are_split_into_several_workbooks(spark):
-    from duesrecon.sources.sinks import export_workbooks
-
-    df = spark.range(250).select((F.col("id") % 2).alias("g"), F.col("id").alias("v"))
-    books = export_workbooks(df, ["g"], F.lit("out.xlsx"), ["V"], "Ark", columns=["v"], rows_per_workbook=50).collect()
-    for g in (0, 1):
-        parts = [b for b in books if b.g == g]
-        assert len(parts) == 3
-        assert sum(b.row_count for b in parts) == 125
-        assert all(b.file_name.startswith("out_part") for b in parts)
-        values = set()
-        for b in parts:
-            book = xlsx.Workbook(b.content)
-            values |= {int(cells[0]) for _, cells in list(book.rows("Ark"))[1:]}
-        assert values == set(range(g, 250, 2))
+def test_identical_rows_stay_in_one_workbook_and_a_full_sheet_fails(spark, monkeypatch):
+    df = spark.range(25_000).select((F.col("id") % 2).alias("g"), F.lit("same").alias("v"))
+    books = export_workbooks(df, ["g"], F.lit("out.xlsx"), ["V"], "Ark", columns=["v"]).collect()
+    assert sorted((b.g, b.row_count) for b in books) == [(0, 12_500), (1, 12_500)]
+    monkeypatch.setattr(xlsx, "MAX_SHEET_ROWS", 51)
+    assert xlsx.build_workbook("Ark", ["V"], iter([["same"]] * 50))[1] == 50
+    with pytest.raises(ValueError, match="50 data rows"):
+        xlsx.build_workbook("Ark", ["V"], iter([["same"]] * 51))
+
+
+def test_control_characters_survive_a_round_trip():
+    # Made-up texts with characters that XML cannot hold.
+    texts = ["a\x00b", "line\r\nnext\tcell", "_x0041_", "__x000D_", "\uffff", "x_", " å "]
+    content, _ = xlsx.build_workbook("Ark", texts, iter([texts]))
+    assert [list(cells.values()) for _, cells in xlsx.Workbook(content).rows("Ark")] == [texts, texts]
+
+
+@pytest.mark.parametrize(
+    ("code", "expected"),
+    [
+        ("dd.mm.yyyy", True), ("d/m/yy h:mm", True), ("[$-414]d. mmmm yyyy;@", True), ("mmm", True), ("m", True),
+        ("h:mm", False), ("mm:ss", False), ("[h]:mm", False), ("[mm]:ss", False), ("h:mm AM/PM", False), ("General", False),
+        ('"kr" #,##0.00;[Red]-"kr" #,##0.00', False), ('"medl. "0', False), ("0\\d", False), ("[Red]0", False), ("0.00E+00", False),
+    ],
+)
+def test_formats_that_show_a_date(code, expected):
+    assert xlsx.shows_date(code) is expected
+
+
+def test_day_numbers_in_both_date_systems():
+    assert xlsx.shown_date("1", False) == (1900, 1, 1)
+    assert xlsx.shown_date("59", False) == (1900, 2, 28)
+    assert xlsx.shown_date("60", False) == (1900, 2, 29)
+    assert xlsx.shown_date("61", False) == (1900, 3, 1)
+    assert xlsx.shown_date("32874.75", False) == (1990, 1, 1)
+    assert xlsx.shown_date("31412", True) == (1990, 1, 1)
+    assert xlsx.shown_date("-1", False) is None
+    assert xlsx.shown_date("99999999999", False) is None
+
+
+def test_date_cells_read_like_typed_dates(spark):
+    days = [datetime.date(1990, 1, 1), datetime.date(1900, 2, 28), datetime.date(1900, 3, 1), datetime.date(1850, 5, 4)]
+    rows = [[i, "A", "B", day, "K", "Senior", "Vei 1", 1234, "Oslo", "mark"] for i, day in enumerate(days)]
+    typed = [[*row[:3], f"{row[3].day}.{row[3].month}.{row[3].year}", *row[4:]] for row in rows]
+    found = []
+    for some in (rows, typed):
+        content, _ = xlsx.build_workbook("Medlemmer", [*MEMBER_HEADERS, None], iter(some))
+        books = spark.createDataFrame([("a.xlsx", content)], "file_name string, content binary")
+        found.append(sorted(wb.scan_sheet(books, "members").collect()))
+    assert found[0] == found[1]
+    assert [r.birth_date for r in found[0]] == ["1.1.1990", "28.2.1900", "1.3.1900", "4.5.1850"]
+
+
+def test_header_gaps_keep_their_columns(spark):
+    content, _ = xlsx.build_workbook("Ark", ["Medlems nummer", None, "BELØP"], iter([]))
+    books = spark.createDataFrame([("a.xlsx", content)], "file_name string, content binary")
+    assert [r.headers for r in wb.sheet_inventory(books).collect()] == [["Medlems nummer", "BELØP"]]
+    assert [tuple(r)[2:] for r in wb.header_cells(books).collect()] == [(1, "Medlems nummer", "Medlemsnummer"), (3, "BELØP", "Beløp")]
+
+
+def test_hand_kept_workbooks_reconcile_their_members(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    result = clubs.reconcile_hand_workbooks(spark, data_dir)
+    files = spark.read.parquet(f"{data_dir}/hand_workbooks.parquet")
+    assert result.select("file_name").distinct().count() == files.count()
+    assert result.where(~F.col("paid_date").rlike(r"^[0-9]{5}")).count() == result.where("paid_date is not null").count()
 
 
 def test_one_pass_decoding_equals_per_sheet_scans(spark):
