@@ -9,13 +9,14 @@ transaction is disputed, has no ledger row and goes to the quarantine ``disputed
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from duesrecon.plans import common
+from duesrecon.plans import common, matching
 from duesrecon.schemas import MONEY_TOTAL
-from duesrecon.settings import resolve_as_of
 from duesrecon.sources.sinks import read_dataset, write_dataset
 from duesrecon.sources.tables import table_path
 from duesrecon.streaming.payments import stream_folder
@@ -57,7 +58,8 @@ def merge_versions(parts: DataFrame) -> DataFrame:
 def bank_feed_ledger(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Read what the feed brought since the last run and return one row per undisputed transaction."""
     source = table_path(data_dir, "bank_feed")
-    folder = stream_folder(spark, "bank_feed_ledger", source, resolve_as_of(spark, None))
+    # The ledger does not depend on a reference date, so its progress carries over from day to day.
+    folder = stream_folder(spark, "bank_feed_ledger", source, dt.date.min)
     empty = latest_versions(spark.createDataFrame([], FEED))
     write_dataset(empty, f"{folder}/versions/batch=-1")
 
@@ -98,3 +100,24 @@ def paid_runs(ledger: DataFrame, fees: DataFrame) -> DataFrame:
         F.sum("paid").cast(MONEY_TOTAL).alias("paid_total"),
         (F.max("last") > F.max("period")).alias("ended"),
     ).drop("run")
+
+
+def settle_member_dues(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """What every clean member owes for each fee of their age, what they paid, and what is outstanding.
+
+    Fee labels are checked before anything is written.  Payments that meet no fee go to the quarantine
+    ``unmatched_payments``.
+    """
+    dues = matching.expected_fees(spark, data_dir, as_of).select("member_id", "period", "age", "expected_type", F.nullif("fee", F.lit(-1)).alias("fee"))
+    payments = bank_feed_ledger(spark, data_dir)
+    keys = ["member_id", "period"]
+    filled = payments.select("*", *[F.coalesce(k, F.lit(-1)).alias(f"__{k}") for k in keys])
+    known = dues.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct()
+    unmatched = filled.join(known, [f"__{k}" for k in keys], "left_anti").select(*FEED.names)
+    write_dataset(unmatched, common.job_output(spark, "settle_member_dues", data_dir, as_of) + "/unmatched_payments")
+    paid = filled.groupBy(*[F.col(f"__{k}").alias(k) for k in keys]).agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("paid"))
+    total = F.coalesce("paid", F.lit(0)).cast(MONEY_TOTAL)
+    return dues.join(paid, keys, "left").select(
+        *dues.columns, F.coalesce("payments", F.lit(0).cast("bigint")).alias("payments"), total.alias("paid_total"),
+        (F.col("fee") - total).cast(MONEY_TOTAL).alias("outstanding"),
+    )

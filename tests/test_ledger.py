@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from duesrecon.plans import matching
 from duesrecon.streaming import ledger
 from tests.conftest import data_root
 
@@ -53,3 +54,16 @@ def test_ledger_and_runs_in_any_order_of_arrival(spark, tmp_path):
     assert sorted(tuple(r) for r in ledger.paid_runs(found, fees).collect()) == expected_runs(want, periods)
     # A second run finds nothing new and changes nothing.
     assert ledger.bank_feed_ledger(spark, str(tmp_path)).count() == len(want)
+
+
+def test_dues_carry_every_payment_of_the_member_and_period(spark):
+    source = os.path.join(data_root(), "sf0.001")
+    paid = defaultdict(list)
+    for r in ledger.bank_feed_ledger(spark, source).collect():
+        paid[-1 if r.member_id is None else r.member_id, -1 if r.period is None else r.period].append(r.amount or 0)
+    want = Counter()
+    for r in matching.expected_fees(spark, source).collect():
+        amounts, fee = paid[r.member_id, r.period], None if r.fee == -1 else r.fee
+        want[r.member_id, r.period, r.age, r.expected_type, fee, len(amounts), sum(amounts), None if fee is None else fee - sum(amounts)] += 1
+    assert Counter(tuple(r) for r in ledger.settle_member_dues(spark, source).collect()) == want
+    assert any(row[5] > 1 for row in want) and any(row[5] == 0 for row in want)
