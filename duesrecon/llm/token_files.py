@@ -23,6 +23,7 @@ never split between files, so a file can exceed ``FILE_IDS`` by its last documen
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -45,6 +46,9 @@ BLOCK_IDS = 1 << 16
 FILE_IDS = 1 << 22
 CACHE_WORDS = 300_000
 VOCABULARY = "word_bpe_49k.json"
+# Python also splits at these separators, which are symbols to tokenizers.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+_PIECES = re.compile(r"(?:\S|[\x1c-\x1f])+")
 
 
 def byte_letters() -> dict[int, int]:
@@ -70,9 +74,11 @@ class WordEncoder(dict):
         self.letters = byte_letters()
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1] in ",." and word[:-1].isalpha():
+        # Some letters turn into a letter and a mark, which joins the symbols after it.
+        plain = unicodedata.is_normalized("NFC", word) and "Σ" not in word and "İ" not in word
+        if plain and word[-1] in ",." and word[:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
-        elif word.isalpha() and unicodedata.is_normalized("NFC", word) and "Σ" not in word and "İ" not in word:
+        elif plain and word.isalpha():
             # What the tokenizer does to a word of letters alone, without its overhead for each call.
             letters = word.lower().encode().decode("latin-1").translate(self.letters)
             ids = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
@@ -89,7 +95,8 @@ class WordEncoder(dict):
         # Lower case lets more words share an entry.  Final sigma and special tokens depend on case.
         if "Σ" not in text and "İ" not in text and "<|" not in text:
             text = text.lower()
-        return b"".join(map(self.__getitem__, text.split()))
+        pieces = _PIECES.findall(text) if _SEPARATORS.search(text) else text.split()
+        return b"".join(map(self.__getitem__, pieces))
 
 
 def pack_file(doc_ids: list[int | None], documents: list[bytes], level: int = 1) -> list[bytes]:

@@ -147,6 +147,16 @@ def test_token_files_round_trip(documents, empty):
     assert token_files.encode_table(empty).count() == 0
 
 
+def test_words_are_encoded_like_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)
+    tokenizer, encoder = Tokenizer.from_file(path), token_files.WordEncoder(path)
+    letters = ["İ", "क़", "e\u0301", "Å", "ß", "ǅ", "Σ", "\x1c", "\x1f", "\x85", "\u200b", "'s", "<|endoftext|>", "7"]
+    for text in [f"{a}{x}{b}" for x in letters for a in ("", "Word", "two ") for b in (",", ".", "'s", " end", "")]:
+        assert encoder.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), ascii(text)
+
+
 def test_benchmark_items_are_found_with_other_values(spark, documents):
     item = "Here Tim has 5 km to go before Joe sees 5 km more of the road."
     rows = [
