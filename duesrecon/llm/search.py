@@ -1,14 +1,18 @@
 """Exact top-k search: the documents that BM25 ranks highest for each query.
 
-Documents are indexed in shards of at most ``SHARD_ROWS`` rows.  A shard's inverted index lists, for
-every word, the rows that hold it and how often; rows are grouped into blocks of ``BLOCK_ROWS``.  For a
-query, the highest possible contribution of each word in each block is summed to the block's bound.
-The blocks with the highest bounds are scored first; after that only blocks whose bound reaches the
-k-th best score so far are scored at all (block-max pruning, with blocks aligned for all words so that
-the test is one sum).  Bounds never fall below a real score, so the result is exact.
+Documents are indexed in shards of about ``SHARD_ROWS`` rows.  A shard's inverted index lists, for
+every word, the rows that hold it and how often; rows are grouped into blocks of ``BLOCK_ROWS``.
+
+Queries are answered shard by shard with block-max pruning.  The entries of rare words are few and
+are summed first.  The ``COMMON_WORDS`` most frequent words hold most entries; for each block the
+highest contribution of each of them is known, so the rare sums plus these give the block's bound.
+Only blocks whose bound reaches the k-th best score so far get the common words summed, for all
+queries at once as a product of matrices.  The best scores are carried from shard to shard within a
+task, and each task returns ``k`` rows for a query.  Bounds never fall below a real score, so the
+result is exact.
 
 Word frequencies and lengths are counted over all shards, so scores from different shards compare and
-the shards' best rows merge into the exact overall best.  Queries are dealt by the hash of their id into
+the tasks' best rows merge into the exact overall best.  Queries are dealt by the hash of their id into
 groups of about ``QUERY_ROWS``: each group is sent to all shards, whatever the number of queries.
 
 Words are lower-cased runs of letters and digits.  Queries without words and null texts find nothing
@@ -18,6 +22,7 @@ and are found by nothing; equal scores go by the smaller document id, null ids l
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +30,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duesrecon.llm.hashing import text_tokens
-from duesrecon.llm.storage import corpus_table, materialize
+from duesrecon.llm.storage import corpus_table, materialize, new_folder
 
 K1, B = 1.2, 0.75
 SHARD_ROWS = 8192
+SHARD_BYTES = 64 << 20
 BLOCK_ROWS = 64
 QUERY_ROWS = 2000
-FIRST_BLOCKS = 4
+COMMON_WORDS = 1024
+_QUERIES_AT_ONCE = 256
 SHARD = "doc_ids binary, lengths binary, words binary, starts binary, rows binary, counts binary"
 _NO_ID = np.iinfo(np.int64).max
 
@@ -49,19 +56,31 @@ def _word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word[new], row[new], np.diff(np.append(new, len(word)))
 
 
+def _in_shards(batches: Iterator[pa.RecordBatch], shard_rows: int) -> Iterator[pa.Table]:
+    """The rows of a partition in tables of ``shard_rows``, or fewer if their texts are long."""
+    waiting: list[pa.RecordBatch] = []
+    for b in batches:
+        for at in range(0, b.num_rows, shard_rows):
+            part = b.slice(at, shard_rows)
+            if waiting and (sum(w.num_rows for w in waiting) + part.num_rows > shard_rows or sum(w.nbytes for w in waiting) > SHARD_BYTES):
+                yield pa.Table.from_batches(waiting)
+                waiting = []
+            waiting.append(part)
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def build_index(documents: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """One row for each shard of ``documents`` (doc_id, text), its arrays as bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for at in range(0, b.num_rows, shard_rows):
-                part = b.slice(at, shard_rows)
-                word, row, count = _word_counts(part.column(1))
-                words, starts = np.unique(word, return_index=True)
-                ids = part.column(0).fill_null(_NO_ID).to_numpy()
-                lengths = np.bincount(row, count, part.num_rows).astype(np.float32)
-                arrays = (ids.astype(np.int64), lengths, words, np.append(starts, len(word)).astype(np.int64), row.astype(np.int32), count.astype(np.int32))
-                yield pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in arrays], [f.split()[0] for f in SHARD.split(", ")])
+        for part in _in_shards(batches, shard_rows):
+            word, row, count = _word_counts(pa.concat_arrays(part.column(1).chunks))
+            words, starts = np.unique(word, return_index=True)
+            ids = part.column(0).fill_null(_NO_ID).to_numpy()
+            lengths = np.bincount(row, count, part.num_rows).astype(np.float32)
+            arrays = (ids.astype(np.int64), lengths, words, np.append(starts, len(word)).astype(np.int64), row.astype(np.int32), count.astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in arrays], [f.split()[0] for f in SHARD.split(", ")])
 
     return materialize(documents.select("doc_id", "text").mapInArrow(run, SHARD), "search-index")
 
@@ -91,47 +110,104 @@ def _document_counts(index: DataFrame, words: np.ndarray) -> np.ndarray:
     return counts
 
 
-class ShardSearch:
-    """The index of one shard with the contribution of each of its entries, for the words of a query group."""
-
-    def __init__(self, shard: list[np.ndarray], words: np.ndarray, weights: np.ndarray, mean_length: float) -> None:
-        self.doc_ids, lengths, own, starts, rows, counts = shard
-        _, self.at, there = np.intersect1d(words, own, assume_unique=True, return_indices=True)
+@dataclass(frozen=True)
+class Queries:
+    """A group of queries.  ``at`` and ``times`` give the places in ``words`` of each query's words and how
+    often the query holds them; query ``i`` has those from ``cuts[i]`` to ``cuts[i + 1]``."""
+
+    ids: np.ndarray
+    words: np.ndarray
+    weights: np.ndarray
+    common: np.ndarray
+    at: np.ndarray
+    times: np.ndarray
+    cuts: np.ndarray
+
+    def common_counts(self) -> np.ndarray:
+        """How often each query holds each common word."""
+        place = np.full(len(self.words), -1)
+        place[self.common] = np.arange(len(self.common))
+        query, column = np.repeat(np.arange(len(self.ids)), np.diff(self.cuts)), place[self.at]
+        counts = np.zeros((len(self.ids), len(self.common)))
+        counts[query[column >= 0], column[column >= 0]] = self.times[column >= 0]
+        return counts
+
+
+class BestRows:
+    """The best rows of the shards searched so far, for each query of a group."""
+
+    def __init__(self, queries: Queries, k: int, mean_length: float) -> None:
+        self.queries, self.k, self.mean_length = queries, k, mean_length
+        self.counts = queries.common_counts()
+        self.found = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries.ids)
+        # The k-th best score of each query; a row without any word of the query never counts.
+        self.least = np.full(len(queries.ids), 1e-6)
+
+    def search(self, shard: list[np.ndarray]) -> None:
+        """Take the rows of a shard into account."""
+        doc_ids, lengths, own, starts, rows, counts = shard
+        blocks = -(-len(doc_ids) // BLOCK_ROWS)
+        _, at, there = np.intersect1d(self.queries.words, own, assume_unique=True, return_indices=True)
         sizes = np.diff(starts)[there]
         entries = _ranges(starts[there], sizes)
-        self.rows, tf = rows[entries].astype(np.int64), counts[entries]
-        word = np.repeat(np.arange(len(there)), sizes)
-        self.gain = weights[self.at][word] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[self.rows] / mean_length))
-        cell = word * (len(self.doc_ids) // BLOCK_ROWS + 1) + self.rows // BLOCK_ROWS
-        self.cell_start = np.flatnonzero(np.diff(cell, prepend=-1))
-        self.cell_size = np.diff(np.append(self.cell_start, len(cell)))
-        self.cell_block = self.rows[self.cell_start] // BLOCK_ROWS
-        self.cell_max = np.maximum.reduceat(self.gain, self.cell_start) if len(cell) else np.zeros(0)
-        self.word_cells = np.searchsorted(word[self.cell_start], np.arange(len(there) + 1))
-
-    def best(self, query: np.ndarray, times: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Document ids and scores of the ``k`` best rows for a query: positions of its words, and their counts."""
-        _, mine, here = np.intersect1d(query, self.at, assume_unique=True, return_indices=True)
-        sizes = self.word_cells[here + 1] - self.word_cells[here]
-        cells, factor = _ranges(self.word_cells[here], sizes), np.repeat(times[mine], sizes)
-        blocks = self.cell_block[cells]
+        row, tf = rows[entries].astype(np.int64), counts[entries]
+        gain = np.repeat(self.queries.weights[at], sizes) * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[row] / self.mean_length))
+
+        column = np.full(len(self.queries.words), -1)
+        column[self.queries.common] = np.arange(len(self.queries.common))
+        of = np.repeat(column[at], sizes)
+        common = np.zeros((blocks, len(self.queries.common), BLOCK_ROWS))
+        common[row[of >= 0] // BLOCK_ROWS, of[of >= 0], row[of >= 0] % BLOCK_ROWS] = gain[of >= 0]
+        highest = common.max(axis=2, initial=0).T
+
+        # Where the entries of each rare word stand; other words have none.
+        first, size = np.zeros(len(self.queries.words), np.int64), np.zeros(len(self.queries.words), np.int64)
+        first[at], size[at] = np.cumsum(sizes) - sizes, sizes
+        size[self.queries.common] = 0
+        for a in range(0, len(self.queries.ids), _QUERIES_AT_ONCE):
+            chosen = range(a, min(a + _QUERIES_AT_ONCE, len(self.queries.ids)))
+            scores = np.stack([self._rare_sums(q, first, size, row, gain, blocks * BLOCK_ROWS) for q in chosen]).astype(np.float64)
+            self._add_common(scores, slice(a, chosen.stop), common, highest)
+            for q, found in zip(chosen, scores, strict=True):
+                self._keep(q, doc_ids, found[: len(doc_ids)])
+
+    def _rare_sums(self, q: int, first: np.ndarray, size: np.ndarray, row: np.ndarray, gain: np.ndarray, rows: int) -> np.ndarray:
+        mine = slice(self.queries.cuts[q], self.queries.cuts[q + 1])
+        words = self.queries.at[mine]
+        entries = _ranges(first[words], size[words])
+        return np.bincount(row[entries], gain[entries] * np.repeat(self.queries.times[mine], size[words]), rows)
+
+    def _add_common(self, scores: np.ndarray, chosen: slice, common: np.ndarray, highest: np.ndarray) -> None:
+        """Add what common words contribute, in the blocks that can hold one of the best rows."""
+        counts, least = self.counts[chosen], self.least[chosen]
+        if scores.shape[1] >= self.k:
+            least = np.maximum(least, np.partition(scores, -self.k, axis=1)[:, -self.k])
+        by_block = scores.reshape(len(scores), -1, BLOCK_ROWS)
         # The margin covers the rounding of the sums.
-        bound = np.bincount(blocks, self.cell_max[cells] * factor, len(self.doc_ids) // BLOCK_ROWS + 1) * (1 + 1e-9) + 1e-6
-        first = np.zeros(len(bound), bool)
-        first[np.argsort(-bound)[:FIRST_BLOCKS]] = True
-        scores = self._score(cells[first[blocks]], factor[first[blocks]])
-        least = np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
-        rest = (~first & (bound >= least))[blocks]
-        scores += self._score(cells[rest], factor[rest])
-        scores = np.round(scores, 6)
-        found = np.flatnonzero(scores >= max(np.partition(scores, -k)[-k] if len(scores) >= k else 0.0, 1e-6))
-        found = found[np.lexsort((self.doc_ids[found], -scores[found]))][:k]
-        return self.doc_ids[found], scores[found]
+        bound = (by_block.max(axis=2, initial=0) + counts @ highest) * (1 + 1e-9) + 2e-6
+        reached = bound >= least[:, None]
+        for block in np.flatnonzero(reached.any(axis=0)):
+            q = np.flatnonzero(reached[:, block])
+            by_block[q, block] += counts[q] @ common[block]
 
-    def _score(self, cells: np.ndarray, factor: np.ndarray) -> np.ndarray:
-        sizes = self.cell_size[cells]
-        entries = _ranges(self.cell_start[cells], sizes)
-        return np.bincount(self.rows[entries], self.gain[entries] * np.repeat(factor, sizes), len(self.doc_ids))
+    def _keep(self, q: int, doc_ids: np.ndarray, scores: np.ndarray) -> None:
+        scores = np.round(scores, 6)
+        least = self.least[q]
+        if len(scores) >= self.k:
+            least = max(least, np.partition(scores, -self.k)[-self.k])
+        new = np.flatnonzero(scores >= least)
+        if len(new):
+            docs, values = (np.concatenate(x) for x in zip(self.found[q], (doc_ids[new], scores[new]), strict=True))
+            order = np.lexsort((docs, -values))[: self.k]
+            self.found[q] = docs[order], values[order]
+            if len(order) == self.k:
+                self.least[q] = values[order[-1]]
+
+    def rows(self) -> pa.RecordBatch:
+        """``(query_id, doc_id, score)`` of the best rows."""
+        docs, scores = (np.concatenate(x) for x in zip(*self.found, strict=True))
+        ids = np.repeat(self.queries.ids, [len(d) for d, _ in self.found])
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(docs, mask=docs == _NO_ID), pa.array(scores)], ["query_id", "doc_id", "score"])
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -140,7 +216,7 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
 
 
-def search(index: DataFrame, queries: DataFrame, k: int = 10, query_rows: int = QUERY_ROWS) -> DataFrame:
+def search(index: DataFrame, queries: DataFrame, k: int = 10, query_rows: int = QUERY_ROWS, common_words: int = COMMON_WORDS) -> DataFrame:
     """``(query_id, doc_id, rank, score)``: the ``k`` best documents for every row of ``queries`` (query_id, text)."""
     spark = index.sparkSession
     total = index.select("lengths").mapInArrow(_shard_totals, "n bigint, words double").agg(F.sum("n"), F.sum("words")).first()
@@ -148,13 +224,15 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, query_rows: int =
     known = queries.where(F.col("query_id").isNotNull()).select("query_id", "text")
     groups = -(-known.count() // query_rows)
     texts = materialize(known.withColumn("group", F.pmod(F.xxhash64("query_id"), F.lit(max(groups, 1)))), "search-queries")
-    found = spark.createDataFrame([], "query_id bigint, doc_id bigint, score double")
+    folder, columns = new_folder(spark, "search-results"), "query_id bigint, doc_id bigint, rank int, score double"
+    spark.createDataFrame([], columns).write.parquet(f"{folder}/part=-1")
+    place = Window.partitionBy("query_id").orderBy(F.desc("score"), F.col("doc_id").asc_nulls_last())
     for number in range(groups):
         part = texts.where(F.col("group") == number).select("query_id", "text").toArrow().combine_chunks()
         if part.num_rows:
-            found = found.unionByName(_search_group(index, part, k, documents, mean_length))
-    place = Window.partitionBy("query_id").orderBy(F.desc("score"), F.col("doc_id").asc_nulls_last())
-    return found.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= k).select("query_id", "doc_id", "rank", "score")
+            found = _search_group(index, part, k, documents, mean_length, common_words).withColumn("rank", F.row_number().over(place))
+            found.where(F.col("rank") <= k).select("query_id", "doc_id", "rank", "score").write.parquet(f"{folder}/part={number}")
+    return spark.read.schema(columns).parquet(f"{folder}/part=*")
 
 
 def _shard_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,29 +242,24 @@ def _shard_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array([len(lengths)]), pa.array([lengths.sum(dtype=np.float64)])], ["n", "words"])
 
 
-def _search_group(index: DataFrame, queries: pa.Table, k: int, documents: int, mean_length: float) -> DataFrame:
-    word, row, times = _word_counts(pa.concat_arrays(queries.column("text").chunks))
+def _search_group(index: DataFrame, texts: pa.Table, k: int, documents: int, mean_length: float, common_words: int) -> DataFrame:
+    """The ``k`` best rows that each task finds for the queries of a group."""
+    word, row, times = _word_counts(pa.concat_arrays(texts.column("text").chunks))
     words, at = np.unique(word, return_inverse=True)
     held = _document_counts(index, words)
     weights = np.log(1 + (documents - held + 0.5) / (held + 0.5))
     order = np.lexsort((at, row))
-    at, row, times = at[order], row[order], times[order]
-    ids = queries.column("query_id").to_numpy()
-    cuts = np.searchsorted(row, np.arange(len(ids) + 1))
-    sent = index.sparkSession.sparkContext.broadcast((words, weights, at, times, cuts, ids))
+    cuts = np.searchsorted(row[order], np.arange(texts.num_rows + 1))
+    common = np.argsort(-held, kind="stable")[:common_words]
+    queries = Queries(texts.column("query_id").to_numpy(), words, weights, common, at[order], times[order], cuts)
+    sent = index.sparkSession.sparkContext.broadcast(queries)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, weights, at, times, cuts, ids = sent.value
+        best = BestRows(sent.value, k, mean_length)
         for b in batches:
             for i in range(b.num_rows):
-                shard, out = ShardSearch(_arrays(b, i), words, weights, mean_length), []
-                for q, (a, z) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
-                    if z > a:
-                        docs, scores = shard.best(at[a:z], times[a:z], k)
-                        out.append((np.full(len(docs), ids[q]), docs, scores))
-                if out:
-                    query, docs, scores = (np.concatenate(x) for x in zip(*out, strict=True))
-                    yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(docs, mask=docs == _NO_ID), pa.array(scores)], ["query_id", "doc_id", "score"])
+                best.search(_arrays(b, i))
+        yield best.rows()
 
     return index.mapInArrow(run, "query_id bigint, doc_id bigint, score double")
 

@@ -208,10 +208,11 @@ def test_language_model_prefers_the_target(spark, documents, empty):
     assert {r.score for r in language_model.add_difference(documents, none).collect()} == {0.0}
 
 
-def test_search_equals_brute_force(documents):
+@pytest.mark.parametrize("common_words", [0, 12, 1024])
+def test_search_equals_brute_force(documents, common_words):
     queries = documents.where("doc_id % 10 = 0").select(F.col("doc_id").alias("query_id"), "text")
     index = search.build_index(documents, shard_rows=7)
-    found = search.search(index, queries, k=5, query_rows=4).collect()
+    found = search.search(index, queries, k=5, query_rows=4, common_words=common_words).collect()
     words = lambda t: Counter(re.findall(rb"[0-9a-z\x80-\xff]+", (t or "").encode().lower()))
     rows = [(r.doc_id, words(r.text)) for r in documents.collect()]
     mean = sum(sum(c.values()) for _, c in rows) / len(rows)
