@@ -33,11 +33,11 @@ from duesrecon.llm.hashing import text_tokens
 from duesrecon.llm.storage import corpus_table, materialize, new_folder
 
 K1, B = 1.2, 0.75
-SHARD_ROWS = 8192
-SHARD_BYTES = 64 << 20
+SHARD_ROWS = 4096
+SHARD_BYTES = 16 << 20
 BLOCK_ROWS = 64
 QUERY_ROWS = 2000
-COMMON_WORDS = 1024
+COMMON_WORDS = 256
 _QUERIES_AT_ONCE = 256
 SHARD = "doc_ids binary, lengths binary, words binary, starts binary, rows binary, counts binary"
 _NO_ID = np.iinfo(np.int64).max
