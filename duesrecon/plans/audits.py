@@ -33,6 +33,17 @@ def fee_schedule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.fee_schedule_audit(common.fees(spark, data_dir))
 
 
+def person_clusters(members: DataFrame, hot_group_rows: int) -> DataFrame:
+    """Clusters of clean ``members`` with the same name and birth date, or first name, birth date and address."""
+    return identity.identity_clusters(
+        [
+            (members, ["first_name", "last_name", "birth_date"]),
+            (members.where(F.col("postcode") != -1), ["first_name", "birth_date", "street", "postcode"]),
+        ],
+        hot_group_rows=hot_group_rows,
+    )
+
+
 def member_identity_clusters(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Member numbers that probably belong to one person, grouped into clusters."""
     from duesrecon.plans.standardize import clean_members
@@ -42,13 +53,6 @@ def member_identity_clusters(spark: SparkSession, data_dir: str, as_of=None) ->
         "member_id", "first_name", "last_name", "birth_date", "street", "postcode"
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        clusters = identity.identity_clusters(
-            [
-                (members, ["first_name", "last_name", "birth_date"]),
-                (members.where(F.col("postcode") != -1), ["first_name", "birth_date", "street", "postcode"]),
-            ],
-            hot_group_rows=hot_key_rows(spark),
-        )
+        return person_clusters(members, hot_key_rows(spark))
     finally:
         members.unpersist()
-    return clusters

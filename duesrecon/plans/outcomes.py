@@ -1,10 +1,9 @@
 """Where each payment ended up in the reconciliation.
 
-Every payment gets the first label that applies, in this order: ``duplicate_member`` (its
-member number repeats in the register), ``repeated_payer`` (it repeats among payments),
+A payment that gives a row of the reconciliation is ``reconciled``.  Any other gets the first label
+that applies, in this order: ``duplicate_member`` (its member number repeats in the register), ``repeated_payer`` (it repeats among payments),
 ``unknown_member``, ``invalid_birth_date``, ``no_tariff`` (no fee row for the period),
-``no_age_band`` (no band of the period holds the member's age) and ``reconciled``.  Labelled
-counts expose the payments the reconciliation drops without a report.
+``no_age_band`` (no band of the period holds the member's age).  Labelled counts expose the payments the reconciliation drops without a report.
 
 Per-key facts are computed with partial aggregation (member counts and parsed birth dates,
 payment counts) and joined back to the payments, both joins on the same key so payments are
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from duesrecon.functions.ages import age_in_365_day_years
 from duesrecon.functions.dates import is_valid_date, parse_day_month_year
-from duesrecon.operators.keys import DEFAULT_HOT_KEY_ROWS, count_keys, hot_key_probe, null_safe_join, with_key_helpers
+from duesrecon.operators.keys import DEFAULT_HOT_KEY_ROWS, count_keys, helper_columns, hot_key_probe, with_key_helpers
 from duesrecon.operators.matching import clean_fees, fee_schedule_probe, raise_for_bad_labels
 
 OUTCOMES = [
@@ -43,34 +42,43 @@ def period_bands(fees: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def member_facts(members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per member number (null as one value): rows in the register and parsed birth date.
+    """Per member number, a missing one filled with -1: rows in the register and parsed birth date,
+    apart for rows with that number and rows without any.
 
-    For a number held once the birth date is that row's; repeated numbers are labelled
-    before the date matters.
+    A missing number and a real -1 are counted by themselves but match the same payments.  For a
+    number held once the birth date is that row's; repeated ones match nothing.
     """
-    keys = [*scope, "member_id"]
     dtype = members.schema["birth_date"].dataType
-    return members.select(*keys, parse_day_month_year(F.col("birth_date"), dtype).alias("__birth")).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__members"), F.max("__birth").alias("__birth")
+    birth = parse_day_month_year(F.col("birth_date"), dtype).alias("__birth")
+    numbered = F.col("member_id").isNotNull().alias("__numbered")
+    rows = members.select(*scope, F.coalesce("member_id", F.lit(-1)).cast("bigint").alias("member_id"), numbered, birth)
+    return rows.groupBy(*scope, "member_id").agg(
+        F.count_if("__numbered").alias("__numbered_rows"),
+        F.max(F.when(F.col("__numbered"), F.col("__birth"))).alias("__numbered_birth"),
+        F.count_if(~F.col("__numbered")).alias("__other_rows"),
+        F.max(F.when(~F.col("__numbered"), F.col("__birth"))).alias("__other_birth"),
     )
 
 
 def outcome_column(as_of: _dt.date) -> F.Column:
-    """The first applicable label, from ``__members``, ``__payments``, ``__birth`` and
-    ``__bands`` (null when the period has no fees)."""
-    age = age_in_365_day_years(F.col("__birth"), as_of)
-    holds = F.exists(
-        F.col("__bands"),
-        lambda b: (b["min_age"] <= age) & (b["max_age"].isNull() | (age <= b["max_age"])),
-    )
+    """The label, from the facts of :func:`member_facts`, ``__payments`` and ``__bands`` (null when
+    the period has no fees)."""
+    same_rows = F.when(F.col("member_id").isNull(), F.col("__other_rows")).otherwise(F.col("__numbered_rows"))
+    once = [(F.coalesce(f"__{kind}_rows", F.lit(0)) == 1, F.col(f"__{kind}_birth")) for kind in ("numbered", "other")]
+    births = F.filter(F.array(*[F.when(held_once, birth) for held_once, birth in once]), lambda d: is_valid_date(d, as_of))
+
+    def in_band(birth: F.Column) -> F.Column:
+        age = age_in_365_day_years(birth, as_of)
+        return F.exists(F.col("__bands"), lambda b: (b["min_age"] <= age) & (b["max_age"].isNull() | (age <= b["max_age"])))
+
     return (
-        F.when(F.col("__members") > 1, "duplicate_member")
+        F.when((F.col("__payments") == 1) & F.col("__bands").isNotNull() & F.exists(births, in_band), "reconciled")
+        .when(same_rows > 1, "duplicate_member")
         .when(F.col("__payments") > 1, "repeated_payer")
-        .when(F.col("__members").isNull(), "unknown_member")
-        .when(~is_valid_date(F.col("__birth"), as_of), "invalid_birth_date")
+        .when(~once[0][0] & ~once[1][0], "unknown_member")
+        .when(F.size(births) == 0, "invalid_birth_date")
         .when(F.col("__bands").isNull(), "no_tariff")
-        .when(~holds, "no_age_band")
-        .otherwise("reconciled")
+        .otherwise("no_age_band")
     )
 
 
@@ -82,10 +90,14 @@ def label_with_facts(
     scope: Sequence[str] = (),
     broadcast_facts: bool = False,
 ) -> DataFrame:
-    """Attach member facts and period bands to payments carrying ``__payments`` and add the
-    ``outcome`` column."""
+    """Attach member facts and period bands to payments carrying ``__payments`` and the key helpers,
+    and add the ``outcome`` column."""
     keys = [*scope, "member_id"]
-    joined = null_safe_join(payments_with_counts, facts, keys, how="left", broadcast_other=broadcast_facts)
+    helpers = helper_columns(len(keys))
+    right = with_key_helpers(facts, keys).select(*[F.col(c).alias("r" + c) for c in helpers], *[c for c in facts.columns if c not in keys])
+    # The filled member numbers match whether or not they were missing; scope values match as read.
+    same = [F.col(c) == F.col("r" + c) for c in helpers[:-1]]
+    joined = payments_with_counts.join(F.broadcast(right) if broadcast_facts else right, same, "left")
     with_period = joined.withColumn("__period", F.coalesce(F.col("period"), F.lit(-1)))
     labelled = with_period.join(bands, on=[*scope, "__period"], how="left")
     return labelled.withColumn("outcome", outcome_column(as_of))

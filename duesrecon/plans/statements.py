@@ -222,23 +222,23 @@ FROM mclean m JOIN fclean f ON f.min_age <= {age('m.birth_date')} AND (f.max_age
 
 PAYMENT_OUTCOMES_SQL = f"""WITH {PIPELINE},
 pc AS (SELECT member_id, count(*) AS n FROM payments GROUP BY member_id),
-mf AS (SELECT member_id, count(*) AS n, max({parsed('birth_date')}) AS birth FROM members GROUP BY member_id),
-labelled AS (
-  SELECT p.member_id, p.amount, p.period, p.paid_date, mf.n AS members_n, pc.n AS payments_n, mf.birth,
-         {age('mf.birth')} AS age, coalesce(p.period, -1) AS fperiod
-  FROM payments p
-  JOIN pc ON p.member_id IS NOT DISTINCT FROM pc.member_id
-  LEFT JOIN mf ON p.member_id IS NOT DISTINCT FROM mf.member_id)
-SELECT member_id, amount, period, paid_date,
-  CASE WHEN members_n > 1 THEN 'duplicate_member'
-       WHEN payments_n > 1 THEN 'repeated_payer'
-       WHEN members_n IS NULL THEN 'unknown_member'
-       WHEN NOT coalesce(birth <= {AS_OF}, false) THEN 'invalid_birth_date'
-       WHEN NOT EXISTS (SELECT 1 FROM fclean f WHERE f.period = l.fperiod) THEN 'no_tariff'
-       WHEN NOT EXISTS (SELECT 1 FROM fclean f WHERE f.period = l.fperiod AND f.min_age <= l.age
-                        AND (f.max_age IS NULL OR l.age <= f.max_age)) THEN 'no_age_band'
-       ELSE 'reconciled' END AS outcome
-FROM labelled l"""
+mn AS (SELECT member_id, count(*) AS n FROM members GROUP BY member_id),
+once AS (SELECT coalesce(member_id, -1) AS id, max({parsed('birth_date')}) AS birth FROM members GROUP BY member_id HAVING count(*) = 1),
+valid AS (SELECT id, {age('birth')} AS age FROM once WHERE birth <= {AS_OF}),
+banded AS (SELECT DISTINCT v.id, f.period FROM valid v JOIN fclean f ON f.min_age <= v.age AND (f.max_age IS NULL OR v.age <= f.max_age)),
+filled AS (SELECT *, coalesce(member_id, -1) AS fid, coalesce(period, -1) AS fperiod FROM payments)
+SELECT p.member_id, p.amount, p.period, p.paid_date,
+  CASE WHEN pc.n = 1 AND banded.id IS NOT NULL THEN 'reconciled'
+       WHEN mn.n > 1 THEN 'duplicate_member'
+       WHEN pc.n > 1 THEN 'repeated_payer'
+       WHEN p.fid NOT IN (SELECT id FROM once) THEN 'unknown_member'
+       WHEN p.fid NOT IN (SELECT id FROM valid) THEN 'invalid_birth_date'
+       WHEN p.fperiod NOT IN (SELECT period FROM fclean) THEN 'no_tariff'
+       ELSE 'no_age_band' END AS outcome
+FROM filled p
+JOIN pc ON p.member_id IS NOT DISTINCT FROM pc.member_id
+LEFT JOIN mn ON p.member_id IS NOT DISTINCT FROM mn.member_id
+LEFT JOIN banded ON banded.id = p.fid AND banded.period = p.fperiod"""
 
 OUTCOME_COUNTS_SQL = f"""
 WITH o AS ({PAYMENT_OUTCOMES_SQL}),

@@ -44,6 +44,8 @@ STATE_LAYOUT = "v3"
 # Every this many micro-batches the resolved state is written as a snapshot, so readers fold
 # only the batches written since.
 DEFAULT_SNAPSHOT_EVERY = 50
+# Up to this many changed members are sent to the register, which is then not shuffled.
+BROADCAST_MEMBERS = 1_000_000
 
 
 def stream_folder(spark: SparkSession, job: str, source: str, as_of: _dt.date) -> str:
@@ -107,6 +109,18 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
+def rows_of_changed(register: DataFrame, changed: DataFrame) -> DataFrame:
+    """The rows of ``register`` (its numbers filled) whose members are in ``changed``.
+
+    While these are few, a micro-batch reads the register where it is stored and shuffles only this
+    part of it.
+    """
+    numbers = changed.select(F.coalesce("member_id", F.lit(-1)).cast("bigint").alias("member_id"))
+    if changed.count() > BROADCAST_MEMBERS:
+        return register
+    return register.join(F.broadcast(numbers), "member_id", "left_semi")
+
+
 def start_state_stream(
     stream: DataFrame,
     static: StaticSide,
@@ -124,10 +138,10 @@ def start_state_stream(
         changed = updates.select(
             "member_id", F.col("n").alias("__payments"), *[F.col(f"first.{c}").alias(c) for c in PAYMENT_COLUMNS if c != "member_id"]
         ).persist()
-        labelled = label_with_facts(with_key_helpers(changed, ["member_id"]), static.facts, static.bands, as_of)
+        labelled = label_with_facts(with_key_helpers(changed, ["member_id"]), rows_of_changed(static.facts, changed), static.bands, as_of)
         _write_batch(labelled.select("member_id", F.col("__payments").alias("n"), "outcome"), f"{folder}/keys", batch_id)
         single = changed.where(F.col("__payments") == 1).select(*PAYMENT_COLUMNS)
-        rows = match_payments(fill_missing(single), static.clean_members, static.fees_clean, as_of, static.broadcast_fees)
+        rows = match_payments(fill_missing(single), rows_of_changed(static.clean_members, changed), static.fees_clean, as_of, static.broadcast_fees)
         _write_batch(rows.select(*RESULT_COLUMNS), f"{folder}/result", batch_id)
         changed.unpersist()
         if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:

@@ -112,6 +112,16 @@ def test_outcomes_label_every_payment(tables):
     assert counts["reconciled"] == 7 and sum(counts.values()) == len(PAYMENT_ROWS)
 
 
+def test_payments_without_a_number_meet_a_member_numbered_minus_one(spark):
+    person = ("A", "B", "01.06.2005", "K", "Junior", "S", 1, "C")
+    fees = spark.createDataFrame([("Junior", 2024, Decimal(1), "10-20")], FEES)
+    payments = spark.createDataFrame([(None, Decimal(1), 2024, None), (-1, Decimal(2), 2024, None)], PAYMENTS)
+    for numbers, outcomes in (([-1], {"reconciled"}), ([None, None, -1], {"reconciled"}), ([None, None], {"duplicate_member", "unknown_member"})):
+        members = spark.createDataFrame([(n, *person) for n in numbers], MEMBERS)
+        assert {r.outcome for r in label_payments(members, fees, payments, AS_OF).collect()} == outcomes
+        assert reconcile(members, fees, payments, AS_OF).result.count() == (2 if outcomes == {"reconciled"} else 0)
+
+
 def test_overlapping_bands_multiply_rows(spark):
     members = spark.createDataFrame([(1, "A", "B", "01.06.2005", "K", "Junior", "S", 1, "C")], MEMBERS)
     fees = spark.createDataFrame([("Junior", 2024, Decimal(1), "10-20"), ("Senior", 2024, Decimal(2), "18-60")], FEES)
