@@ -7,6 +7,7 @@ import os
 from duesrecon.plans import common, reports
 from duesrecon.plans.reconcile import reconcile
 from duesrecon.settings import resolve_as_of
+from duesrecon.streaming.payments import rows_of_changed
 from tests.conftest import data_root
 from tests.helpers import as_multiset, spark_rows
 
@@ -49,3 +50,12 @@ def test_repartitioning_the_input_changes_nothing(spark):
     base = as_multiset(spark_rows(reconcile(members, fees, payments, as_of).result))
     shuffled = reconcile(members.repartition(13), fees.repartition(3), payments.repartition(17, "period"), as_of).result
     assert as_multiset(spark_rows(shuffled)) == base
+
+
+def test_a_micro_batch_does_not_shuffle_the_register(spark):
+    register = spark.range(1000).withColumnRenamed("id", "member_id").persist()
+    changed = spark.createDataFrame([(5,), (None,)], "member_id bigint")
+    found = rows_of_changed(register, changed)
+    assert [r.member_id for r in found.collect()] == [5]
+    assert "Exchange hashpartitioning" not in plan_text(found)
+    register.unpersist()
