@@ -1,14 +1,14 @@
 """Language-model scoring: how much more a document reads like a target corpus than like all text.
 
-Two word-bigram models share one vocabulary: the ``VOCABULARY_WORDS`` most frequent words of the whole
-corpus, an entry for all other words and one for the bounds of a text.  The target model counts the
-texts marked as target, the background model every text; the background counts are scaled to the
-size of the target, so that both models are smoothed alike.  A document's score is the mean over its
-words of the background model's loss minus the target model's loss: the cross-entropy difference.
-Positive scores mean that the target model predicts the text better.
+Two word-bigram models count every word and every pair of neighbouring words, the bounds of a text
+included.  The target model counts the texts marked as target, the background model every text; the
+background counts are scaled to the size of the target, so that both models are smoothed alike.  A
+document's score is the mean over its words of the background model's loss minus the target model's
+loss: the cross-entropy difference.  Positive scores mean that the target model predicts the text better.
 
-All texts are counted, in parallel.  What the scoring tasks get is one number for each pair of
-vocabulary entries, 16 MB whatever the size of the corpus.
+Texts are dealt into portions of about ``PORTION_BYTES``.  Each portion sends its distinct words and
+pairs, as 64-bit hashes with their counts, to tasks that each add up one range of hashes over all
+portions and send the sums back.  So no machine holds the counts of the whole corpus.
 
 Null and empty texts consist of their bounds alone and are scored by them.  Without target texts
 every score is 0.
@@ -16,115 +16,126 @@ every score is 0.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import repeat
-
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duesrecon.llm.hashing import mix
 from duesrecon.llm.storage import corpus_table
 
-VOCABULARY_WORDS = 2046
 PRIOR_WEIGHT = 50.0
+PORTION_BYTES = 8 << 20
 BROADCAST_IDS = 2_000_000
-_OTHER, _BOUND = 0, 1
-
+# White space, which no word holds, stands for the bounds of texts.
+_BOUND = " "
+_PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
+_ONE = np.uint64(1)
+COUNTS = "part int, portion int, gaps binary, background binary, target binary"
+TOTALS = "portion int, part int, background binary, target binary, vocabulary bigint, background_words double, target_words double"
 
-@dataclass(frozen=True)
-class Comparison:
-    """The shared vocabulary, and the loss difference of every pair of its entries."""
 
-    ids: dict[str, int]
-    difference: np.ndarray
+def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(distinct grams, places, lengths)``: the sorted hashes of the words and pairs of all texts.
 
+    The first half of the places tells where each word stands among the distinct grams, the second half
+    where the pair that it ends stands.  Each text has as many words as ``lengths`` says, its end included.
+    Hashes of words are even, those of pairs odd.
+    """
+    flat, lengths = [_BOUND], []
+    for text in texts.to_pylist():
+        words = (text or "").lower().split()
+        flat += words
+        flat.append(_BOUND)
+        lengths.append(len(words) + 1)
+    words = np.fromiter(map(xxhash.xxh64_intdigest, flat), np.uint64, len(flat)) & ~_ONE
+    pairs = mix(words[:-1] * _PAIR + words[1:]) | _ONE
+    return *np.unique(np.concatenate([words[1:], pairs]), return_inverse=True), np.array(lengths, np.int64)
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as bytes, all lowest bytes first: the others are mostly zeros, which Spark compresses away."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def _portion_counts(parts: int, rows: pa.Table) -> pa.Table:
+    """What a portion counts for each model, cut into ``parts`` ranges of hashes."""
+    grams, places, lengths = _grams(rows.column("text"))
+    counts = [np.bincount(places, np.tile(np.repeat(rows.column(c).to_numpy(), lengths), 2), len(grams)) for c in ("counted", "target")]
+    bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+    cuts = [0, *np.searchsorted(grams, bounds).tolist(), len(grams)]
+    ranges = [slice(*cut) for cut in zip(cuts, cuts[1:], strict=False)]
+    # Of sorted hashes the gaps are sent, which are shorter.
+    gaps = [_pack(np.diff(grams[r], prepend=np.uint64(0))) for r in ranges]
+    columns = [pa.array(c, pa.binary()) for c in (gaps, *([_pack(a[r]) for r in ranges] for a in counts))]
+    portion = pa.array(np.full(parts, rows.column("portion")[0].as_py(), np.int32))
+    return pa.table([pa.array(np.arange(parts, dtype=np.int32)), portion, *columns], [f.split()[0] for f in COUNTS.split(", ")])
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """The counts of one range of hashes over all portions, for each portion in the order of its own grams."""
+    own = [np.cumsum(_unpack(x), dtype=np.uint64) for x in rows.column("gaps")]
+    grams, places = np.unique(np.concatenate(own), return_inverse=True)
+    totals = [np.bincount(places, np.concatenate([_unpack(x) for x in rows.column(c)]), len(grams)) for c in ("background", "target")]
+    words = (grams & _ONE == 0) & (totals[0] > 0)
+    cuts = np.cumsum([len(g) for g in own])[:-1]
+    columns = [pa.array([_pack(a) for a in np.split(t[places], cuts)], pa.binary()) for t in totals]
+    sums = [pa.array(np.full(len(own), x)) for x in (np.count_nonzero(words), *(t[words].sum() for t in totals))]
+    return pa.table([rows.column("portion"), rows.column("part"), *columns, *sums], [f.split()[0] for f in TOTALS.split(", ")])
+
+
+def _losses(totals: np.ndarray, places: np.ndarray, words: float, vocabulary: int) -> np.ndarray:
+    """The loss of every word after the one before it, smoothed towards how frequent the word is."""
+    word, pair = places.reshape(2, -1)
+    frequent = (totals[word] + 1) / (words + vocabulary)
+    # The text before the first one ends like the last one.
+    return -np.log((totals[pair] + PRIOR_WEIGHT * frequent) / (totals[np.roll(word, 1)] + PRIOR_WEIGHT))
+
+
+def _portion_scores(rows: pa.Table, totals: pa.Table) -> pa.Table:
+    """``(doc_id, words, score)`` of the rows of a portion that are to be scored."""
+    rows = rows.combine_chunks()
+    _, places, lengths = _grams(rows.column("text"))
+    totals = totals.sort_by("part")
+    background, target = (np.concatenate([_unpack(x) for x in totals.column(c)]).astype(np.float64) for c in ("background", "target"))
+    vocabulary, all_words, target_words = (totals.column(c).to_numpy().sum() for c in ("vocabulary", "background_words", "target_words"))
+    scores = np.zeros(len(lengths))
+    if target_words:
+        difference = _losses(background * (target_words / all_words), places, target_words, vocabulary) - _losses(target, places, target_words, vocabulary)
+        scores = np.add.reduceat(difference, np.cumsum(lengths) - lengths) / lengths
+    return pa.table([rows.column("doc_id"), pa.array(lengths - 1), pa.array(scores)], ["doc_id", "words", "score"]).filter(rows.column("scored"))
+
+
+def compare(rows: DataFrame) -> DataFrame:
+    """``(doc_id, words, score)`` of the ``scored`` rows, by models of the ``counted`` and the ``target`` rows.
+
+    ``rows`` has the columns doc_id, text, counted, target and scored; the last three are never null.
+    """
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // PORTION_BYTES
+    dealt = rows.select("doc_id", "text", "counted", "target", "scored", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("portion"))
 
-def vocabulary(documents: DataFrame, size: int = VOCABULARY_WORDS) -> dict[str, int]:
-    """The most frequent words of all texts with their ids; ties go by the words themselves."""
-    words = documents.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).where("word != ''")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
-    return {row.word: i + 2 for i, row in enumerate(top.collect())}
+    def count(portion: pa.Table) -> pa.Table:
+        return _portion_counts(parts, portion)
 
+    totals = dealt.groupBy("portion").applyInArrow(count, COUNTS).groupBy("part").applyInArrow(_add_up, TOTALS)
+    return dealt.groupBy("portion").cogroup(totals.groupBy("portion")).applyInArrow(_portion_scores, "doc_id bigint, words bigint, score double")
 
-def _transitions(texts: pa.Array, ids: dict[str, int]) -> Iterator[np.ndarray]:
-    """For each text, the numbers of its pairs of neighbouring entries, bounds included."""
-    n = len(ids) + 2
-    for text in texts:
-        words = (text.as_py() or "").lower().split()
-        row = np.full(len(words) + 2, _BOUND, np.int64)
-        row[1:-1] = np.fromiter(map(ids.get, words, repeat(_OTHER)), np.int64, len(words))
-        yield row[:-1] * n + row[1:]
 
+def fit(documents: DataFrame) -> DataFrame:
+    """The texts that both models count, from ``documents`` (text, target), as :func:`add_difference` takes them."""
+    target = F.coalesce("target", F.lit(False)).alias("target")
+    return documents.select(F.lit(None).cast("bigint").alias("doc_id"), "text", F.lit(True).alias("counted"), target, F.lit(False).alias("scored"))
 
-def count_pairs(documents: DataFrame, ids: dict[str, int]) -> DataFrame:
-    """``(pair, background, target)``: how often each pair occurs in all texts and in target texts.
 
-    ``documents`` has the columns text and target (boolean).
-    """
-    sent, pairs = documents.sparkSession.sparkContext.broadcast(ids), (len(ids) + 2) ** 2
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, pairs), np.int64)
-        for b in batches:
-            chosen, waiting, size = b.column(1).to_pylist(), ([], []), 0
-            for is_target, found in zip(chosen, _transitions(b.column(0), sent.value), strict=True):
-                waiting[bool(is_target)].append(found)
-                size += len(found)
-                if size > pairs:
-                    _add(counts, waiting)
-                    waiting, size = ([], []), 0
-            _add(counts, waiting)
-        at = np.flatnonzero(counts.any(axis=0))
-        for a in range(0, len(at), 1 << 18):
-            some = at[a : a + (1 << 18)]
-            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(counts[:, some].sum(axis=0)), pa.array(counts[1, some])], ["pair", "background", "target"])
-
-    parts = documents.select("text", "target").mapInArrow(run, "pair int, background bigint, target bigint")
-    return parts.groupBy("pair").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
-
-
-def _add(counts: np.ndarray, waiting: tuple[list[np.ndarray], list[np.ndarray]]) -> None:
-    for row, found in zip(counts, waiting, strict=True):
-        if found:
-            pair, times = np.unique(np.concatenate(found), return_counts=True)
-            row[pair] += times
-
-
-def losses(counts: np.ndarray, prior_weight: float = PRIOR_WEIGHT) -> np.ndarray:
-    """The loss of every entry after every other, smoothed towards how frequent the entry is."""
-    frequent = (counts.sum(axis=0) + 1) / (counts.sum() + len(counts))
-    return -np.log((counts + prior_weight * frequent) / (counts.sum(axis=1, keepdims=True) + prior_weight))
-
-
-def fit(documents: DataFrame) -> Comparison:
-    """Train both models on ``documents`` (text, target)."""
-    ids = vocabulary(documents)
-    n = len(ids) + 2
-    counted = count_pairs(documents, ids).toArrow()
-    counts = np.zeros((2, n * n), np.float32)
-    for row, name in enumerate(("background", "target")):
-        counts[row, counted.column("pair").to_numpy()] = counted.column(name).to_numpy()
-    background, target = counts.reshape(2, n, n)
-    if not target.any():
-        return Comparison(ids, np.zeros(n * n, np.float32))
-    background = background * (target.sum() / background.sum())
-    return Comparison(ids, (losses(background) - losses(target)).astype(np.float32).ravel())
-
-
-def add_difference(documents: DataFrame, models: Comparison) -> DataFrame:
-    """``(doc_id, words, score)`` of ``documents`` (doc_id, text)."""
-    sent = documents.sparkSession.sparkContext.broadcast(models)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, difference = sent.value.ids, sent.value.difference
-        for b in batches:
-            found = [(len(pairs) - 1, float(difference[pairs].mean(dtype=np.float64))) for pairs in _transitions(b.column(1), ids)]
-            words, scores = zip(*found, strict=True) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(words, pa.int64()), pa.array(scores, pa.float64())], ["doc_id", "words", "score"])
-
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, words bigint, score double")
+def add_difference(documents: DataFrame, models: DataFrame) -> DataFrame:
+    """``(doc_id, words, score)`` of ``documents`` (doc_id, text), by models of other texts, see :func:`fit`."""
+    return compare(models.unionByName(documents.select("doc_id", "text", F.lit(False).alias("counted"), F.lit(False).alias("target"), F.lit(True).alias("scored"))))
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,4 +144,5 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     good = corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("target", F.lit(True))
     # While the ids are few, sending them to the texts spares shuffling the texts.
     good = F.broadcast(good) if good.count() <= BROADCAST_IDS else good
-    return add_difference(documents, fit(documents.join(good, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))))
+    marked = documents.join(good, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
+    return compare(marked.withColumns({"counted": F.lit(True), "scored": F.lit(True)}))

@@ -208,6 +208,32 @@ def test_language_model_prefers_the_target(spark, documents, empty):
     assert {r.score for r in language_model.add_difference(documents, none).collect()} == {0.0}
 
 
+def test_language_model_counts_every_word(spark, monkeypatch):
+    # Far more words than any fixed vocabulary would hold, each about as rare as the topic words.
+    filler = [(i, " ".join(f"w{i}x{j}" for j in range(100)), False) for i in range(60)]
+    topics = [(100 + i, f"{a} {b} {a}", a == "quartz") for i, (a, b) in enumerate([("quartz", "vein"), ("ballet", "shoe")] * 2)]
+    table = spark.createDataFrame([*filler, *topics, (200, None, True)], "doc_id bigint, text string, target boolean")
+    pairs, words = (Counter(), Counter()), (Counter(), Counter())
+    split = lambda text: ["", *(text or "").split(), ""]
+    for _, text, target in table.collect():
+        for model in range(1 + target):
+            pairs[model].update(zip(split(text), split(text)[1:], strict=False))
+            words[model].update(split(text)[1:])
+    total, scale = words[1].total(), words[1].total() / words[0].total()
+
+    def loss(model, a, b):
+        times = 1 if model else scale
+        frequent = (times * words[model][b] + 1) / (total + len(words[0]))
+        return -math.log((times * pairs[model][a, b] + 50 * frequent) / (times * words[model][a] + 50))
+
+    for size in (8 << 20, 4000):
+        monkeypatch.setattr(language_model, "PORTION_BYTES", size)
+        found = {r.doc_id: r.score for r in language_model.add_difference(table, language_model.fit(table)).collect()}
+        for i, text, _ in table.collect():
+            assert found[i] == pytest.approx(np.mean([loss(0, a, b) - loss(1, a, b) for a, b in zip(split(text), split(text)[1:], strict=False)]), abs=1e-5)
+        assert found[100] > found[101]
+
+
 @pytest.mark.parametrize("common_words", [0, 12, 1024])
 def test_search_equals_brute_force(documents, common_words):
     queries = documents.where("doc_id % 10 = 0").select(F.col("doc_id").alias("query_id"), "text")
