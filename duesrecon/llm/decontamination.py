@@ -6,9 +6,11 @@ Windows of ``WINDOW_WORDS`` template words are hashed, and the windows of all do
 with those of the benchmark.  A document holds an item when at least ``MIN_SHARE`` of the item's
 distinct windows occur in it.
 
-Where an item has placeholders, their fillings are compared: a value that comes several times in the
-item must have one and the same counterpart in the document.  A text that shares only the form, with
-fillings at odds, is not reported.
+The windows of plain words, without placeholders, are compared in the same way: a document that holds
+``MIN_SHARE`` of them is a near copy and is reported whatever its values are.  Of other documents the
+fillings of the placeholders are compared: a value that comes several times in the item must have one
+and the same counterpart in the document.  A text that shares only the form, with fillings at odds, is
+not reported.
 
 Items with fewer words than a window form one window of all their words, and match documents of
 exactly these words.  Null and empty texts hold nothing and are held by nothing.  Rows that share a
@@ -45,6 +47,11 @@ def words(marked: Column) -> Column:
     return F.filter(F.split(marked, _BETWEEN), lambda w: w != "")
 
 
+def plain_words(marked: Column) -> Column:
+    """The words of a marked text as they are, in lower case."""
+    return words(F.replace(F.replace(marked, F.lit(NAME), F.lit("")), F.lit(UNIT), F.lit("")))
+
+
 def template(marked: Column) -> Column:
     """A marked text with placeholders in place of names, units and numbers; it has as many words."""
     out = F.regexp_replace(marked, rf"([{NAME}{UNIT}]){_WORD}+", "$1")
@@ -58,9 +65,17 @@ def window_hashes(template_words: Column, size: int = WINDOW_WORDS) -> Column:
     return F.when(F.size(template_words) > 0, every)
 
 
-def _windows(rows: DataFrame, key: str) -> DataFrame:
-    split = rows.select(key, words(template(marked_text("text"))).alias("w"))
-    return split.select(key, F.posexplode(window_hashes(F.col("w"))).alias("at", "window"))
+def _split(rows: DataFrame, key: str) -> DataFrame:
+    """``(key, t, w)``: the words of each text with and without placeholders."""
+    marked = rows.select(key, marked_text("text").alias("marked"))
+    return marked.select(key, words(template(F.col("marked"))).alias("t"), plain_words(F.col("marked")).alias("w"))
+
+
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """``(item_id, plain, window)``: the distinct windows of each item, with placeholders and of plain words."""
+    split = _split(benchmark, "item_id")
+    formed = split.select("item_id", F.lit(False).alias("plain"), F.explode(window_hashes(F.col("t"))).alias("window"))
+    return formed.unionByName(split.select("item_id", F.lit(True).alias("plain"), F.explode(window_hashes(F.col("w"))).alias("window"))).distinct()
 
 
 def _agreeing(pairs: DataFrame, documents: DataFrame, items: DataFrame) -> DataFrame:
@@ -91,16 +106,20 @@ def held_items(documents: DataFrame, benchmark: DataFrame, min_share: float = MI
 
     ``documents`` has the columns key and text, ``benchmark`` item_id and text.
     """
-    items = materialize(_windows(benchmark, "item_id").select("item_id", "window").distinct(), "benchmark-windows")
-    total = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_windows"))
+    items = materialize(_item_windows(benchmark), "benchmark-windows")
+    total = items.groupBy("item_id", "plain").agg(F.count(F.lit(1)).alias("item_windows"))
     wanted = F.broadcast(items) if items.count() <= BROADCAST_WINDOWS else items
-    met = _windows(documents, "key").join(wanted, "window").groupBy("key", "item_id", "window").agg(F.lit(1).alias("one"))
-    found = met.groupBy("key", "item_id").agg(F.count(F.lit(1)).alias("windows")).join(total, "item_id")
-    found = materialize(found.where(F.col("windows") >= min_share * F.col("item_windows")), "benchmark-matches")
-    with_slots = benchmark.where(template(marked_text("text")).rlike(f"[{NAME}{UNIT}{NUMBER}]")).join(found.select("item_id").distinct(), "item_id", "left_semi")
+    every = F.concat(window_hashes(F.col("t")), window_hashes(F.col("w")))
+    met = _split(documents, "key").select("key", F.explode(every).alias("window")).join(wanted, "window").groupBy("key", "item_id", "plain", "window").agg(F.lit(1).alias("one"))
+    shares = met.groupBy("key", "item_id", "plain").agg(F.count(F.lit(1)).alias("windows")).join(total, ["item_id", "plain"])
+    enough = shares.where(F.col("windows") >= min_share * F.col("item_windows"))
+    best = enough.groupBy("key", "item_id").agg(F.max(F.struct("plain", "windows", "item_windows")).alias("best"))
+    found = materialize(best.select("key", "item_id", "best.*"), "benchmark-matches")
+    pairs = found.where(~F.col("plain")).select("key", "item_id")
+    with_slots = benchmark.where(template(marked_text("text")).rlike(f"[{NAME}{UNIT}{NUMBER}]")).join(pairs.select("item_id").distinct(), "item_id", "left_semi")
     if not with_slots.isEmpty():
-        pairs = found.select("key", "item_id")
-        found = found.join(_agreeing(pairs, documents, with_slots), ["key", "item_id"], "left_semi")
+        agreeing = _agreeing(pairs, documents, with_slots).unionByName(found.where("plain").select("key", "item_id"))
+        found = found.join(agreeing, ["key", "item_id"], "left_semi")
     return found.select("key", "item_id", "windows", "item_windows")
 
 

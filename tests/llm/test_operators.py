@@ -172,6 +172,17 @@ def test_benchmark_items_are_found_with_other_values(spark, documents):
     assert decontamination.drop_contaminated(documents, benchmark).count() == documents.count()
 
 
+def found_items(spark, texts: list[str], items: list[str]) -> list[tuple[int, int]]:
+    """``(text, item)`` of every item held, by their places in the lists."""
+    table, benchmark = (spark.createDataFrame(list(enumerate(rows)), f"{key} bigint, text string") for key, rows in (("key", texts), ("item_id", items)))
+    return sorted((r.key, r.item_id) for r in decontamination.held_items(table, benchmark).collect())
+
+
+def test_near_copies_of_items_are_found_with_values_at_odds(spark):
+    item = "the path from the mill to the lake is 5 km long and whoever walks on to the old stone bridge behind the hill needs another 5 km"
+    assert found_items(spark, [f"so {item[:-4]}6 km", item.replace("5", "7", 1).replace("hill", "barn").replace("lake", "sea")], [item]) == [(0, 0)]
+
+
 def test_archives_round_trip_and_refer_to_the_first_copy(spark, tmp_path):
     page = "<html>" + "x y " * 60 + "</html>"
     rows = [(5, "http://a/ b\n", page), (3, None, page), (9, "http://c", page), (4, "u", "short"), (6, "u", "short"), (7, "u", None), (None, "u", page)]
