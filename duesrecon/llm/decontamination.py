@@ -12,8 +12,8 @@ fillings of the placeholders are compared: a value that comes several times in t
 and the same counterpart in the document.  A text that shares only the form, with fillings at odds, is
 not reported.
 
-Items with fewer words than a window form one window of all their words, and match documents of
-exactly these words.  Null and empty texts hold nothing and are held by nothing.  Rows that share a
+Items of fewer than ``SHORT_WORDS`` words form one plain window of all their words, which is looked for
+anywhere in the documents.  Null and empty texts hold nothing and are held by nothing.  Rows that share a
 key count as one document, benchmark rows that share an ``item_id`` as one item.
 """
 
@@ -26,6 +26,7 @@ from duesrecon.llm.storage import corpus_table, materialize
 
 WINDOW_WORDS = 5
 MIN_SHARE = 0.8
+SHORT_WORDS = 9
 BROADCAST_WINDOWS = 1_000_000
 # Units of measure, time and currency that can follow a number.
 UNITS = "mm|cm|m|km|in|ft|yd|mi|mile|miles|mg|g|kg|lb|lbs|oz|ml|l|s|sec|min|h|hr|hours|days|weeks|years|usd|eur|gbp|dollars|euros|percent|mph|kmh|hz|w|kw|v"
@@ -58,7 +59,7 @@ def template(marked: Column) -> Column:
     return F.regexp_replace(out, rf"(?<!{_WORD})\d{_WORD}*", NUMBER)
 
 
-def window_hashes(template_words: Column, size: int = WINDOW_WORDS) -> Column:
+def window_hashes(template_words: Column, size: int | Column = WINDOW_WORDS) -> Column:
     """The hash of every window of ``size`` words, in order; one window for fewer words, none for none."""
     last = F.greatest(F.size(template_words) - size, F.lit(0))
     every = F.transform(F.sequence(F.lit(1), last + 1), lambda i: F.xxhash64(F.slice(template_words, i, size)))
@@ -75,7 +76,8 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     """``(item_id, plain, window)``: the distinct windows of each item, with placeholders and of plain words."""
     split = _split(benchmark, "item_id")
     formed = split.select("item_id", F.lit(False).alias("plain"), F.explode(window_hashes(F.col("t"))).alias("window"))
-    return formed.unionByName(split.select("item_id", F.lit(True).alias("plain"), F.explode(window_hashes(F.col("w"))).alias("window"))).distinct()
+    size = F.when(F.size("w") < SHORT_WORDS, F.size("w")).otherwise(WINDOW_WORDS)
+    return formed.unionByName(split.select("item_id", F.lit(True).alias("plain"), F.explode(window_hashes(F.col("w"), size)).alias("window"))).distinct()
 
 
 def _agreeing(pairs: DataFrame, documents: DataFrame, items: DataFrame) -> DataFrame:
@@ -109,7 +111,8 @@ def held_items(documents: DataFrame, benchmark: DataFrame, min_share: float = MI
     items = materialize(_item_windows(benchmark), "benchmark-windows")
     total = items.groupBy("item_id", "plain").agg(F.count(F.lit(1)).alias("item_windows"))
     wanted = F.broadcast(items) if items.count() <= BROADCAST_WINDOWS else items
-    every = F.concat(window_hashes(F.col("t")), window_hashes(F.col("w")))
+    short = _split(benchmark, "item_id").select(F.size("w").alias("n")).where(F.col("n").between(1, SHORT_WORDS - 1)).distinct().collect()
+    every = F.concat(window_hashes(F.col("t")), *[window_hashes(F.col("w"), n) for n in sorted({WINDOW_WORDS, *(r.n for r in short)})])
     met = _split(documents, "key").select("key", F.explode(every).alias("window")).join(wanted, "window").groupBy("key", "item_id", "plain", "window").agg(F.lit(1).alias("one"))
     shares = met.groupBy("key", "item_id", "plain").agg(F.count(F.lit(1)).alias("windows")).join(total, ["item_id", "plain"])
     enough = shares.where(F.col("windows") >= min_share * F.col("item_windows"))

@@ -183,6 +183,11 @@ def test_near_copies_of_items_are_found_with_values_at_odds(spark):
     assert found_items(spark, [f"so {item[:-4]}6 km", item.replace("5", "7", 1).replace("hill", "barn").replace("lake", "sea")], [item]) == [(0, 0)]
 
 
+def test_short_items_are_found_inside_documents(spark):
+    texts = ["Here is one more for the quiz tonight: Who wrote Hamlet? Nobody knew.", "Question: What is the capital of France? Answer: Paris.", "Who wrote the long letter to Hamlet is not known to anyone here."]
+    assert found_items(spark, texts, ["Who wrote Hamlet?", "What is the capital of France?"]) == [(0, 0), (1, 1)]
+
+
 def test_archives_round_trip_and_refer_to_the_first_copy(spark, tmp_path):
     page = "<html>" + "x y " * 60 + "</html>"
     rows = [(5, "http://a/ b\n", page), (3, None, page), (9, "http://c", page), (4, "u", "short"), (6, "u", "short"), (7, "u", None), (None, "u", page)]
