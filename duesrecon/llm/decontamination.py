@@ -1,7 +1,8 @@
 """Benchmark decontamination: documents that hold a benchmark item, also with other numbers or names.
 
-Texts are turned into templates: numbers, capitalised words inside a sentence (names) and units after
-a number each become a placeholder of their kind; the rest is lower-cased and loses its punctuation.
+Texts are turned into templates: numbers, capitalised words and units after a number each become a
+placeholder of their kind; the rest is lower-cased and loses its punctuation.  Any capitalised word may
+be a name, also the first of a sentence.
 Windows of ``WINDOW_WORDS`` template words are hashed, and the windows of all documents are joined
 with those of the benchmark.  A document holds an item when at least ``MIN_SHARE`` of the item's
 distinct windows occur in it.
@@ -38,7 +39,7 @@ _BETWEEN = rf"[^\p{{L}}\p{{N}}_{NAME}{UNIT}{NUMBER}]+"
 
 def marked_text(text: str) -> Column:
     """The text in lower case with a mark before every name and unit; ``1,000.5`` becomes one word."""
-    out = F.regexp_replace(text, r"([\p{Ll},;:] )(?=\p{Lu}\p{Ll})", f"$1{NAME}")
+    out = F.regexp_replace(text, rf"(?=\p{{Lu}}\p{{Ll}})(?<!{_WORD})", NAME)
     out = F.regexp_replace(out, r"(\d)[.,](?=\d)", "$1_")
     return F.lower(F.regexp_replace(out, rf"(?i)(\d) ?(?=(?:{UNITS})\b)", f"$1 {UNIT}"))
 
@@ -75,7 +76,9 @@ def _split(rows: DataFrame, key: str) -> DataFrame:
 def _item_windows(benchmark: DataFrame) -> DataFrame:
     """``(item_id, plain, window)``: the distinct windows of each item, with placeholders and of plain words."""
     split = _split(benchmark, "item_id")
-    formed = split.select("item_id", F.lit(False).alias("plain"), F.explode(window_hashes(F.col("t"))).alias("window"))
+    # A text of nothing but placeholders, such as a single name, would be found in any other.
+    telling = split.where(F.exists("t", lambda w: ~w.isin(NAME, UNIT, NUMBER)))
+    formed = telling.select("item_id", F.lit(False).alias("plain"), F.explode(window_hashes(F.col("t"))).alias("window"))
     size = F.when(F.size("w") < SHORT_WORDS, F.size("w")).otherwise(WINDOW_WORDS)
     return formed.unionByName(split.select("item_id", F.lit(True).alias("plain"), F.explode(window_hashes(F.col("w"), size)).alias("window"))).distinct()
 

@@ -188,6 +188,12 @@ def test_short_items_are_found_inside_documents(spark):
     assert found_items(spark, texts, ["Who wrote Hamlet?", "What is the capital of France?"]) == [(0, 0), (1, 1)]
 
 
+def test_names_at_the_start_of_sentences_can_differ(spark):
+    item = "Tom has 5 apples. Tom gives 2 to Ann. How many apples does Tom have left?"
+    other = "Sam has 7 apples. Sam gives 3 to Eve. How many apples does Sam have left?"
+    assert found_items(spark, [other, other.replace("does Sam", "does Eve"), item.lower(), "Yes"], [item, "Hamlet"]) == [(0, 0), (2, 0)]
+
+
 def test_archives_round_trip_and_refer_to_the_first_copy(spark, tmp_path):
     page = "<html>" + "x y " * 60 + "</html>"
     rows = [(5, "http://a/ b\n", page), (3, None, page), (9, "http://c", page), (4, "u", "short"), (6, "u", "short"), (7, "u", None), (None, "u", page)]
