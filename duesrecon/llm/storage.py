@@ -15,6 +15,7 @@ TABLES = {
     "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string"},
     "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
     "benchmark": {"item_id": "bigint", "text": "string"},
+    "embeddings": {"vec_id": "bigint", "embedding": "array<double>", "label": "int"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
 }
 
