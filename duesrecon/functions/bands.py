@@ -24,6 +24,14 @@ def band_label_is_valid(col: Column | str) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def band_bounds_fit(col: Column | str) -> Column:
+    """True when the label parses and its bounds fit an integer, so that :func:`band_bounds` does not fail.  Never null."""
+    label, largest = _label(col), F.lit(2**31 - 1)
+    low, high, first = (F.regexp_extract(label, form, i).try_cast("bigint") for form, i in ((HYPHEN_BAND, 1), (HYPHEN_BAND, 2), (FIRST_DIGITS, 1)))
+    fits = F.when(label.contains("-"), (low <= largest) & (high <= largest)).otherwise(first < largest)
+    return band_label_is_valid(col) & F.coalesce(fits, F.lit(False))
+
+
 def band_bounds(col: Column | str) -> Column:
     """``struct<min_age int, max_age int>`` of a label; a null ``max_age`` means open.
 

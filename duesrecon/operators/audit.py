@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duesrecon.functions.bands import band_bounds, band_label_is_valid
+from duesrecon.functions.bands import band_bounds, band_bounds_fit
 from duesrecon.functions.text import clean_text
 from duesrecon.operators.keys import key_counts
 
@@ -79,8 +79,7 @@ def fee_schedule_audit(fees: DataFrame) -> DataFrame:
     A label that does not parse has null bounds and shares no age, so the audit reports bad rows
     instead of stopping at them.  A null period counts as -1.
     """
-    readable = band_label_is_valid(F.col("age_band")) & ~F.col("age_band").rlike("[0-9]{10,}")
-    bounds = F.when(readable, band_bounds(F.col("age_band")))
+    bounds = F.when(band_bounds_fit("age_band"), band_bounds("age_band"))
     rows = fees.select(
         "member_type", F.col("period").alias("__read"), F.coalesce("period", F.lit(-1)).alias("period"), "age_band",
         bounds["min_age"].alias("min_age"), bounds["max_age"].alias("max_age"),

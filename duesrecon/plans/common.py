@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from duesrecon.plans.reconcile import Reconciliation, reconcile
+from duesrecon.schemas import PAYMENTS
 from duesrecon.settings import broadcast_row_limit, hot_key_rows, output_root, resolve_as_of
 from duesrecon.sources.tables import read_table
 
@@ -56,5 +57,6 @@ def clean_register(spark: SparkSession, data_dir: str, as_of=None):
     as_of = resolve_as_of(spark, as_of)
     f = fees(spark, data_dir)
     small = check_fee_schedule(f) * (oldest_possible_age(as_of) + 1) <= broadcast_row_limit(spark)
-    q = quarantine(members(spark, data_dir), payments(spark, data_dir), as_of, hot_key_rows=hot_key_rows(spark))
+    # No payment is needed to clean the register.
+    q = quarantine(members(spark, data_dir), spark.createDataFrame([], PAYMENTS), as_of, hot_key_rows=hot_key_rows(spark))
     return clean_member_rows(q.valid_members), clean_fees(f), small

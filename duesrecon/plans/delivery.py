@@ -18,7 +18,8 @@ from duesrecon.schemas import (
     RESULT_COLUMNS,
     RESULT_HEADERS,
 )
-from duesrecon.sources.sinks import export_workbooks, read_dataset, write_dataset
+from duesrecon.sources.sinks import export_workbooks, in_parts, read_dataset, write_dataset
+from duesrecon.sources.xlsx import MAX_SHEET_ROWS
 
 QUARANTINES = [
     ("duplicate_members", "duplicate_members", DUPLICATE_MEMBERS_FILE),
@@ -56,12 +57,14 @@ def result_sink(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return read_dataset(spark, path, RESULT)
 
 
-def workbook_export(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """One workbook per period of the result, with the report headers."""
-    rec = common.reconciliation(spark, data_dir, as_of)
-    name = F.concat(F.lit("resultat_"), F.col("period").cast("string"), F.lit(".xlsx"))
-    return export_workbooks(rec.result, ["period"], name, RESULT_HEADERS, "Resultat", columns=RESULT_COLUMNS).select(
-        "period", "file_name", "row_count", "content"
+def workbook_export(spark: SparkSession, data_dir: str, as_of=None, part_rows: int = MAX_SHEET_ROWS - 1) -> DataFrame:
+    """The result as workbooks with the report headers: one for each period, or more where a sheet cannot hold it."""
+    rows = common.reconciliation(spark, data_dir, as_of).result
+    parts = in_parts(rows, "period", part_rows, common.job_output(spark, "workbook_export", data_dir, as_of) + "/rows")
+    part = F.when(F.col("part") > 1, F.concat(F.lit("_"), F.col("part").cast("string"))).otherwise("")
+    name = F.concat(F.lit("resultat_"), F.col("period").cast("string"), part, F.lit(".xlsx"))
+    return export_workbooks(parts, ["period", "part"], name, RESULT_HEADERS, "Resultat", columns=RESULT_COLUMNS).select(
+        "period", "part", "file_name", "row_count", "content"
     )
 
 

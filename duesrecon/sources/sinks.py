@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -42,6 +42,25 @@ def read_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
+def in_parts(df: DataFrame, group: str, part_rows: int, folder: str) -> DataFrame:
+    """``df`` with a column ``part`` that splits each ``group`` into parts of ``part_rows`` rows, from 1; only the last is shorter.
+
+    While no group is longer, all rows are part 1.  Otherwise the rows are written to ``folder`` and numbered
+    file by file, so no task sees a whole group.
+    """
+    if df.groupBy(group).count().where(F.col("count") > part_rows).isEmpty():
+        return df.withColumn("part", F.lit(1))
+    numbered = df.withColumns({"__task": F.spark_partition_id(), "__row": F.monotonically_increasing_id()})
+    rows = read_dataset(df.sparkSession, write_dataset(numbered, folder), numbered.schema)
+    # A null group is a group of its own, also in windows.
+    before = Window.partitionBy("__group").orderBy("__of").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(F.col(group).alias("__group"), F.col("__task").alias("__of")).agg(F.count(F.lit(1)).alias("__n"))
+    starts = counts.select("__group", "__of", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
+    place = F.col("__start") + F.row_number().over(Window.partitionBy(group, "__task").orderBy("__row")) - 1
+    joined = rows.join(starts, F.col(group).eqNullSafe(F.col("__group")) & (F.col("__task") == F.col("__of")))
+    return joined.withColumn("part", (F.floor(place / part_rows) + 1).cast("int")).select(*df.columns, "part")
+
+
 def check_xlsx_name(name: str) -> str:
     if not name.endswith(".xlsx"):
         raise ValueError(f"workbook file name must end with .xlsx: {name!r}")

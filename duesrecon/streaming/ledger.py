@@ -10,6 +10,7 @@ transaction is disputed, has no ledger row and goes to the quarantine ``disputed
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,43 +39,80 @@ def _reversed(name: str) -> F.Column:
     return F.negative(name) if name.endswith("amount") else F.bitwise_not(name)
 
 
-def latest_versions(feed: DataFrame) -> DataFrame:
-    """Per transaction the greatest and, in reversed order, the smallest of its latest versions."""
+def latest_versions(feed: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Per transaction (or other ``keys``) the greatest and, in reversed order, the smallest of its latest versions."""
     greatest, smallest = [F.col("sent_at")], [F.col("sent_at")]
     for v in VALUES:
         greatest += [F.col(v).isNotNull().alias(f"has_{v}"), F.col(v)]
         smallest += [F.col(v).isNull().alias(f"no_{v}"), _reversed(v).alias(v)]
-    return feed.groupBy("transaction_id").agg(F.max(F.struct(*greatest)).alias("greatest"), F.max(F.struct(*smallest)).alias("smallest"))
+    return feed.groupBy(*(keys or ["transaction_id"])).agg(F.max(F.struct(*greatest)).alias("greatest"), F.max(F.struct(*smallest)).alias("smallest"))
 
 
-def merge_versions(parts: DataFrame) -> DataFrame:
+def merge_versions(parts: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """The greatest and smallest latest version of each transaction (or of each of ``keys``) from those of several parts."""
+    return parts.groupBy(*(keys or ["transaction_id"])).agg(F.max("greatest").alias("greatest"), F.max("smallest").alias("smallest"))
+
+
+def resolve_versions(merged: DataFrame) -> DataFrame:
     """Ledger columns of each transaction, its ``other`` extreme version, and whether it is disputed."""
-    merged = parts.groupBy("transaction_id").agg(F.max("greatest").alias("greatest"), F.max("smallest").alias("smallest"))
     other = F.struct(*[_reversed(f"smallest.{v}").alias(v) for v in VALUES])
-    rows = merged.select("transaction_id", *[f"greatest.{c}" for c in ("sent_at", *VALUES)], other.alias("other"))
+    kept = [c for c in merged.columns if c not in ("greatest", "smallest")]
+    rows = merged.select(*kept, *[f"greatest.{c}" for c in ("sent_at", *VALUES)], other.alias("other"))
     return rows.withColumn("disputed", ~F.struct(*VALUES).eqNullSafe(F.col("other")))
 
 
+def read_feed(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The bank feed at ``source``, a file or a folder, as a stream."""
+    reader = spark.readStream.schema(FEED)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A one-entry glob matches a single file as well as a folder.
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")
+
+
+def run_to_end(feed: DataFrame, process, folder: str) -> None:
+    """Hand everything new in ``feed`` to ``process`` in micro-batches, keeping the progress in ``folder``."""
+    feed.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
+
+
+def _merged_state(spark: SparkSession, folder: str, empty: DataFrame) -> DataFrame:
+    """All versions so far, merged: the newest merged state and the batches since.
+
+    Each state has a folder of its own and is never changed, so a ledger read from it stays readable.
+    """
+    states = f"{folder}/states"
+    newest = spark.read.schema("upto bigint, path string").parquet(f"{folder}/complete").orderBy(F.desc("upto")).first()
+    upto = newest.upto if newest else -1
+    with_batch = T.StructType([*empty.schema.fields, T.StructField("batch", T.LongType())])
+    new = spark.read.schema(with_batch).option("basePath", f"{folder}/versions").parquet(f"{folder}/versions").where(F.col("batch") > upto)
+    last = new.agg(F.max("batch")).first()[0]
+    if last is None:
+        return read_dataset(spark, newest.path, empty.schema) if newest else empty
+    parts = new.select(*empty.columns)
+    path = f"{states}/{uuid.uuid4().hex}"
+    write_dataset(merge_versions(parts.unionByName(read_dataset(spark, newest.path, empty.schema)) if newest else parts), path)
+    spark.createDataFrame([(last, path)], "upto bigint, path string").write.mode("append").parquet(f"{folder}/complete")
+    return read_dataset(spark, path, empty.schema)
+
+
 def bank_feed_ledger(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read what the feed brought since the last run and return one row per undisputed transaction."""
+    """Read what the feed brought since the last run and return one row per undisputed transaction.
+
+    Only new batches are merged into the state of the last run.  Disputed transactions go to the
+    quarantine ``disputed``.
+    """
     source = table_path(data_dir, "bank_feed")
     # The ledger does not depend on a reference date, so its progress carries over from day to day.
     folder = stream_folder(spark, "bank_feed_ledger", source, dt.date.min)
     empty = latest_versions(spark.createDataFrame([], FEED))
     write_dataset(empty, f"{folder}/versions/batch=-1")
+    spark.createDataFrame([], "upto bigint, path string").write.mode("append").parquet(f"{folder}/complete")
 
     def keep(batch: DataFrame, batch_id: int) -> None:
         write_dataset(latest_versions(batch), f"{folder}/versions/batch={batch_id}")
 
-    # A one-entry glob matches a single file as well as a folder.
-    reader = spark.readStream.schema(FEED)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    feed = reader.parquet(f"{source[:-1]}[{source[-1]}]")
-    feed.writeStream.foreachBatch(keep).option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
-
-    merged = merge_versions(read_dataset(spark, f"{folder}/versions", empty.schema))
-    current = read_dataset(spark, write_dataset(merged, f"{folder}/current"), merged.schema)
+    run_to_end(read_feed(spark, source, files_per_batch), keep, folder)
+    current = resolve_versions(_merged_state(spark, folder, empty))
     disputed = current.where("disputed")
     both = disputed.select(*FEED.names).unionByName(disputed.select("transaction_id", "sent_at", "other.*"))
     write_dataset(both, f"{folder}/disputed")

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from duesrecon.operators.cleaning import fill_missing, split_by_date
-from duesrecon.operators.keys import null_safe_join, rows_for_keys, rows_without_keys, repeated_keys, with_key_helpers
+from duesrecon.operators.keys import null_safe_join, rows_for_keys, repeated_keys, with_key_helpers
 from duesrecon.operators.matching import check_fee_schedule, clean_fees, oldest_possible_age
 from duesrecon.plans.outcomes import OUTCOMES, label_with_facts, member_facts, period_bands
 from duesrecon.plans.reconcile import deduplicate_members, fill_member_rows, match_payments
@@ -40,7 +40,7 @@ from duesrecon.settings import DEFAULT_BROADCAST_ROWS, stream_root
 
 PAYMENT_COLUMNS = [f.name for f in PAYMENTS.fields]
 # Version of the state and output layout; a change starts streams afresh in a new folder.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 # Every this many micro-batches the resolved state is written as a snapshot, so readers fold
 # only the batches written since.
 DEFAULT_SNAPSHOT_EVERY = 50
@@ -140,9 +140,9 @@ def start_state_stream(
         ).persist()
         labelled = label_with_facts(with_key_helpers(changed, ["member_id"]), rows_of_changed(static.facts, changed), static.bands, as_of)
         _write_batch(labelled.select("member_id", F.col("__payments").alias("n"), "outcome"), f"{folder}/keys", batch_id)
-        single = changed.where(F.col("__payments") == 1).select(*PAYMENT_COLUMNS)
+        single = changed.where(F.col("__payments") == 1).select(*PAYMENT_COLUMNS, F.col("member_id").isNull().alias("without_id"))
         rows = match_payments(fill_missing(single), rows_of_changed(static.clean_members, changed), static.fees_clean, as_of, static.broadcast_fees)
-        _write_batch(rows.select(*RESULT_COLUMNS), f"{folder}/result", batch_id)
+        _write_batch(rows.select(*RESULT_COLUMNS, "without_id"), f"{folder}/result", batch_id)
         changed.unpersist()
         if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
             write_snapshots(updates.sparkSession, folder, batch_id)
@@ -167,8 +167,10 @@ def start_landing_stream(
 KEYS = T.StructType(
     [T.StructField("member_id", T.LongType()), T.StructField("n", T.LongType()), T.StructField("outcome", T.StringType())]
 )
-OUTPUTS = {"keys": KEYS, "result": RESULT, "rows": PAYMENTS, "quarantine": PAYMENTS}
-SNAPSHOTS = {"keys": KEYS, "result": RESULT}
+# Results carry -1 for a missing number; the flag tells them from those of a member numbered -1.
+FLAGGED_RESULT = T.StructType([*RESULT.fields, T.StructField("without_id", T.BooleanType())])
+OUTPUTS = {"keys": KEYS, "result": FLAGGED_RESULT, "rows": PAYMENTS, "quarantine": PAYMENTS}
+SNAPSHOTS = {"keys": KEYS, "result": FLAGGED_RESULT}
 
 
 def prepare_outputs(spark: SparkSession, folder: str) -> None:
@@ -214,14 +216,17 @@ def latest_keys(spark: SparkSession, folder: str) -> DataFrame:
     return keys.groupBy("member_id").agg(F.max("n").alias("n"), F.max_by("outcome", "n").alias("outcome"))
 
 
-def current_result(spark: SparkSession, folder: str) -> DataFrame:
-    """Result rows of members that still have exactly one payment."""
+def _valid_result(spark: SparkSession, folder: str) -> DataFrame:
     upto, snap = _snapshot(spark, folder, "result")
     rows = snap.unionByName(_read(spark, folder, "result", after=upto))
-    repeated = latest_keys(spark, folder).where(F.col("n") > 1).select("member_id")
-    # The result carries filled ids (-1 for a missing number); the state keeps them as read.
-    repeated = repeated.select(F.coalesce(F.col("member_id"), F.lit(-1).cast("bigint")).alias("member_id"))
-    return rows_without_keys(rows, repeated, "member_id")
+    repeated = latest_keys(spark, folder).where(F.col("n") > 1)
+    repeated = repeated.select(F.coalesce("member_id", F.lit(-1)).cast("bigint").alias("member_id"), F.col("member_id").isNull().alias("without_id"))
+    return rows.join(repeated, ["member_id", "without_id"], "left_anti").select(*FLAGGED_RESULT.names)
+
+
+def current_result(spark: SparkSession, folder: str) -> DataFrame:
+    """Result rows of members that still have exactly one payment."""
+    return _valid_result(spark, folder).select(*RESULT_COLUMNS)
 
 
 def write_snapshots(spark: SparkSession, folder: str, batch_id: int) -> None:
@@ -232,7 +237,7 @@ def write_snapshots(spark: SparkSession, folder: str, batch_id: int) -> None:
     """
     if not _complete(spark, folder).where(F.col("upto") == batch_id).isEmpty():
         return
-    current_result(spark, folder).write.mode("overwrite").parquet(f"{folder}/result_snapshot/upto={batch_id}")
+    _valid_result(spark, folder).write.mode("overwrite").parquet(f"{folder}/result_snapshot/upto={batch_id}")
     latest_keys(spark, folder).write.mode("overwrite").parquet(f"{folder}/keys_snapshot/upto={batch_id}")
     _mark_complete(spark, folder, batch_id)
 

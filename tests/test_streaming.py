@@ -75,3 +75,13 @@ def test_continuous_streams_can_be_read_while_running(spark, split_data):
         for q in queries:
             q.stop()
     assert counts == dict(spark_rows(reports.outcome_counts(spark, full)))
+
+
+def test_payments_without_a_number_leave_a_member_numbered_minus_one_alone(spark, tmp_path):
+    rows = spark.sql("select * from values (-1L, 10.00, 2024, '1.2.2024'), (null, 5.00, 2024, '1.2.2024'), (null, 6.00, 2024, '2.2.2024') t(member_id, amount, period, paid_date)")
+    member = "-1L member_id, 'Ola' first_name, 'Nes' last_name, '1.1.1990' birth_date, 'M' gender, 'Senior' member_type, 'Vei 1' street, 1 postcode, 'Oslo' city"
+    rows.write.parquet(f"{tmp_path}/payments.parquet")
+    spark.sql(f"select {member}").write.parquet(f"{tmp_path}/members.parquet")
+    spark.sql("select 'Senior' member_type, 2024 period, 10.00 fee, '20+' age_band").write.parquet(f"{tmp_path}/fees.parquet")
+    want = as_multiset(spark_rows(matching.reconcile_payments(spark, str(tmp_path))))
+    assert as_multiset(spark_rows(jobs.reconcile_payment_stream(spark, str(tmp_path)))) == want and sum(want.values()) == 1

@@ -108,9 +108,10 @@ def cell_text(value):
     return None if value is None else str(value)
 
 
-def test_result_workbooks_hold_the_result(spark):
+@pytest.mark.parametrize("part_rows", [xlsx.MAX_SHEET_ROWS - 1, 7])
+def test_result_workbooks_hold_the_result(spark, part_rows):
     data_dir = os.path.join(data_root(), "sf0.001")
-    books = delivery.workbook_export(spark, data_dir).collect()
+    books = delivery.workbook_export(spark, data_dir, part_rows=part_rows).collect()
     result = delivery.result_sink(spark, data_dir)
     back = []
     for b in books:
@@ -120,7 +121,11 @@ def test_result_workbooks_hold_the_result(spark):
         assert list(header.values()) == list(RESULT_HEADERS)
         assert len(rows) == b.row_count
         back += [tuple(cell_text(cells.get(i)) for i in range(len(header))) for cells in rows]
-    assert len({b.period for b in books}) == len(books)
+    assert len({b.file_name for b in books}) == len(books)
+    for period in {b.period for b in books}:
+        sizes = [b.row_count for b in sorted(books, key=lambda b: b.part) if b.period == period]
+        assert [b.part for b in sorted(books, key=lambda b: b.part) if b.period == period] == list(range(1, len(sizes) + 1))
+        assert all(n == part_rows for n in sizes[:-1]) and 0 < sizes[-1] <= part_rows
     assert Counter(back) == Counter(tuple(cell_text(v) for v in row) for row in result.select(*RESULT_COLUMNS).collect())
 
 
