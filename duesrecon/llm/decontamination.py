@@ -14,8 +14,9 @@ and the same counterpart in the document.  A text that shares only the form, wit
 not reported.
 
 Items of fewer than ``SHORT_WORDS`` words form one plain window of all their words, which is looked for
-anywhere in the documents.  Null and empty texts hold nothing and are held by nothing.  Rows that share a
-key count as one document, benchmark rows that share an ``item_id`` as one item.
+anywhere in the documents.  Items of fewer than ``TELLING_WORDS`` words, such as "Yes", say too little for that:
+only a document of just these words holds them.  Null and empty texts hold nothing and are held by nothing.
+Benchmark rows that share an ``item_id`` count as one item; documents are told apart by id and text.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from duesrecon.llm.storage import corpus_table, materialize
 WINDOW_WORDS = 5
 MIN_SHARE = 0.8
 SHORT_WORDS = 9
+TELLING_WORDS = 3
 BROADCAST_WINDOWS = 1_000_000
 # Units of measure, time and currency that can follow a number.
 UNITS = "mm|cm|m|km|in|ft|yd|mi|mile|miles|mg|g|kg|lb|lbs|oz|ml|l|s|sec|min|h|hr|hours|days|weeks|years|usd|eur|gbp|dollars|euros|percent|mph|kmh|hz|w|kw|v"
@@ -115,7 +117,9 @@ def held_items(documents: DataFrame, benchmark: DataFrame, min_share: float = MI
     total = items.groupBy("item_id", "plain").agg(F.count(F.lit(1)).alias("item_windows"))
     wanted = F.broadcast(items) if items.count() <= BROADCAST_WINDOWS else items
     short = _split(benchmark, "item_id").select(F.size("w").alias("n")).where(F.col("n").between(1, SHORT_WORDS - 1)).distinct().collect()
-    every = F.concat(window_hashes(F.col("t")), *[window_hashes(F.col("w"), n) for n in sorted({WINDOW_WORDS, *(r.n for r in short)})])
+    found_in = {n: F.size("w") == n if n < TELLING_WORDS else F.lit(True) for n in sorted({WINDOW_WORDS, *(r.n for r in short)})}
+    plain = [F.when(fits, window_hashes(F.col("w"), n)).otherwise(F.array().cast("array<bigint>")) for n, fits in found_in.items()]
+    every = F.concat(window_hashes(F.col("t")), *plain)
     met = _split(documents, "key").select("key", F.explode(every).alias("window")).join(wanted, "window").groupBy("key", "item_id", "plain", "window").agg(F.lit(1).alias("one"))
     shares = met.groupBy("key", "item_id", "plain").agg(F.count(F.lit(1)).alias("windows")).join(total, ["item_id", "plain"])
     enough = shares.where(F.col("windows") >= min_share * F.col("item_windows"))
@@ -132,11 +136,17 @@ def held_items(documents: DataFrame, benchmark: DataFrame, min_share: float = MI
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, all columns kept; equal texts share their fate."""
     key = F.xxhash64("text")
-    held = held_items(documents.select(key.alias("key"), "text"), benchmark).select("key").distinct()
-    return documents.join(held, key == F.col("key"), "left_anti")
+    held = held_items(documents.select(key.alias("key"), "text"), benchmark).select(F.col("key").alias("held_key")).distinct()
+    return documents.join(held, key == held["held_key"], "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold benchmark items: doc_id, item_id, windows, item_windows."""
-    documents = corpus_table(spark, data_dir, "documents", ["doc_id", "text"]).withColumnRenamed("doc_id", "key")
-    return held_items(documents, corpus_table(spark, data_dir, "benchmark")).withColumnRenamed("key", "doc_id")
+    return name_contaminated(corpus_table(spark, data_dir, "documents", ["doc_id", "text"]), corpus_table(spark, data_dir, "benchmark"))
+
+
+def name_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``(doc_id, item_id, windows, item_windows)`` for every row of ``documents`` that holds an item, also without an id."""
+    key = F.xxhash64("doc_id", "text").alias("key")
+    held = materialize(held_items(documents.select(key, "text"), benchmark), "benchmark-held")
+    return documents.select("doc_id", key).join(held, "key").select("doc_id", "item_id", "windows", "item_windows")

@@ -5,6 +5,8 @@ included.  The target model counts the texts marked as target, the background mo
 background counts are scaled to the size of the target, so that both models are smoothed alike.  A
 document's score is the mean over its words of the background model's loss minus the target model's
 loss: the cross-entropy difference.  Positive scores mean that the target model predicts the text better.
+A document is scored by models of all other texts: its own words and pairs are taken out of both, so the
+score tells what a text is like and not whether it was marked.
 
 Texts are dealt into portions of about ``PORTION_BYTES``.  Each portion sends its distinct words and
 pairs, as 64-bit hashes with their counts, to tasks that each add up one range of hashes over all
@@ -89,25 +91,44 @@ def _add_up(rows: pa.Table) -> pa.Table:
     return pa.table([rows.column("portion"), rows.column("part"), *columns, *sums], [f.split()[0] for f in TOTALS.split(", ")])
 
 
-def _losses(totals: np.ndarray, places: np.ndarray, words: float, vocabulary: int) -> np.ndarray:
-    """The loss of every word after the one before it, smoothed towards how frequent the word is."""
-    word, pair = places.reshape(2, -1)
-    frequent = (totals[word] + 1) / (words + vocabulary)
-    # The text before the first one ends like the last one.
-    return -np.log((totals[pair] + PRIOR_WEIGHT * frequent) / (totals[np.roll(word, 1)] + PRIOR_WEIGHT))
+def _own_counts(places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How often the text of each word or pair holds it."""
+    row = np.tile(np.repeat(np.arange(len(lengths)), lengths), 2)
+    _, which, times = np.unique(row * (places.max(initial=0) + 1) + places, return_inverse=True, return_counts=True)
+    return times[which]
+
+
+def _losses(counts: np.ndarray, before: np.ndarray, words: np.ndarray, vocabulary: int) -> np.ndarray:
+    """The loss of every word after the one before it, smoothed towards how frequent the word is.
+
+    ``counts`` has those of all words, then those of the pairs that they end; ``before`` is the place of the
+    word before each, and ``words`` the model's size.
+    """
+    word, pair = counts.reshape(2, -1)
+    frequent = (word + 1) / (words + vocabulary)
+    return -np.log((pair + PRIOR_WEIGHT * frequent) / (word[before] + PRIOR_WEIGHT))
 
 
 def _portion_scores(rows: pa.Table, totals: pa.Table) -> pa.Table:
-    """``(doc_id, words, score)`` of the rows of a portion that are to be scored."""
+    """``(doc_id, words, score)`` of the rows of a portion that are to be scored, by the other texts alone."""
     rows = rows.combine_chunks()
     _, places, lengths = _grams(rows.column("text"))
     totals = totals.sort_by("part")
-    background, target = (np.concatenate([_unpack(x) for x in totals.column(c)]).astype(np.float64) for c in ("background", "target"))
     vocabulary, all_words, target_words = (totals.column(c).to_numpy().sum() for c in ("vocabulary", "background_words", "target_words"))
-    scores = np.zeros(len(lengths))
-    if target_words:
-        difference = _losses(background * (target_words / all_words), places, target_words, vocabulary) - _losses(target, places, target_words, vocabulary)
-        scores = np.add.reduceat(difference, np.cumsum(lengths) - lengths) / lengths
+    own, counts, sizes = _own_counts(places, lengths), [], []
+    for name, flag, words in (("background", "counted", all_words), ("target", "target", target_words)):
+        inside = np.repeat(rows.column(flag).to_numpy().astype(np.int64), lengths)
+        total = np.concatenate([_unpack(x) for x in totals.column(name)]).astype(np.int64)
+        counts.append(total[places] - own * np.tile(inside, 2))
+        sizes.append(words - inside * np.repeat(lengths, lengths))
+    # Without other target texts there is nothing to compare with.
+    known = sizes[1] > 0
+    scale = np.where(known, sizes[1] / np.maximum(sizes[0], 1), 0)
+    # A text begins with the same bound that ends it.
+    starts, before = np.cumsum(lengths) - lengths, np.arange(lengths.sum()) - 1
+    before[starts] = starts + lengths - 1
+    difference = _losses(counts[0] * np.tile(scale, 2), before, sizes[1], vocabulary) - _losses(counts[1], before, sizes[1], vocabulary)
+    scores = np.add.reduceat(np.where(known, difference, 0), starts) / lengths
     return pa.table([rows.column("doc_id"), pa.array(lengths - 1), pa.array(scores)], ["doc_id", "words", "score"]).filter(rows.column("scored"))
 
 

@@ -96,9 +96,11 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     key = F.xxhash64("doc_id", "text")
     rows = documents.select("doc_id", "source", word_count().alias("size"), key.alias("key"))
     found = _planned_mix(materialize(rows, "mixing-sizes")).where("copies > 0")
-    copies = found.groupBy("key", "source").agg(F.min("copies").alias("copies")).select(F.col("key").alias("k"), F.col("source").alias("s"), "copies")
-    joined = documents.join(copies, (key == F.col("k")) & F.col("source").eqNullSafe(F.col("s")))
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*documents.columns)
+    copies = found.groupBy("key", "source").agg(F.min("copies").alias("copies"))
+    # The columns of the documents stay packed beside those of the plan, so no names can clash.
+    packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), key.alias("row_key"), F.col("source").alias("row_source"))
+    joined = packed.join(copies, (F.col("row_key") == F.col("key")) & F.col("row_source").eqNullSafe(F.col("source")))
+    return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -194,16 +194,25 @@ def hex_digits(fingerprint: str) -> Column:
 def keep_first(documents: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id, all columns kept.
 
-    Of several rows with that id one stays.  Rows without an id stay, as nothing names their group.
+    Rows are told apart by id and text, so different texts that share an id are judged each for itself, and
+    rows without an id like any others, which come before them.  Of equal rows one stays.
     """
-    found = materialize(near_duplicates(documents, words, radius), "simhash-groups").where(F.col("doc_id").isNotNull())
-    copies = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    repeated = materialize(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "simhash-repeated-ids")
-    kept = documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    key = F.xxhash64("doc_id", "text")
+    rows = near_duplicates(documents.select(key.alias("doc_id"), "text"), words, radius).select(F.col("doc_id").alias("key"), "component_id")
+    found = materialize(rows.groupBy("key").agg(F.first("component_id").alias("component_id"), F.count(F.lit(1)).alias("n")), "simhash-groups")
+    grouped = found.groupBy("component_id").count().where("count > 1").select("component_id")
+    # Ids decide only within groups, whose rows are few beside all others.
+    members = found.join(grouped, "component_id").select("key", "component_id")
+    named = documents.select("doc_id", key.alias("key")).join(members, "key").withColumn("place", F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
+    first = named.groupBy("component_id").agg(F.min("place").alias("first")).select(F.col("first.key").alias("key"))
+    copies = materialize(members.select("key").join(first, "key", "left_anti").select(F.col("key").alias("copy_key")), "simhash-copies")
+    kept = documents.join(copies, key == copies["copy_key"], "left_anti")
+    repeated = materialize(found.where("n > 1").select(F.col("key").alias("repeated_key")), "simhash-repeated-rows")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_anti").select(*documents.columns)
-    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*documents.columns))
+    once = kept.join(repeated, key == repeated["repeated_key"], "left_anti")
+    packed = kept.join(repeated, key == repeated["repeated_key"], "left_semi").select(key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    return once.unionByName(packed.dropDuplicates(["key"]).select("row.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

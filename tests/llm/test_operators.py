@@ -279,3 +279,51 @@ def test_licence_lines_are_named_and_strange_ones_unknown(spark, documents):
     found = {(r.doc_id, r.line_number): r.family for r in licences.find_licences(table).collect()}
     assert found[1, 1] == "mit" and found[2, 0] == "cc-by-nc" and found.get((3, 0), "unknown") == "unknown"
     assert all(i < 1000 for i, _ in found)
+
+
+def test_documents_are_scored_without_their_own_words(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PORTION_BYTES", 3000)
+    rows = [(i, prose(i, 3 + i % 7), i % 3 == 0) for i in range(60)] + [(100, None, True), (101, prose(4, 7), False), (None, "no id", False)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, target boolean")
+    found = {r.doc_id: r.score for r in language_model.compare(table.withColumns({"counted": F.lit(True), "scored": F.lit(True)})).collect()}
+    split = lambda text: ["", *(text or "").split(), ""]
+    vocabulary = len({w for _, text, _ in rows for w in split(text)[1:]})
+    for i, text, _ in rows:
+        others = [r for r in rows if r[0] != i]
+        models = [[split(t) for _, t, target in others if target or not only] for only in (False, True)]
+        pairs, words = ([Counter(x for t in m for x in of(t)) for m in models] for of in (lambda t: zip(t, t[1:], strict=False), lambda t: t[1:]))
+        total = words[1].total()
+
+        def loss(model, a, b):
+            times = 1 if model else total / words[0].total()
+            frequent = (times * words[model][b] + 1) / (total + vocabulary)
+            return -math.log((times * pairs[model][a, b] + 50 * frequent) / (times * words[model][a] + 50))
+
+        assert found[i] == pytest.approx(np.mean([loss(0, a, b) - loss(1, a, b) for a, b in zip(split(text), split(text)[1:], strict=False)]), abs=1e-5)
+
+
+def test_random_targets_score_like_all_others(spark):
+    rows = [(i, prose(i, 60), bool(np.random.default_rng(10_000 + i).integers(0, 2))) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, target boolean")
+    scores = {r.doc_id: r.score for r in language_model.compare(table.withColumns({"counted": F.lit(True), "scored": F.lit(True)})).collect()}
+    groups = [[scores[i] for i, _, target in rows if target is which] for which in (False, True)]
+    assert abs(np.mean(groups[0]) - np.mean(groups[1])) < 0.3 * np.std(list(scores.values()))
+
+
+def test_texts_that_share_an_id_are_judged_each_for_itself(spark):
+    texts = [prose(i, 50) for i in range(5)]
+    rows = [(1, texts[0], 1), (1, texts[1], 2), (2, texts[0], 3), (3, texts[2], 4), (3, texts[3], 5), (None, texts[4], 6), (4, texts[4], 7), (None, "alone", 8), (3, texts[3], 9)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, key int")
+    kept = sorted((r.text for r in simhash.keep_first(table).collect()))
+    assert kept == sorted([*texts, "alone"])
+    assert [r.doc_id for r in simhash.keep_first(table).where(F.col("text").isin(texts[0], texts[4])).orderBy("text", "doc_id").collect()] == [i for _, i in sorted([(texts[0], 1), (texts[4], 4)])]
+
+
+def test_items_are_found_in_rows_without_an_id(spark):
+    item = "Tom has 5 apples. Tom gives 2 to Ann. How many apples does Tom have left?"
+    rows = [(None, f"so: {item}"), (None, item[:40]), (None, item[30:]), (1, item.replace("5", "7").replace("Tom", "Sam")), (2, "Yes, I say yes to this."), (3, "Yes")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, "Yes")], "item_id bigint, text string")
+    found = decontamination.name_contaminated(table, benchmark).collect()
+    assert Counter((r.doc_id, r.item_id) for r in found) == Counter([(None, 1), (1, 1), (3, 2)])
+    assert decontamination.drop_contaminated(table, benchmark).count() == 3
