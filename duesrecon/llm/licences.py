@@ -1,16 +1,19 @@
-"""Licence scan: lines of documents that state a licence, and which family of licences it is.
+"""Licence scan: paragraphs of documents that state a licence, and which family of licences it is.
 
-Every line is scored by a logistic regression over its words and word pairs, one class for each
+Texts are split into paragraphs at blank lines; wrapped lines are joined.  Notices often stand inside a longer
+paragraph, so its sentences are scored one by one.  Only sentences with one of ``LICENCE_WORDS``, which every notice
+holds, are looked at.  They are scored by a logistic regression over words and word pairs, one class for each
 licence family, one for other licences and one for ordinary text.  The model is sparse: it is a small
-table of words with their weights, joined with the words of all lines.  A family counts only if its
+table of words with their weights, joined with the words of the sentences.  A family counts only if its
 probability reaches a threshold, calibrated so that notices of other licences, kept out of training,
-stay below it, and if the line is confirmed by comparison with the family's notices: it must hold at
-least ``MIN_SHARE`` of the five-word windows of one of them.  Licence lines that fail either test are
-reported as ``unknown``.
+stay below it, and if the sentence is confirmed by comparison with the family's notices: it must hold at
+least ``MIN_SHARE`` of the five-word windows of one of them.  What fails either test is reported as
+``unknown``, unless the paragraph also names a family.
 
 The model is trained on the notices below and on a bounded sample of lines without licence words.
-Null and empty texts have no lines; a line that comes several times in a document is reported each
-time, under its own number.
+Null and empty texts have no paragraphs; one that comes several times in a document is reported each
+time, under its own number.  Rows are told apart by id and text, so those without an id, or with the same
+one, are scanned like any others; equal rows are reported once each.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duesrecon.llm.storage import corpus_table, materialize
@@ -95,6 +98,7 @@ OTHER_NOTICES = [
     "Licensed under the Microsoft Public License.",
     "Released under the zlib License.",
 ]
+# Words of which every notice above holds one.
 LICENCE_WORDS = "(?i)licen[sc]|copyright|rights reserved|public domain|creative commons|free software|redistribut|permission"
 
 
@@ -115,9 +119,20 @@ def _notices(spark: SparkSession) -> DataFrame:
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
-    """``(doc_id, line_number, line)`` of every line that is not blank, counted from 0."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", r"\r?\n")).alias("line_number", "line"))
-    return lines.where(F.trim("line") != "")
+    """``(doc_id, line)`` of every line that is not blank."""
+    return documents.select("doc_id", F.explode(F.split("text", r"\r?\n")).alias("line")).where(F.trim("line") != "")
+
+
+def paragraphs(documents: DataFrame) -> DataFrame:
+    """``documents`` with ``paragraph_number``, from 0, and ``paragraph``: its text between blank lines, on one line."""
+    split = F.split("text", r"(?:\r?\n[ \t]*){2,}")
+    rows = documents.select("*", F.posexplode(split).alias("paragraph_number", "paragraph"))
+    return rows.withColumn("paragraph", F.trim(F.regexp_replace("paragraph", r"\s+", " "))).where("paragraph != ''")
+
+
+def sentences(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``line_number`` and ``line``: the sentences of each paragraph, which end before a capital letter."""
+    return rows.select("*", F.posexplode(F.split("paragraph", r"(?<=[.!?:;][\"')\]]?) (?=[\p{Lu}\"(])")).alias("line_number", "line"))
 
 
 def fit(spark: SparkSession, documents: DataFrame) -> tuple[DataFrame, list[str], list[float], float]:
@@ -137,21 +152,20 @@ def fit(spark: SparkSession, documents: DataFrame) -> tuple[DataFrame, list[str]
     used = np.flatnonzero(np.abs(matrix).max(axis=0) > 1e-6)
     table = F.inline(F.array(*[F.struct(F.lit(counter.vocabulary[i]).alias("term"), F.array(*map(F.lit, matrix[:, i].tolist())).alias("weights")) for i in used]))
     weights = materialize(spark.range(1).select(table), "licence-weights")
-    others = spark.range(1).select(F.posexplode(F.array(*map(F.lit, OTHER_NOTICES))).alias("line_number", "line")).withColumn("doc_id", F.lit(0).cast("bigint"))
-    top = classify(others, weights, classes, biases.tolist()).where(~F.col("family").isin(TEXT, UNKNOWN)).agg(F.max("probability")).first()[0]
+    others = spark.range(1).select(F.posexplode(F.array(*map(F.lit, OTHER_NOTICES))).alias("line_number", "line"))
+    top = classify(others, ["line_number"], weights, classes, biases.tolist()).where(~F.col("family").isin(TEXT, UNKNOWN)).agg(F.max("probability")).first()[0]
     return weights, classes, biases.tolist(), min(max(top or 0.0, 0.5), 0.9)
 
 
-def classify(lines: DataFrame, weights: DataFrame, classes: list[str], biases: list[float]) -> DataFrame:
-    """``(doc_id, line_number, family, probability)`` of the lines of which the model knows any term."""
-    known = lines.select("doc_id", "line_number", F.explode(terms(line_words("line"))).alias("term")).join(F.broadcast(weights), "term")
+def classify(lines: DataFrame, keys: list[str], weights: DataFrame, classes: list[str], biases: list[float]) -> DataFrame:
+    """``(keys..., family, probability)`` of the lines of which the model knows any term; the keys name a line."""
+    known = lines.select(*keys, F.explode(terms(line_words("line"))).alias("term")).join(F.broadcast(weights), "term")
     sums = [F.sum(F.element_at("weights", i + 1)).alias(f"s{i}") for i in range(len(classes))]
-    scores = known.groupBy("doc_id", "line_number").agg(*sums)
+    scores = known.groupBy(*keys).agg(*sums)
     parts = F.array(*[F.exp(F.col(f"s{i}") + b) for i, b in enumerate(biases)])
     best = scores.withColumn("parts", parts).withColumn("top", F.array_max("parts"))
     return best.select(
-        "doc_id",
-        "line_number",
+        *keys,
         F.element_at(F.array(*map(F.lit, classes)), F.array_position("parts", F.col("top")).cast("int")).alias("family"),
         (F.col("top") / F.aggregate("parts", F.lit(0.0), lambda a, x: a + x)).alias("probability"),
     )
@@ -163,26 +177,34 @@ def _windows(words: Column) -> Column:
 
 
 def find_licences(documents: DataFrame) -> DataFrame:
-    """Licence lines of ``documents`` (doc_id, text).
+    """Paragraphs of ``documents`` (doc_id, text) that state a licence, one row for each family that they name.
 
-    Columns: doc_id, line_number, family (``unknown`` if not confirmed), likely_family, probability,
-    similarity (share of the nearest notice's windows that the line holds) and line.
+    Columns: doc_id, paragraph_number, family (``unknown`` if none is confirmed), likely_family, probability,
+    similarity (share of the nearest notice's windows that the sentence holds) and paragraph.
     """
     spark = documents.sparkSession
     weights, classes, biases, threshold = fit(spark, documents)
-    lines = document_lines(documents)
-    stated = materialize(classify(lines, weights, classes, biases).where(F.col("family") != TEXT), "licence-lines")
-    with_text = lines.join(stated, ["doc_id", "line_number"]).withColumn("windows", _windows(line_words("line")))
+    # Equal rows get a number each.
+    held = documents.select("doc_id", "text").where(F.col("text").rlike(LICENCE_WORDS)).withColumn("row", F.monotonically_increasing_id())
+    stating = paragraphs(held).where(F.col("paragraph").rlike(LICENCE_WORDS)).select("row", "doc_id", "paragraph_number", "paragraph")
+    lines = materialize(sentences(stating).where(F.col("line").rlike(LICENCE_WORDS)), "licence-lines")
+    keys = ["row", "paragraph_number", "line_number"]
+    stated = classify(lines, keys, weights, classes, biases).where(F.col("family") != TEXT)
+    with_text = lines.join(stated, keys).withColumn("windows", _windows(line_words("line")))
     notices = _notices(spark).select("family", _windows(line_words("line")).alias("notice"))
     notices = notices.groupBy("family").agg(F.collect_list("notice").alias("notices"))
     compared = with_text.join(F.broadcast(notices), "family")
     share = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect(n, F.col("windows"))) / F.size(n)))
     confirmed = (F.col("probability") >= threshold) & (F.col("similarity") >= MIN_SHARE)
-    return compared.withColumn("similarity", share).select(
-        "doc_id", "line_number", F.when(confirmed, F.col("family")).otherwise(UNKNOWN).alias("family"), F.col("family").alias("likely_family"), "probability", "similarity", "line"
+    judged = compared.withColumn("similarity", share).withColumn("named", F.when(confirmed & (F.col("family") != UNKNOWN), F.col("family")))
+    best = judged.groupBy("row", "paragraph_number", "named").agg(
+        F.max_by(F.struct("doc_id", F.col("family").alias("likely_family"), "probability", "similarity", "paragraph"), F.struct("similarity", "probability", "line_number")).alias("best")
     )
+    one = Window.partitionBy("row", "paragraph_number")
+    told = best.withColumn("families", F.count("named").over(one)).where("named is not null or families = 0")
+    return told.select("best.doc_id", "paragraph_number", F.coalesce("named", F.lit(UNKNOWN)).alias("family"), "best.likely_family", "best.probability", "best.similarity", "best.paragraph")
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licence lines of all documents, see :func:`find_licences`."""
+    """The licences that all documents state, see :func:`find_licences`."""
     return find_licences(corpus_table(spark, data_dir, "documents", ["doc_id", "text"]))

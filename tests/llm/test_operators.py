@@ -273,12 +273,35 @@ def test_search_equals_brute_force(documents, common_words):
         assert got == pytest.approx([s for s in scores[:5] if s > 0], rel=1e-4)
 
 
-def test_licence_lines_are_named_and_strange_ones_unknown(spark, documents):
-    rows = [(1, "One two.\nReleased under the MIT License.\nThree."), (2, "Licensed under CC BY-NC 4.0."), (3, "Licensed under the Moonlight License, version 7."), (4, None), (5, "")]
-    table = spark.createDataFrame(rows, "doc_id bigint, text string").unionByName(documents.select(F.col("doc_id") + 1000, "text").toDF("doc_id", "text"))
-    found = {(r.doc_id, r.line_number): r.family for r in licences.find_licences(table).collect()}
-    assert found[1, 1] == "mit" and found[2, 0] == "cc-by-nc" and found.get((3, 0), "unknown") == "unknown"
-    assert all(i < 1000 for i, _ in found)
+MIT = """Copyright (c) 2020 Some Body
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software."""
+GPL = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version."""
+BSD = """Redistribution and use in source and binary forms, with or without\r
+modification, are permitted provided that the following conditions are met:\r
+\r
+1. Redistributions of source code must retain the above notice."""
+APACHE = """Some tool of ours. It is fast. Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License. More follows here."""
+
+
+def test_licence_paragraphs_are_named_and_strange_ones_unknown(spark, documents):
+    texts = [
+        (1, "One two.\nReleased under the MIT License.\nThree."), (2, "Licensed under CC BY-NC 4.0."), (3, "Licensed under the Moonlight License, version 7."),
+        (4, None), (5, ""), (6, MIT), (7, GPL), (8, BSD), (9, APACHE), (None, MIT), (6, GPL), (10, f"{GPL}\n\n{BSD}"), (11, "Released under the zlib License."),
+    ]
+    table = spark.createDataFrame(texts, "doc_id bigint, text string").unionByName(documents.select(F.col("doc_id") + 1000, "text").toDF("doc_id", "text"))
+    found = licences.find_licences(table).collect()
+    named = Counter((r.doc_id, r.family) for r in found if r.family != "unknown")
+    assert named == Counter([(1, "mit"), (2, "cc-by-nc"), (6, "mit"), (7, "gpl"), (8, "bsd"), (9, "apache"), (None, "mit"), (6, "gpl"), (10, "gpl"), (10, "bsd")])
+    assert all(r.doc_id is None or r.doc_id < 1000 for r in found)
 
 
 def test_documents_are_scored_without_their_own_words(spark, monkeypatch):
