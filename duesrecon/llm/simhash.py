@@ -31,6 +31,7 @@ SHINGLE_WORDS = 4
 RADIUS = 4
 SEED = 42
 TREE_ROWS = 20_000
+GROUP_TASKS = 64
 _COUNT_ROWS = 1 << 16
 
 
@@ -195,17 +196,18 @@ def keep_first(documents: DataFrame, words: int = SHINGLE_WORDS, radius: int = R
     """One document of each group of near duplicates, the one with the smallest id, all columns kept.
 
     Rows are told apart by id and text, so different texts that share an id are judged each for itself, and
-    rows without an id like any others, which come before them.  Of equal rows one stays.
+    rows without an id like any others, which they never outlast.  Of equal rows one stays.
     """
     key = F.xxhash64("doc_id", "text")
     rows = near_duplicates(documents.select(key.alias("doc_id"), "text"), words, radius).select(F.col("doc_id").alias("key"), "component_id")
-    found = materialize(rows.groupBy("key").agg(F.first("component_id").alias("component_id"), F.count(F.lit(1)).alias("n")), "simhash-groups")
-    grouped = found.groupBy("component_id").count().where("count > 1").select("component_id")
-    # Ids decide only within groups, whose rows are few beside all others.
-    members = found.join(grouped, "component_id").select("key", "component_id")
-    named = documents.select("doc_id", key.alias("key")).join(members, "key").withColumn("place", F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
-    first = named.groupBy("component_id").agg(F.min("place").alias("first")).select(F.col("first.key").alias("key"))
-    copies = materialize(members.select("key").join(first, "key", "left_anti").select(F.col("key").alias("copy_key")), "simhash-copies")
+    rows = rows.groupBy("key").agg(F.first("component_id").alias("component_id"), F.count(F.lit(1)).alias("n"))
+    found = materialize(rows.join(documents.select("doc_id", key.alias("key")).distinct(), "key"), "simhash-groups")
+    first = found.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"), F.count(F.lit(1)).alias("members"))
+    # A group may hold a large part of all rows: its rows are dealt over several tasks, each with the row that stays.
+    deal = F.explode(F.sequence(F.lit(0), F.lit(GROUP_TASKS - 1)))
+    first = first.where("members > 1").select("component_id", F.col("first.key").alias("first_key"), deal.alias("dealt"))
+    members = found.select("key", "component_id", F.pmod("key", F.lit(GROUP_TASKS)).cast("int").alias("dealt"))
+    copies = materialize(members.join(first, ["component_id", "dealt"]).where("key != first_key").select(F.col("key").alias("copy_key")), "simhash-copies")
     kept = documents.join(copies, key == copies["copy_key"], "left_anti")
     repeated = materialize(found.where("n > 1").select(F.col("key").alias("repeated_key")), "simhash-repeated-rows")
     if repeated.isEmpty():
