@@ -17,11 +17,12 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from duesrecon.plans import audits, clubs, delivery, matching, quarantine, reports, standardize
+from duesrecon.plans import audits, clubs, delivery, dues, matching, merging, quarantine, reports, standardize
 from duesrecon.sources.sinks import write_dataset
 from duesrecon.streaming import jobs as streams
+from duesrecon.streaming import ledger
 
-MODULES = [standardize, quarantine, matching, reports, audits, delivery, clubs, streams]
+MODULES = [standardize, quarantine, matching, reports, audits, delivery, clubs, merging, dues, ledger, streams]
 
 
 def available_jobs() -> dict:
@@ -35,6 +36,7 @@ def available_jobs() -> dict:
                 and not name.startswith("_")
                 and getattr(fn, "__module__", "") == module.__name__
                 and getattr(fn, "__annotations__", {}).get("return") == "DataFrame"
+                and list(fn.__annotations__)[:2] == ["spark", "data_dir"]
             ):
                 found[name] = fn
     return found
