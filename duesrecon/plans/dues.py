@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from duesrecon.operators.households import covered_members
 from duesrecon.plans import common, matching
+from duesrecon.plans.standardize import clean_members
 from duesrecon.schemas import MONEY_TOTAL
 from duesrecon.settings import resolve_as_of
 from duesrecon.sources.sinks import read_dataset, write_dataset
@@ -72,6 +74,21 @@ def settle_oldest_dues(spark: SparkSession, data_dir: str, as_of: dt.date | None
     return settle_oldest_first(fees.join(paid, ["member_id", "period"], "left"), [])
 
 
+def household_payments(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Members whose dues were probably paid by someone at their address, such as a parent paying for children.
+
+    Members share a household if they have the same street and postcode.  Fee labels are checked before
+    anything is written.  What every member owes or overpaid is written to the dataset ``balances``.
+    """
+    fees = single_fees(matching.expected_fees(spark, data_dir, as_of))
+    paid = paid_by_due(bank_feed_ledger(spark, data_dir), [])
+    homes = clean_members(spark, data_dir, as_of).where("street is not null and postcode != -1").select("member_id", "street", "postcode")
+    balance = (F.col("fee") - F.coalesce("paid", F.lit(0))).cast(MONEY_TOTAL).alias("balance")
+    rows = fees.join(paid, ["member_id", "period"], "left").join(homes, "member_id").select("member_id", "street", "postcode", "period", balance)
+    out = common.job_output(spark, "household_payments", data_dir, as_of)
+    return covered_members(read_dataset(spark, write_dataset(rows, f"{out}/balances"), rows.schema), ["street", "postcode"])
+
+
 def with_one_digit_out(numbers: DataFrame, column: str) -> DataFrame:
     """``numbers`` with ``shape``: the number itself and what is left of it without one of its digits.
 
