@@ -8,6 +8,8 @@ from collections import defaultdict
 from decimal import Decimal
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from duesrecon.operators.households import covered_members
 from duesrecon.plans import dues, matching, standardize
 from duesrecon.streaming import ledger
@@ -58,13 +60,19 @@ def test_a_large_household_is_one_small_row(spark):
     assert [tuple(r) for r in found] == [(-2, -1, 2020, Decimal("7.50"), Decimal("7.50"), True)]
 
 
-def test_household_payments_on_the_register(spark):
-    small = os.path.join(data_root(), "sf0.001")
+def test_household_payments_on_the_register(spark, tmp_path):
+    """The register with its members moved together, about six to an address."""
+    small, moved = os.path.join(data_root(), "sf0.001"), str(tmp_path)
+    members = spark.read.parquet(f"{small}/members.parquet")
+    home = F.pmod(F.xxhash64("member_id"), F.lit(members.count() // 6))
+    members.withColumns({"street": F.concat(F.lit(" vei "), home), "postcode": F.lit(150)}).write.parquet(f"{moved}/members.parquet")
+    for name in ("fees", "bank_feed"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{moved}/{name}.parquet")
     paid = defaultdict(Decimal)
-    for r in ledger.bank_feed_ledger(spark, small).collect():
+    for r in ledger.bank_feed_ledger(spark, moved).collect():
         paid[r.member_id, r.period] += r.amount or 0
-    homes = {r.member_id: (r.street, None if r.postcode == -1 else r.postcode) for r in standardize.clean_members(spark, small).collect()}
-    fees = dues.single_fees(matching.expected_fees(spark, small)).collect()
-    rows = [(r.member_id, *homes[r.member_id], r.period, r.fee - paid[r.member_id, r.period]) for r in fees]
-    want = every_set(rows)
-    assert sorted(map(tuple, dues.household_payments(spark, small).collect())) == want
+    homes = {r.member_id: (r.street, r.postcode) for r in standardize.clean_members(spark, moved).collect()}
+    fees = dues.single_fees(matching.expected_fees(spark, moved)).collect()
+    want = every_set([(r.member_id, *homes[r.member_id], r.period, r.fee - paid[r.member_id, r.period]) for r in fees])
+    assert sorted(map(tuple, dues.household_payments(spark, moved).collect())) == want
+    assert {True, False} == {r[-1] for r in want}
