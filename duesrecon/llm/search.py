@@ -141,7 +141,7 @@ class BestRows:
         self.counts = queries.common_counts()
         self.found = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries.ids)
         # The k-th best score of each query; a row without any word of the query never counts.
-        self.least = np.full(len(queries.ids), 1e-6)
+        self.least = np.full(len(queries.ids), float(np.finfo(np.float32).tiny))
 
     def search(self, shard: list[np.ndarray]) -> None:
         """Take the rows of a shard into account."""
@@ -184,14 +184,15 @@ class BestRows:
             least = np.maximum(least, np.partition(scores, -self.k, axis=1)[:, -self.k])
         by_block = scores.reshape(len(scores), -1, BLOCK_ROWS)
         # The margin covers the rounding of the sums.
-        bound = (by_block.max(axis=2, initial=0) + counts @ highest) * (1 + 1e-9) + 2e-6
+        bound = (by_block.max(axis=2, initial=0) + counts @ highest) * (1 + 1e-6)
         reached = bound >= least[:, None]
         for block in np.flatnonzero(reached.any(axis=0)):
             q = np.flatnonzero(reached[:, block])
             by_block[q, block] += counts[q] @ common[block]
 
     def _keep(self, q: int, doc_ids: np.ndarray, scores: np.ndarray) -> None:
-        scores = np.round(scores, 6)
+        # Sums of the same words in another order differ in their last digits; rounded, they tie.
+        scores = scores.astype(np.float32).astype(np.float64)
         least = self.least[q]
         if len(scores) >= self.k:
             least = max(least, np.partition(scores, -self.k)[-self.k])
@@ -204,10 +205,11 @@ class BestRows:
                 self.least[q] = values[order[-1]]
 
     def rows(self) -> pa.RecordBatch:
-        """``(query_id, doc_id, score)`` of the best rows."""
+        """``(query, query_id, doc_id, score)`` of the best rows; ``query`` is the place of the query in its group."""
         docs, scores = (np.concatenate(x) for x in zip(*self.found, strict=True))
-        ids = np.repeat(self.queries.ids, [len(d) for d, _ in self.found])
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(docs, mask=docs == _NO_ID), pa.array(scores)], ["query_id", "doc_id", "score"])
+        query = np.repeat(np.arange(len(self.found), dtype=np.int32), [len(d) for d, _ in self.found])
+        columns = [pa.array(query), pa.array(self.queries.ids[query]), pa.array(docs, mask=docs == _NO_ID), pa.array(scores)]
+        return pa.RecordBatch.from_arrays(columns, ["query", "query_id", "doc_id", "score"])
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -217,16 +219,19 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def search(index: DataFrame, queries: DataFrame, k: int = 10, query_rows: int = QUERY_ROWS, common_words: int = COMMON_WORDS) -> DataFrame:
-    """``(query_id, doc_id, rank, score)``: the ``k`` best documents for every row of ``queries`` (query_id, text)."""
+    """``(query_id, doc_id, rank, score)``: the ``k`` best documents for every row of ``queries`` (query_id, text).
+
+    Rows that share an id are queries of their own, each with its own ranks.
+    """
     spark = index.sparkSession
     total = index.select("lengths").mapInArrow(_shard_totals, "n bigint, words double").agg(F.sum("n"), F.sum("words")).first()
     documents, mean_length = total[0] or 0, (total[1] or 0.0) / max(total[0] or 0, 1) or 1.0
     known = queries.where(F.col("query_id").isNotNull()).select("query_id", "text")
     groups = -(-known.count() // query_rows)
-    texts = materialize(known.withColumn("group", F.pmod(F.xxhash64("query_id"), F.lit(max(groups, 1)))), "search-queries")
+    texts = materialize(known.withColumn("group", F.pmod(F.xxhash64("query_id", "text"), F.lit(max(groups, 1)))), "search-queries")
     folder, columns = new_folder(spark, "search-results"), "query_id bigint, doc_id bigint, rank int, score double"
     spark.createDataFrame([], columns).write.parquet(f"{folder}/part=-1")
-    place = Window.partitionBy("query_id").orderBy(F.desc("score"), F.col("doc_id").asc_nulls_last())
+    place = Window.partitionBy("query").orderBy(F.desc("score"), F.col("doc_id").asc_nulls_last())
     for number in range(groups):
         part = texts.where(F.col("group") == number).select("query_id", "text").toArrow().combine_chunks()
         if part.num_rows:
@@ -261,7 +266,7 @@ def _search_group(index: DataFrame, texts: pa.Table, k: int, documents: int, mea
                 best.search(_arrays(b, i))
         yield best.rows()
 
-    return index.mapInArrow(run, "query_id bigint, doc_id bigint, score double")
+    return index.mapInArrow(run, "query int, query_id bigint, doc_id bigint, score double")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,6 +141,7 @@ def unpack_file(content: bytes) -> tuple[list[int | None], np.ndarray, np.ndarra
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID, file_ids: int = FILE_IDS) -> DataFrame:
     """Encode ``documents`` (doc_id, text) and write them to ``folder`` in ascending order of doc_id.
 
+    Rows that share an id, or have none, stand in an order that follows from their texts.
     Returns one row for each file: ``part`` and ``number``, whose order is that of the documents,
     ``name``, ``documents`` and ``ids``.
     """
@@ -167,7 +168,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
         if doc_ids:
             yield write()
 
-    ordered = documents.select("doc_id", "text").repartitionByRange(F.col("doc_id").asc_nulls_first()).sortWithinPartitions(F.col("doc_id").asc_nulls_first())
+    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text"), F.col("text")]
+    ordered = documents.select("doc_id", "text").repartitionByRange(*order[:2]).sortWithinPartitions(*order)
     return materialize(ordered.mapInArrow(run, "part int, number int, name string, documents bigint, ids bigint"), "token-file-list")
 
 

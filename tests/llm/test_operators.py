@@ -273,6 +273,31 @@ def test_search_equals_brute_force(documents, common_words):
         assert got == pytest.approx([s for s in scores[:5] if s > 0], rel=1e-4)
 
 
+def test_search_keeps_queries_with_one_id_apart(spark):
+    rows = [(i, f"common {'apple' if i % 2 else 'pear'} n{i}") for i in range(40)]
+    index = search.build_index(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    queries = spark.createDataFrame([(1, "apple"), (1, "pear"), (1, "pear"), (2, "common"), (None, "pear")], "query_id bigint, text string")
+    found = search.search(index, queries, k=3).collect()
+    assert sorted((r.query_id, r["rank"], r.doc_id) for r in found) == sorted(
+        [(1, k + 1, 2 * k + 1) for k in range(3)] + [(1, k + 1, 2 * k) for k in range(3)] * 2 + [(2, k + 1, k) for k in range(3)]
+    )
+
+
+def test_search_finds_words_that_all_documents_hold():
+    """In a large corpus such a word weighs less than a millionth."""
+    queries = search.Queries(np.array([7]), np.array([5], np.uint64), np.array([1e-9]), np.array([0]), np.array([0]), np.array([1]), np.array([0, 1]))
+    best = search.BestRows(queries, 2, 3.0)
+    best.search([np.array([4, 9, 6]), np.array([3, 3, 3], np.float32), np.array([5], np.uint64), np.array([0, 2]), np.array([0, 2]), np.array([1, 2])])
+    assert best.rows().column("doc_id").to_pylist() == [6, 4]
+
+
+def test_token_files_order_rows_that_share_an_id_by_text(spark):
+    rows = [(d, "word " * n) for d in (None, 3, 5) for n in range(1, 30)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    runs = [sorted(map(tuple, token_files.encode_table(table.repartition(n)).collect()), key=lambda r: r[1]) for n in (1, 6)]
+    assert runs[0] == runs[1] and len(runs[0]) == len(rows)
+
+
 MIT = """Copyright (c) 2020 Some Body
 
 Permission is hereby granted, free of charge, to any person obtaining a copy
