@@ -10,7 +10,8 @@ score tells what a text is like and not whether it was marked.
 
 Texts are dealt into portions of about ``PORTION_BYTES``.  Each portion sends its distinct words and
 pairs, as 64-bit hashes with their counts, to tasks that each add up one range of hashes over all
-portions and send the sums back.  So no machine holds the counts of the whole corpus.
+portions and send the sums back.  So no machine holds the counts of the whole corpus.  A portion sends
+nothing to ranges of which it has no hash, so what is sent never outgrows the words and pairs of the texts.
 
 Null and empty texts consist of their bounds alone and are scored by them.  Without target texts
 every score is 0.
@@ -18,6 +19,8 @@ every score is 0.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -35,7 +38,12 @@ _BOUND = " "
 _PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
 _ONE = np.uint64(1)
 COUNTS = "part int, portion int, gaps binary, background binary, target binary"
-TOTALS = "portion int, part int, background binary, target binary, vocabulary bigint, background_words double, target_words double"
+TOTALS = "portion int, part int, background binary, target binary"
+
+
+def _hashes(words: list[str]) -> np.ndarray:
+    """Words as even hashes; those of pairs are odd."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) & ~_ONE
 
 
 def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,7 +51,6 @@ def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     The first half of the places tells where each word stands among the distinct grams, the second half
     where the pair that it ends stands.  Each text has as many words as ``lengths`` says, its end included.
-    Hashes of words are even, those of pairs odd.
     """
     flat, lengths = [_BOUND], []
     for text in texts.to_pylist():
@@ -51,7 +58,7 @@ def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         flat += words
         flat.append(_BOUND)
         lengths.append(len(words) + 1)
-    words = np.fromiter(map(xxhash.xxh64_intdigest, flat), np.uint64, len(flat)) & ~_ONE
+    words = _hashes(flat)
     pairs = mix(words[:-1] * _PAIR + words[1:]) | _ONE
     return *np.unique(np.concatenate([words[1:], pairs]), return_inverse=True), np.array(lengths, np.int64)
 
@@ -65,18 +72,36 @@ def _unpack(packed: pa.Scalar) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
-def _portion_counts(parts: int, rows: pa.Table) -> pa.Table:
-    """What a portion counts for each model, cut into ``parts`` ranges of hashes."""
+def _batch_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(word, background, target)``: how often each model counts each word of a batch."""
+    for b in batches:
+        texts = [_hashes([*(text.as_py() or "").lower().split(), _BOUND]) for text in b.column("text")]
+        if texts:
+            words, places = np.unique(np.concatenate(texts), return_inverse=True)
+            lengths = [len(t) for t in texts]
+            counts = [np.bincount(places, np.repeat(b.column(c).to_numpy(zero_copy_only=False), lengths), len(words)) for c in ("counted", "target")]
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), *(pa.array(c.astype(np.int64)) for c in counts)], ["word", "background", "target"])
+
+
+def _model_sizes(rows: DataFrame) -> tuple[int, int, int]:
+    """How many different words both models share, and how many words each of them counts."""
+    words = rows.select("text", "counted", "target").mapInArrow(_batch_words, "word bigint, background bigint, target bigint")
+    each = words.groupBy("word").agg(F.sum("background").alias("background"), F.sum("target").alias("target")).where("background > 0")
+    vocabulary, background, target = each.agg(F.count("*"), F.sum("background"), F.sum("target")).first()
+    return vocabulary, background or 0, target or 0
+
+
+def _portion_counts(bits: int, rows: pa.Table) -> pa.Table:
+    """What a portion counts for each model, cut into the ranges of hashes that share their first ``bits`` bits."""
     grams, places, lengths = _grams(rows.column("text"))
     counts = [np.bincount(places, np.tile(np.repeat(rows.column(c).to_numpy(), lengths), 2), len(grams)) for c in ("counted", "target")]
-    bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
-    cuts = [0, *np.searchsorted(grams, bounds).tolist(), len(grams)]
-    ranges = [slice(*cut) for cut in zip(cuts, cuts[1:], strict=False)]
+    parts, starts = np.unique((grams >> _ONE) >> np.uint64(63 - bits), return_index=True)
+    ranges = [slice(*cut) for cut in zip(starts, [*starts[1:], len(grams)], strict=True)]
     # Of sorted hashes the gaps are sent, which are shorter.
     gaps = [_pack(np.diff(grams[r], prepend=np.uint64(0))) for r in ranges]
     columns = [pa.array(c, pa.binary()) for c in (gaps, *([_pack(a[r]) for r in ranges] for a in counts))]
-    portion = pa.array(np.full(parts, rows.column("portion")[0].as_py(), np.int32))
-    return pa.table([pa.array(np.arange(parts, dtype=np.int32)), portion, *columns], [f.split()[0] for f in COUNTS.split(", ")])
+    portion = pa.array(np.full(len(parts), rows.column("portion")[0].as_py(), np.int32))
+    return pa.table([pa.array(parts.astype(np.int32)), portion, *columns], [f.split()[0] for f in COUNTS.split(", ")])
 
 
 def _add_up(rows: pa.Table) -> pa.Table:
@@ -84,11 +109,9 @@ def _add_up(rows: pa.Table) -> pa.Table:
     own = [np.cumsum(_unpack(x), dtype=np.uint64) for x in rows.column("gaps")]
     grams, places = np.unique(np.concatenate(own), return_inverse=True)
     totals = [np.bincount(places, np.concatenate([_unpack(x) for x in rows.column(c)]), len(grams)) for c in ("background", "target")]
-    words = (grams & _ONE == 0) & (totals[0] > 0)
     cuts = np.cumsum([len(g) for g in own])[:-1]
     columns = [pa.array([_pack(a) for a in np.split(t[places], cuts)], pa.binary()) for t in totals]
-    sums = [pa.array(np.full(len(own), x)) for x in (np.count_nonzero(words), *(t[words].sum() for t in totals))]
-    return pa.table([rows.column("portion"), rows.column("part"), *columns, *sums], [f.split()[0] for f in TOTALS.split(", ")])
+    return pa.table([rows.column("portion"), rows.column("part"), *columns], [f.split()[0] for f in TOTALS.split(", ")])
 
 
 def _own_counts(places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -109,12 +132,12 @@ def _losses(counts: np.ndarray, before: np.ndarray, words: np.ndarray, vocabular
     return -np.log((pair + PRIOR_WEIGHT * frequent) / (word[before] + PRIOR_WEIGHT))
 
 
-def _portion_scores(rows: pa.Table, totals: pa.Table) -> pa.Table:
+def _portion_scores(model_sizes: tuple[int, int, int], rows: pa.Table, totals: pa.Table) -> pa.Table:
     """``(doc_id, words, score)`` of the rows of a portion that are to be scored, by the other texts alone."""
     rows = rows.combine_chunks()
     _, places, lengths = _grams(rows.column("text"))
     totals = totals.sort_by("part")
-    vocabulary, all_words, target_words = (totals.column(c).to_numpy().sum() for c in ("vocabulary", "background_words", "target_words"))
+    vocabulary, all_words, target_words = model_sizes
     own, counts, sizes = _own_counts(places, lengths), [], []
     for name, flag, words in (("background", "counted", all_words), ("target", "target", target_words)):
         inside = np.repeat(rows.column(flag).to_numpy().astype(np.int64), lengths)
@@ -138,14 +161,18 @@ def compare(rows: DataFrame) -> DataFrame:
     ``rows`` has the columns doc_id, text, counted, target and scored; the last three are never null.
     """
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // PORTION_BYTES
-    dealt = rows.select("doc_id", "text", "counted", "target", "scored", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("portion"))
+    portions = 1 + size // PORTION_BYTES
+    bits, model_sizes = (portions - 1).bit_length(), _model_sizes(rows)
+    dealt = rows.select("doc_id", "text", "counted", "target", "scored", F.pmod(F.xxhash64("doc_id", "text"), F.lit(portions)).cast("int").alias("portion"))
 
     def count(portion: pa.Table) -> pa.Table:
-        return _portion_counts(parts, portion)
+        return _portion_counts(bits, portion)
+
+    def score(portion: pa.Table, totals: pa.Table) -> pa.Table:
+        return _portion_scores(model_sizes, portion, totals)
 
     totals = dealt.groupBy("portion").applyInArrow(count, COUNTS).groupBy("part").applyInArrow(_add_up, TOTALS)
-    return dealt.groupBy("portion").cogroup(totals.groupBy("portion")).applyInArrow(_portion_scores, "doc_id bigint, words bigint, score double")
+    return dealt.groupBy("portion").cogroup(totals.groupBy("portion")).applyInArrow(score, "doc_id bigint, words bigint, score double")
 
 
 def fit(documents: DataFrame) -> DataFrame:
