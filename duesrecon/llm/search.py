@@ -12,8 +12,9 @@ task, and each task returns ``k`` rows for a query.  Bounds never fall below a r
 result is exact.
 
 Word frequencies and lengths are counted over all shards, so scores from different shards compare and
-the tasks' best rows merge into the exact overall best.  Queries are dealt by the hash of their id into
-groups of about ``QUERY_ROWS``: each group is sent to all shards, whatever the number of queries.
+the tasks' best rows merge into the exact overall best.  Tasks count the words of the queries.  The queries
+are then dealt into groups of about ``QUERY_ROWS``, fewer if they hold many words: the counts of a group, at
+most about ``QUERY_BYTES`` or those of one text, are sent to all shards, whatever the number of queries.
 
 Words are lower-cased runs of letters and digits.  Queries without words and null texts find nothing
 and are found by nothing; equal scores go by the smaller document id, null ids last.
@@ -37,9 +38,11 @@ SHARD_ROWS = 4096
 SHARD_BYTES = 16 << 20
 BLOCK_ROWS = 64
 QUERY_ROWS = 2000
+QUERY_BYTES = 32 << 20
 COMMON_WORDS = 256
 _QUERIES_AT_ONCE = 256
 SHARD = "doc_ids binary, lengths binary, words binary, starts binary, rows binary, counts binary"
+QUERY_WORDS = "query_id bigint, words binary, counts binary"
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -85,6 +88,16 @@ def build_index(documents: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame
     return materialize(documents.select("doc_id", "text").mapInArrow(run, SHARD), "search-index")
 
 
+def _query_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of every query (query_id, text) and how often it holds each, as bytes."""
+    for part in _in_shards(batches, _QUERIES_AT_ONCE):
+        word, row, count = _word_counts(pa.concat_arrays(part.column(1).chunks))
+        order = np.argsort(row, kind="stable")
+        cuts = np.searchsorted(row[order], np.arange(1, part.num_rows))
+        columns = [pa.array([a.tobytes() for a in np.split(x[order], cuts)], pa.binary()) for x in (word, count.astype(np.int32))]
+        yield pa.RecordBatch.from_arrays([pa.concat_arrays(part.column(0).chunks), *columns], [f.split()[0] for f in QUERY_WORDS.split(", ")])
+
+
 def _arrays(b: pa.RecordBatch, i: int) -> list[np.ndarray]:
     kinds = (np.int64, np.float32, np.uint64, np.int64, np.int32, np.int32)
     return [np.frombuffer(c[i].as_buffer(), kind) for c, kind in zip(b.columns, kinds, strict=True)]
@@ -226,14 +239,16 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, query_rows: int =
     spark = index.sparkSession
     total = index.select("lengths").mapInArrow(_shard_totals, "n bigint, words double").agg(F.sum("n"), F.sum("words")).first()
     documents, mean_length = total[0] or 0, (total[1] or 0.0) / max(total[0] or 0, 1) or 1.0
-    known = queries.where(F.col("query_id").isNotNull()).select("query_id", "text")
-    groups = -(-known.count() // query_rows)
-    texts = materialize(known.withColumn("group", F.pmod(F.xxhash64("query_id", "text"), F.lit(max(groups, 1)))), "search-queries")
+    known = queries.where(F.col("query_id").isNotNull()).select("query_id", "text").mapInArrow(_query_words, QUERY_WORDS)
+    # The numbers are written once, so every later read deals the queries alike.
+    counted = materialize(known.withColumn("number", F.xxhash64(F.monotonically_increasing_id())), "search-queries")
+    rows, size = counted.agg(F.count("*"), F.sum(F.octet_length("words") + F.octet_length("counts"))).first()
+    groups = max(-(-rows // query_rows), -(-(size or 0) // QUERY_BYTES))
     folder, columns = new_folder(spark, "search-results"), "query_id bigint, doc_id bigint, rank int, score double"
     spark.createDataFrame([], columns).write.parquet(f"{folder}/part=-1")
     place = Window.partitionBy("query").orderBy(F.desc("score"), F.col("doc_id").asc_nulls_last())
     for number in range(groups):
-        part = texts.where(F.col("group") == number).select("query_id", "text").toArrow().combine_chunks()
+        part = counted.where(F.pmod("number", F.lit(groups)) == number).drop("number").toArrow()
         if part.num_rows:
             found = _search_group(index, part, k, documents, mean_length, common_words).withColumn("rank", F.row_number().over(place))
             found.where(F.col("rank") <= k).select("query_id", "doc_id", "rank", "score").write.parquet(f"{folder}/part={number}")
@@ -247,17 +262,16 @@ def _shard_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array([len(lengths)]), pa.array([lengths.sum(dtype=np.float64)])], ["n", "words"])
 
 
-def _search_group(index: DataFrame, texts: pa.Table, k: int, documents: int, mean_length: float, common_words: int) -> DataFrame:
-    """The ``k`` best rows that each task finds for the queries of a group."""
-    word, row, times = _word_counts(pa.concat_arrays(texts.column("text").chunks))
-    words, at = np.unique(word, return_inverse=True)
+def _search_group(index: DataFrame, queries: pa.Table, k: int, documents: int, mean_length: float, common_words: int) -> DataFrame:
+    """The ``k`` best rows that each task finds for the queries of a group, see ``QUERY_WORDS``."""
+    own = [np.frombuffer(x.as_buffer(), np.uint64) for x in queries.column("words")]
+    times = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in queries.column("counts")])
+    words, at = np.unique(np.concatenate(own), return_inverse=True)
     held = _document_counts(index, words)
     weights = np.log(1 + (documents - held + 0.5) / (held + 0.5))
-    order = np.lexsort((at, row))
-    cuts = np.searchsorted(row[order], np.arange(texts.num_rows + 1))
+    cuts = np.cumsum([0, *map(len, own)])
     common = np.argsort(-held, kind="stable")[:common_words]
-    queries = Queries(texts.column("query_id").to_numpy(), words, weights, common, at[order], times[order], cuts)
-    sent = index.sparkSession.sparkContext.broadcast(queries)
+    sent = index.sparkSession.sparkContext.broadcast(Queries(queries.column("query_id").to_numpy(), words, weights, common, at, times, cuts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = BestRows(sent.value, k, mean_length)

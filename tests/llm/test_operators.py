@@ -283,6 +283,16 @@ def test_search_keeps_queries_with_one_id_apart(spark):
     )
 
 
+def test_search_deals_long_queries_into_more_groups(documents, monkeypatch):
+    queries = documents.where("doc_id % 10 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    index = search.build_index(documents)
+    found = []
+    for size in (search.QUERY_BYTES, 600):
+        monkeypatch.setattr(search, "QUERY_BYTES", size)
+        found.append(sorted(map(tuple, search.search(index, queries, k=4).collect())))
+    assert found[0] == found[1] and found[0]
+
+
 def test_search_finds_words_that_all_documents_hold():
     """In a large corpus such a word weighs less than a millionth."""
     queries = search.Queries(np.array([7]), np.array([5], np.uint64), np.array([1e-9]), np.array([0]), np.array([0]), np.array([1]), np.array([0, 1]))
