@@ -16,7 +16,7 @@ from duesrecon.settings import resolve_as_of
 from duesrecon.sources.sinks import read_dataset, write_dataset
 from duesrecon.sources.tables import table_path
 from duesrecon.streaming.ledger import (
-    FEED, bank_feed_ledger, latest_versions, merge_versions, read_feed, resolve_versions, run_to_end, settle_member_dues,
+    FEED, bank_feed_ledger, latest_versions, merge_versions, read_feed, run_to_end, settle_member_dues,
 )
 from duesrecon.streaming.payments import stream_folder
 
@@ -146,7 +146,7 @@ def close_months(feed: DataFrame) -> DataFrame:
     of income reported before) and income_total.  Months without either have no row.  What a transaction
     counts changes only in months that bring rows of it, so those are all that is compared.
     """
-    known = resolve_versions(latest_versions(feed.withColumn("month", month_of("sent_at")), ["transaction_id", "month"]))
+    known = latest_versions(feed.withColumn("month", month_of("sent_at")), ["transaction_id", "month"])
     counted = known.select("transaction_id", "month", F.when(~F.col("disputed"), F.struct("period", F.coalesce("amount", F.lit(0)).alias("amount"))).alias("now"))
     history = Window.partitionBy("transaction_id").orderBy("month")
     steps = counted.withColumns({"before": F.lag("now").over(history), "first": F.row_number().over(history) == 1})
@@ -176,7 +176,7 @@ def reminders_at(versions: DataFrame, fees: DataFrame, periods: list[int]) -> Da
     """Who still owed the fee of each of ``periods`` at its deadline, by the payments known then."""
     deadlines = F.filter(F.array(*[F.lit(p) for p in periods]), lambda p: p >= F.col("known_by"))
     known = versions.withColumn("deadline", F.explode(deadlines))
-    payments = resolve_versions(merge_versions(known, ["transaction_id", "deadline"])).where(~F.col("disputed"))
+    payments = merge_versions(known, ["transaction_id", "deadline"]).where(~F.col("disputed"))
     dues = fees.withColumn("deadline", F.explode(F.array(*[F.lit(p) for p in periods])))
     paid = dues.join(paid_by_due(payments, ["deadline"]), ["deadline", "member_id", "period"], "left")
     return settle_oldest_first(paid, ["deadline"]).where("period = deadline and outstanding > 0").drop("deadline", "moved")

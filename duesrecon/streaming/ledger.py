@@ -1,10 +1,10 @@
 """A ledger of real payments, kept current from a bank feed that repeats and corrects itself.
 
 Rows with the same transaction id are versions of one payment; the latest counts.  Of every
-micro-batch only the greatest and the smallest of each transaction's latest versions are kept, in a
-folder of the batch.  Both merge by taking maxima, so neither order, repetition nor a replayed batch
-changes the ledger.  Where they differ, versions sent at the same time contradict each other: the
-transaction is disputed, has no ledger row and goes to the quarantine ``disputed``.
+micro-batch only each transaction's latest version is kept, in a folder of the batch, with a second one
+where versions sent at the same time contradict each other.  Such a transaction is disputed, has no
+ledger row and goes to the quarantine ``disputed``.  The two kept are the greatest and the smallest, so
+neither order, repetition nor a replayed batch changes the ledger.
 """
 
 from __future__ import annotations
@@ -40,25 +40,29 @@ def _reversed(name: str) -> F.Column:
 
 
 def latest_versions(feed: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Per transaction (or other ``keys``) the greatest and, in reversed order, the smallest of its latest versions."""
+    """One row per transaction (or other ``keys``, the transaction first): its latest version, whether versions
+    sent then contradict it (``disputed``) and, if so, the ``other`` extreme one.
+
+    Rows are dealt by transaction as they are, which takes less than half the room of partly compared ones.
+    """
+    keys = keys or ["transaction_id"]
     greatest, smallest = [F.col("sent_at")], [F.col("sent_at")]
     for v in VALUES:
         greatest += [F.col(v).isNotNull().alias(f"has_{v}"), F.col(v)]
         smallest += [F.col(v).isNull().alias(f"no_{v}"), _reversed(v).alias(v)]
-    return feed.groupBy(*(keys or ["transaction_id"])).agg(F.max(F.struct(*greatest)).alias("greatest"), F.max(F.struct(*smallest)).alias("smallest"))
+    dealt = feed.select(*keys, "sent_at", *VALUES).repartition(keys[0])
+    found = dealt.groupBy(*keys).agg(F.max(F.struct(*greatest)).alias("greatest"), F.max(F.struct(*smallest)).alias("smallest"))
+    other = F.struct(*[_reversed(f"smallest.{v}").alias(v) for v in VALUES])
+    disputed = ~F.struct(*VALUES).eqNullSafe(F.col("other"))
+    rows = found.select(*keys, *[f"greatest.{c}" for c in ("sent_at", *VALUES)], other.alias("other")).withColumn("disputed", disputed)
+    return rows.withColumn("other", F.when(F.col("disputed"), F.col("other")))
 
 
 def merge_versions(parts: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """The greatest and smallest latest version of each transaction (or of each of ``keys``) from those of several parts."""
-    return parts.groupBy(*(keys or ["transaction_id"])).agg(F.max("greatest").alias("greatest"), F.max("smallest").alias("smallest"))
-
-
-def resolve_versions(merged: DataFrame) -> DataFrame:
-    """Ledger columns of each transaction, its ``other`` extreme version, and whether it is disputed."""
-    other = F.struct(*[_reversed(f"smallest.{v}").alias(v) for v in VALUES])
-    kept = [c for c in merged.columns if c not in ("greatest", "smallest")]
-    rows = merged.select(*kept, *[f"greatest.{c}" for c in ("sent_at", *VALUES)], other.alias("other"))
-    return rows.withColumn("disputed", ~F.struct(*VALUES).eqNullSafe(F.col("other")))
+    """:func:`latest_versions` of the whole feed from those of several parts."""
+    version = F.struct(*VALUES)
+    versions = F.when(F.col("disputed"), F.array(version, F.col("other"))).otherwise(F.array(version))
+    return latest_versions(parts.select(*(keys or ["transaction_id"]), "sent_at", F.inline(versions)), keys)
 
 
 def read_feed(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -78,19 +82,22 @@ def run_to_end(feed: DataFrame, process, folder: str) -> None:
 def _merged_state(spark: SparkSession, folder: str, empty: DataFrame) -> DataFrame:
     """All versions so far, merged: the newest merged state and the batches since.
 
-    Each state has a folder of its own and is never changed, so a ledger read from it stays readable.
+    Each state has a folder of its own and is never changed, so a ledger read from it stays readable.  The
+    first batch, if it comes alone, is a state as it is.
     """
     states = f"{folder}/states"
     newest = spark.read.schema("upto bigint, path string").parquet(f"{folder}/complete").orderBy(F.desc("upto")).first()
     upto = newest.upto if newest else -1
     with_batch = T.StructType([*empty.schema.fields, T.StructField("batch", T.LongType())])
     new = spark.read.schema(with_batch).option("basePath", f"{folder}/versions").parquet(f"{folder}/versions").where(F.col("batch") > upto)
-    last = new.agg(F.max("batch")).first()[0]
+    first, last = new.agg(F.min("batch"), F.max("batch")).first()
     if last is None:
         return read_dataset(spark, newest.path, empty.schema) if newest else empty
-    parts = new.select(*empty.columns)
-    path = f"{states}/{uuid.uuid4().hex}"
-    write_dataset(merge_versions(parts.unionByName(read_dataset(spark, newest.path, empty.schema)) if newest else parts), path)
+    if newest is None and first == last:
+        path = f"{folder}/versions/batch={last}"
+    else:
+        path, parts = f"{states}/{uuid.uuid4().hex}", new.select(*empty.columns)
+        write_dataset(merge_versions(parts.unionByName(read_dataset(spark, newest.path, empty.schema)) if newest else parts), path)
     spark.createDataFrame([(last, path)], "upto bigint, path string").write.mode("append").parquet(f"{folder}/complete")
     return read_dataset(spark, path, empty.schema)
 
@@ -112,7 +119,7 @@ def bank_feed_ledger(spark: SparkSession, data_dir: str, files_per_batch: int |
         write_dataset(latest_versions(batch), f"{folder}/versions/batch={batch_id}")
 
     run_to_end(read_feed(spark, source, files_per_batch), keep, folder)
-    current = resolve_versions(_merged_state(spark, folder, empty))
+    current = _merged_state(spark, folder, empty)
     disputed = current.where("disputed")
     both = disputed.select(*FEED.names).unionByName(disputed.select("transaction_id", "sent_at", "other.*"))
     write_dataset(both, f"{folder}/disputed")

@@ -40,7 +40,7 @@ from duesrecon.settings import DEFAULT_BROADCAST_ROWS, stream_root
 
 PAYMENT_COLUMNS = [f.name for f in PAYMENTS.fields]
 # Version of the state and output layout; a change starts streams afresh in a new folder.
-STATE_LAYOUT = "v4"
+STATE_LAYOUT = "v5"
 # Every this many micro-batches the resolved state is written as a snapshot, so readers fold
 # only the batches written since.
 DEFAULT_SNAPSHOT_EVERY = 50

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -67,3 +69,11 @@ def test_dues_carry_every_payment_of_the_member_and_period(spark):
         want[r.member_id, r.period, r.age, r.expected_type, fee, len(amounts), sum(amounts), None if fee is None else fee - sum(amounts)] += 1
     assert Counter(tuple(r) for r in ledger.settle_member_dues(spark, source).collect()) == want
     assert any(row[5] > 1 for row in want) and any(row[5] == 0 for row in want)
+
+
+def test_the_first_batch_is_written_once(spark, tmp_path):
+    feed = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), 5, Decimal(10), 2024), (1, dt.datetime(2024, 1, 1), 6, Decimal(10), 2024), (2, dt.datetime(2024, 1, 2), None, None, None)], ledger.FEED)
+    feed.write.parquet(f"{tmp_path}/bank_feed.parquet")
+    found = ledger.bank_feed_ledger(spark, str(tmp_path))
+    assert [r.transaction_id for r in found.collect()] == [2]
+    assert all("/versions/" in f for f in found.inputFiles())
