@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesrecon.plans import common
@@ -57,29 +57,38 @@ def result_sink(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return read_dataset(spark, path, RESULT)
 
 
+def _part_suffix() -> Column:
+    """What tells the file of a second or later part from the first."""
+    return F.when(F.col("part") > 1, F.concat(F.lit("_"), F.col("part").cast("string"))).otherwise("")
+
+
 def workbook_export(spark: SparkSession, data_dir: str, as_of=None, part_rows: int = MAX_SHEET_ROWS - 1) -> DataFrame:
     """The result as workbooks with the report headers: one for each period, or more where a sheet cannot hold it."""
     rows = common.reconciliation(spark, data_dir, as_of).result
     parts = in_parts(rows, "period", part_rows, common.job_output(spark, "workbook_export", data_dir, as_of) + "/rows")
-    part = F.when(F.col("part") > 1, F.concat(F.lit("_"), F.col("part").cast("string"))).otherwise("")
-    name = F.concat(F.lit("resultat_"), F.col("period").cast("string"), part, F.lit(".xlsx"))
+    name = F.concat(F.lit("resultat_"), F.col("period").cast("string"), _part_suffix(), F.lit(".xlsx"))
     return export_workbooks(parts, ["period", "part"], name, RESULT_HEADERS, "Resultat", columns=RESULT_COLUMNS).select(
         "period", "part", "file_name", "row_count", "content"
     )
 
 
-def quarantine_workbook_export(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The three quarantines as workbooks for review, delivered even when empty."""
+def quarantine_workbook_export(spark: SparkSession, data_dir: str, as_of=None, part_rows: int = MAX_SHEET_ROWS - 1) -> DataFrame:
+    """The three quarantines as workbooks for review, delivered even when empty.
+
+    Where a sheet cannot hold a quarantine, the rest follows in files named ``..._2.xlsx`` and so on.
+    """
     rec = _quarantines(spark, data_dir, as_of)
+    out = common.job_output(spark, "quarantine_workbook_export", data_dir, as_of)
     outputs = []
-    for _, attr, file_name in QUARANTINES:
+    for dataset, attr, file_name in QUARANTINES:
         df = getattr(rec, attr)
-        marker = spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields])
-        data = df.withColumn("__marker", F.lit(False)).unionByName(marker.withColumn("__marker", F.lit(True)))
+        parts = in_parts(df.withColumn("__named", F.lit(file_name)), "__named", part_rows, f"{out}/{dataset}")
+        marker = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields], F.lit(file_name).alias("__named"), F.lit(1).alias("part"))
+        data = parts.withColumn("__marker", F.lit(False)).unionByName(marker.withColumn("__marker", F.lit(True)))
+        name = F.concat(F.lit(file_name.removesuffix(".xlsx")), _part_suffix(), F.lit(".xlsx"))
         outputs.append(
-            export_workbooks(
-                data.withColumn("__group", F.lit(file_name)), ["__group"], F.lit(file_name), df.columns, "Sheet1",
-                columns=df.columns, marker_column="__marker",
-            ).select("file_name", "row_count", "content")
+            export_workbooks(data, ["__named", "part"], name, df.columns, "Sheet1", columns=df.columns, marker_column="__marker").select(
+                "file_name", "row_count", "content"
+            )
         )
     return reduce(DataFrame.unionByName, outputs)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from duesrecon.schemas import PAYMENTS, RESULT
+from duesrecon.plans import delivery
+from duesrecon.schemas import MEMBERS, PAYMENTS, RESULT
+from duesrecon.sources import xlsx
 from duesrecon.sources.sinks import read_dataset, write_dataset
 
 
@@ -30,3 +32,15 @@ def test_partitioned_result_round_trip_and_empty_replacement(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == [row, row]
     write_dataset(spark.createDataFrame([], RESULT), path, ["period"])
     assert read_dataset(spark, path, RESULT).count() == 0
+
+
+def test_a_quarantine_beyond_one_sheet_goes_to_several_files(spark, tmp_path):
+    members = [(i // 2, "A", "B", "1.1.2000", "K", "Senior", None, 1, "C") for i in range(10)] + [(100, "A", "B", "never", "K", "Senior", None, 1, "C")]
+    spark.createDataFrame(members, MEMBERS).repartition(3).write.parquet(f"{tmp_path}/members.parquet")
+    spark.createDataFrame([(7, None, 2024, "1.1.2024")], PAYMENTS).write.parquet(f"{tmp_path}/payments.parquet")
+    found = {r.file_name: r for r in delivery.quarantine_workbook_export(spark, str(tmp_path), part_rows=4).collect()}
+    assert {name: r.row_count for name, r in found.items()} == {
+        "duplikate_medlemmer.xlsx": 4, "duplikate_medlemmer_2.xlsx": 4, "duplikate_medlemmer_3.xlsx": 2, "duplikate_betalinger.xlsx": 0, "invalid_birthdays.xlsx": 1
+    }
+    cells = [row for name, r in found.items() if "medlemmer" in name for _, row in list(xlsx.Workbook(r.content).rows("Sheet1"))[1:]]
+    assert sorted(int(row[0]) for row in cells) == [i // 2 for i in range(10)]
