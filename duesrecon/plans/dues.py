@@ -89,35 +89,41 @@ def household_payments(spark: SparkSession, data_dir: str, as_of: dt.date | None
     return covered_members(read_dataset(spark, write_dataset(rows, f"{out}/balances"), rows.schema), ["street", "postcode"])
 
 
-def with_one_digit_out(numbers: DataFrame, column: str) -> DataFrame:
-    """``numbers`` with ``shape``: the number itself and what is left of it without one of its digits.
+def with_one_typing_error(numbers: DataFrame, column: str, typed: str) -> DataFrame:
+    """Each of ``numbers`` with every number ``typed`` that one error gives: a digit replaced, left out or added, or two neighbours swapped.
 
-    Two numbers that one typing error tells apart have a shape in common.
+    Numbers are written without leading zeros, and their sign stays.
     """
-    text = F.col(column).cast("string")
-    start = F.when(F.col(column) < 0, 2).otherwise(1)
-    short = F.transform(F.sequence(start, F.length(text)), lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
-    return numbers.withColumn("shape", F.explode(F.array_distinct(F.concat(F.array(text), short))))
-
-
-def one_error_apart(one: str, other: str) -> Column:
-    """Whether one digit replaced, left out or added, or two neighbours swapped, turn one number into the other."""
-    a, b = F.col(one).cast("string"), F.col(other).cast("string")
-    swapped = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(a) - 1, F.lit(1))),
-        lambda i: F.concat(F.substring(a, F.lit(1), i - 1), F.substring(a, i + 1, F.lit(1)), F.substring(a, i, F.lit(1)), F.substring(a, i + 2, F.length(a))),
-    )
-    same_sign = (F.col(one) < 0) == (F.col(other) < 0)
-    return same_sign & ((F.levenshtein(a, b) == 1) | ((F.length(a) == F.length(b)) & F.array_contains(swapped, b) & (a != b)))
+    text = F.translate(F.col(column).cast("string"), "-", "")
+    digits = F.array(*[F.lit(str(d)) for d in range(10)])
+
+    def part(start: Column | int, end: Column) -> Column:
+        return F.substring(text, F.lit(start) if isinstance(start, int) else start, end)
+
+    def each(last: Column, change) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), change)
+
+    length = F.length(text)
+    shorter = each(length, lambda i: F.concat(part(1, i - 1), part(i + 1, length)))
+    swapped = each(length - 1, lambda i: F.concat(part(1, i - 1), part(i + 1, F.lit(1)), part(i, F.lit(1)), part(i + 2, length)))
+    replaced = each(length, lambda i: F.transform(digits, lambda d: F.concat(part(1, i - 1), d, part(i + 1, length))))
+    longer = each(length + 1, lambda i: F.transform(digits, lambda d: F.concat(part(1, i - 1), d, part(i, length))))
+    sign = F.when(F.col(column) < 0, "-").otherwise("")
+    texts = F.array_distinct(F.concat(shorter, swapped, F.flatten(replaced), F.flatten(longer)))
+    rows = numbers.withColumn("__text", F.explode(texts)).withColumn("__text", F.concat(sign, "__text")).withColumn(typed, F.col("__text").try_cast("bigint"))
+    return rows.where((F.col(typed).cast("string") == F.col("__text")) & (F.col(typed) != F.col(column))).drop("__text")
 
 
 def payment_candidates(payments: DataFrame, members: DataFrame) -> DataFrame:
-    """``(given_id, member_id)``: the registered numbers one typing error away from each unregistered number paid to."""
+    """``(given_id, member_id)``: the registered numbers one typing error away from each unregistered number paid to.
+
+    Only the few unregistered numbers are spelled out in all wrong ways; the register is looked up as it is.
+    """
     registered = members.where("member_id is not null").select("member_id").distinct()
     unknown = payments.where("member_id is not null").select("member_id").distinct().join(registered, "member_id", "left_anti")
-    given = with_one_digit_out(unknown.select(F.col("member_id").alias("given_id")), "given_id")
-    met = given.join(with_one_digit_out(registered, "member_id"), "shape")
-    return met.where(one_error_apart("given_id", "member_id")).select("given_id", "member_id").distinct()
+    typed = with_one_typing_error(unknown.select(F.col("member_id").alias("given_id")), "given_id", "member_id")
+    # The rows of one number grow a hundredfold here, so neither side is judged small enough to be sent whole to every task.
+    return typed.hint("merge").join(registered, "member_id").select("given_id", "member_id")
 
 
 def suggest_payment_owners(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:

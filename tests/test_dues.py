@@ -98,6 +98,13 @@ def test_candidates_equal_a_comparison_of_all_pairs(spark):
     assert sorted(map(tuple, found)) == sorted((g, m) for g in given for m in members if None not in (g, m) and g not in members and one_error(g, m))
 
 
+def test_the_register_is_not_spelled_out_for_candidates(spark):
+    """A register read for candidates gives one row for each number, however many ways there are to mistype it."""
+    found = dues.payment_candidates(spark.createDataFrame([(2002003005,)], "member_id bigint"), spark.range(10**9, 10**9 + 50).withColumnRenamed("id", "member_id"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate") == 1 and found.collect() == []
+
+
 def test_suggested_owners_and_fitting_dues(spark, small):
     found = dues.suggest_payment_owners(spark, small).collect()
     members = {r.member_id for r in common.members(spark, small).collect()}
