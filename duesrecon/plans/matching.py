@@ -82,15 +82,21 @@ def reconcile_member_periods(spark: SparkSession, data_dir: str, as_of=None) ->
     return _run(spark, data_dir, "reconcile_member_periods", as_of, ("member_id", "period"))
 
 
-def expected_fees(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The billing run: every clean member with each fee tier whose band holds their age, in
-    every period of the schedule.  An equi-join on age against the tiers expanded by age."""
+def members_and_tiers(spark: SparkSession, data_dir: str, as_of=None, details: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame, bool]:
+    """Every clean member's number, age, recorded type and ``details``; the fee tiers expanded by age; and whether
+    these are few enough to broadcast."""
     as_of = resolve_as_of(spark, as_of)
     clean_members, clean_fees, small = common.clean_register(spark, data_dir, as_of)
     members = matching.with_age(clean_members, as_of).select(
-        "member_id", "age", F.col("member_type").alias("recorded_type")
+        "member_id", "age", F.col("member_type").alias("recorded_type"), *details
     )
-    tiers = matching.tiers_by_age(matching.fee_tiers(clean_fees), as_of)
+    return members, matching.tiers_by_age(matching.fee_tiers(clean_fees), as_of), small
+
+
+def expected_fees(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The billing run: every clean member with each fee tier whose band holds their age, in
+    every period of the schedule.  An equi-join on age against the tiers expanded by age."""
+    members, tiers, small = members_and_tiers(spark, data_dir, as_of)
     if small:
         tiers = F.broadcast(tiers)
     joined = members.join(tiers, on="age", how="inner")

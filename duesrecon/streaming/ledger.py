@@ -147,22 +147,42 @@ def paid_runs(ledger: DataFrame, fees: DataFrame) -> DataFrame:
     ).drop("run")
 
 
+def paid_by_member(payments: DataFrame) -> DataFrame:
+    """``(member_id, paid)``: for each member a map from period to the number of ``payments`` and their ``total``.
+
+    Missing numbers and periods are -1.  Payments are added up for each period first, so that an account with
+    very many of them is no large row.
+    """
+    keys = [F.coalesce(k, F.lit(-1)).alias(k) for k in ("member_id", "period")]
+    sums = payments.groupBy(*keys).agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("total"))
+    return sums.groupBy("member_id").agg(F.map_from_entries(F.collect_list(F.struct("period", F.struct("payments", "total")))).alias("paid"))
+
+
+def unmatched_payments(payments: DataFrame, members: DataFrame, tiers: DataFrame) -> DataFrame:
+    """``payments`` for which no fee tier of their period holds the age of their member."""
+    due = tiers.groupBy("age").agg(F.collect_set("period").alias("due"))
+    known = members.join(due, "age").groupBy("member_id").agg(F.flatten(F.collect_set("due")).alias("due"))
+    other = F.array_except(F.map_keys("paid"), F.coalesce("due", F.array().cast("array<int>")))
+    pairs = paid_by_member(payments).join(known, "member_id", "left").select(F.col("member_id").alias("__member"), F.explode(other).alias("__period"))
+    same = (F.coalesce("member_id", F.lit(-1)) == F.col("__member")) & (F.coalesce("period", F.lit(-1)) == F.col("__period"))
+    return payments.join(pairs, same, "left_semi")
+
+
 def settle_member_dues(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """What every clean member owes for each fee of their age, what they paid, and what is outstanding.
 
     Fee labels are checked before anything is written.  Payments that meet no fee go to the quarantine
-    ``unmatched_payments``.
+    ``unmatched_payments``.  A member meets the payments in one row and is given the fees after that.
     """
-    dues = matching.expected_fees(spark, data_dir, as_of).select("member_id", "period", "age", "expected_type", F.nullif("fee", F.lit(-1)).alias("fee"))
+    members, tiers, small = matching.members_and_tiers(spark, data_dir, as_of)
+    members = members.select("member_id", "age")
     payments = bank_feed_ledger(spark, data_dir)
-    keys = ["member_id", "period"]
-    filled = payments.select("*", *[F.coalesce(k, F.lit(-1)).alias(f"__{k}") for k in keys])
-    known = dues.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct()
-    unmatched = filled.join(known, [f"__{k}" for k in keys], "left_anti").select(*FEED.names)
-    write_dataset(unmatched, common.job_output(spark, "settle_member_dues", data_dir, as_of) + "/unmatched_payments")
-    paid = filled.groupBy(*[F.col(f"__{k}").alias(k) for k in keys]).agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("paid"))
-    total = F.coalesce("paid", F.lit(0)).cast(MONEY_TOTAL)
-    return dues.join(paid, keys, "left").select(
-        *dues.columns, F.coalesce("payments", F.lit(0).cast("bigint")).alias("payments"), total.alias("paid_total"),
-        (F.col("fee") - total).cast(MONEY_TOTAL).alias("outstanding"),
+    write_dataset(unmatched_payments(payments, members, tiers), common.job_output(spark, "settle_member_dues", data_dir, as_of) + "/unmatched_payments")
+    fees = tiers.select("age", "period", "expected_type", F.nullif("fee", F.lit(-1)).alias("fee"))
+    dues = members.join(paid_by_member(payments), "member_id", "left").join(F.broadcast(fees) if small else fees, "age")
+    paid = F.element_at("paid", F.col("period"))
+    total = F.coalesce(paid["total"], F.lit(0)).cast(MONEY_TOTAL)
+    return dues.select(
+        "member_id", "period", "age", "expected_type", "fee", F.coalesce(paid["payments"], F.lit(0).cast("bigint")).alias("payments"),
+        total.alias("paid_total"), (F.col("fee") - total).cast(MONEY_TOTAL).alias("outstanding"),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -164,3 +165,21 @@ def test_a_ledger_stays_readable_after_other_runs(spark, small, tmp_path):
     # Without new rows the merged state is taken as it is, and no batch is read again.
     third = ledger.bank_feed_ledger(spark, str(tmp_path))
     assert sorted(third.inputFiles()) == sorted(second.inputFiles()) and not any("/versions/" in f for f in third.inputFiles())
+
+
+def dealt_by(found) -> list[str]:
+    """The keys of every shuffle in the plan of ``found``, without Spark's column numbers."""
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_all_dues_of_the_register_are_not_shuffled(spark, small, no_small_tables):
+    """One row for each member is shuffled, not one for each due."""
+    assert "member_id, period" not in dealt_by(ledger.settle_member_dues(spark, small))
