@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from duesrecon.operators.dues import settle_oldest_first, with_dues
 from duesrecon.operators.households import covered_members
 from duesrecon.plans import common, matching
 from duesrecon.plans.standardize import clean_members
@@ -16,62 +17,59 @@ from duesrecon.settings import resolve_as_of
 from duesrecon.sources.sinks import read_dataset, write_dataset
 from duesrecon.sources.tables import table_path
 from duesrecon.streaming.ledger import (
-    FEED, bank_feed_ledger, latest_versions, merge_versions, read_feed, run_to_end, settle_member_dues,
+    FEED, VALUES, bank_feed_ledger, latest_versions, merge_versions, paid_by_member, read_feed, run_to_end, settle_member_dues,
 )
 from duesrecon.streaming.payments import stream_folder
 
 REMINDERS = "member_id bigint, period int, fee decimal(12,2), paid_total decimal(22,2), outstanding decimal(22,2)"
 
 
-def single_fees(expected: DataFrame) -> DataFrame:
-    """``(member_id, period, fee)``: one fee for each member and period of :func:`matching.expected_fees`.
+def single_fees(expected: DataFrame, payer: list[str] | None = None) -> DataFrame:
+    """``(member_id, period, fee)``: one fee for each member and period of ``expected`` fees.
 
     Where several tiers apply, it is the lowest of the member's recorded type or, without such a tier, of all.
+    Other columns than the member's number can name the ``payer``.
     """
     fee = F.nullif("fee", F.lit(-1))
     own = F.min(F.when(F.col("expected_type") == F.col("recorded_type"), fee))
-    dues = expected.where((F.col("member_id") != -1) & (F.col("period") != -1)).groupBy("member_id", "period")
-    return dues.agg(F.coalesce(own, F.min(fee)).alias("fee")).where("fee is not null")
+    rows = expected.where("period != -1") if payer else expected.where("member_id != -1 and period != -1")
+    return rows.groupBy(*(payer or ["member_id"]), "period").agg(F.coalesce(own, F.min(fee)).alias("fee")).where("fee is not null")
 
 
-def paid_by_due(payments: DataFrame, scope: list[str]) -> DataFrame:
-    """What was paid for each member and period."""
-    return payments.groupBy(*scope, "member_id", "period").agg(F.sum("amount").alias("paid"))
+def dues_by_age(tiers: DataFrame) -> DataFrame:
+    """For each age the dues, oldest first, of each type of member (``of_type``) and of all others (``of_others``).
 
+    ``tiers`` has one row for each tier and age.
+    """
+    types = tiers.where("expected_type is not null").select("age", F.col("expected_type").alias("recorded_type"))
+    payers = types.unionByName(tiers.select("age", F.lit(None).cast("string").alias("recorded_type"))).distinct()
+    fees = single_fees(payers.join(tiers, "age"), ["age", "recorded_type"])
+    dues = fees.groupBy("age", "recorded_type").agg(F.array_sort(F.collect_list(F.struct("period", "fee"))).alias("dues"))
+    named = F.when(F.col("recorded_type").isNotNull(), F.struct("recorded_type", "dues"))
+    others = F.first(F.when(F.col("recorded_type").isNull(), F.col("dues")), ignorenulls=True)
+    return dues.groupBy("age").agg(F.map_from_entries(F.collect_list(named)).alias("of_type"), others.alias("of_others"))
 
-def settle_oldest_first(dues: DataFrame, scope: list[str]) -> DataFrame:
-    """Move what ``dues`` (scope, member_id, period, fee, paid) have too much to the unpaid ones of the member, oldest first.
 
-    A member's dues begin with the first that was paid for.  All money that moves is the smaller of what is
-    overpaid and what is owed; each due's part of it follows from the running sums of both.
-    """
-    paid = F.coalesce("paid", F.lit(0)).cast(MONEY_TOTAL)
-    member = Window.partitionBy(*scope, "member_id")
-    upto = member.orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    started = dues.withColumn("paid_total", paid).withColumn("__started", F.max(F.col("paid_total") > 0).over(upto)).where("__started")
-    rows = started.withColumn("__open", F.col("fee") - F.col("paid_total"))
-    owed, surplus = F.greatest("__open", F.lit(0)), F.greatest(-F.col("__open"), F.lit(0))
-    sums = {"__owed": (owed, upto), "__all_owed": (owed, member), "__surplus": (surplus, upto), "__all_surplus": (surplus, member)}
-    rows = rows.withColumns({name: F.sum(x).over(window) for name, (x, window) in sums.items()})
-    total = F.least("__all_owed", "__all_surplus")
-
-    def part(running: str, own: Column) -> Column:
-        return F.least(F.col(running), total) - F.least(F.col(running) - own, total)
-
-    moved = (part("__owed", owed) - part("__surplus", surplus)).cast(MONEY_TOTAL)
-    return rows.withColumn("moved", moved).select(
-        *scope, "member_id", "period", "fee", "paid_total", "moved", (F.col("fee") - F.col("paid_total") - F.col("moved")).cast(MONEY_TOTAL).alias("outstanding")
-    )
+def billed_members(spark: SparkSession, data_dir: str, as_of: dt.date | None = None, details: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Every clean member with a number, and the dues of each age, see :func:`dues_by_age`."""
+    members, tiers, small = matching.members_and_tiers(spark, data_dir, as_of, details)
+    by_age = dues_by_age(tiers)
+    return members.where("member_id != -1"), F.broadcast(by_age) if small else by_age
+
+
+def total_paid(period: Column) -> Column:
+    """What the map ``paid`` of :func:`paid_by_member` has for a period."""
+    return F.element_at("paid", period)["total"]
 
 
 def settle_oldest_dues(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """What each member still owes once money paid too much for one period has settled the oldest unpaid ones.
 
-    Fee labels are checked before anything is written.
+    Fee labels are checked before anything is written.  Who paid nothing has no rows.
     """
-    fees = single_fees(matching.expected_fees(spark, data_dir, as_of))
-    paid = paid_by_due(bank_feed_ledger(spark, data_dir), [])
-    return settle_oldest_first(fees.join(paid, ["member_id", "period"], "left"), [])
+    members, by_age = billed_members(spark, data_dir, as_of)
+    payers = members.join(paid_by_member(bank_feed_ledger(spark, data_dir)), "member_id")
+    return settle_oldest_first(with_dues(payers, by_age, total_paid).drop("paid"))
 
 
 def household_payments(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -81,7 +79,7 @@ def household_payments(spark: SparkSession, data_dir: str, as_of: dt.date | None
     anything is written.  What every member owes or overpaid is written to the dataset ``balances``.
     """
     fees = single_fees(matching.expected_fees(spark, data_dir, as_of))
-    paid = paid_by_due(bank_feed_ledger(spark, data_dir), [])
+    paid = bank_feed_ledger(spark, data_dir).groupBy("member_id", "period").agg(F.sum("amount").alias("paid"))
     homes = clean_members(spark, data_dir, as_of).where("street is not null and postcode != -1").select("member_id", "street", "postcode")
     balance = (F.col("fee") - F.coalesce("paid", F.lit(0))).cast(MONEY_TOTAL).alias("balance")
     rows = fees.join(paid, ["member_id", "period"], "left").join(homes, "member_id").select("member_id", "street", "postcode", "period", balance)
@@ -178,14 +176,31 @@ def deadline_year(time: str) -> Column:
     return F.year(month) + (F.month(month) >= 4).cast("int")
 
 
-def reminders_at(versions: DataFrame, fees: DataFrame, periods: list[int]) -> DataFrame:
-    """Who still owed the fee of each of ``periods`` at its deadline, by the payments known then."""
-    deadlines = F.filter(F.array(*[F.lit(p) for p in periods]), lambda p: p >= F.col("known_by"))
-    known = versions.withColumn("deadline", F.explode(deadlines))
-    payments = merge_versions(known, ["transaction_id", "deadline"]).where(~F.col("disputed"))
-    dues = fees.withColumn("deadline", F.explode(F.array(*[F.lit(p) for p in periods])))
-    paid = dues.join(paid_by_due(payments, ["deadline"]), ["deadline", "member_id", "period"], "left")
-    return settle_oldest_first(paid, ["deadline"]).where("period = deadline and outstanding > 0").drop("deadline", "moved")
+def reminders_at(versions: DataFrame, members: DataFrame, by_age: DataFrame, periods: list[int]) -> DataFrame:
+    """Who still owed the fee of each of ``periods`` at its deadline, by the payments known then.
+
+    What a transaction counts changes only at deadlines that bring new versions of it.  These changes are added
+    up for each member, whose row then gives the state at every deadline.
+    """
+    known = merge_versions(versions.where(F.col("known_by") <= max(periods)), ["transaction_id", "known_by"])
+    counted = known.select("transaction_id", "known_by", F.when(~F.col("disputed"), F.struct(*VALUES)).alias("now"))
+    steps = counted.withColumn("before", F.lag("now").over(Window.partitionBy("transaction_id").orderBy("known_by")))
+    changes = F.array(F.struct("now.member_id", "now.amount", "now.period"), F.struct("before.member_id", (-F.col("before.amount")).alias("amount"), "before.period"))
+    sums = steps.select("known_by", F.inline(changes)).dropna().groupBy("member_id", "period", "known_by").agg(F.sum("amount").alias("amount"))
+    paid = sums.where("amount != 0").groupBy("member_id").agg(F.collect_list(F.struct("period", "known_by", "amount")).alias("changes"))
+    of_period = F.transform(F.array_distinct("changes.period"), lambda p: F.struct(p, F.filter("changes", lambda c: c["period"] == p)))
+    deadlines = F.filter(F.array(*[F.lit(p) for p in periods]), lambda p: p >= F.array_min("changes.known_by"))
+    payers = members.join(paid, "member_id").select(*members.columns, F.map_from_entries(of_period).alias("paid"), F.explode(deadlines).alias("deadline"))
+
+    def known_total(period: Column) -> Column:
+        counts = F.filter(F.element_at("paid", period), lambda c: c["known_by"] <= F.col("deadline"))
+        return F.aggregate(counts, F.lit(0).cast(MONEY_TOTAL), lambda total, c: (total + c["amount"]).cast(MONEY_TOTAL))
+
+    dues = with_dues(payers, by_age, known_total).drop("paid")
+    # Money only moves to an unpaid due, so who paid for the period in full is not settled.
+    unpaid = F.exists("dues", lambda due: (due["period"] == F.col("deadline")) & (due["fee"] > due["paid_total"]))
+    rows = settle_oldest_first(dues.withColumn("dues", F.when(unpaid, F.col("dues"))))
+    return rows.where("period = deadline and outstanding > 0").drop("deadline", "moved")
 
 
 def payment_reminders_stream(spark: SparkSession, data_dir: str, as_of: dt.date | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -199,9 +214,9 @@ def payment_reminders_stream(spark: SparkSession, data_dir: str, as_of: dt.date
     as_of = resolve_as_of(spark, as_of)
     source = table_path(data_dir, "bank_feed")
     folder = stream_folder(spark, "payment_reminders_stream", source, as_of)
-    owed = single_fees(matching.expected_fees(spark, data_dir, as_of))
-    fees = read_dataset(spark, write_dataset(owed, f"{common.job_output(spark, 'payment_reminders_stream', data_dir, as_of)}/fees"), owed.schema)
-    periods = sorted(r.period for r in fees.select("period").distinct().collect())
+    billed, by_age = billed_members(spark, data_dir, as_of)
+    members = read_dataset(spark, write_dataset(billed, f"{common.job_output(spark, 'payment_reminders_stream', data_dir, as_of)}/members"), billed.schema)
+    periods = sorted(r.period for r in by_age.select(F.explode("of_others.period").alias("period")).distinct().collect())
     versions = latest_versions(spark.createDataFrame([], FEED).withColumn("known_by", F.lit(0)), ["transaction_id", "known_by"])
     tables = {"versions": versions, "seen": spark.createDataFrame([], "latest int"), "reminders": spark.createDataFrame([], REMINDERS)}
     for name, empty in tables.items():
@@ -220,7 +235,7 @@ def payment_reminders_stream(spark: SparkSession, data_dir: str, as_of: dt.date
         changed = [p for p in passed if p >= earliest or before is None or p >= before]
         rows = spark.createDataFrame([(None, p, None, None, None) for p in changed], REMINDERS)
         if changed:
-            rows = rows.unionByName(reminders_at(batches("versions").where(F.col("batch") <= batch_id).drop("batch"), fees, changed))
+            rows = rows.unionByName(reminders_at(batches("versions").where(F.col("batch") <= batch_id).drop("batch"), members, by_age, changed))
         write_dataset(rows, f"{folder}/reminders/batch={batch_id}")
         write_dataset(spark.createDataFrame([(latest,)], "latest int"), f"{folder}/seen/batch={batch_id}")
 

@@ -180,6 +180,13 @@ def no_small_tables(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_dues_are_not_repeated_for_each_deadline(spark, small, no_small_tables):
+    """A member's row gives the state at every deadline, so nothing is shuffled by deadline."""
+    versions = ledger.latest_versions(spark.read.schema(ledger.FEED).parquet(f"{small}/bank_feed.parquet").withColumn("known_by", dues.deadline_year("sent_at")), ["transaction_id", "known_by"])
+    found = dealt_by(dues.reminders_at(versions, *dues.billed_members(spark, small), [2022, 2023]))
+    assert found and not any("deadline" in keys for keys in found)
+
+
 def test_all_dues_of_the_register_are_not_shuffled(spark, small, no_small_tables):
     """One row for each member is shuffled, not one for each due."""
     assert "member_id, period" not in dealt_by(ledger.settle_member_dues(spark, small))
