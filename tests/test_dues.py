@@ -187,6 +187,11 @@ def test_dues_are_not_repeated_for_each_deadline(spark, small, no_small_tables):
     assert found and not any("deadline" in keys for keys in found)
 
 
+def test_members_meet_their_payments_before_they_are_given_their_dues(spark, small, no_small_tables):
+    """One row for each payer is shuffled, not one for each due."""
+    assert "member_id, period" not in dealt_by(dues.settle_oldest_dues(spark, small))
+
+
 def test_all_dues_of_the_register_are_not_shuffled(spark, small, no_small_tables):
     """One row for each member is shuffled, not one for each due."""
     assert "member_id, period" not in dealt_by(ledger.settle_member_dues(spark, small))
