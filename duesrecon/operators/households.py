@@ -60,6 +60,18 @@ def fitting_amounts(balances: list[tuple[int, int]]) -> list[tuple[int, int, boo
     return [(surplus, amount, single[surplus] and times[amount] == 1) for surplus, amounts in fits.items() for amount in amounts]
 
 
+def open_balances(members: DataFrame, household: list[str]) -> DataFrame:
+    """``(member_id, household, period, balance)``: the balances of every period for which somebody in the household overpaid.
+
+    ``members`` has one row for each member with all ``balances`` (period, balance), so a member is sent to its
+    household once and not for each period.
+    """
+    overpaid = F.filter("balances", lambda b: b["balance"] < 0)["period"]
+    paid = members.select(*household, F.explode(overpaid).alias("period")).distinct().groupBy(*household).agg(F.collect_list("period").alias("__paid"))
+    rows = F.filter("balances", lambda b: (b["balance"] != 0) & F.array_contains("__paid", b["period"]))
+    return members.join(paid, household).select("member_id", *household, F.inline(rows))
+
+
 def covered_members(balances: DataFrame, household: list[str]) -> DataFrame:
     """``(payer_id, member_id, period, surplus, owed, certain)``: members whose dues another's surplus may have paid.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from duesrecon.operators.dues import settle_oldest_first, with_dues
-from duesrecon.operators.households import covered_members
+from duesrecon.operators.households import covered_members, open_balances
 from duesrecon.plans import common, matching
 from duesrecon.plans.standardize import clean_members
 from duesrecon.schemas import MONEY_TOTAL
@@ -76,15 +76,18 @@ def household_payments(spark: SparkSession, data_dir: str, as_of: dt.date | None
     """Members whose dues were probably paid by someone at their address, such as a parent paying for children.
 
     Members share a household if they have the same street and postcode.  Fee labels are checked before
-    anything is written.  What every member owes or overpaid is written to the dataset ``balances``.
+    anything is written.  What every member owes or overpaid is written to the dataset ``balances``, and that of
+    households where somebody overpaid to ``open_balances``.
     """
-    fees = single_fees(matching.expected_fees(spark, data_dir, as_of))
-    paid = bank_feed_ledger(spark, data_dir).groupBy("member_id", "period").agg(F.sum("amount").alias("paid"))
-    homes = clean_members(spark, data_dir, as_of).where("street is not null and postcode != -1").select("member_id", "street", "postcode")
-    balance = (F.col("fee") - F.coalesce("paid", F.lit(0))).cast(MONEY_TOTAL).alias("balance")
-    rows = fees.join(paid, ["member_id", "period"], "left").join(homes, "member_id").select("member_id", "street", "postcode", "period", balance)
+    home = ["street", "postcode"]
+    members, by_age = billed_members(spark, data_dir, as_of, tuple(home))
+    paid = paid_by_member(bank_feed_ledger(spark, data_dir))
+    dues = with_dues(members.where("street is not null and postcode != -1").join(paid, "member_id", "left"), by_age, total_paid)
+    balance = F.transform("dues", lambda due: F.struct(due["period"].alias("period"), (due["fee"] - due["paid_total"]).cast(MONEY_TOTAL).alias("balance")))
+    rows = dues.select("member_id", *home, balance.alias("balances"))
     out = common.job_output(spark, "household_payments", data_dir, as_of)
-    return covered_members(read_dataset(spark, write_dataset(rows, f"{out}/balances"), rows.schema), ["street", "postcode"])
+    found = open_balances(read_dataset(spark, write_dataset(rows, f"{out}/balances"), rows.schema), home)
+    return covered_members(read_dataset(spark, write_dataset(found, f"{out}/open_balances"), found.schema), home)
 
 
 def with_one_typing_error(numbers: DataFrame, column: str, typed: str) -> DataFrame:

@@ -10,7 +10,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from duesrecon.operators.households import covered_members
+from duesrecon.operators.households import covered_members, open_balances
 from duesrecon.plans import dues, matching, standardize
 from duesrecon.streaming import ledger
 from tests.conftest import data_root
@@ -76,3 +76,9 @@ def test_household_payments_on_the_register(spark, tmp_path):
     want = every_set([(r.member_id, *homes[r.member_id], r.period, r.fee - paid[r.member_id, r.period]) for r in fees])
     assert sorted(map(tuple, dues.household_payments(spark, moved).collect())) == want
     assert {True, False} == {r[-1] for r in want}
+
+
+def test_only_periods_with_an_overpaid_due_are_compared(spark):
+    members = [(1, "A", 1, [(2020, -5), (2021, 5)]), (2, "A", 1, [(2020, 5), (2021, 5)]), (3, "A", 1, [(2020, 0)]), (4, "B", 1, [(2020, 5)])]
+    rows = spark.createDataFrame(members, "member_id bigint, street string, postcode int, balances array<struct<period int, balance int>>")
+    assert sorted(map(tuple, open_balances(rows, ["street", "postcode"]).collect())) == [(1, "A", 1, 2020, -5), (2, "A", 1, 2020, 5)]
