@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from duesrecon.operators.dues import settle_oldest_first, with_dues
 from duesrecon.operators.households import covered_members, open_balances
 from duesrecon.plans import common, matching
-from duesrecon.plans.standardize import clean_members
 from duesrecon.schemas import MONEY_TOTAL
 from duesrecon.settings import resolve_as_of
 from duesrecon.sources.sinks import read_dataset, write_dataset
