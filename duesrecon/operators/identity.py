@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duesrecon.operators.keys import DEFAULT_HOT_KEY_ROWS, HOT_KEYS_BROADCAST_LIMIT
@@ -24,23 +24,22 @@ def star_links(
 ) -> DataFrame:
     """Links ``(src, dst)`` from every node of a group to the group's smallest node.
 
-    Rows with a null in any group column do not link.  Groups larger than ``hot_group_rows``
-    (at most ``rows / hot_group_rows`` of them) meet their head by broadcast, so a huge group
-    never lands in one task of the join.
+    Rows with a null in any group column do not link.  Nodes are shuffled once, by group.  Groups
+    larger than ``hot_group_rows`` (at most ``rows / hot_group_rows`` of them) meet their head by
+    broadcast instead, so a huge group never lands in one task.
     """
     cols = list(group_columns)
     present = nodes.select(node, *cols).dropna(subset=cols)
-    heads = present.groupBy(*cols).agg(F.min(node).alias("__head"), F.count(F.lit(1)).alias("__size"))
-    heads = heads.where(F.col("__size") > 1)
-    hot = heads.where(F.col("__size") > hot_group_rows).drop("__size")
-    n_hot = hot.count()
-    cold_heads = heads.where(F.col("__size") <= hot_group_rows).drop("__size")
-    if n_hot == 0:
-        linked = present.join(cold_heads, on=cols, how="inner")
+    head = F.min(node).over(Window.partitionBy(*cols))
+    # A hash is shorter than the details of a group and is held by at least as many rows.
+    if present.groupBy(F.xxhash64(*cols).alias("__hash")).count().where(F.col("count") > hot_group_rows).isEmpty():
+        linked = present.withColumn("__head", head)
     else:
-        hot_side = F.broadcast(hot) if n_hot <= HOT_KEYS_BROADCAST_LIMIT else hot
-        cold_rows = present.join(hot_side, on=cols, how="left_anti")
-        linked = cold_rows.join(cold_heads, on=cols, how="inner").unionByName(present.join(hot_side, on=cols, how="inner"))
+        heads = present.groupBy(*cols).agg(F.min(node).alias("__head"), F.count(F.lit(1)).alias("__size"))
+        hot = heads.where(F.col("__size") > hot_group_rows).drop("__size")
+        hot_side = F.broadcast(hot) if hot.count() <= HOT_KEYS_BROADCAST_LIMIT else hot
+        cold_rows = present.join(hot_side, on=cols, how="left_anti").withColumn("__head", head)
+        linked = cold_rows.unionByName(present.join(hot_side, on=cols, how="inner"))
     return linked.where(F.col(node) != F.col("__head")).select(F.col(node).alias("src"), F.col("__head").alias("dst"))
 
 
