@@ -21,9 +21,13 @@ def merge_members(members: DataFrame, clusters: DataFrame) -> DataFrame:
 
     ``clusters`` names the cluster (``cluster_id``, its smallest number) of members registered more than
     once.  A detail that all of them lack stays as it is.  ``merged_ids`` lists the other numbers.
+    Members registered once, most of them, are passed on as they are.
     """
-    kept = F.coalesce("cluster_id", "member_id").alias("__kept")
-    rows = members.join(clusters.select("member_id", "cluster_id"), "member_id", "left").select(*members.columns, kept)
+    kept = clusters.select("member_id", F.col("cluster_id").alias("__kept"))
+    # Both joins read the same rows, which are then shuffled once.
+    members = members.where("member_id is not null")
+    alone = members.join(kept, "member_id", "left_anti").withColumn("merged_ids", F.array().cast("array<bigint>"))
+    rows = members.join(kept, "member_id")
 
     def detail(name: str) -> F.Column:
         present = F.col(name).isNotNull() & (F.col(name) != -1 if name == "postcode" else F.lit(True))
@@ -31,7 +35,7 @@ def merge_members(members: DataFrame, clusters: DataFrame) -> DataFrame:
 
     others = F.sort_array(F.collect_list(F.when(F.col("member_id") != F.col("__kept"), F.col("member_id")))).alias("merged_ids")
     merged = rows.groupBy("__kept").agg(*[detail(c) for c in members.columns if c != "member_id"], others)
-    return merged.withColumnRenamed("__kept", "member_id").select(*members.columns, "merged_ids")
+    return alone.unionByName(merged.withColumnRenamed("__kept", "member_id"))
 
 
 def rebook(payments: DataFrame, clusters: DataFrame) -> DataFrame:

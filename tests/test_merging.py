@@ -35,3 +35,11 @@ def test_merged_members_carry_the_payments_of_all_their_numbers(spark):
         for name in ("first_name", "last_name", "birth_date", "gender", "member_type", "street", "postcode", "city"):
             values = [members[n][name] for n in numbers]
             assert r[name] == next((v for v in values if v is not None and (name, v) != ("postcode", -1)), values[0])
+
+
+def test_members_registered_once_are_not_aggregated(spark):
+    members = spark.createDataFrame([(i, "Ann", 10, None) for i in range(50)], "member_id bigint, first_name string, postcode int, city string")
+    clusters = spark.createDataFrame([(3, 3, 2), (4, 3, 2)], "member_id bigint, cluster_id bigint, cluster_size bigint")
+    merged = merging.merge_members(members, clusters)
+    assert merged.count() == 49
+    assert "LeftAnti" in merged._jdf.queryExecution().optimizedPlan().toString()
