@@ -45,20 +45,26 @@ def read_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 def in_parts(df: DataFrame, group: str, part_rows: int, folder: str) -> DataFrame:
     """``df`` with a column ``part`` that splits each ``group`` into parts of ``part_rows`` rows, from 1; only the last is shorter.
 
-    While no group is longer, all rows are part 1.  Otherwise the rows are written to ``folder`` and numbered
-    file by file, so no task sees a whole group.
+    The rows are written to ``folder`` first, so they are worked out once.  A part is a run of written rows:
+    only the rows of tasks in which a part begins are numbered, without their other columns.
     """
-    if df.groupBy(group).count().where(F.col("count") > part_rows).isEmpty():
-        return df.withColumn("part", F.lit(1))
-    numbered = df.withColumns({"__task": F.spark_partition_id(), "__row": F.monotonically_increasing_id()})
+    numbered = df.withColumn("__row", F.monotonically_increasing_id())
     rows = read_dataset(df.sparkSession, write_dataset(numbered, folder), numbered.schema)
+    # The upper bits of a row's number are those of the task that wrote it.
+    places = rows.select(F.col(group).alias("__group"), F.shiftright("__row", 33).alias("__task"), "__row")
+    counts = places.groupBy("__group", "__task").agg(F.count(F.lit(1)).alias("__n"))
+    if counts.groupBy("__group").agg(F.sum("__n").alias("__n")).where(F.col("__n") > part_rows).isEmpty():
+        return rows.select(*df.columns, F.lit(1).alias("part"))
     # A null group is a group of its own, also in windows.
-    before = Window.partitionBy("__group").orderBy("__of").rowsBetween(Window.unboundedPreceding, -1)
-    counts = rows.groupBy(F.col(group).alias("__group"), F.col("__task").alias("__of")).agg(F.count(F.lit(1)).alias("__n"))
-    starts = counts.select("__group", "__of", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
-    place = F.col("__start") + F.row_number().over(Window.partitionBy(group, "__task").orderBy("__row")) - 1
-    joined = rows.join(starts, F.col(group).eqNullSafe(F.col("__group")) & (F.col("__task") == F.col("__of")))
-    return joined.withColumn("part", (F.floor(place / part_rows) + 1).cast("int")).select(*df.columns, "part")
+    before = Window.partitionBy("__group").orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.withColumn("__start", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    cut = starts.where(F.ceil(F.col("__start") / part_rows) * part_rows < F.col("__start") + F.col("__n"))
+    cut = cut.select(F.col("__group").alias("__of"), F.col("__task").alias("__in"), "__start")
+    within = places.join(F.broadcast(cut), F.col("__group").eqNullSafe(F.col("__of")) & (F.col("__task") == F.col("__in")))
+    place = F.col("__start") + F.row_number().over(Window.partitionBy("__group", "__task").orderBy("__row")) - 1
+    firsts = within.withColumn("__place", place).where(F.col("__place") % part_rows == 0).groupBy("__group").agg(F.collect_list("__row").alias("__firsts"))
+    joined = rows.join(F.broadcast(firsts), F.col(group).eqNullSafe(F.col("__group")))
+    return joined.select(*df.columns, F.size(F.filter("__firsts", lambda first: first <= F.col("__row"))).alias("part"))
 
 
 def check_xlsx_name(name: str) -> str:

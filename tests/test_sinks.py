@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from duesrecon.plans import delivery
 from duesrecon.schemas import MEMBERS, PAYMENTS, RESULT
 from duesrecon.sources import xlsx
-from duesrecon.sources.sinks import read_dataset, write_dataset
+from duesrecon.sources.sinks import in_parts, read_dataset, write_dataset
 
 
 def test_empty_dataset_replaces_older_content(spark, tmp_path):
@@ -44,3 +46,16 @@ def test_a_quarantine_beyond_one_sheet_goes_to_several_files(spark, tmp_path):
     }
     cells = [row for name, r in found.items() if "medlemmer" in name for _, row in list(xlsx.Workbook(r.content).rows("Sheet1"))[1:]]
     assert sorted(int(row[0]) for row in cells) == [i // 2 for i in range(10)]
+
+
+def test_rows_are_worked_out_once_and_dealt_into_full_parts(spark, tmp_path):
+    source = str(tmp_path / "source")
+    spark.range(0, 1_000, 1, 7).select(F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("period"), "id").write.parquet(source)
+    for part_rows in (100, 1_000):
+        parts = in_parts(spark.read.parquet(source), "period", part_rows, str(tmp_path / f"rows{part_rows}"))
+        assert all(f"rows{part_rows}" in name for name in parts.inputFiles())
+        sizes = {(r.period, r.part): r["count"] for r in parts.groupBy("period", "part").count().collect()}
+        assert sorted(r.id for r in parts.collect()) == list(range(1_000))
+        for period, rows in ((None, 334), (1, 333), (2, 333)):
+            full = {(period, i + 1): part_rows for i in range(rows // part_rows)}
+            assert {k: n for k, n in sizes.items() if k[0] == period} == full | {(period, len(full) + 1): rows % part_rows}
