@@ -1,9 +1,8 @@
 """Repeated-key handling: keep or reject every row of a key that occurs more than once.
 
-Keys are counted with ``groupBy().count()`` (map-side partial counts, so a hot key such as a
-group account collapses to one row per task before the shuffle) and the counts are joined
-back with a semi join, which adaptive execution can split when one key holds many rows.  A
-window count would send every row of a hot key to a single task instead.
+Rows are shuffled once by key and counted in a window, which would send every row of a hot key,
+such as a group account, to a single task.  Hot keys are therefore found first from map-side
+partial counts, and their rows are annotated where they are read.
 
 Null is one key value: two rows with a null key repeat each other.  To keep that exact and
 still join on a plain equality, each key column is compared as ``coalesce(key, sentinel)``
@@ -18,7 +17,7 @@ import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,7 +123,7 @@ def _key_condition(key_cols: list[str]) -> Column:
 
 
 def hot_key_probe(df: DataFrame, keys: str | Sequence[str], hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
-    """One row, ``hot_keys``: how many keys are held by more than ``hot_key_rows`` rows.
+    """One row, ``hot_keys`` and ``rows``: how many keys are held by more than ``hot_key_rows`` rows, and all rows.
 
     A lazy aggregate over the key columns only, so several probes (and other checks) can be
     collected together in one job.
@@ -132,7 +131,9 @@ def hot_key_probe(df: DataFrame, keys: str | Sequence[str], hot_key_rows: int =
     keys = _as_list(keys)
     key_cols = [f"{KEY_PREFIX}{i}" for i in range(len(keys))]
     counts = with_key_helpers(df.select(*keys), keys).groupBy(*key_cols).agg(F.count(F.lit(1)).alias("__total"))
-    return counts.agg(F.count_if(F.col("__total") > hot_key_rows).cast("bigint").alias("hot_keys"))
+    return counts.agg(
+        F.count_if(F.col("__total") > hot_key_rows).cast("bigint").alias("hot_keys"), F.coalesce(F.sum("__total"), F.lit(0).cast("bigint")).alias("rows")
+    )
 
 
 def count_keys(
@@ -140,20 +141,18 @@ def count_keys(
     keys: str | Sequence[str],
     name: str = "__held",
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
-    known_hot: int | None = None,
+    probed: tuple[int, int] | None = None,
 ) -> KeyCounts:
     """Annotate every row of ``df`` with the number of rows holding its key (null as one value).
 
-    Counts are grouped on the sentinel-filled key, with one count per pattern of null key
-    columns, so they come out of their aggregation already partitioned for the join back and
-    only the rows of ``df`` are shuffled.  The join meets one count row per key and never
-    multiplies rows.
+    Rows are counted in a window over the sentinel-filled key, with one count per pattern of null
+    key columns, so they come out partitioned and sorted for a following join on that key.
 
     A key held by more than ``hot_key_rows`` rows (a group account, say) would put all of its
-    rows in one task of that join.  Such keys are found first with one small aggregate; there
+    rows in one task of that window.  Such keys are found first with one small aggregate; there
     are at most ``rows / hot_key_rows`` of them, and they are broadcast (after checking their
     number) so that their rows are annotated where they are read, without a shuffle.  Pass
-    ``known_hot`` (from :func:`hot_key_probe`) when that number is already known.
+    ``probed``, the two values of :func:`hot_key_probe`, when they are already known.
     """
     keys = _as_list(keys)
     n = len(keys)
@@ -163,26 +162,30 @@ def count_keys(
         pattern = pattern + F.col(f"{NULL_PREFIX}{i}").cast("int") * F.lit(1 << i)
     base = base.withColumn("__pattern", pattern)
     key_cols = [f"{KEY_PREFIX}{i}" for i in range(n)]
-    counts = base.groupBy(*key_cols).agg(
-        F.array(*[F.count_if(F.col("__pattern") == j) for j in range(1 << n)]).alias("__counts"),
-        F.count(F.lit(1)).alias("__total"),
-    )
-    right = counts.select(*[F.col(c).alias("r" + c) for c in key_cols], "__counts", "__total")
-    cond = _key_condition(key_cols)
+    patterns = [F.count_if(F.col("__pattern") == j) for j in range(1 << n)]
+    counted = [F.array(*[p.over(Window.partitionBy(*key_cols)) for p in patterns]).alias("__counts")]
     held = F.element_at(F.col("__counts"), F.col("__pattern") + 1)
     out = [*[F.col(f"`{c}`") for c in df.columns], *helper_columns(n), held.alias(name)]
 
+    n_hot, _ = probed or hot_key_probe(df, keys, hot_key_rows).first()
+
+    def annotated(rows: DataFrame) -> DataFrame:
+        return rows.select("*", *counted).select(*out)
+
     # A key is hot by its total, but rows are judged by the count of their own key: a null key and a
     # real one equal to the sentinel share a total, and only one of them may be held by many rows.
+    counts = base.groupBy(*key_cols).agg(F.array(*patterns).alias("__counts"), F.count(F.lit(1)).alias("__total"))
+    right = counts.select(*[F.col(c).alias("r" + c) for c in key_cols], "__counts", "__total")
+    cond = _key_condition(key_cols)
     hot_keys = right.where(F.col("__total") > hot_key_rows)
     own_hot = held > hot_key_rows
-    n_hot = hot_keys.count() if known_hot is None else known_hot
     if n_hot == 0:
-        return KeyCounts(base.join(right, on=cond, how="inner").select(*out), None, None, False)
+        return KeyCounts(annotated(base), None, None, False)
     small = n_hot <= HOT_KEYS_BROADCAST_LIMIT
     hot_side = F.broadcast(hot_keys) if small else hot_keys
     cold_rows = base.join(hot_side, on=cond & own_hot, how="left_anti")
-    cold = cold_rows.join(right, on=cond, how="inner").select(*out)
+    # Rows that only share the sentinel with a hot key stay here, whole, so their own count is right.
+    cold = annotated(cold_rows)
     hot = base.join(hot_side, on=cond & own_hot, how="inner").select(*out)
     return KeyCounts(cold, hot, hot_keys.select(*[F.col("r" + c).alias(c) for c in key_cols]), small)
 
@@ -193,7 +196,7 @@ def split_by_key_count(
     keep_helpers: bool = False,
     counted: KeyCounts | None = None,
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
-    known_hot: int | None = None,
+    probed: tuple[int, int] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Return ``(rows of keys held once, rows of keys held more than once)``.
 
@@ -204,7 +207,7 @@ def split_by_key_count(
     """
     keys = _as_list(keys)
     if counted is None:
-        counted = count_keys(df, keys, hot_key_rows=hot_key_rows, known_hot=known_hot)
+        counted = count_keys(df, keys, hot_key_rows=hot_key_rows, probed=probed)
     out_cols = [F.col(f"`{c}`") for c in df.columns + (helper_columns(len(keys)) if keep_helpers else [])]
     kept = counted.cold.where(F.col("__held") == 1).select(*out_cols)
     rejected = counted.cold.where(F.col("__held") > 1).select(*out_cols)
@@ -213,6 +216,18 @@ def split_by_key_count(
     return kept, rejected
 
 
+def rows_held_once(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """Rows whose key is held by exactly one row, from a single aggregate; null is one key value.
+
+    The smallest value of a column in one row is that row's own.  Each task combines the rows of a key
+    before the shuffle, so a key held by very many rows needs no care.
+    """
+    keys = _as_list(keys)
+    values = [F.min(F.col(f"`{c}`")).alias(c) for c in df.columns if c not in keys]
+    held = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__held"), *values)
+    return held.where(F.col("__held") == 1).select(*[F.col(f"`{c}`") for c in df.columns])
+
+
 def drop_repeated_keys(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Rows whose key is held by exactly one row. No copy of a repeated key survives."""
     return split_by_key_count(df, keys)[0]
@@ -228,6 +243,14 @@ def repeated_keys(df: DataFrame, keys: str | Sequence[str], name: str = "rows")
     return key_counts(df, keys, name).where(F.col(name) > 1)
 
 
+def few_keys(key_rows: DataFrame) -> DataFrame:
+    """``key_rows``, expected to be few, marked for a join that does not sort the other side.
+
+    They go to every task or, beyond a limit, into a hash table for each range of keys.
+    """
+    return key_rows.hint("broadcast" if key_rows.count() <= HOT_KEYS_BROADCAST_LIMIT else "shuffle_hash")
+
+
 def rows_for_keys(df: DataFrame, key_rows: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key appears in ``key_rows``; null matches null.
 

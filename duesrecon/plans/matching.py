@@ -24,7 +24,7 @@ def enrich_payments(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
     members, payments = common.members(spark, data_dir), common.payments(spark, data_dir)
     hot = hot_key_rows(spark)
     register = clean_member_rows(quarantine(members, payments, resolve_as_of(spark, as_of), hot_key_rows=hot).valid_members)
-    return matching.enrich_payments(clean_payment_rows(payments, hot_key_rows=hot), register, how="left").select(*ENRICHED_COLUMNS)
+    return matching.enrich_payments(clean_payment_rows(payments), register, how="left").select(*ENRICHED_COLUMNS)
 
 
 def period_fee_candidates(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -121,15 +121,14 @@ def label_payments(
     scope = list(scope)
     keys = [*scope, "member_id"]
     # The fee labels and the hot keys of the payments are checked together, in one job.
-    probe = fee_schedule_probe(fees).select("rows", "bad", F.lit(0).cast("bigint").alias("hot")).unionByName(
-        hot_key_probe(payments, keys, hot_key_rows).select(
-            F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("bigint").alias("bad"), F.col("hot_keys").alias("hot")
-        )
-    ).agg(F.sum("rows").alias("rows"), F.sum("bad").alias("bad"), F.sum("hot").alias("hot")).first()
-    raise_for_bad_labels(fees, probe["bad"])
+    probes = fee_schedule_probe(fees).select(F.lit("fees").alias("probe"), F.col("rows").alias("a"), F.col("bad").alias("b")).unionByName(
+        hot_key_probe(payments, keys, hot_key_rows).select(F.lit("payments").alias("probe"), F.col("hot_keys").alias("a"), F.col("rows").alias("b"))
+    )
+    found = {r.probe: (r.a, r.b) for r in probes.collect()}
+    raise_for_bad_labels(fees, found["fees"][1])
     if fee_rows is None:
-        fee_rows = probe["rows"]
-    counted = count_keys(payments, keys, "__payments", hot_key_rows, known_hot=probe["hot"])
+        fee_rows = found["fees"][0]
+    counted = count_keys(payments, keys, "__payments", hot_key_rows, probed=found["payments"])
     bands = period_bands(fees, scope).withColumnRenamed("period", "__period")
     if fee_rows <= broadcast_row_limit:
         bands = F.broadcast(bands)

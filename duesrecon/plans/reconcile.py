@@ -5,10 +5,11 @@ Order matters and follows the business rules: repeated member numbers go before
 are checked (so a repeat with a bad date still disqualifies its twin), and both happen before
 text is cleaned, so the quarantines show the data as received.
 
-Shuffle plan: members and payments are each shuffled once by member number for the repeat
-test; the cleaned ids are the sentinel-filled keys of that shuffle, so the payment-to-member
-join reuses the partitioning.  Rows of keys held by more than ``hot_key_rows`` rows are never
-shuffled (see ``operators.keys.count_keys``).  The fee schedule is broadcast after a size
+Shuffle plan: members are shuffled once by member number for the repeat test; the cleaned ids
+are the sentinel-filled keys of that shuffle, so the payment-to-member join reuses the
+partitioning.  Members of keys held by more than ``hot_key_rows`` rows are never shuffled (see
+``operators.keys.count_keys``).  Payments are aggregated by their key, and only those whose key
+is held once go on to the join.  The fee schedule is broadcast after a size
 check; beyond the limit the tier join shuffles on ``(period, age)`` instead.
 """
 
@@ -31,6 +32,7 @@ from duesrecon.operators.keys import (
     count_keys,
     hot_key_probe,
     rows_for_keys,
+    rows_held_once,
     split_by_key_count,
 )
 from duesrecon.operators.matching import (
@@ -84,12 +86,10 @@ class Reconciliation:
         self.quarantines.release()
 
 
-def _filled_from_key(df: DataFrame, key: str, helper_index: int | None) -> DataFrame:
+def _filled_from_key(df: DataFrame, key: str, helper_index: int) -> DataFrame:
     """Replace ``key`` by its sentinel-filled helper, so the shuffle partitioning carries
     over to the filled column, and drop the helpers."""
     helpers = [c for c in df.columns if c.startswith("__key")]
-    if helper_index is None:
-        return df.drop(*helpers)
     filled = F.col(f"{KEY_PREFIX}{helper_index}").alias(key)
     return df.select(*[filled if c == key else F.col(c) for c in df.columns if c not in helpers])
 
@@ -121,24 +121,18 @@ def fill_payment_rows(
     payments: DataFrame,
     payment_key: Sequence[str] = ("member_id",),
     scope: Sequence[str] = (),
-    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
-    known_hot: int | None = None,
 ) -> DataFrame:
     """Payments whose key is held once, with missing numbers filled; text as read."""
-    keys = [*scope, *payment_key]
-    kept, _ = split_by_key_count(payments, keys, keep_helpers=True, hot_key_rows=hot_key_rows, known_hot=known_hot)
-    helper = keys.index("member_id") if len(payment_key) == 1 and payment_key[0] == "member_id" else None
-    return fill_missing(_filled_from_key(kept, "member_id", helper), exclude=tuple(scope))
+    return fill_missing(rows_held_once(payments, [*scope, *payment_key]), exclude=tuple(scope))
 
 
 def clean_payment_rows(
     payments: DataFrame,
     payment_key: Sequence[str] = ("member_id",),
     scope: Sequence[str] = (),
-    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Payments whose key is held once, with missing numbers filled and text standardized."""
-    filled = fill_payment_rows(payments, payment_key, scope, hot_key_rows)
+    filled = fill_payment_rows(payments, payment_key, scope)
     return normalize_text(filled, exclude=tuple(scope))
 
 
@@ -168,7 +162,7 @@ def quarantine(
     scope: Sequence[str] = (),
     persist: bool = False,
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
-    known_hot: int | None = None,
+    probed: tuple[int, int] | None = None,
 ) -> Quarantines:
     """Repeated member numbers, payments of those members, and deduplicated members with an
     unusable birth date.  ``valid_members`` are the rest, with key helpers attached.
@@ -177,7 +171,7 @@ def quarantine(
     run, so writing several outputs computes it once; call :meth:`Quarantines.release` after.
     """
     scope = list(scope)
-    counted = count_keys(members, [*scope, "member_id"], hot_key_rows=hot_key_rows, known_hot=known_hot)
+    counted = count_keys(members, [*scope, "member_id"], hot_key_rows=hot_key_rows, probed=probed)
     persisted = []
     if persist:
         counted.cold = counted.cold.persist(StorageLevel.MEMORY_AND_DISK)
@@ -212,12 +206,10 @@ def reconcile(
     before any output can be written.
     """
     scope = list(scope)
-    member_keys, payment_keys = [*scope, "member_id"], [*scope, *payment_key]
-    # The fee labels and the hot keys of both tables are checked together, in one job.
+    # The fee labels and the hot keys of the register are checked together, in one job.
     probes = (
         fee_schedule_probe(fees).select(F.lit("fees").alias("probe"), F.col("rows").alias("a"), F.col("bad").alias("b"))
-        .unionByName(hot_key_probe(members, member_keys, hot_key_rows).select(F.lit("members").alias("probe"), F.col("hot_keys").alias("a"), F.lit(0).cast("bigint").alias("b")))
-        .unionByName(hot_key_probe(payments, payment_keys, hot_key_rows).select(F.lit("payments").alias("probe"), F.col("hot_keys").alias("a"), F.lit(0).cast("bigint").alias("b")))
+        .unionByName(hot_key_probe(members, [*scope, "member_id"], hot_key_rows).select(F.lit("members").alias("probe"), F.col("hot_keys").alias("a"), F.col("rows").alias("b")))
     )
     found = {r.probe: (r.a, r.b) for r in probes.collect()}
     raise_for_bad_labels(fees, found["fees"][1])
@@ -225,9 +217,9 @@ def reconcile(
         fee_rows = found["fees"][0]
     small_fees = fee_rows * (oldest_possible_age(as_of) + 1) <= broadcast_row_limit
 
-    q = quarantine(members, payments, as_of, scope, persist, hot_key_rows, known_hot=found["members"][0])
+    q = quarantine(members, payments, as_of, scope, persist, hot_key_rows, probed=found["members"])
     members_filled = fill_member_rows(q.valid_members, scope)
-    payments_filled = fill_payment_rows(payments, payment_key, scope, hot_key_rows, known_hot=found["payments"][0])
+    payments_filled = fill_payment_rows(payments, payment_key, scope)
     fees_clean = clean_fees(fees, scope)
 
     flagged = match_payments(payments_filled, members_filled, fees_clean, as_of, small_fees, scope)
