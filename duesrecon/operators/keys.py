@@ -14,6 +14,7 @@ following join on the filled key.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -94,6 +95,8 @@ def key_counts(df: DataFrame, keys: str | Sequence[str], name: str = "rows") ->
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 # Largest number of hot keys shipped whole to every task; beyond it they are joined by shuffle.
 HOT_KEYS_BROADCAST_LIMIT = 1_000_000
+# About so many rows are counted in one task, so that its memory does not grow with the table.
+ROWS_PER_TASK = 500_000
 
 
 @dataclass
@@ -142,6 +145,7 @@ def count_keys(
     name: str = "__held",
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
     probed: tuple[int, int] | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> KeyCounts:
     """Annotate every row of ``df`` with the number of rows holding its key (null as one value).
 
@@ -153,6 +157,9 @@ def count_keys(
     are at most ``rows / hot_key_rows`` of them, and they are broadcast (after checking their
     number) so that their rows are annotated where they are read, without a shuffle.  Pass
     ``probed``, the two values of :func:`hot_key_probe`, when they are already known.
+
+    Large tables are dealt over as many tasks as ``rows_per_task`` asks for, and joins on the key
+    that follow keep that number.
     """
     keys = _as_list(keys)
     n = len(keys)
@@ -167,10 +174,13 @@ def count_keys(
     held = F.element_at(F.col("__counts"), F.col("__pattern") + 1)
     out = [*[F.col(f"`{c}`") for c in df.columns], *helper_columns(n), held.alias(name)]
 
-    n_hot, _ = probed or hot_key_probe(df, keys, hot_key_rows).first()
+    n_hot, n_rows = probed or hot_key_probe(df, keys, hot_key_rows).first()
+    tasks = math.ceil(n_rows / rows_per_task)
 
     def annotated(rows: DataFrame) -> DataFrame:
-        return rows.select("*", *counted).select(*out)
+        # Smaller tables are left to adaptive execution, which uses all cores.
+        dealt = rows.repartition(tasks, *key_cols) if tasks > df.sparkSession.sparkContext.defaultParallelism else rows
+        return dealt.select("*", *counted).select(*out)
 
     # A key is hot by its total, but rows are judged by the count of their own key: a null key and a
     # real one equal to the sentinel share a total, and only one of them may be held by many rows.

@@ -107,3 +107,41 @@ def test_star_links_do_not_depend_on_the_hot_group_threshold(spark):
     a = sorted(tuple(r) for r in star_links(nodes, ["name"], hot_group_rows=10).collect())
     b = sorted(tuple(r) for r in star_links(nodes, ["name"]).collect())
     assert a == b and len(a) > 1600
+
+
+def exchanges(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_keys_are_counted_with_one_shuffle_over_as_many_tasks_as_rows_ask_for(spark, skew_settings):
+    rows = spark.range(1_000).select(F.when(F.col("id") % 5 > 0, F.col("id") % 600 - 1).alias("k"), F.col("id").alias("v"))
+    count = Counter(r.k for r in rows.collect())
+    counted = keys.count_keys(rows, "k", rows_per_task=50).cold
+    assert exchanges(counted) == 1 and counted.rdd.getNumPartitions() == 20
+    assert all(r["__held"] == count[r.k] for r in counted.collect())
+
+
+def test_payments_held_once_need_one_shuffle_and_no_join(spark, skew_settings):
+    from duesrecon.plans.reconcile import fill_payment_rows
+
+    columns = "member_id bigint, amount decimal(12,2), period int, paid_date string"
+    rows = spark.createDataFrame([(1, None, 2024, None), (1, None, 2025, "x"), (None, None, 2024, "a"), (-1, None, 2024, None), (2, None, None, "b"), (2, None, None, "b")], columns)
+    once = fill_payment_rows(rows, ("member_id", "period"))
+    assert exchanges(once) == 1 and "Join" not in once._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.member_id, r.period, r.paid_date or "") for r in once.collect()) == [(-1, 2024, ""), (-1, 2024, "a"), (1, 2024, ""), (1, 2025, "x")]
+
+
+def test_rows_of_few_keys_are_found_without_sorting_the_rows(spark, skew_settings, monkeypatch):
+    rows = spark.range(1_000).select((F.col("id") % 100).alias("k"))
+    for limit, join in ((10, "BroadcastHashJoin"), (1, "ShuffledHashJoin")):
+        monkeypatch.setattr(keys, "HOT_KEYS_BROADCAST_LIMIT", limit)
+        found = keys.rows_for_keys(rows, keys.few_keys(spark.createDataFrame([(3,), (7,)], "k bigint")), "k")
+        assert join in found._jdf.queryExecution().executedPlan().toString() and found.count() == 20
+
+
+def test_groups_are_linked_with_one_shuffle_of_their_nodes(spark, skew_settings):
+    from duesrecon.operators.identity import star_links
+
+    nodes = spark.createDataFrame([(3, "Ola"), (1, "Ola"), (2, "Ada"), (4, None), (5, None)], "member_id bigint, name string")
+    links = star_links(nodes, ["name"])
+    assert exchanges(links) == 1 and [tuple(r) for r in links.collect()] == [(3, 1)]
