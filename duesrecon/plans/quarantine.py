@@ -44,8 +44,8 @@ def repeated_payer_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _duplicate_member_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = common.members(spark, data_dir)
-    return keys.rows_for_keys(common.payments(spark, data_dir), keys.repeated_keys(m, "member_id"), "member_id")
+    repeated = keys.repeated_keys(common.members(spark, data_dir), "member_id")
+    return keys.rows_for_keys(common.payments(spark, data_dir), keys.few_keys(repeated), "member_id")
 
 
 def duplicate_member_payments(spark: SparkSession, data_dir: str) -> DataFrame:
