@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from duesrecon.operators.cleaning import fill_missing, split_by_date
-from duesrecon.operators.keys import null_safe_join, rows_for_keys, repeated_keys, with_key_helpers
+from duesrecon.operators.keys import few_keys, null_safe_join, rows_for_keys, repeated_keys, with_key_helpers
 from duesrecon.operators.matching import check_fee_schedule, clean_fees, oldest_possible_age
 from duesrecon.plans.outcomes import OUTCOMES, label_with_facts, member_facts, period_bands
 from duesrecon.plans.reconcile import deduplicate_members, fill_member_rows, match_payments
@@ -40,7 +40,7 @@ from duesrecon.settings import DEFAULT_BROADCAST_ROWS, stream_root
 
 PAYMENT_COLUMNS = [f.name for f in PAYMENTS.fields]
 # Version of the state and output layout; a change starts streams afresh in a new folder.
-STATE_LAYOUT = "v5"
+STATE_LAYOUT = "v6"
 # Every this many micro-batches the resolved state is written as a snapshot, so readers fold
 # only the batches written since.
 DEFAULT_SNAPSHOT_EVERY = 50
@@ -131,12 +131,14 @@ def start_state_stream(
 ) -> StreamingQuery:
     """The counting stream: per changed member, its state and its result rows, and every
     ``snapshot_every`` batches a snapshot of the resolved state."""
-    first = F.first(F.struct(*[F.col(c) for c in PAYMENT_COLUMNS])).alias("first")
+    # The member number is the key of the state and is not repeated in it.
+    details = [c for c in PAYMENT_COLUMNS if c != "member_id"]
+    first = F.first(F.struct(*details)).alias("first")
     counts = stream.groupBy("member_id").agg(F.count(F.lit(1)).alias("n"), first)
 
     def process(updates: DataFrame, batch_id: int) -> None:
         changed = updates.select(
-            "member_id", F.col("n").alias("__payments"), *[F.col(f"first.{c}").alias(c) for c in PAYMENT_COLUMNS if c != "member_id"]
+            "member_id", F.col("n").alias("__payments"), *[F.col(f"first.{c}").alias(c) for c in details]
         ).persist()
         labelled = label_with_facts(with_key_helpers(changed, ["member_id"]), rows_of_changed(static.facts, changed), static.bands, as_of)
         _write_batch(labelled.select("member_id", F.col("__payments").alias("n"), "outcome"), f"{folder}/keys", batch_id)
@@ -155,10 +157,11 @@ def start_landing_stream(
     stream: DataFrame, static: StaticSide, folder: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """The landing stream: raw rows and the payment quarantine, per micro-batch."""
+    repeated = few_keys(static.repeated_members)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch.select(*PAYMENT_COLUMNS), f"{folder}/rows", batch_id)
-        _write_batch(rows_for_keys(batch, static.repeated_members, "member_id"), f"{folder}/quarantine", batch_id)
+        _write_batch(rows_for_keys(batch, repeated, "member_id"), f"{folder}/quarantine", batch_id)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/_checkpoints/landing")
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -182,14 +185,16 @@ def prepare_outputs(spark: SparkSession, folder: str) -> None:
     _mark_complete(spark, folder, -1)
 
 
-def _read(spark: SparkSession, folder: str, name: str, after: int | None = None) -> DataFrame:
-    """Batches of one output, optionally only those after a batch id."""
+def _read(spark: SparkSession, folder: str, name: str, after: int | None = None, only: int | None = None) -> DataFrame:
+    """Batches of one output, optionally only those after a batch id or a single one."""
     schema = OUTPUTS[name]
     path = f"{folder}/{name}"
     full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
     df = spark.read.schema(full).option("basePath", path).parquet(path)
     if after is not None:
         df = df.where(F.col("batch") > after)
+    if only is not None:
+        df = df.where(F.col("batch") == only)
     return df.select(*[f.name for f in schema.fields])
 
 
@@ -209,14 +214,27 @@ def _complete(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("upto bigint, of bigint").parquet(f"{folder}/complete_snapshots").select("upto").dropna()
 
 
+def _only_batch(spark: SparkSession, folder: str) -> int | None:
+    """The batch that brought all payments so far, if there was just one: what it wrote is the current state."""
+    batches = spark.read.schema(T.StructType([*KEYS.fields, T.StructField("batch", T.LongType())])).option("basePath", f"{folder}/keys").parquet(f"{folder}/keys")
+    first, last = batches.agg(F.min("batch"), F.max("batch")).first()
+    return first if first == last else None
+
+
 def latest_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Current state per member number: largest count and the label given at that count."""
+    only = _only_batch(spark, folder)
+    if only is not None:
+        return _read(spark, folder, "keys", only=only)
     upto, snap = _snapshot(spark, folder, "keys")
     keys = snap.unionByName(_read(spark, folder, "keys", after=upto))
     return keys.groupBy("member_id").agg(F.max("n").alias("n"), F.max_by("outcome", "n").alias("outcome"))
 
 
 def _valid_result(spark: SparkSession, folder: str) -> DataFrame:
+    only = _only_batch(spark, folder)
+    if only is not None:
+        return _read(spark, folder, "result", only=only)
     upto, snap = _snapshot(spark, folder, "result")
     rows = snap.unionByName(_read(spark, folder, "result", after=upto))
     repeated = latest_keys(spark, folder).where(F.col("n") > 1)
