@@ -31,10 +31,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from duesrecon.operators.cleaning import fill_missing, split_by_date
-from duesrecon.operators.keys import few_keys, null_safe_join, rows_for_keys, repeated_keys, with_key_helpers
+from duesrecon.operators.keys import few_keys, null_safe_join, repeated_keys, rows_for_keys, rows_without_keys, with_key_helpers
 from duesrecon.operators.matching import check_fee_schedule, clean_fees, oldest_possible_age
 from duesrecon.plans.outcomes import OUTCOMES, label_with_facts, member_facts, period_bands
-from duesrecon.plans.reconcile import deduplicate_members, fill_member_rows, match_payments
+from duesrecon.plans.reconcile import match_payments
 from duesrecon.schemas import PAYMENTS, RESULT, RESULT_COLUMNS
 from duesrecon.settings import DEFAULT_BROADCAST_ROWS, stream_root
 
@@ -89,9 +89,10 @@ def prepare_static(members: DataFrame, fees: DataFrame, as_of: _dt.date, broadca
     """Check every fee label (before any output) and prepare the static tables."""
     fee_rows = check_fee_schedule(fees)
     small = fee_rows * (oldest_possible_age(as_of) + 1) <= broadcast_row_limit
-    kept, _ = deduplicate_members(members)
-    valid, _ = split_by_date(kept, "birth_date", as_of)
-    clean = fill_member_rows(valid).persist()
+    repeated = repeated_keys(members, "member_id").select("member_id").persist()
+    # Few numbers repeat, so the register is read where it is stored and not shuffled.
+    valid, _ = split_by_date(rows_without_keys(members, few_keys(repeated), "member_id"), "birth_date", as_of)
+    clean = fill_missing(valid).persist()
     facts = member_facts(members).persist()
     bands = period_bands(fees).withColumnRenamed("period", "__period")
     bands = (F.broadcast(bands) if fee_rows <= broadcast_row_limit else bands).persist()
@@ -100,7 +101,7 @@ def prepare_static(members: DataFrame, fees: DataFrame, as_of: _dt.date, broadca
         clean_members=clean,
         fees_clean=clean_fees(fees).persist(),
         bands=bands,
-        repeated_members=repeated_keys(members, "member_id").select("member_id").persist(),
+        repeated_members=repeated,
         broadcast_fees=small,
     )
 

@@ -85,3 +85,11 @@ def test_payments_without_a_number_leave_a_member_numbered_minus_one_alone(spark
     spark.sql("select 'Senior' member_type, 2024 period, 10.00 fee, '20+' age_band").write.parquet(f"{tmp_path}/fees.parquet")
     want = as_multiset(spark_rows(matching.reconcile_payments(spark, str(tmp_path))))
     assert as_multiset(spark_rows(jobs.reconcile_payment_stream(spark, str(tmp_path)))) == want and sum(want.values()) == 1
+
+
+def test_what_a_single_batch_wrote_is_read_as_it_is(spark):
+    source = os.path.join(data_root(), "sf0.001")
+    result = jobs.reconcile_payment_stream(spark, source)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    assert as_multiset(spark_rows(result)) == as_multiset(spark_rows(matching.report_projection(spark, source)))
